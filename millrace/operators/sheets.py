@@ -1,0 +1,83 @@
+"""Find the header and the data in sheet-like files, each file by its own header.
+
+Input rows are ``mill_id, file_name, line_no, cells``. Headers are joined to the lines, never the other way, so a
+file of any length stays spread over the tasks that read it.
+"""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.session import broadcast_if_small
+from millrace.sources.lines import FILE_KEYS
+
+TIME_HEADING = "time"
+
+
+@dataclass(frozen=True)
+class SheetLayout:
+    """Where a kind of file keeps its header, times and values. Lines and cells count from 0.
+
+    Attributes:
+        header_line: The line that names the columns; data follows it.
+        time_cell: The cell with the time; tags are to the right of it. None means the first column headed "time",
+            with tags on either side.
+        last_cell: The last cell of the data block, if notes may stand beside it. Lines that are empty from the
+            time cell to this one are then skipped.
+        has_trailer: The last line is a summary or cut off, not data.
+        separator: The character between cells. There is no quoting.
+        strip_return: Lines may end in a carriage return that is not part of the last cell.
+        suffix: Only files with this ending are read.
+        blanks: Cell texts that mean "nothing recorded".
+    """
+
+    header_line: int
+    time_cell: int | None
+    last_cell: int | None = None
+    has_trailer: bool = False
+    separator: str = ","
+    strip_return: bool = False
+    suffix: str = ""
+    blanks: tuple[str, ...] = ("",)
+
+
+def split_cells(lines: DataFrame, separator: str = ",", strip_return: bool = False) -> DataFrame:
+    text = F.regexp_replace("line_text", r"\r\z", "") if strip_return else F.col("line_text")
+    return lines.select(*FILE_KEYS, "line_no", F.split(text, re.escape(separator)).alias("cells"))
+
+
+def with_header(rows: DataFrame, header_line: int, drop_last: bool = False) -> DataFrame:
+    """The rows below the header line, each with its file's ``header``. Files without that line give nothing."""
+    body = rows.where(F.col("line_no") > header_line)
+    files = rows.where(F.col("line_no") == header_line).select(*FILE_KEYS, F.col("cells").alias("header"))
+    if not drop_last:
+        return body.join(broadcast_if_small(files), list(FILE_KEYS))
+    files = files.join(body.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("last_line")), list(FILE_KEYS))
+    body = body.join(broadcast_if_small(files), list(FILE_KEYS))
+    return body.where(F.col("line_no") < F.col("last_line")).drop("last_line")
+
+
+def data_rows(rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    """The data lines of files with the given layout, with ``header``, ``time_cell`` and ``time_text``."""
+    if layout.last_cell is not None:
+        rows = rows.withColumn("cells", F.slice("cells", 1, layout.last_cell + 1))
+        block = F.slice("cells", (layout.time_cell or 0) + 1, layout.last_cell + 1)
+        rows = rows.where(F.array_join(block, "") != "")
+    rows = with_header(rows, layout.header_line, drop_last=layout.has_trailer)
+    if layout.time_cell is None:
+        rows = rows.withColumn("time_cell", (F.array_position("header", TIME_HEADING) - 1).cast("int"))
+        rows = rows.where(F.col("time_cell") >= 0)
+    else:
+        rows = rows.withColumn("time_cell", F.lit(layout.time_cell))
+    return rows.withColumn("time_text", F.get("cells", "time_cell"))
+
+
+def tag_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    """One row per data line and named tag column, with ``cell_no``, ``tag_id`` and ``text`` (null if missing)."""
+    pairs = F.posexplode(F.arrays_zip("header", "cells")).alias("cell_no", "pair")
+    cells = rows.select(*[name for name in rows.columns if name not in ("header", "cells")], pairs)
+    cells = cells.withColumns({"tag_id": F.col("pair.header"), "text": F.col("pair.cells")}).drop("pair")
+    cell_no, time_cell = F.col("cell_no"), F.col("time_cell")
+    return cells.where((F.col("tag_id") != "") & (cell_no != time_cell if layout.time_cell is None else cell_no > time_cell))
