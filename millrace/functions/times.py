@@ -94,8 +94,11 @@ def parse_minute(text: ColumnOrName, zone: str = "UTC") -> Column:
 
 
 def parse_serial_day(text: ColumnOrName, zone: str = "UTC") -> Column:
-    """Read a spreadsheet serial day to the nearest second; decimal arithmetic makes half seconds go up exactly."""
-    serial = to_number(text)
+    return from_serial_day(to_number(text), zone)
+
+
+def from_serial_day(serial: Column, zone: str = "UTC") -> Column:
+    """A spreadsheet serial day to the nearest second; decimal arithmetic makes half seconds go up exactly."""
     seconds = F.floor(((serial.cast("decimal(23,15)") - SERIAL_EPOCH) * (2 * DAY) + 1) / 2).cast("bigint")
     clock = F.when(serial.between(FIRST_SERIAL_DAY, LAST_SERIAL_DAY), F.timestamp_seconds(seconds))
     return clock if zone == "UTC" else F.to_utc_timestamp(clock, zone)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.numbers import double_array, floor_div
 from millrace.functions.statistics import coefficient, pearson, spread
-from millrace.operators.running import running_sum, with_running
+from millrace.operators.running import running_sum, series_total, with_running
 from millrace.session import broadcast_if_small, materialize
 
 # Quantiles kept per signal for approximate ranks, and the accuracy of the sketch that finds them. A rank is then off
@@ -34,14 +34,35 @@ def pearson_with_target(matrix: DataFrame, keys: Sequence[str], signals: Sequenc
     return pairs.groupBy(*keys, "signal_name").agg(F.count("x").alias("n_pairs"), pearson("x", "y").alias("pearson"))
 
 
+def spearman_with_target(matrix: DataFrame, keys: Sequence[str], signals: Sequence[str], target: str) -> DataFrame:
+    """``signal_name, spearman`` for every key and signal that has pairs; ties take their average rank.
+
+    Only distinct values are put in order, never the rows. Ranks are counted from the middle, so their mean is 0 and
+    the coefficient needs just three sums.
+    """
+    rows = matrix.where(F.isnotnull(target))
+    # The target has a rank for every signal, because each signal may be missing in other rows.
+    target_levels = rows.groupBy(*keys, target).agg(*[F.count(name).alias(f"{name}_count") for name in signals])
+    target_levels = _with_centred_ranks(target_levels, keys, target, signals)
+    rows = rows.join(target_levels.select(*keys, target, *[f"{name}_rank" for name in signals]), [*keys, target])
+
+    pairs = [F.expr(f"struct('{name}' AS signal_name, {name} AS x, {name}_rank AS y_rank)") for name in signals]
+    pairs = rows.select(*keys, F.inline(F.array(*pairs))).where(F.isnotnull("x"))
+    series, x_rank, y_rank = [*keys, "signal_name"], F.col("x_rank"), F.col("y_rank")
+    levels = pairs.groupBy(*series, "x").agg(
+        F.count("*").alias("x_count"), F.sum(y_rank).alias("y_sum"), F.sum(y_rank * y_rank).alias("y_squares")
+    )
+    products, x_squares = F.sum(x_rank * F.col("y_sum")), F.sum(x_rank * x_rank * F.col("x_count"))
+    value = coefficient(products, F.sqrt(x_squares), F.sqrt(F.sum("y_squares")))
+    return _with_centred_ranks(levels, series, "x", ["x"]).groupBy(*series).agg(value.alias("spearman"))
+
+
 def correlation_report(matrix: DataFrame, keys: Sequence[str], signals: Sequence[str], target: str) -> DataFrame:
     """Both exact coefficients of every signal with the target, and the signal's rank by each. Keys are not null."""
-    series = [*keys, "signal_name"]
-    pairs = _with_average_ranks(signal_pairs(materialize(matrix), keys, signals, target), series)
-    report = pairs.groupBy(*series).agg(
-        F.count("x").alias("n_pairs"), pearson("x", "y").alias("pearson"), pearson("x_rank", "y_rank").alias("spearman")
-    )
-    return report.withColumns({f"{name}_rank": strength_rank(name, keys) for name in ("pearson", "spearman")})
+    arguments = materialize(matrix), keys, signals, target
+    report = pearson_with_target(*arguments).join(spearman_with_target(*arguments), [*keys, "signal_name"], "left")
+    ranks = {f"{name}_rank": strength_rank(name, keys) for name in ("pearson", "spearman")}
+    return report.fillna({"spearman": 0.0}).withColumns(ranks)
 
 
 def strength_rank(coefficient_name: str, keys: Sequence[str]) -> Column:
@@ -126,14 +147,9 @@ def _ranks(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return (doubled_rank(values) - doubled_rank(cuts[len(cuts) // 2])).astype(np.float64)
 
 
-def _with_average_ranks(pairs: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add ``x_rank`` and ``y_rank``. Only the counts of distinct values are put in order, not the rows."""
-    values = pairs.where(F.isnotnull("x")).unpivot(list(series), ["x", "y"], "side", "value")
-    counts = values.groupBy(*series, "side", "value").count()
-    counts = with_running(counts, [*series, "side"], ["value"], {"below": running_sum("count", inclusive=False)})
-    rank = F.col("below") + (F.col("count") + 1) / 2
-    ranks = broadcast_if_small(counts.select(*series, "side", "value", rank.alias("rank")))
-    for side in "xy":
-        lookup = ranks.where(F.col("side") == side).drop("side")
-        pairs = pairs.join(lookup.withColumnsRenamed({"value": side, "rank": f"{side}_rank"}), [*series, side], "left")
-    return pairs
+def _with_centred_ranks(levels: DataFrame, keys: Sequence[str], value: str, names: Sequence[str]) -> DataFrame:
+    """For distinct values that occur ``<name>_count`` times, add ``<name>_rank``: average rank less the mean rank."""
+    sums = {f"{name}_below": running_sum(f"{name}_count", inclusive=False) for name in names}
+    sums |= {f"{name}_total": series_total(f"{name}_count") for name in names}
+    ranks = {f"{name}_rank": F.expr(f"{name}_below + ({name}_count - {name}_total) / 2") for name in names}
+    return with_running(levels, keys, [value], sums).withColumns(ranks)

@@ -1,50 +1,40 @@
-"""An exact median for groups of any size.
+"""An exact profile, median included, for groups of any size.
 
-Spark's own ``median`` gathers all values of a group in one task. Here a quantile sketch first brackets the middle
-of each group. A second pass counts the values below the bracket and ranks only the few inside it.
+Spark's own ``median`` gathers all values of a group in one task. Here the rows are first counted per distinct value,
+which shrinks sensor data a great deal before the shuffle, and a distributed running sum finds the middle.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_div
-from millrace.operators.running import running_sum, with_running
-from millrace.session import broadcast_if_small
-
-SKETCH_ACCURACY = 1_000
-
-
-def summarise_with_median(
-    df: DataFrame, keys: Sequence[str], value: str, *aggregates: Column, accuracy: int = SKETCH_ACCURACY
-) -> DataFrame:
-    """``df.groupBy(keys).agg(*aggregates)`` with one more column, ``median_value``. Null values do not count."""
-    # The sketch misplaces a quantile by at most 1 / accuracy of the group, so this bracket holds both middles.
-    margin = min(3 / accuracy, 0.5)
-    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    groups = df.groupBy(*keys).agg(F.count(value).alias("_size"), bracket.alias("_bracket"), *aggregates)
-    groups = broadcast_if_small(groups.withColumn("_group", F.monotonically_increasing_id()))
-
-    low, high, number = F.col("_bracket")[0], F.col("_bracket")[1], F.col(value)
-    brackets = groups.select(F.struct(*keys).alias("_keys"), "_group", "_size", "_bracket")
-    candidates = df.join(brackets, F.struct(*keys) == F.col("_keys")).where(number <= high)
-    level = F.when(number < low, -math.inf).otherwise(number)
-    levels = candidates.groupBy("_group", "_size", level.alias("level")).count()
-    levels = with_running(levels, ["_group"], ["level"], {"below": running_sum("count", inclusive=False)})
-
-    lower_middle, upper_middle = floor_div(F.col("_size") - 1, 2), floor_div("_size", 2)
-    middles = levels.where((F.col("below") <= upper_middle) & (F.col("below") + F.col("count") > lower_middle))
-    medians = middles.groupBy("_group").agg((F.min("level") / 2 + F.max("level") / 2).alias("median_value"))
-    return groups.join(medians, "_group", "left").drop("_group", "_size", "_bracket")
-
-
-def time_of_min(value: str, time: str = "ts") -> Column:
-    """Aggregate: the earliest time at which ``value`` is least."""
-    return F.min_by(time, F.when(F.isnotnull(value), F.struct(value, time)))
-
-
-def time_of_max(value: str, time: str = "ts") -> Column:
-    """Aggregate: the earliest time at which ``value`` is greatest."""
-    return F.min_by(time, F.when(F.isnotnull(value), F.struct(-F.col(value), time)))
+from millrace.operators.running import running_sum, series_total, with_running
+
+
+def exact_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Profile the ``value`` column of timed rows per key.
+
+    Gives ``n_points`` and ``n_null``, ``mean_value`` and ``median_value``, and ``min_value`` and ``max_value`` with
+    the earliest times at which they occur, ``min_ts`` and ``max_ts``.
+    """
+    value, points = F.col("value"), F.col("points")
+    levels = df.groupBy(*keys, "value").agg(
+        F.count("value").alias("points"), F.count("*").alias("rows"), F.min("ts").alias("first_ts")
+    )
+    positions = {"below": running_sum(points, inclusive=False), "total": series_total(points)}
+    levels = with_running(levels, keys, ["value"], positions)
+
+    lower_middle, upper_middle = floor_div(F.col("total") - 1, 2), floor_div("total", 2)
+    middle = F.when((F.col("below") <= upper_middle) & (F.col("below") + points > lower_middle), value)
+    return levels.groupBy(*keys).agg(
+        F.sum(points).alias("n_points"),
+        F.sum(F.col("rows") - points).alias("n_null"),
+        F.try_divide(F.sum(value * points), F.sum(points)).alias("mean_value"),
+        (F.min(middle) / 2 + F.max(middle) / 2).alias("median_value"),
+        F.min(value).alias("min_value"),
+        F.min_by("first_ts", value).alias("min_ts"),
+        F.max(value).alias("max_value"),
+        F.max_by("first_ts", value).alias("max_ts"),
+    )

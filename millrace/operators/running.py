@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import ColumnOrName, as_column
+from millrace.operators.series import stack
 from millrace.session import broadcast_if_small, materialize
 
 # Length of a block where rows have distinct whole-numbered positions, such as line numbers or grid slots.
 BLOCK_ROWS = 32_768
 
-_BLOCK, _SEED = "_block", "_seed"
+BLOCK, _SEED = "_block", "_seed"
 _FOLDS = {"sum": F.sum, "max": F.max, "nearest": lambda value: F.last(value, ignorenulls=True)}
 
 
@@ -73,25 +74,31 @@ def with_running(
         block: An expression that never falls along ``order`` and is shared by a bounded number of a series' rows.
             Without it, Spark's range partitioning makes blocks of even size whatever the distribution.
     """
-    if block is None:
-        rows = materialize(df.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    else:
-        rows = df.withColumn(_BLOCK, block)
+    rows = in_range_blocks(df, keys, order) if block is None else df.withColumn(BLOCK, block)
     rows = rows.withColumns({name: running.value for name, running in columns.items()})
 
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    summaries = rows.groupBy(*keys, _BLOCK).agg(
+    summaries = rows.groupBy(*keys, BLOCK).agg(
         *[_summary(name, running, position).alias(name) for name, running in columns.items()]
     )
+    series = Window.partitionBy(*keys)
+    across = {False: series.orderBy(BLOCK), True: series.orderBy(F.desc(BLOCK))}
     seeds = summaries.withColumns(
-        {name: _inherited(name, running, Window.partitionBy(*keys)) for name, running in columns.items()}
+        {name: _inherited(name, running, across[running.backwards]) for name, running in columns.items()}
     )
-    seeded = rows.withColumn(_SEED, F.lit(False)).unionByName(
-        seeds.withColumn(_SEED, F.lit(True)), allowMissingColumns=True
+    seeded = stack(rows.withColumn(_SEED, F.lit(False)), seeds.withColumn(_SEED, F.lit(True)))
+
+    in_block, seed_first = Window.partitionBy(*keys, BLOCK), F.desc(_SEED)
+    along = {False: in_block.orderBy(seed_first, *order), True: in_block.orderBy(seed_first, *map(F.desc, order))}
+    result = seeded.withColumns(
+        {name: _within(name, running, along[running.backwards]) for name, running in columns.items()}
     )
-    in_block = Window.partitionBy(_BLOCK, *keys)
-    result = seeded.withColumns({name: _within(name, running, in_block, order) for name, running in columns.items()})
-    return result.where(~F.col(_SEED)).drop(_SEED, _BLOCK)
+    return result.where(~F.col(_SEED)).drop(_SEED, BLOCK)
+
+
+def in_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``BLOCK`` column by range partitioning. Its bounds are sampled, so the result is fixed on disk."""
+    return materialize(df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def number_rows(
@@ -107,12 +114,12 @@ def number_rows(
 
     # After a range sort, ids are consecutive within a partition and only need shifting.
     rows = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    rows = materialize(rows.withColumns({_BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    pieces = rows.groupBy(*keys, _BLOCK).agg(F.min("_id").alias("first_id"), F.count("*").alias("size"))
-    series, piece = Window.partitionBy(*keys), F.struct(*keys, _BLOCK)
+    rows = materialize(rows.withColumns({BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    pieces = rows.groupBy(*keys, BLOCK).agg(F.min("_id").alias("first_id"), F.count("*").alias("size"))
+    series, piece = Window.partitionBy(*keys), F.struct(*keys, BLOCK)
     shifts = pieces.select(
         piece.alias("_piece"),
-        (F.sum("size").over(series.orderBy(_BLOCK)) - F.col("size") - F.col("first_id")).alias("_shift"),
+        (F.sum("size").over(series.orderBy(BLOCK)) - F.col("size") - F.col("first_id")).alias("_shift"),
         F.sum("size").over(series).alias("n_rows"),
     )
     numbered = rows.join(broadcast_if_small(shifts), piece == F.col("_piece"))
@@ -125,15 +132,13 @@ def _summary(name: str, running: Running, position: Column) -> Column:
     return F.max(name) if running.kind == "max" else F.sum(name)
 
 
-def _inherited(name: str, running: Running, series: WindowSpec) -> Column:
+def _inherited(name: str, running: Running, blocks: WindowSpec) -> Column:
     if running.kind == "total":
-        return F.sum(name).over(series)
-    blocks = series.orderBy(F.desc(_BLOCK) if running.backwards else F.asc(_BLOCK))
+        return F.sum(name).over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return _FOLDS[running.kind](name).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _within(name: str, running: Running, block: WindowSpec, order: Sequence[str]) -> Column:
-    rows = block.orderBy(F.desc(_SEED), *map(F.desc if running.backwards else F.asc, order))
+def _within(name: str, running: Running, rows: WindowSpec) -> Column:
     so_far = rows.rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1)
     if running.kind == "total":
         return F.first(name).over(so_far)

@@ -11,12 +11,12 @@ from millrace.operators.columns import evaluate_once
 from millrace.operators.running import BLOCK_ROWS, number_rows
 from millrace.operators.sampling import exact_sample
 from millrace.operators.series import stack
-from millrace.operators.sheets import split_cells, with_header
-from millrace.plans.historian import bad_time_lines, quarantine_cells
 from millrace.session import materialize, scratch_folder
 from millrace.sinks.folders import Versions
 from millrace.sinks.point_table import PointTable, TableSpec
-from millrace.sources.lines import FILE_KEYS, load_lines, read_lines
+from millrace.sinks.quarantine import quarantine_sheet
+from millrace.sources.lines import FILE_KEYS, load_lines
+from millrace.sources.sheets import heading_cell, read_rows, with_header
 from millrace.sources.tables import Source
 
 DATASETS = tuple(f"dataSet_{number}" for number in range(10))
@@ -25,6 +25,7 @@ DATASETS = tuple(f"dataSet_{number}" for number in range(10))
 DATASET_FILE_COLUMNS = ("time_text", *DATASETS)
 
 ANALYSIS_FIELDS = ("A1", "B1", "C1")
+FILE_ORDER = (*FILE_KEYS, "line_no")
 
 # The epoch second given to the first row of the analysis sheets.
 FIRST_ROW_SECOND = 1_462_028_400
@@ -45,51 +46,46 @@ ANALYSIS_TABLES = TableSpec(
 
 def load_datasets(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Load files of a time key and ten values, each column into a dataset of its own, and return all datasets."""
-    rows = split_cells(read_lines(spark, source))
+    rows = read_rows(spark, source)
     rows = rows.withColumns({name: F.get("cells", cell_no) for cell_no, name in enumerate(DATASET_FILE_COLUMNS)})
     rows = evaluate_once(rows, ts=parse_epoch_seconds("time_text"), time_cell=F.lit(0))
     cells = rows.where(F.isnotnull("ts")).unpivot([*FILE_KEYS, "line_no", "ts"], list(DATASETS), "dataset", "text")
     cells = evaluate_once(cells, reading=to_number("text"))
 
     cell_no = F.array_position(F.lit(list(DATASETS)), F.col("dataset")).cast("int")
-    bad_values = cells.where(F.isnull("reading") & (F.col("text") != "")).select(
-        *FILE_KEYS, "line_no", cell_no.alias("cell_no"), F.lit("bad_value").alias("reason"), "text"
-    )
-    quarantine_cells(bad_values.unionByName(bad_time_lines(rows)), target, "datasets")
+    bad_cells = cells.where(F.isnull("reading") & (F.col("text") != "")).withColumn("cell_no", cell_no)
+    quarantine_sheet(target, "datasets", rows, bad_cells)
     table = PointTable(spark, target, DATASET_POINTS)
     table.upsert(cells.where(F.isnotnull("reading")))
     return table.read().drop(*DATASET_POINTS.precedence)
 
 
-def analysis_rows(lines: DataFrame) -> DataFrame:
-    """Every line below a sheet's header, with that ``header`` and the ``table_name`` taken from the file name."""
-    rows = with_header(split_cells(lines), header_line=0)
-    return rows.withColumn("table_name", F.substring_index("file_name", ".", 1))
+def analysis_rows(rows: DataFrame) -> DataFrame:
+    """Every row below a sheet's header, with that ``header`` and the ``table_name`` taken from the file name."""
+    return with_header(rows, header_line=0).withColumn("table_name", F.substring_index("file_name", ".", 1))
 
 
 def field_value(heading: Column | str) -> Column:
     """The number in the first column with the given heading, if there is one."""
-    return to_number(F.get("cells", (F.array_position("header", F.lit(heading)) - 1).cast("int")))
-
-
-def in_file_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number rows from 0 by file name and line, across files."""
-    block = F.struct(*FILE_KEYS, floor_div("line_no", BLOCK_ROWS).alias("lines"))
-    return number_rows(rows, keys, [*FILE_KEYS, "line_no"], block)
+    return to_number(F.get("cells", heading_cell(heading)))
 
 
 def load_analysis_tables(
-    spark: SparkSession, source: Source, target: str, first_second: int = FIRST_ROW_SECOND
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    first_second: int = FIRST_ROW_SECOND,
+    sheet: int | str | None = None,
 ) -> DataFrame:
-    """Load untimed sheets, one second a row across all files, and return their times and standard fields.
+    """Load untimed CSV files or workbook sheets, one second a row across all files, and return the standard fields.
 
     The stored ``fields`` map holds every column that a sheet names.
     """
+    rows = number_rows(analysis_rows(read_rows(spark, source, sheet)), [], FILE_ORDER)
     headings = F.array_distinct(F.array_remove("header", ""))
-    fields = F.map_from_arrays(headings, F.transform(headings, field_value))
-    rows = analysis_rows(read_lines(spark, source)).select("table_name", *FILE_KEYS, "line_no", fields.alias("fields"))
+    fields = F.map_from_entries(F.transform(headings, lambda heading: F.struct(heading, field_value(heading))))
     table = PointTable(spark, target, ANALYSIS_TABLES)
-    table.put(in_file_order(rows, []).withColumn("ts", F.timestamp_seconds(F.col("row_no") + first_second)))
+    table.put(rows.withColumns({"ts": F.timestamp_seconds(F.col("row_no") + first_second), "fields": fields}))
     standard = {name.lower(): F.col("fields")[name] for name in ANALYSIS_FIELDS}
     return table.read().withColumns(standard).drop("fields")
 
@@ -97,7 +93,7 @@ def load_analysis_tables(
 def table_means(spark: SparkSession, source: Source, fields: Sequence[str] = ANALYSIS_FIELDS) -> DataFrame:
     """The number of rows of every analysis table and the means of the given fields."""
     means = [F.avg(field_value(name)).alias(f"{name.lower()}_avg") for name in fields]
-    return analysis_rows(read_lines(spark, source)).groupBy("table_name").agg(F.count("*").alias("n_rows"), *means)
+    return analysis_rows(read_rows(spark, source)).groupBy("table_name").agg(F.count("*").alias("n_rows"), *means)
 
 
 def sample_sums(
@@ -114,13 +110,14 @@ def sample_sums(
     A run replaces the ``sample`` and ``too_small`` tables at ``target``; the second lists the tables that have too
     few points to draw from.
     """
-    rows = analysis_rows(read_lines(spark, source))
+    rows = analysis_rows(read_rows(spark, source))
     terms = {f"term_{number}": field_value(name) for number, name in enumerate(fields)}
     calc = sum(F.coalesce(name, F.lit(0.0)) for name in terms)
     points = evaluate_once(rows, **terms).where(any_present(terms))
-    points = materialize(points.select(*FILE_KEYS, "line_no", "table_name", calc.alias("calc")))
-    candidates = in_file_order(points, ["table_name"]).where(F.col("row_no") < first_points)
-    sample = exact_sample(candidates, ["table_name"], [*FILE_KEYS, "line_no"], size, seed)
+    points = materialize(points.select(*FILE_ORDER, "table_name", calc.alias("calc")))
+    block = F.struct(*FILE_KEYS, floor_div("line_no", BLOCK_ROWS).alias("lines"))
+    candidates = number_rows(points, ["table_name"], FILE_ORDER, block).where(F.col("row_no") < first_points)
+    sample = exact_sample(candidates, ["table_name"], FILE_ORDER, size, seed)
     sample = sample.select("file_name", "line_no", "table_name", "calc")
 
     n_candidates = F.least(F.count("calc"), F.lit(first_points)).alias("n_candidates")

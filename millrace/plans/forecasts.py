@@ -87,6 +87,11 @@ class Forecast:
     def test_predictions(self, *extra_columns: str | Column) -> DataFrame:
         return self.scored.where(~is_training()).select("mill_id", "ts", *extra_columns, "actual", "predicted")
 
+    def first_predictions(self, count: int) -> DataFrame:
+        """Each mill's first test predictions beside the truth, numbered by ``step_no``, for plotting."""
+        step_no = F.row_number().over(Window.partitionBy("mill_id").orderBy("ts")).alias("step_no")
+        return self.test_predictions(step_no).where(F.col("step_no") <= count)
+
     def losses(self) -> DataFrame:
         """Per subset, the mean squared error on the scaled target and the RMSE in original units."""
         loss = F.avg(F.col("scaled_error") ** 2).alias("loss")

@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import to_number
-from millrace.functions.times import parse_time
-from millrace.operators.columns import evaluate_once
-from millrace.operators.sheets import SheetLayout, data_rows, split_cells, tag_cells
 from millrace.schemas import STATUS_CODES
 from millrace.session import materialize
-from millrace.sinks.point_table import PointTable, TableSpec, quarantine_path
-from millrace.sources.lines import FILE_KEYS, load_lines, read_lines
+from millrace.sinks.point_table import PointTable, TableSpec
+from millrace.sinks.quarantine import quarantine_sheet
+from millrace.sources.lines import FILE_KEYS, load_lines
+from millrace.sources.sheets import SheetLayout, numeric_cells, read_timed_rows, tag_cells
 from millrace.sources.tables import Source
 
 ExportKind = Literal["refiner", "line", "plain"]
@@ -34,28 +33,11 @@ TAG_POINTS = TableSpec(
     precedence=["file_name", "line_no", "cell_no"],
 )
 
-CELL_QUARANTINE = TableSpec(
-    "kind string, mill_id bigint, file_name string, line_no bigint, cell_no int, reason string, text string",
-    keys=["kind", *FILE_KEYS, "line_no", "cell_no"],
-    time=None,
-)
-
 
 class RejectedCellsError(ValueError):
     """A strict audit met text that is neither a number, a blank nor a status code."""
 
 
-def timed_rows(lines: DataFrame, layout: SheetLayout, zone: str = "UTC") -> DataFrame:
-    """The data lines of exports, with ``ts`` null where the time is bad."""
-    rows = data_rows(split_cells(lines, layout.separator, layout.strip_return), layout)
-    return evaluate_once(rows, ts=parse_time("time_text", zone))
-
-
-def numeric_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
-    """The cells of the lines that have a time, with ``reading`` null where they are no number."""
-    return evaluate_once(tag_cells(rows.where(F.isnotnull("ts")), layout), reading=to_number("text"))
-
-
 def cell_outcome(layout: SheetLayout) -> Column:
     """``bad_time``, ``empty``, the status code, ``number`` or ``rejected``: the first that applies to a cell."""
     text = F.col("text")
@@ -68,48 +50,34 @@ def cell_outcome(layout: SheetLayout) -> Column:
     )
 
 
-def bad_time_lines(rows: DataFrame) -> DataFrame:
-    """Quarantine entries for the lines without a usable time."""
-    return rows.where(F.isnull("ts")).select(
-        *FILE_KEYS,
-        "line_no",
-        F.col("time_cell").alias("cell_no"),
-        F.lit("bad_time").alias("reason"),
-        F.col("time_text").alias("text"),
-    )
-
-
-def unreadable_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Quarantine entries for bad times and for rejected text."""
-    rejected = numeric_cells(rows, layout).where(F.isnull("reading") & (cell_outcome(layout) == "rejected"))
-    entries = rejected.select(*FILE_KEYS, "line_no", "cell_no", F.lit("bad_value").alias("reason"), "text")
-    return entries.unionByName(bad_time_lines(rows))
-
-
-def quarantine_cells(entries: DataFrame, target: str, kind: str) -> None:
-    table = PointTable(entries.sparkSession, quarantine_path(target), CELL_QUARANTINE)
-    table.put(entries.withColumn("kind", F.lit(kind)))
-
+def rejected_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    return numeric_cells(rows, layout).where(F.isnull("reading") & (cell_outcome(layout) == "rejected"))
 
-def store_export_rows(rows: DataFrame, target: str, kind: ExportKind) -> PointTable:
-    quarantine_cells(unreadable_cells(rows, LAYOUTS[kind]), target, kind)
-    table = PointTable(rows.sparkSession, target, TAG_POINTS)
-    table.upsert(numeric_cells(rows, LAYOUTS[kind]).where(F.isnotnull("reading")))
-    return table
 
+def ingest_exports(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    kind: ExportKind,
+    zone: str = "UTC",
+    sheet: int | str | None = None,
+) -> DataFrame:
+    """Load a folder of historian exports into the point store at ``target``, and return the store's points.
 
-def ingest_exports(spark: SparkSession, source: Source, target: str, kind: ExportKind, zone: str = "UTC") -> DataFrame:
-    """Load a folder of historian exports into the point store at ``target``, and return the store's points."""
+    The exports are CSV files or, given the position or name of a ``sheet``, workbooks.
+    """
     layout = LAYOUTS[kind]
-    rows = timed_rows(read_lines(spark, source, layout.suffix), layout, zone)
-    return store_export_rows(rows, target, kind).read().drop(*TAG_POINTS.precedence)
+    rows = read_timed_rows(spark, source, layout, zone, sheet)
+    quarantine_sheet(target, kind, rows, rejected_cells(rows, layout))
+    table = PointTable(spark, target, TAG_POINTS)
+    table.upsert(numeric_cells(rows, layout).where(F.isnotnull("reading")))
+    return table.read().drop(*TAG_POINTS.precedence)
 
 
 def audit_exports(spark: SparkSession, source: Source, kind: ExportKind = "refiner", strict: bool = False) -> DataFrame:
     """Count cells and files per mill, tag and outcome; with ``strict``, fail if any cell would be rejected."""
     layout = LAYOUTS[kind]
-    cells = tag_cells(timed_rows(read_lines(spark, source, layout.suffix), layout), layout)
-    cells = cells.withColumn("reading", to_number("text"))
+    cells = tag_cells(read_timed_rows(spark, source, layout), layout).withColumn("reading", to_number("text"))
     per_file = cells.groupBy(*FILE_KEYS, "tag_id", cell_outcome(layout).alias("outcome")).count()
     audit = per_file.groupBy("mill_id", "tag_id", "outcome").agg(
         F.sum("count").alias("n_cells"), F.count("*").alias("n_files")

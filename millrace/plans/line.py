@@ -13,10 +13,10 @@ from millrace.functions.energy import energy_per_ton, production_rate, tons_per_
 from millrace.functions.numbers import finite, is_finite, rounded
 from millrace.functions.times import ALL_TIME, HOUR, Instant, Period, bucket_start, month_start
 from millrace.operators.columns import to_long
-from millrace.operators.median import summarise_with_median, time_of_max, time_of_min
+from millrace.operators.median import exact_profile
 from millrace.operators.series import align, bucket_means, scan_fields, stack
 from millrace.schemas import LINE_SIGNALS
-from millrace.session import broadcast_if_small, materialize, scratch_folder
+from millrace.session import broadcast_if_small, scratch_folder
 from millrace.sinks.exports import export_csv
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sources.tables import Source, load_table, read_table
@@ -78,37 +78,17 @@ def hourly_sums(values: DataFrame) -> DataFrame:
 
 def profile_by_month(values: DataFrame) -> DataFrame:
     """Count, mean, exact median and both extremes with their earliest times, per mill, signal and month."""
-    return summarise_with_median(
-        values.withColumn("month_start", month_start("ts")),
-        MONTHLY_PROFILE.keys,
-        "value",
-        F.count("*").alias("n_points"),
-        F.avg("value").alias("mean_value"),
-        F.min("value").alias("min_value"),
-        time_of_min("value").alias("min_ts"),
-        F.max("value").alias("max_value"),
-        time_of_max("value").alias("max_ts"),
-    )
+    return exact_profile(values.withColumn("month_start", month_start("ts")), MONTHLY_PROFILE.keys).drop("n_null")
 
 
 def energy_by_month(line: DataFrame, production: DataFrame) -> DataFrame:
     """Mean, exact median and worst energy per ton by month, over the power points at which it is defined."""
-    points = align(*power_and_production(line, production), how="left")
-    value = rounded(energy_per_ton("power_m", "production"))
-    values = materialize(points.select("mill_id", month_start("ts").alias("month_start"), "ts", value.alias("value")))
-    summary = summarise_with_median(
-        values,
-        ["mill_id", "month_start"],
-        "value",
-        F.count("value").alias("n_defined"),
-        F.count_if(F.isnull("value")).alias("n_undefined"),
-        F.avg("value").alias("mean_value"),
-        F.max("value").alias("max_value"),
-        time_of_max("value").alias("max_ts"),
-    )
-    return summary.select(
-        "mill_id", "month_start", "n_defined", "n_undefined", "mean_value", "median_value", "max_value", "max_ts"
+    points = align(*power_and_production(line, production), how="left").withColumns(
+        {"month_start": month_start("ts"), "value": rounded(energy_per_ton("power_m", "production"))}
     )
+    counts = F.col("n_points").alias("n_defined"), F.col("n_null").alias("n_undefined")
+    profile = exact_profile(points, ["mill_id", "month_start"])
+    return profile.select("mill_id", "month_start", *counts, "mean_value", "median_value", "max_value", "max_ts")
 
 
 def approximate_medians(line: DataFrame, signals: Sequence[str] = LINE_SIGNALS, accuracy: int = 2_000) -> DataFrame:

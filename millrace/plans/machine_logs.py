@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_div
 from millrace.functions.times import parse_minute, parse_serial_day
-from millrace.operators.columns import evaluate_once
 from millrace.operators.latest import latest_rows
 from millrace.operators.running import BLOCK_ROWS, last_known, with_running
-from millrace.operators.sheets import SheetLayout, data_rows, split_cells
-from millrace.plans.historian import TAG_POINTS, bad_time_lines, numeric_cells, quarantine_cells
+from millrace.plans.historian import TAG_POINTS
 from millrace.session import scratch_folder
 from millrace.sinks.point_table import PointTable, TableSpec
-from millrace.sources.lines import FILE_KEYS, load_lines, read_lines
+from millrace.sinks.quarantine import quarantine_sheet
+from millrace.sources.lines import FILE_KEYS, load_lines
+from millrace.sources.sheets import SheetLayout, numeric_cells, read_timed_rows
 from millrace.sources.tables import Source
 from millrace.sources.workbooks import read_workbook_cells
 
@@ -27,10 +27,9 @@ LogKind = Literal["tab", "sheet"]
 MILL_ZONE = "+09:00"
 
 LAYOUTS: dict[LogKind, SheetLayout] = {
-    "tab": SheetLayout(header_line=0, time_cell=0, separator="\t", strip_return=True),
-    "sheet": SheetLayout(header_line=2, time_cell=0),
+    "tab": SheetLayout(header_line=0, time_cell=0, parse_time=parse_minute, separator="\t", strip_return=True),
+    "sheet": SheetLayout(header_line=2, time_cell=0, parse_time=parse_serial_day),
 }
-_TIME_PARSERS = {"tab": parse_minute, "sheet": parse_serial_day}
 
 LOG_POINTS = TableSpec(f"{TAG_POINTS.schema}, is_carried boolean", TAG_POINTS.keys, TAG_POINTS.precedence)
 
@@ -47,13 +46,6 @@ WORKBOOK_CELLS = TableSpec(
 )
 
 
-def log_rows(lines: DataFrame, kind: LogKind, zone: str) -> DataFrame:
-    """The data lines of logs, with ``ts`` null where the time is bad."""
-    layout = LAYOUTS[kind]
-    rows = data_rows(split_cells(lines, layout.separator, layout.strip_return), layout)
-    return evaluate_once(rows, ts=_TIME_PARSERS[kind]("time_text", zone))
-
-
 def log_points(rows: DataFrame, kind: LogKind, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The winning reading for every mill, tag and time, after carrying numbers down each column in file order."""
     cells = numeric_cells(rows, LAYOUTS[kind]).select(
@@ -64,21 +56,19 @@ def log_points(rows: DataFrame, kind: LogKind, block_rows: int = BLOCK_ROWS) ->
     return latest_rows(carried.where(F.isnotnull("reading")), LOG_POINTS.keys, LOG_POINTS.precedence)
 
 
-def store_log_rows(rows: DataFrame, target: str, kind: LogKind) -> DataFrame:
-    quarantine_cells(bad_time_lines(rows), target, kind)
-    table = PointTable(rows.sparkSession, target, LOG_POINTS)
-    table.put(log_points(rows, kind))
-    return table.read().drop(*LOG_POINTS.precedence)
-
-
 def ingest_tab_logs(spark: SparkSession, source: Source, target: str, zone: str = MILL_ZONE) -> DataFrame:
     """Load tab-separated logs stamped in the local time of ``zone``, and return the store's points."""
-    return store_log_rows(log_rows(read_lines(spark, source), "tab", zone), target, "tab")
+    return _store(read_timed_rows(spark, source, LAYOUTS["tab"], zone), target, "tab")
 
 
-def ingest_serial_sheets(spark: SparkSession, source: Source, target: str, zone: str = "UTC") -> DataFrame:
-    """Load comma-separated log sheets stamped in serial days, and return the store's points."""
-    return store_log_rows(log_rows(read_lines(spark, source), "sheet", zone), target, "sheet")
+def ingest_serial_sheets(
+    spark: SparkSession, source: Source, target: str, zone: str = "UTC", sheet: int | str | None = None
+) -> DataFrame:
+    """Load log sheets stamped in serial days, and return the store's points.
+
+    The sheets are CSV files or, given the position or name of a ``sheet``, workbooks.
+    """
+    return _store(read_timed_rows(spark, source, LAYOUTS["sheet"], zone, sheet), target, "sheet")
 
 
 def ingest_workbook_cells(spark: SparkSession, source: str, target: str, sheet: int | str = 1) -> DataFrame:
@@ -94,8 +84,8 @@ def merge_logs(
     """Unite tab logs and sheets in one table, the sheets winning, and show where they overlap and disagree."""
     table = PointTable(spark, target, MACHINE_POINTS)
     for kind, source, zone in (("tab", tab_source, tab_zone), ("sheet", sheet_source, "UTC")):
-        rows = log_rows(read_lines(spark, source), kind, zone)
-        quarantine_cells(bad_time_lines(rows), target, kind)
+        rows = read_timed_rows(spark, source, LAYOUTS[kind], zone)
+        quarantine_sheet(target, kind, rows)
         table.put(log_points(rows, kind).withColumn(f"{kind}_reading", F.col("reading")))
     tab, sheet = F.col("tab_reading"), F.col("sheet_reading")
     return table.read().select(
@@ -106,6 +96,13 @@ def merge_logs(
     )
 
 
+def _store(rows: DataFrame, target: str, kind: LogKind) -> DataFrame:
+    quarantine_sheet(target, kind, rows)
+    table = PointTable(rows.sparkSession, target, LOG_POINTS)
+    table.put(log_points(rows, kind))
+    return table.read().drop(*LOG_POINTS.precedence)
+
+
 def log_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kinds of machine log in one table, with the source of every point."""
     tab, sheet = (load_lines(spark, data_dir, "log_files", folder) for folder in ("tab", "sheet"))

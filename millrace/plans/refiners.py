@@ -14,17 +14,20 @@ from millrace.functions.times import DAY, HOUR, Instant, Period, bucket_start
 from millrace.operators.columns import drop_empty, to_wide
 from millrace.operators.interpolation import fill_grid, grid_coverage
 from millrace.operators.latest import latest_fields, stamp_of
-from millrace.plans import historian
+from millrace.plans.historian import LAYOUTS, TAG_POINTS, rejected_cells
 from millrace.plans.tag_merge import DICTIONARY_FEED
 from millrace.schemas import REFINER_FIELDS, typed
 from millrace.session import scratch_folder
 from millrace.sinks.point_table import PointTable, TableSpec
-from millrace.sources.lines import load_lines, read_lines
+from millrace.sinks.quarantine import quarantine_sheet
+from millrace.sources.lines import load_lines
+from millrace.sources.sheets import numeric_cells, read_timed_rows
 from millrace.sources.tables import Source, load_table, read_table, table_path
 
 SERIES = ("mill_id", "refiner")
 POINT = (*SERIES, "ts")
 GRID_SECONDS = 15
+EXPORT_LAYOUT = LAYOUTS["refiner"]
 
 # The refiners that meter their flow and both motors, and the fields that unit power needs.
 METERED_REFINERS = ("LB_A", "LB_B", "LB_C", "NB_A", "NB_C")
@@ -61,7 +64,7 @@ def rename_tags(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Turn export cells into refiner points. Of two tags for one field, the first in the dictionary wins."""
     entries = dictionary.where((F.col("machine") != DICTIONARY_FEED) & F.col("field_name").isin(*REFINER_FIELDS))
     named = cells.where(F.isnotnull("reading")).join(entries, F.col("tag_id") == F.col("raw_tag"))
-    precedence = F.struct(F.bitwise_not("entry_id"), *historian.TAG_POINTS.precedence)
+    precedence = F.struct(F.bitwise_not("entry_id"), *TAG_POINTS.precedence)
     values = named.groupBy("mill_id", F.col("machine").alias("refiner"), "ts", "field_name")
     return to_wide(values.agg(F.max_by("reading", precedence).alias("reading")), POINT, REFINER_FIELDS)
 
@@ -125,14 +128,14 @@ def split_exports(
     refiners: Sequence[str] | None = None,
     start: Instant | None = None,
     end: Instant | None = None,
+    sheet: int | str | None = None,
 ) -> DataFrame:
     """Store the points of refiner exports per refiner, under the common field names, and return what was written."""
-    layout = historian.LAYOUTS["refiner"]
-    rows = historian.timed_rows(read_lines(spark, source, layout.suffix), layout).where(Period(start, end).holds("ts"))
+    rows = read_timed_rows(spark, source, EXPORT_LAYOUT, sheet=sheet).where(Period(start, end).holds("ts"))
     entries = read_table(spark, dictionary, "tag_dictionary")
     if refiners is not None:
         entries = entries.where(F.col("machine").isin(*refiners))
-    points = rename_tags(historian.numeric_cells(rows, layout), entries)
+    points = rename_tags(numeric_cells(rows, EXPORT_LAYOUT), entries)
     return refiner_table(spark, target).put(_as_job_write(points)).select(*POINT, *REFINER_FIELDS)
 
 
@@ -182,13 +185,14 @@ def add_unit_power(
     return points.select(*POINT, "prod", *UNIT_POWER_FIELDS)
 
 
-def energy_from_exports(spark: SparkSession, source: Source, dictionary: Source, target: str) -> DataFrame:
+def energy_from_exports(
+    spark: SparkSession, source: Source, dictionary: Source, target: str, sheet: int | str | None = None
+) -> DataFrame:
     """From a folder of refiner exports to stored points with energy figures, and to their hourly report."""
-    layout = historian.LAYOUTS["refiner"]
-    rows = historian.timed_rows(read_lines(spark, source, layout.suffix), layout)
-    historian.quarantine_cells(historian.unreadable_cells(rows, layout), target, "refiner")
+    rows = read_timed_rows(spark, source, EXPORT_LAYOUT, sheet=sheet)
+    quarantine_sheet(target, "refiner", rows, rejected_cells(rows, EXPORT_LAYOUT))
     entries = read_table(spark, dictionary, "tag_dictionary")
-    points = with_unit_power(rename_tags(historian.numeric_cells(rows, layout), entries))
+    points = with_unit_power(rename_tags(numeric_cells(rows, EXPORT_LAYOUT), entries))
     points = points.withColumns({name: F.when(is_metered(), F.col(name)) for name in UNIT_POWER_FIELDS})
     written = refiner_table(spark, target).put(_as_job_write(points))
     return energy_report(written.where(is_metered()), HOUR, "hour_start")

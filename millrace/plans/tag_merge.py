@@ -18,7 +18,8 @@ from millrace.plans.dump import downsample, is_running
 from millrace.schemas import DCS_SIGNALS, TABLE_SCHEMAS, typed
 from millrace.session import broadcast_if_small, materialize, scratch_folder
 from millrace.sinks.folders import Versions
-from millrace.sinks.point_table import PointTable, TableSpec, quarantine_path
+from millrace.sinks.point_table import PointTable, TableSpec
+from millrace.sinks.quarantine import quarantine_table
 from millrace.sources.tables import Source, load_table, read_table
 
 DICTIONARY_FEED = "ONP"
@@ -84,8 +85,7 @@ def rejected_readings(readings: DataFrame, entries: DataFrame | None = None) ->
 
 
 def quarantine_readings(readings: DataFrame, target: str, entries: DataFrame | None = None) -> None:
-    table = PointTable(readings.sparkSession, quarantine_path(target), READING_QUARANTINE)
-    table.upsert(rejected_readings(readings, entries))
+    quarantine_table(readings.sparkSession, target, READING_QUARANTINE).upsert(rejected_readings(readings, entries))
 
 
 def find_collisions(readings: DataFrame, dictionary: DataFrame, feed: str = DICTIONARY_FEED) -> DataFrame:
@@ -111,17 +111,19 @@ def merge_increment(
     dictionary: Source,
     target: str,
     arrived_before: Instant | None = None,
+    start: Instant | None = None,
     feed: str = DICTIONARY_FEED,
 ) -> DataFrame:
     """Append the complete seconds after each mill's latest stored one, and return the whole table.
 
     Stored rows never change, so a reading that comes late for a stored second is lost; ``late_readings`` lists those
-    at risk and the streaming merge takes them in. A run's rows appear all at once or not at all.
+    at risk and the streaming merge takes them in. A run's rows appear all at once or not at all. Readings before
+    ``start`` are not even read, which keeps a run cheap on a long history.
     """
     runs = Versions(spark, target)
     previous = runs.latest()
     arrived = Period(end=arrived_before, closed="start").holds("arrived_at")
-    readings = read_table(spark, source, "tag_readings").where(arrived)
+    readings = read_table(spark, source, "tag_readings").where(arrived & Period(start).holds("ts"))
     if previous:
         marks = runs.read_all(INCREMENT_SCHEMA).groupBy("mill_id").agg(F.max("ts").alias("stored_until"))
         readings = readings.join(broadcast_if_small(marks), "mill_id", "left")

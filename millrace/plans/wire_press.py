@@ -1,4 +1,8 @@
-"""Load the hand-typed wire-press sample sheet."""
+"""Load the hand-typed wire-press sample sheet.
+
+Only completely filled rows count. A doubled decimal point is repaired; other typing errors cost just their cell and
+are reported in the quarantine. Of several rows with one time, the last good cell of each column wins.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +10,12 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import any_present, repair_decimal_point, to_number
 from millrace.functions.times import parse_time
 from millrace.operators.columns import evaluate_once
+from millrace.operators.running import number_rows
 from millrace.schemas import PRESS_FIELDS, typed
 from millrace.session import scratch_folder
-from millrace.sinks.point_table import PointTable, TableSpec, quarantine_path
+from millrace.sinks.point_table import PointTable, TableSpec
+from millrace.sinks.quarantine import quarantine_table
+from millrace.sources.sheets import read_rows, with_time
 from millrace.sources.tables import Source, read_table, table_path
 
 PRESS_SAMPLES = TableSpec(
@@ -28,23 +35,49 @@ PRESS_QUARANTINE = TableSpec(
 def parse_samples(sheet: DataFrame) -> DataFrame:
     """The rows with a time and at least one number, after repairing doubled decimal points."""
     values = F.struct(*[to_number(repair_decimal_point(name)).alias(name) for name in PRESS_FIELDS])
-    samples = evaluate_once(sheet, ts=parse_time("sample_time"), values=values)
-    return samples.select("mill_id", "ts", "row_id", "values.*").where(F.isnotnull("ts") & any_present(PRESS_FIELDS))
+    samples = evaluate_once(sheet.where(F.isnotnull("ts")), values=values)
+    return samples.select("mill_id", "ts", "row_id", "values.*").where(any_present(PRESS_FIELDS))
 
 
 def typing_errors(sheet: DataFrame) -> DataFrame:
     """The bad times, and the cells that are no number even after the repair."""
-    cells = sheet.unpivot(["mill_id", "row_id"], ["sample_time", *PRESS_FIELDS], "column_name", "text")
+    cells = sheet.unpivot(["mill_id", "row_id", "ts"], ["sample_time", *PRESS_FIELDS], "column_name", "text")
     is_time = F.col("column_name") == "sample_time"
-    is_bad = F.when(is_time, F.isnull(parse_time("text"))).otherwise(F.isnull(to_number(repair_decimal_point("text"))))
+    is_bad = F.when(is_time, F.isnull("ts")).otherwise(F.isnull(to_number(repair_decimal_point("text"))))
     return cells.where(is_bad).withColumn("reason", F.when(is_time, "bad_time").otherwise("bad_value"))
 
 
-def ingest_press_sheet(spark: SparkSession, source: Source, target: str) -> DataFrame:
-    """Store the completely filled rows of the sample sheet, report their typing errors, and return the samples."""
-    complete = read_table(spark, source, "press_sheet").dropna(subset=list(PRESS_FIELDS))
-    PointTable(spark, quarantine_path(target), PRESS_QUARANTINE).put(typing_errors(complete))
-    table = PointTable(spark, target, PRESS_SAMPLES)
+def ingest_press_sheet(spark: SparkSession, source: Source, target: str, zone: str = "UTC") -> DataFrame:
+    """Store the samples of a sheet held as a table, and return all stored samples."""
+    return _store(read_table(spark, source, "press_sheet").withColumn("ts", parse_time("sample_time", zone)), target)
+
+
+def ingest_press_files(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    first_line: int = 1,
+    last_line: int | None = None,
+    zone: str = "UTC",
+    sheet: int | str | None = None,
+) -> DataFrame:
+    """Store the samples in a range of lines of CSV files or workbooks, and return all stored samples.
+
+    The first ten cells are the time and the nine fields, whatever the file calls them.
+    """
+    rows = read_rows(spark, source, sheet, suffix=".csv").where(F.col("line_no") >= first_line)
+    if last_line is not None:
+        rows = rows.where(F.col("line_no") <= last_line)
+    rows = number_rows(rows, ["mill_id"], ["file_name", "line_no"]).withColumn("time_cell", F.lit(0))
+    rows = with_time(rows, parse_time, zone).withColumnsRenamed({"row_no": "row_id", "time_text": "sample_time"})
+    fields = {name: F.nullif(F.get("cells", cell), F.lit("")) for cell, name in enumerate(PRESS_FIELDS, 1)}
+    return _store(rows.withColumns(fields), target)
+
+
+def _store(sheet: DataFrame, target: str) -> DataFrame:
+    complete = sheet.dropna(subset=list(PRESS_FIELDS))
+    quarantine_table(sheet.sparkSession, target, PRESS_QUARANTINE).put(typing_errors(complete))
+    table = PointTable(sheet.sparkSession, target, PRESS_SAMPLES)
     table.upsert(parse_samples(complete))
     return table.read()
 

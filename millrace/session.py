@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
@@ -16,6 +16,9 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON message that repeats a member is read with the last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Jobs over dozens of signals build thousands of expressions and reuse many generated classes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -63,6 +66,6 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     Spark overestimates aggregates of large inputs and would shuffle the other side before noticing. Above the limit
     the join is an ordinary shuffle join, whose hot keys adaptive execution splits.
     """
-    df = materialize(df)
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(df) if size <= limit_bytes else df.hint("merge")
+    size = Observation()
+    df = materialize(df.observe(size, F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("bytes")))
+    return F.broadcast(df) if (size.get.get("bytes") or 0) <= limit_bytes else df

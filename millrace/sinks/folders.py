@@ -7,7 +7,9 @@ at any moment without harming what is stored. One job at a time may write to a p
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping
+import time
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,6 +19,13 @@ from pyspark.sql.types import StructType
 VERSION = "version"
 _MANIFEST = "_manifest.json"
 
+# How long a replaced version stays readable, for the sake of reads that began before it was replaced.
+GRACE_SECONDS = 6 * 3_600
+
+# By path, the versions that this process published and, of those, the ones it has retired and when.
+_published: dict[str, set[int]] = defaultdict(set)
+_retired: dict[str, dict[int, float]] = defaultdict(dict)
+
 
 class HadoopPath:
     """A path on any file system that the session can reach."""
@@ -48,6 +57,9 @@ class HadoopPath:
         listing = self._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
         return sorted(re.findall(rf"/{column}=([^/\n]+)$", listing, flags=re.MULTILINE))
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:
@@ -87,8 +99,23 @@ class Versions:
         folder = self.folder(number)
         manifest.update(write(folder) or {})
         HadoopPath(self.spark, f"{folder}/{_MANIFEST}").write_json(manifest)
+        _published[self.path].add(number)
         return Version(number, folder, manifest)
 
+    def retire(self, replaced: Iterable[Version]) -> None:
+        """Note that versions are no longer needed, and remove those noted longer ago than the grace period.
+
+        This keeps a stream that runs for months from filling its storage. It only ever removes versions that this
+        very process published; those of other runs are left to the operator.
+        """
+        own, retired, now = _published[self.path], _retired[self.path], time.monotonic()
+        for number in [number for number, since in retired.items() if now - since >= GRACE_SECONDS]:
+            HadoopPath(self.spark, self.folder(number)).remove()
+            del retired[number]
+        for number in own.intersection(version.number for version in replaced):
+            own.remove(number)
+            retired[number] = now
+
     def publish_tables(self, manifest: Mapping[str, Any] | None = None, /, **tables: DataFrame) -> dict[str, DataFrame]:
         """Publish several Parquet tables as one version, each in a subfolder, and return them as stored."""
 

@@ -181,6 +181,7 @@ class PointTable:
 
     def _compact(self, versions: Sequence[Version]) -> None:
         self._publish(self._merged(versions), replaces_from=_oldest_in(versions[-1]))
+        self._versions.retire(versions)
 
     def _publish(self, points: DataFrame, **manifest: int) -> Version:
         spec = self.spec
@@ -190,9 +191,10 @@ class PointTable:
             folders[_PART] = self._part_of(F.col(spec.split_by))
         # Rebalancing joins small folders into one task and splits a large one over many.
         rows = points.select(*self._stored.names).withColumns(folders).hint("rebalance", *folders)
+        rows = rows.sortWithinPartitions(*folders, spec.time or spec.keys[0])
 
         def write(folder: str) -> dict:
-            rows.sortWithinPartitions(*folders, *spec.keys).write.partitionBy(*folders).parquet(folder)
+            rows.write.partitionBy(*folders).parquet(folder)
             written = HadoopPath(self.spark, folder)
             return {"periods": written.partition_values(_PERIOD), "bytes": written.size()}
 
@@ -246,14 +248,9 @@ def _oldest_in(version: Version) -> int:
 
 
 def _small_recent(live: Sequence[Version]) -> Sequence[Version]:
-    """The newest versions, stopping at one larger than all newer ones together, so that old bulk is rarely rewritten."""
+    """The newest versions, up to one larger than all newer ones together, so that old bulk is rarely rewritten."""
     sizes = [version.manifest["bytes"] for version in live]
     count = len(live) // 2
     while count < len(live) and sizes[count] <= sum(sizes[:count]):
         count += 1
     return live[:count]
-
-
-def quarantine_path(target: str) -> str:
-    """Where a job keeps the input that it could not use: a table of its own inside its target."""
-    return f"{target.rstrip('/')}/quarantine"

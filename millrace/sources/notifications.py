@@ -20,6 +20,7 @@ NOTIFICATION_SCHEMA = """struct<
     >>
 >"""
 
+MAX_TOPIC_PARTITIONS = 65_536
 NOTIFY_OPERATION = 5
 MAIN_LOAD_PREFIX = "31HT-MAIN"
 
@@ -31,6 +32,16 @@ REPLY_TOPIC = "/oneM2M/resp/hub/material/json"
 REPLY_MEMBERS = {"rsc": 2001, "to": "/hub", "fr": "material", "pc": ""}
 
 
+def from_broker_records(records: DataFrame) -> DataFrame:
+    """Bus messages from the records of Spark's Kafka source. Key the topic by gateway, so that ids rise for each."""
+    return records.select(
+        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("message_id"),
+        F.col("timestamp").alias("received_at"),
+        "topic",
+        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
+    )
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``gateway, load_name, ts, current_avg, kw_avg, rqi`` and ``reason`` to bus messages.
 

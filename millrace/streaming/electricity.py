@@ -13,7 +13,8 @@ from millrace.operators.series import stack
 from millrace.schemas import METER_FIELDS, TABLE_SCHEMAS, typed
 from millrace.session import materialize, scratch_folder
 from millrace.sinks.folders import Versions
-from millrace.sinks.point_table import PointTable, TableSpec, quarantine_path
+from millrace.sinks.point_table import PointTable, TableSpec
+from millrace.sinks.quarantine import quarantine_table
 from millrace.sources.notifications import (
     OTHER_TRAFFIC,
     acknowledgements,
@@ -65,7 +66,7 @@ def store_notifications(messages: DataFrame, target: str) -> DataFrame:
     """Upsert the points of a batch of messages and quarantine the malformed ones; return the valid messages."""
     spark, parsed = messages.sparkSession, materialize(parse_messages(messages))
     malformed = parsed.where(~F.col("reason").isin(*OTHER_TRAFFIC))
-    PointTable(spark, quarantine_path(target), MESSAGE_QUARANTINE).put(malformed)
+    quarantine_table(spark, target, MESSAGE_QUARANTINE).put(malformed)
     valid = parsed.where(F.isnull("reason"))
     PointTable(spark, target, LOAD_POINTS).upsert(valid)
     return valid

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.plans.historian import LAYOUTS, ExportKind, store_export_rows, timed_rows
+from millrace.plans.historian import LAYOUTS, ExportKind, ingest_exports
 from millrace.sources.lines import number_lines, stream_text
 from millrace.streaming.runner import start
 
@@ -21,9 +21,8 @@ def start_folder_watch(
 
     Files must be moved in whole. They may come in any order: a late file with an earlier name overwrites nothing.
     """
-    layout = LAYOUTS[kind]
 
     def handle(batch: DataFrame, _: int) -> None:
-        store_export_rows(timed_rows(number_lines(batch, source), layout, zone), target, kind)
+        ingest_exports(batch.sparkSession, number_lines(batch, source), target, kind, zone)
 
-    return start(stream_text(spark, source, layout.suffix, max_files), handle, target, poll_seconds)
+    return start(stream_text(spark, source, LAYOUTS[kind].suffix, max_files), handle, target, poll_seconds)

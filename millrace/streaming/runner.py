@@ -5,14 +5,14 @@ store would grow without end. The jobs therefore upsert each micro-batch into ta
 after a failure writes the same rows again, which changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from millrace.sinks.folders import HadoopPath, Versions
+from millrace.sinks.folders import HadoopPath, Version, Versions
 
 
 def checkpoint_path(target: str) -> str:
@@ -52,9 +52,13 @@ class CarryOver:
 
     def load(self, schema: StructType | str) -> DataFrame:
         """What the previous micro-batch left, ignoring anything from a failed attempt at this one."""
-        earlier = (item for item in self._snapshots.newest_first() if item.manifest["batch_id"] < self._batch_id)
-        paths = [snapshot.path for snapshot in islice(earlier, 1)]
+        paths = [snapshot.path for snapshot in islice(self._earlier(), 1)]
         return self._snapshots.spark.read.schema(schema).parquet(*paths)
 
     def save(self, state: DataFrame) -> None:
         self._snapshots.publish(state.hint("rebalance").write.parquet, batch_id=self._batch_id)
+        # The previous snapshot is still needed if this micro-batch is replayed; the one before it is not.
+        self._snapshots.retire(list(islice(self._earlier(), 1, 2)))
+
+    def _earlier(self) -> Iterator[Version]:
+        return (item for item in self._snapshots.newest_first() if item.manifest["batch_id"] < self._batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.numbers import rounded, to_number
 from millrace.functions.times import MINUTE, SECOND, bucket_start
 from millrace.operators.latest import latest_rows
-from millrace.operators.running import last_known, with_running
+from millrace.operators.running import BLOCK, in_range_blocks, last_known, with_running
 from millrace.operators.series import stack
 from millrace.plans.tag_merge import (
     DICTIONARY_FEED,
@@ -24,7 +24,7 @@ from millrace.schemas import DCS_SIGNALS, typed
 from millrace.session import scratch_folder
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sources.tables import Source, read_table, stream_table, table_path
-from millrace.streaming.runner import CarryOver, start
+from millrace.streaming.runner import CarryOver, checkpointed_writer, start
 
 RAW_FEEDS = ("OMG", "OCC", "LB")
 SERIES = ("mill_id", "feed", "tag_id")
@@ -147,6 +147,28 @@ def start_minute_means(
     return start(stream_table(spark, source, "tag_readings", max_files), handle, target, poll_seconds)
 
 
+def start_settled_means(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    seconds: int = MINUTE,
+    max_delay: str = "2 days",
+    poll_seconds: float | None = 10,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Append every tag's bucket means to a plain Parquet folder, each once, when no reading can still be on its way.
+
+    This is for consumers that cannot handle revised rows. A bucket settles ``max_delay`` after its end, which also
+    bounds the state. Readings later than that are dropped, and counted in the query's progress reports.
+    """
+    readings = usable_readings(stream_table(spark, source, "tag_readings", max_files))
+    readings = readings.select(*SERIES, "ts", "reading_id", "reading").withWatermark("ts", max_delay)
+    buckets = readings.dropDuplicates(["reading_id", "ts"]).groupBy(*SERIES, F.window("ts", f"{seconds} seconds"))
+    means = buckets.agg(F.count("*").alias("n_readings"), rounded(F.avg("reading")).alias("mean_value"))
+    means = means.select(*SERIES, F.col("window.start").alias("bucket_start"), "n_readings", "mean_value")
+    return checkpointed_writer(means, target, poll_seconds).start(f"{target}/means", format="parquet")
+
+
 def start_carry_last_good(
     spark: SparkSession, source: Source, target: str, poll_seconds: float | None = 10, max_files: int | None = None
 ) -> StreamingQuery:
@@ -158,10 +180,11 @@ def start_carry_last_good(
         last_good = CarryOver(batch.sparkSession, target, batch_id)
         # The carried-over readings have no ts, which keeps them out of the output.
         known = stack(readings, last_good.load(readings.drop("ts").schema))
-        rows = with_running(known.distinct(), SERIES, ARRIVAL_ORDER, {"reading": last_known("own")})
+        known = in_range_blocks(known.distinct(), SERIES, ARRIVAL_ORDER)
+        rows = with_running(known, SERIES, ARRIVAL_ORDER, {"reading": last_known("own")}, F.col(BLOCK))
         rows = rows.where(F.isnotnull("ts") & F.isnotnull("reading")).withColumn("is_carried", F.isnull("own"))
         PointTable(batch.sparkSession, target, CARRIED_READINGS).put(rows)
-        last_good.save(latest_rows(known.where(F.isnotnull("own")).drop("ts"), SERIES, ARRIVAL_ORDER))
+        last_good.save(latest_rows(known.where(F.isnotnull("own")).drop("ts", BLOCK), SERIES, ARRIVAL_ORDER))
 
     return start(stream_table(spark, source, "tag_readings", max_files), handle, target, poll_seconds)
 
@@ -203,6 +226,13 @@ def tag_minute_means_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return PointTable(spark, target, MINUTE_MEANS).read()
 
 
+def settled_minute_means_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute means that have settled once all readings have streamed in."""
+    target = scratch_folder(spark, "settled-means")
+    start_settled_means(spark, table_path(data_dir, "tag_readings"), target, poll_seconds=None).awaitTermination()
+    return spark.read.parquet(f"{target}/means")
+
+
 def carry_last_good_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings, with bad values replaced and flagged, once all have streamed in."""
     target = scratch_folder(spark, "carried-readings")

@@ -17,6 +17,11 @@ TAG_MINUTE_MEANS = f"""
     FROM ({USABLE_READINGS}) GROUP BY ALL
 """
 
+SETTLED_MINUTE_MEANS = f"""
+    SELECT * RENAME (minute_start AS bucket_start) FROM ({TAG_MINUTE_MEANS})
+    WHERE minute_start + INTERVAL 1 MINUTE <= (SELECT max(ts) - INTERVAL 2 DAY FROM ({USABLE_READINGS}))
+"""
+
 CARRIED_READINGS = f"""
     SELECT reading_id, mill_id, feed, tag_id, ts,
            last_value(own IGNORE NULLS)
