@@ -38,9 +38,13 @@ def correlation_p_value(r: ColumnOrName, n_pairs: ColumnOrName) -> Column:
     nodes, weights = double_array((nodes + 1) / 2), double_array(weights)
     edge = F.least(F.lit(math.pi / 2), 10 / F.sqrt(n_pairs - 2))
 
+    def density(angle: Column) -> Column:
+        # The cosine of a tiny angle would lose the digits that a huge exponent needs.
+        return F.exp((n_pairs - 3) * F.log1p(-2 * F.sin(angle / 2) ** 2))
+
     def area_from(start: Column) -> Column:
         width = edge - start
-        terms = F.zip_with(nodes, weights, lambda node, weight: weight * F.cos(start + width * node) ** (n_pairs - 3))
+        terms = F.zip_with(nodes, weights, lambda node, weight: weight * density(start + width * node))
         return width * F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
     tail = area_from(F.least(F.asin(r), edge)) / area_from(F.lit(0.0))

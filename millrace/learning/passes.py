@@ -68,7 +68,7 @@ def fit_in_time_order(samples: DataFrame, passes: int) -> LinearModel:
 
     All blocks start from the previous pass's model, and their results are averaged by size.
     """
-    blocks = _pack(samples)
+    blocks = _pack(samples.where(is_training()))
     weights, rate = None, FIRST_LEARNING_RATE
 
     def walk(x: np.ndarray, y: np.ndarray, _: bool) -> list:

@@ -204,7 +204,7 @@ class PointTable:
         """A folder name for any key value. Different values may share one, so the key is stored as well."""
         if self.spec.buckets:
             return F.pmod(F.xxhash64(value), F.lit(self.spec.buckets)).cast("string")
-        return F.regexp_replace(F.coalesce(value, F.lit("")).substr(1, 64), r"[^A-Za-z0-9_-]|\A\z", "_")
+        return F.regexp_replace(F.coalesce(value, F.lit("")).substr(1, 64), r"\W|\A_|\A\z", "-")
 
     def _merged(
         self,

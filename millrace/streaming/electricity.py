@@ -26,6 +26,7 @@ from millrace.sources.tables import Source, stream_table, table_path
 from millrace.streaming.runner import CarryOver, start, stream_id
 
 LOAD = ("gateway", "load_name")
+RECEIPT_ORDER = ("received_at", "message_id")
 
 # A gateway reports this many loads in one cycle, the main load first.
 LOADS_PER_CYCLE = 66
@@ -79,9 +80,9 @@ def measure_cycles(
 
     An open cycle takes part as its starting message, standing for all the messages that it already has.
     """
-    fresh = notifications.select("gateway", "received_at", "message_id", F.when(is_main_load(), 1).alias("n_messages"))
+    fresh = notifications.select("gateway", *RECEIPT_ORDER, F.when(is_main_load(), 1).alias("n_messages"))
     resumed = open_cycles.withColumnsRenamed({"started_at": "received_at", "start_message_id": "message_id"})
-    rows = number_rows(stack(fresh, resumed), ["gateway"], ["received_at", "message_id"])
+    rows = number_rows(stack(fresh, resumed), ["gateway"], RECEIPT_ORDER)
 
     opening = F.struct(
         F.col("message_id").alias("start_message_id"),
@@ -123,6 +124,7 @@ def start_notification_ingest(
 
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
+    """All acknowledgements written so far."""
     return Versions(spark, outbox).read_all(OUTBOX_SCHEMA)
 
 

@@ -65,7 +65,7 @@ def run_sql(sql: str, folder: str, **frames: DataFrame) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(df: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first and times in UTC."""
     table = _normalized(df.select(*columns) if columns else df)
     rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
