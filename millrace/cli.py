@@ -28,6 +28,7 @@ def find_jobs() -> Iterator[Callable]:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Spark jobs for paper-mill sensor data.")
+    parser.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in find_jobs():
         about = inspect.getdoc(job).replace("``", "")
@@ -44,7 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, output, show = arguments.pop("job"), arguments.pop("output", None), arguments.pop("show", 0)
-    result = job(SparkSession.getActiveSession() or build_session(f"millrace {job.__name__}"), **arguments)
+    master = arguments.pop("master")
+    result = job(SparkSession.getActiveSession() or build_session(f"millrace {job.__name__}", master), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif output:

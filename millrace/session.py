@@ -1,10 +1,11 @@
 """The Spark session, its shared working folder, and the two ways jobs use that folder."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
@@ -22,6 +23,16 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# On one machine most of a job's time is fixed cost: these settings save on garbage collection, on compiling the same
+# code for every stream, on rendering plans that nobody sees, and on checksum files.
+LOCAL_DEFAULTS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+}
+
 BROADCAST_LIMIT_BYTES = 32 << 20
 
 
@@ -29,7 +40,8 @@ def build_session(
     app_name: str = "millrace", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's preferred settings; ``master`` is normally left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
+    local = LOCAL_DEFAULTS if master and _is_local(master) else {}
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -41,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="millrace-")
     if not context.getCheckpointDir():
@@ -66,6 +78,10 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     Spark overestimates aggregates of large inputs and would shuffle the other side before noticing. Above the limit
     the join is an ordinary shuffle join, whose hot keys adaptive execution splits.
     """
-    size = Observation()
-    df = materialize(df.observe(size, F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("bytes")))
-    return F.broadcast(df) if (size.get.get("bytes") or 0) <= limit_bytes else df
+    df = materialize(df)
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0] or 0
+    return F.broadcast(df) if size <= limit_bytes else df
+
+
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")

@@ -5,14 +5,14 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from millrace.session import build_session
+from millrace.session import LOCAL_DEFAULTS, build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
 TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     # Tests are over before the optimizing compiler would pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": f"{LOCAL_DEFAULTS['spark.driver.extraJavaOptions']} -XX:TieredStopAtLevel=1",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "4",
     # Even a handful of rows is spread over several tasks, so that results have to cross block borders.
