@@ -26,7 +26,8 @@ def fill_grid(
     Neighbours are looked up among the observed points only. Each point then grows into the slots up to the next
     one, so the grid, which may be far larger than the input, is never sorted or shuffled.
     """
-    slots = materialize(points.where(is_on_grid("ts", step)).select(*keys, bucket_no("ts", step).alias("slot"), *fields))
+    on_grid = points.where(is_on_grid("ts", step))
+    slots = materialize(on_grid.select(*keys, bucket_no("ts", step).alias("slot"), *fields))
     neighbours = {"next_slot": next_known("slot", inclusive=False)}
     for name in fields:
         known = F.when(F.isnotnull(name), F.struct("slot", F.col(name).alias("value")))

@@ -39,7 +39,7 @@ def bucket_means(
     keys: Sequence[str] = MILL,
     origin: Instant | None = None,
 ) -> DataFrame:
-    """One row per key and non-empty bucket: its start ``ts``, ``n_rows``, and the mean of each field's finite values."""
+    """One row per key and non-empty bucket: its start ``ts``, ``n_rows`` and each field's mean of finite values."""
     means = [F.avg(finite(name)).alias(name) for name in fields]
     buckets = points.groupBy(*keys, bucket_start("ts", seconds, origin).alias("ts"))
     return buckets.agg(F.count("*").alias("n_rows"), *means)

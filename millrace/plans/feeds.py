@@ -8,9 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import floor_div
+from millrace.functions.numbers import ColumnOrName, floor_div
 from millrace.functions.times import SECOND, Instant, Period, bucket_no, bucket_start
 from millrace.operators.running import BLOCK_ROWS, last_known, number_rows, running_max, with_running
+from millrace.operators.series import stack
 from millrace.plans.tag_merge import DICTIONARY_FEED, feed_entries, standard_inputs
 from millrace.session import broadcast_if_small, materialize
 from millrace.sources.tables import load_table
@@ -34,19 +35,16 @@ def scan_readings(readings: DataFrame, after: Instant, until: Instant) -> DataFr
 def high_water_marks(readings: DataFrame) -> DataFrame:
     """Each feed's first and newest second, and the ``resume_mark`` before it up to which a merge may advance."""
     seconds = _timed(readings).select(*FEED, "second").distinct()
-    extent = seconds.groupBy(*FEED).agg(
-        F.min("second").alias("first_second"), F.max("second").alias("newest_second"), F.count("*").alias("n_seconds")
-    )
     # Spark applies the rank limit in every task, so the window sees two rows per feed and task.
     recency = F.row_number().over(Window.partitionBy(*FEED).orderBy(F.desc("second")))
-    marks = seconds.withColumn("recency", recency).where(F.col("recency") == 2)
-    return extent.join(marks, list(FEED), "left").select(
-        *FEED,
-        "first_second",
-        "newest_second",
-        F.col("second").alias("resume_mark"),
-        _seconds_between("first_second", "newest_second").alias("span_seconds"),
-        "n_seconds",
+    marks = seconds.withColumn("recency", recency).where(F.col("recency") == 2).withColumnRenamed("second", "mark")
+    feeds = stack(seconds, marks).groupBy(*FEED)
+    return feeds.agg(
+        F.min("second").alias("first_second"),
+        F.max("second").alias("newest_second"),
+        F.max("mark").alias("resume_mark"),
+        _seconds_between(F.min("second"), F.max("second")).alias("span_seconds"),
+        F.count("second").alias("n_seconds"),
     )
 
 
@@ -102,7 +100,7 @@ def _timed(readings: DataFrame) -> DataFrame:
     return readings.where(F.isnotnull("ts")).withColumn("second", bucket_start("ts", SECOND))
 
 
-def _seconds_between(earlier: str, later: str) -> Column:
+def _seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_seconds(later) - F.unix_seconds(earlier)
 
 

@@ -4,7 +4,9 @@ from millrace.plans.common_sql import each, number, real_time
 from millrace.schemas import STATUS_CODES
 
 
-def export_cells(folder: str, header_line: int, time_cell: str, tags: str, kept: str = "true", last: str = "true") -> str:
+def export_cells(
+    folder: str, header_line: int, time_cell: str, tags: str, kept: str = "true", last: str = "true"
+) -> str:
     """The named cells of a folder's exports; list positions count from 1, and ``last`` decides on the last line."""
     return f"""
         WITH lines AS (
@@ -29,7 +31,8 @@ def winning_points(cells: str) -> str:
     return f"""
         SELECT mill_id, tag_id, ts, reading, file_name, line_no FROM ({cells})
         WHERE ts IS NOT NULL AND reading IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY mill_id, tag_id, ts ORDER BY file_name DESC, line_no DESC, cell DESC) = 1
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY mill_id, tag_id, ts ORDER BY file_name DESC, line_no DESC, cell DESC)
     """
 
 

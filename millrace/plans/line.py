@@ -91,7 +91,7 @@ def energy_by_month(line: DataFrame, production: DataFrame) -> DataFrame:
     return profile.select("mill_id", "month_start", *counts, "mean_value", "median_value", "max_value", "max_ts")
 
 
-def approximate_medians(line: DataFrame, signals: Sequence[str] = LINE_SIGNALS, accuracy: int = 2_000) -> DataFrame:
+def approximate_medians(line: DataFrame, signals: Sequence[str] = LINE_SIGNALS, accuracy: int = 5_000) -> DataFrame:
     """Monthly medians in one pass, off by at most ``1 / accuracy`` in rank, with exact counts and extremes."""
     summaries = [
         F.struct(

@@ -20,7 +20,8 @@ def _log_points(folder: str, cells: str, header_line: int, time: str) -> str:
             FROM own WHERE ts IS NOT NULL
         )
         SELECT mill_id, tag_id, ts, reading, is_carried FROM carried WHERE reading IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY mill_id, tag_id, ts ORDER BY file_name DESC, line_no DESC, cell DESC) = 1
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY mill_id, tag_id, ts ORDER BY file_name DESC, line_no DESC, cell DESC)
     """
 
 

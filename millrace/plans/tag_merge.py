@@ -59,16 +59,15 @@ def widen(cells: DataFrame) -> DataFrame:
     return to_wide(cells, ["mill_id", "second"], DCS_SIGNALS).withColumnRenamed("second", "ts")
 
 
-def with_newest_flag(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add ``is_newest``: whether a row has the greatest ``time`` of its key."""
-    rows = materialize(rows)
-    newest = broadcast_if_small(rows.groupBy(*keys).agg(F.max(time).alias("_newest")))
-    return rows.join(newest, list(keys)).withColumn("is_newest", F.col(time) == F.col("_newest")).drop("_newest")
+def newest_times(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The greatest ``time`` of every key, ready to be joined back to the rows."""
+    return broadcast_if_small(rows.groupBy(*keys).agg(F.max(time).alias(time)))
 
 
 def complete_seconds(named: DataFrame) -> DataFrame:
     """The merged rows without each mill's newest second."""
-    return with_newest_flag(merge_seconds(named), ["mill_id"], "ts").where(~F.col("is_newest")).drop("is_newest")
+    rows = materialize(merge_seconds(named))
+    return rows.join(newest_times(rows, ["mill_id"], "ts"), ["mill_id", "ts"], "left_anti")
 
 
 def rejected_readings(readings: DataFrame, entries: DataFrame | None = None) -> DataFrame:

@@ -15,8 +15,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON message that repeats a member is read with the last value.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs over dozens of signals build thousands of expressions and reuse many generated classes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

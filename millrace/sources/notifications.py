@@ -47,6 +47,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``reason`` names the first check that a message fails, and is null for a valid notification.
     """
+    # JSON may repeat a member, which Spark only allows through this session setting; the last value counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = evaluate_once(messages, framed=_parse_sealed(F.col("payload")))
     is_whole = F.try_variant_get("framed", "$[1]", "bigint") == F.xxhash64("payload")
     decoded = evaluate_once(framed, message=F.when(is_whole, F.try_variant_get("framed", "$[0]", NOTIFICATION_SCHEMA)))

@@ -15,10 +15,10 @@ from millrace.plans.tag_merge import (
     DICTIONARY_FEED,
     feed_entries,
     named_readings,
+    newest_times,
     quarantine_readings,
     usable_readings,
     widen,
-    with_newest_flag,
 )
 from millrace.schemas import DCS_SIGNALS, typed
 from millrace.session import scratch_folder
@@ -196,12 +196,11 @@ def _settle_cells(readings: DataFrame, spec: TableSpec, feed: Sequence[str], tar
     """
     readings = readings.select(*spec.keys, "reading", *spec.precedence)
     waiting = CarryOver(readings.sparkSession, target, batch_id)
-    cells = latest_rows(readings.unionByName(waiting.load(readings.schema)), spec.keys, spec.precedence)
-    cells = with_newest_flag(cells, feed, "second")
-    waiting.save(cells.where("is_newest").drop("is_newest"))
     table = PointTable(readings.sparkSession, f"{target}/cells", spec)
-    table.put(cells.where(~F.col("is_newest")))
-    return table.read_touched(feed, SECOND)
+    written = table.upsert(readings.unionByName(waiting.load(readings.schema)))
+    newest = newest_times(written, feed, "second")
+    waiting.save(written.join(newest, newest.columns, "left_semi"))
+    return table.read_touched(feed, SECOND).join(newest, newest.columns, "left_anti")
 
 
 def tag_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,19 @@ import random
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 
+from millrace.functions.times import DAY
 from millrace.schemas import DCS_SIGNALS, LINE_SIGNALS, METER_FIELDS, PRESS_FIELDS, REFINER_FIELDS
 from tests.support import at
 
-DAY = 86_400
+BEFORE_EPOCH = datetime(1969, 12, 31, 23, 59, 1, 5, UTC)
 
 ODD_TEXT = [
     "", " ", " 4.5 ", "+7", ".5", "3.", "1.25E2", "-0", "1e999", "NaN", "inf", "12d", "0x1F", "1.2.3", "٤", "7\f",
     "1_0", "Shutdown", "I/O Timeout", "No Data ", "<b>&amp;", '"5"', "_x0041_", "é\x01", "1e30",
 ]
 ODD_TIMES = [
-    "", "2024-02-30 00:00:00", "2024-03-12 24:00:00", "2024-3-12 00:00:00", "2024-03-12T00:00:00", "2024-03-12 00:00:60",
-    " 2024-03-12 00:00:00", "1969-12-31 23:59:45", "2024-03-10 02:30:00",
+    "", "2024-02-30 00:00:00", "2024-03-12 24:00:00", "2024-3-12 00:00:00", "2024-03-12T00:00:00",
+    "2024-03-12 00:00:60", " 2024-03-12 00:00:00", "1969-12-31 23:59:45", "2024-03-10 02:30:00",
 ]
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.0]
 
@@ -75,6 +76,7 @@ class _Maker:
     def readings(self) -> Iterator[dict]:
         tags = [f"A_ONP:{name}" for name in DCS_SIGNALS]
         strangers = [None, "", "twin", "twin", "Twin", "spare", "other", "x.OMG_1", "OMG:1", "A_ONP:hs_stm "]
+        bad_values = [None, "-2.9", *ODD_TEXT]
         seconds = [-DAY - 1801, -DAY - 1, -DAY, -DAY + 1, 0, 1, 2, 61, 361, 662, 2462, 9 * DAY, 9 * DAY + 1]
         ids = iter(self.chance.sample(range(-5_000, 5_000), 5_000))
         for mill, feed, count in ((1, "ONP", 13), (1, "OMG", 9), (2, "ONP", 6), (2, "LB", 1), (3, "onp", 2)):
@@ -87,7 +89,7 @@ class _Maker:
                         "ts": self.mostly(at(second + self.pick([0, 0, 0.5, 0.999999])), [None], 0.01),
                         "tag_id": tag,
                         "tag_value": self.mostly(
-                            str(self.chance.randint(396, 900) / 4), [None, "-2.9", *ODD_TEXT], 0.02 if tag in tags else 0.4
+                            str(self.chance.randint(396, 900) / 4), bad_values, 0.02 if tag in tags else 0.4
                         ),
                         "arrived_at": at(second + self.mostly(1, [2, 90, 2 * DAY])),
                     }
@@ -96,8 +98,9 @@ class _Maker:
     def dump(self) -> Iterator[dict]:
         for row_id in self.chance.sample(range(-(10**12), 10**12), 400):
             row = {**self.doubles(DCS_SIGNALS, 0.005), "hs_tmpt_s": 92.3, "wp_in_m": self.pick([99.9, 100, 100.1, 500])}
-            ts = self.mostly(at(20 * self.chance.randint(0, 120)), [None, datetime(1969, 12, 31, 23, 59, 1, 5, UTC)], 0.05)
-            yield {**row, "row_id": row_id, "mill_id": self.mostly(1, [2, 2, 2, 3, 4], 0.05), "ts": ts, "arrived_at": at(0)}
+            ts = self.mostly(at(20 * self.chance.randint(0, 120)), [None, BEFORE_EPOCH], 0.05)
+            mill = self.mostly(1, [2, 2, 2, 3, 4], 0.05)
+            yield {**row, "row_id": row_id, "mill_id": mill, "ts": ts, "arrived_at": at(0)}
 
     def line_and_production(self) -> dict[str, list[dict]]:
         line, production = [], []
@@ -110,7 +113,8 @@ class _Maker:
                     moment = ts + timedelta(seconds=self.mostly(0, [0.5]))
                     production.append({"mill_id": mill, "ts": moment, "production": self.pick([0.0, -2.0, 80.0, 95.5])})
         line += [{"mill_id": 4, "ts": at(0)}, {"mill_id": 5, "ts": at(0), **dict.fromkeys(LINE_SIGNALS, 1.0)}]
-        extras = ((1, starts[2] + timedelta(days=9), 1.0), (2, starts[1] + timedelta(days=9), math.nan), (6, at(0), 2.0))
+        later = timedelta(days=9)
+        extras = ((1, starts[2] + later, 1.0), (2, starts[1] + later, math.nan), (6, at(0), 2.0))
         production += [{"mill_id": mill, "ts": ts, "production": value} for mill, ts, value in extras]
         return {"line_points": line, "production_points": production}
 
@@ -120,18 +124,21 @@ class _Maker:
             second = self.pick([-12 * DAY, -11.8 * DAY]) + 15 * self.chance.randint(-15, 15) + self.mostly(0, [0.5, 7])
             fields = self.doubles(self.chance.sample(REFINER_FIELDS[: 4 if refiner == "NB_B" else 9], 3), 0.4)
             yield {"write_id": write_id, "mill_id": self.mostly(1, [2]), "refiner": refiner, "ts": at(second), **fields}
-        yield {"write_id": 1_001, "mill_id": 3, "refiner": "LB_B", "ts": at(1), "kw1": 480.0, "kw2": 480.1, "flow_m": 1e3}
+        around_the_cap = {"kw1": 480.0, "kw2": 480.1, "flow_m": 1_000.0}
+        yield {"write_id": 1_001, "mill_id": 3, "refiner": "LB_B", "ts": at(1), **around_the_cap}
 
     def historian_lines(self) -> Iterator[dict]:
         names = ["a.csv", "B.csv", "é +%20[1].csv", "c.CSV", "d.csv.bak", "short.csv"]
         for mill, name in [(mill, name) for mill in (1, 2) for name in names]:
             for folder in ("refiner", "line", "plain"):
                 tags = self.chance.sample(["a", "A", "b", "b", "", " ", "time"], 5)
-                rows = [[self.mostly("time", ["Time"]), *tags]] + [[self.time_text(), *self.cells(5)] for _ in range(14)]
+                header = [self.mostly("time", ["Time"]), *tags]
+                rows = [header] + [[self.time_text(), *self.cells(5)] for _ in range(14)]
                 if folder == "plain":
                     rows = [row[1:2] + row[:1] + row[2:] for row in rows] if name == "B.csv" else rows
                 else:
-                    rows += [self.pick([[], ["", "", "", "", "note"], ["", " "]]) for _ in range(2 * (folder == "line"))]
+                    endings = [[], ["", "", "", "", "note"], ["", " "]]
+                    rows += [self.pick(endings) for _ in range(2 * (folder == "line"))]
                     rows = [["banner"], [], ["step", "15s"]] + [["", "x", *row] for row in rows]
                 yield from _lines(rows[:3] if name == "short.csv" else rows, ",", folder, name, mill_id=mill)
 
@@ -143,11 +150,13 @@ class _Maker:
             tab = [[*row[:-1], row[-1] + self.mostly("\r", ["", "\r\r"])] for row in tab]
             times = [self.mostly(f"{45363 + self.chance.randint(55, 65) / 1440:.8f}", serials, 0.3) for _ in range(25)]
             yield from _lines(tab, "\t", "tab", name, mill_id=mill)
-            yield from _lines([["log"], [], header] + [[t, *self.cells(5)] for t in times], ",", "sheet", name, mill_id=mill)
+            sheet = [["log"], [], header] + [[time, *self.cells(5)] for time in times]
+            yield from _lines(sheet, ",", "sheet", name, mill_id=mill)
 
     def bulk_lines(self) -> Iterator[dict]:
         for name in ("a", "b.csv"):
-            keys = [self.mostly(str(self.chance.randint(0, 12)), ["007", "-1", "1.0", " 3", "", "9" * 11]) for _ in range(20)]
+            odd_keys = ["007", "-1", "1.0", " 3", "", "9" * 11]
+            keys = [self.mostly(str(self.chance.randint(0, 12)), odd_keys) for _ in range(20)]
             yield from _lines([[key, *self.cells(10)] for key in keys], ",", "datasets", name)
         sheets = {"t.csv": ["A1", "B1", "C1"], "t.more.csv": ["B1", "A1", "A1", ""], "T": ["a1", "D1"], "u.csv": ["A1"]}
         for name, header in sheets.items():
@@ -162,15 +171,18 @@ class _Maker:
 
     def messages(self) -> Iterator[dict]:
         good = notification()
-        broken = [None, "", "[]", "5", "null", "{}", good[:-3], good + " x", good + good, f"{good},{good}", good + "]"]
-        broken += [f"[{good}]", good.replace('"', "'"), good.replace("op", "OP"), good.replace("watch", "w\n"), f" {good}\n"]
-        broken += [notification(op=op) for op in (None, "5", 5.0, 4, True, [5])] + [notification(pc=pc) for pc in ("", [1])]
-        broken += [notification(millis=millis) for millis in (5, -5, 5.0, "05", "1" * 14, "5\n", "", None)]
-        broken += [notification(amps=amps) for amps in (2, -0.125, 1e30, " 3 ", "NaN", "1e999", None, True, [1], {})]
-        broken += [notification(rqi=rqi) for rqi in (None, 7, "", 'a"é\\')]
-        broken += [notification(gateway=""), notification(load=""), good.replace("/g/pump/watch", "/g")]
+        unusual = [None, "", "[]", "5", "null", "{}", good[:-3], good + " x", good + good, f"{good},{good}", good + "]"]
+        unusual += [f"[{good}]", good.replace('"', "'"), good.replace("op", "OP"), good.replace("watch", "w\n")]
+        unusual += [f" {good}\n", good[:-1] + ', "fr": 1, "fr": 2}']
+        unusual += [notification(op=op) for op in (None, "5", 5.0, 4, True, [5])]
+        unusual += [notification(pc=pc) for pc in ("", [1])]
+        unusual += [notification(millis=millis) for millis in (5, -5, 5.0, "05", "1" * 14, "5\n", "", None)]
+        unusual += [notification(amps=amps) for amps in (2, -0.125, 1e30, " 3 ", "NaN", "1e999", None, True, [1], {})]
+        unusual += [notification(rqi=rqi) for rqi in (None, 7, "", 'a"é\\')]
+        unusual += [notification(gateway=""), notification(load=""), good.replace("/g/pump/watch", "/g")]
         ids = self.chance.sample(range(10_000), 500)
-        for message_id, payload in zip(ids, broken + [self.load_message(number) for number in range(400)], strict=False):
+        payloads = unusual + [self.load_message(number) for number in range(400)]
+        for message_id, payload in zip(ids, payloads, strict=False):
             received = at(self.chance.randint(0, 300) / 2)
             yield {"message_id": message_id, "received_at": received, "topic": "t", "payload": payload}
 

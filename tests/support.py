@@ -28,7 +28,7 @@ def at(seconds: float) -> datetime:
 
 
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
-    """Rows as tuples, or as mappings that leave out their null columns; ``schema`` is DDL or a standard table's name."""
+    """Rows as tuples, or as mappings without their null columns; ``schema`` is DDL or a standard table's name."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
     named = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(named, arrow_schema)

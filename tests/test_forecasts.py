@@ -35,7 +35,7 @@ def hourly_points(hours: int, disturbed_from: float = math.inf) -> list[dict]:
     values = np.random.default_rng(4).random((hours + 1, len(POWER_SIGNALS)))
     rows = [dict(zip(POWER_SIGNALS, row, strict=True)) for row in values]
     return [
-        {**rows[hour + 1], "mill_id": 1, "ts": at(hour * HOUR), POWER: 500 + 100 * flow + 1e4 * (hour >= disturbed_from)}
+        {**rows[hour + 1], "mill_id": 1, "ts": at(hour * HOUR), POWER: 100 * flow + 1e4 * (hour >= disturbed_from)}
         for hour, flow in enumerate(values[:-1, 0])
     ]
 
@@ -81,8 +81,8 @@ def test_the_loss_curve_falls_below_the_variance(spark):
 )
 def test_a_prediction_ignores_its_own_row_and_later_ones(spark, train):
     calm, disturbed = (
-        dict(rows_of(train(frame(spark, "line_points", hourly_points(200, hour))).test_predictions(), "ts", "predicted"))
-        for hour in (math.inf, 180)
+        dict(rows_of(train(frame(spark, "line_points", points)).test_predictions(), "ts", "predicted"))
+        for points in (hourly_points(200), hourly_points(200, disturbed_from=180))
     )
     changed = [ts for ts in calm if disturbed[ts] != pytest.approx(calm[ts])]
     assert min(changed) == at(181 * HOUR)
@@ -99,7 +99,7 @@ def test_the_sequence_estimate_ignores_all_test_power(spark):
 
 def test_a_stored_forecast_has_learnt_a_planted_rule(spark, target):
     predictions = forecasts.forecast_power(spark, frame(spark, "line_points", hourly_points(400)), target, look_back=20)
-    assert all(predicted == pytest.approx(actual, abs=3) for actual, predicted in rows_of(predictions, "actual", "predicted"))
+    assert all(abs(predicted - actual) < 3 for actual, predicted in rows_of(predictions, "actual", "predicted"))
     stored = Versions(spark, target).current()
     losses = rows_of(spark.read.parquet(f"{stored.path}/losses"), "subset", "n_samples", "loss")
     assert losses == [("test", 100, pytest.approx(0, abs=1e-3)), ("train", 260, pytest.approx(0, abs=1e-3))]

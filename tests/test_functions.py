@@ -85,7 +85,8 @@ def test_month_pairs_start_in_odd_months(evaluate):
 @pytest.mark.parametrize("closed, inside", [("both", [True, True]), ("start", [True, False]), ("end", [False, True])])
 def test_period_ends(evaluate, closed, inside):
     period = Period("2024-03-12", "2024-03-12T09:00:01+09:00", closed)
-    assert evaluate(period.holds("x"), "x timestamp", [at(-1e-6), at(0), at(1), at(1 + 1e-6)]) == [False, *inside, False]
+    times = [at(-1e-6), at(0), at(1), at(1 + 1e-6)]
+    assert evaluate(period.holds("x"), "x timestamp", times) == [False, *inside, False]
 
 
 def test_unit_power_keeps_200_and_negatives_and_zeroes_the_rest(evaluate):

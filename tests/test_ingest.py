@@ -59,7 +59,7 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path,
 
 
 def test_refiner_exports_are_upserted_and_their_junk_quarantined(spark, tmp_path, target):
-    later = BANNER + ",,time,a,,b\n,,2024-03-12 00:00:00,1,9,Shutdown\n,,soon,2,9,2\n,,2024-03-12 00:00:15,x,9,3\n,,end,4"
+    later = BANNER + ",,time,a,,b\n,,2024-03-12 00:00:00,1,9,Shutdown\n,,soon,2,9,2\n,,2024-03-12 00:00:15,x,9,3\nend"
     earlier = BANNER + ",,time,b,a\n,,2024-03-12 00:00:00,5,6\n,,2024-03-12 00:00:30,7,7\n"
     first = write_files(tmp_path / "first", {"mill_id=1/b.csv": later, "mill_id=1/c.CSV": earlier})
     second = write_files(tmp_path / "second", {"mill_id=1/a.csv": earlier, "mill_id=1/b.csv": later})
@@ -128,12 +128,13 @@ def test_log_workbooks_of_both_date_systems(spark, tmp_path, target):
         "b.xlsx": workbook(sheet_xml([], [], ["Date", "y"], [45363 - 1462, 2]), from_1904=True),
     }
     points = machine_logs.ingest_serial_sheets(spark, write_files(tmp_path / "in", files), target, sheet=1)
-    assert rows_of(points, "tag_id", "ts", "reading") == [("x", at(0), 1.5), ("x", at(12 * HOUR), 1.5), ("y", at(0), 2.0)]
+    assert rows_of(points, "tag_id", "ts", "reading") == [("x", at(0), 1.5), ("x", at(12 * HOUR), 1.5), ("y", at(0), 2)]
 
 
 def test_energy_report_straight_from_refiner_workbooks(spark, tmp_path, target):
     data = [["time", "flow", "motor"], [45363, 1250, 300], ["2024-03-12 00:00:15", 1250, "oops"], [45363.01, 1, 1]]
-    source = write_files(tmp_path / "in", {"a.xlsx": workbook(sheet_xml([], [], [], *[["", "", *row] for row in data], []))})
+    content = workbook(sheet_xml([], [], [], *[["", "", *row] for row in data], []))
+    source = write_files(tmp_path / "in", {"a.xlsx": content})
     dictionary = frame(spark, "tag_dictionary", [(1, "LB_A", "flow", "flow_m"), (2, "LB_A", "motor", "kw1")])
     for _ in range(2):
         report = refiners.energy_from_exports(spark, source, dictionary, target, sheet="Data")

@@ -28,14 +28,18 @@ from millrace.plans.maintenance import read_quarantine, read_stored
 from millrace.schemas import METER_FIELDS
 from millrace.sinks.exports import export_folder, read_export
 from millrace.sinks.folders import Versions
+from millrace.sources.lines import load_lines
 from millrace.sources.notifications import from_broker_records
-from millrace.sources.tables import load_table, table_path
+from millrace.sources.tables import table_path
 from tests.odd_tables import notification
 from tests.support import assert_same_rows, at, data_dir, frame, rows_of, run_sql
 
 
 def refiner_writes(spark, *writes):
-    rows = [{"write_id": number, "mill_id": 1, "refiner": name, "ts": at(s), **fields} for number, name, s, fields in writes]
+    rows = [
+        {"write_id": write_id, "mill_id": 1, "refiner": refiner, "ts": at(second), **fields}
+        for write_id, refiner, second, fields in writes
+    ]
     return frame(spark, "refiner_points", rows)
 
 
@@ -84,8 +88,10 @@ def test_overlapping_backfills_equal_one(spark, odd_dir, target):
 
 
 def test_the_energy_job_reports_where_each_mill_stopped(spark, odd_dir, target):
-    line.store_energy_per_ton(spark, table_path(odd_dir, "line_points"), table_path(odd_dir, "production_points"), target)
-    stops = read_export(spark, f"{target}/stopped", "mill_id long, period_start timestamp, n_power long, n_production long")
+    sources = table_path(odd_dir, "line_points"), table_path(odd_dir, "production_points")
+    line.store_energy_per_ton(spark, *sources, target)
+    schema = "mill_id bigint, period_start timestamp, n_power bigint, n_production bigint"
+    stops = read_export(spark, f"{target}/stopped", schema)
     first = f"SELECT mill_id, min(period_start) AS period_start FROM ({line_sql.PERIOD_COUNTS}) WHERE NOT counts_match"
     assert_same_rows(stops.select("mill_id", "period_start"), run_sql(f"{first} GROUP BY 1", odd_dir))
     assert rows_of(stops, "mill_id") == [(1,), (5,), (6,)]
@@ -93,11 +99,12 @@ def test_the_energy_job_reports_where_each_mill_stopped(spark, odd_dir, target):
 
 def test_the_sum_sample_is_exact_in_size_and_spread_evenly(spark, target):
     folder = data_dir("sf0.01")
-    candidates = {(row["file_name"], row["line_no"]): row for row in run_sql(bulk_sql.SAMPLE_CANDIDATES, folder).to_pylist()}
+    rows = run_sql(bulk_sql.SAMPLE_CANDIDATES, folder).to_pylist()
+    candidates = {(row["file_name"], row["line_no"]): row for row in rows}
     sizes = Counter(row["table_name"] for row in candidates.values())
-    sample = rows_of(bulk.sample_sums(spark, load_table(spark, folder, "bulk_files").where("folder = 'analysis'"), target))
+    sample = rows_of(bulk.sample_sums(spark, load_lines(spark, folder, "bulk_files", "analysis"), target))
     assert sample == sorted(set(sample)) == rows_of(bulk.analysis_sum_sample(spark, folder))
-    assert Counter(table for _, _, table, _ in sample) == {table: 1_000 for table, size in sizes.items() if size >= 1_000}
+    assert Counter(row[2] for row in sample) == {table: 1_000 for table, size in sizes.items() if size >= 1_000}
     assert all(candidates[name, line_no]["calc"] == calc for name, line_no, _, calc in sample)
     tenths = Counter((table, candidates[name, no]["position"] * 10 // sizes[table]) for name, no, table, _ in sample)
     assert len(tenths) == len(sample) / 100 and all(45 <= count <= 160 for count in tenths.values())
@@ -107,7 +114,7 @@ def test_the_sum_sample_is_exact_in_size_and_spread_evenly(spark, target):
 
 def test_only_a_tables_first_points_can_be_drawn(spark, target):
     files = {"t.b": ["A1", "5", "6"], "t.a": ["B1,A1", "1,2", ",", "x,4"], "u": ["C1", "1"]}
-    lines = frame(spark, "bulk_files", [("", name, *line) for name, texts in files.items() for line in enumerate(texts)])
+    lines = frame(spark, "bulk_files", [("", name, *row) for name, texts in files.items() for row in enumerate(texts)])
     assert rows_of(bulk.sample_sums(spark, lines, target, first_points=3, size=3), "calc") == [(3.0,), (4.0,), (5.0,)]
     assert rows_of(spark.read.parquet(f"{Versions(spark, target).current().path}/too_small")) == [("u", 0)]
 
@@ -115,18 +122,20 @@ def test_only_a_tables_first_points_can_be_drawn(spark, target):
 def test_approximate_medians_are_within_a_thousandth_in_rank(spark, odd_dir):
     check = f"""
         SELECT coalesce(n_points = count(*) AND min_value = min(value) AND max_value = max(value)
-               AND greatest(count_if(value < median_approx), count_if(value > median_approx)) <= 0.501 * n_points, false)
+               AND count_if(value < median_approx) <= 0.501 * n_points
+               AND count_if(value > median_approx) <= 0.501 * n_points, false)
         FROM ({line_sql.MONTHLY_VALUES}) FULL JOIN found USING (mill_id, signal_name, month_start)
         GROUP BY mill_id, signal_name, month_start, n_points, min_value, max_value
     """
     for folder in (data_dir("sf0.01"), odd_dir):
-        assert set(run_sql(check, folder, found=line.monthly_median_approx(spark, folder)).column(0).to_pylist()) == {True}
-    ramp = spark.range(0, 200_000, 1, 7).select(F.lit(1).alias("mill_id"), F.lit(at(0)).alias("ts"), F.expr("id * 1d AS x"))
+        assert set(rows_of(run_sql(check, folder, found=line.monthly_median_approx(spark, folder)))) == {(True,)}
+    ramp = spark.range(0, 200_000, 1, 7).selectExpr("1 AS mill_id", "timestamp_seconds(id) AS ts", "double(id) AS x")
     assert line.approximate_medians(ramp, ["x"]).first().median_approx == pytest.approx(100_000, abs=200)
 
 
 def test_approximate_spearman_is_close_to_the_exact_one(spark, odd_dir):
-    exact = f"SELECT mill_id, signal_name, n_pairs, spearman FROM ({correlations_sql.FULL_RESOLUTION_POWER_CORRELATION})"
+    report = correlations_sql.FULL_RESOLUTION_POWER_CORRELATION
+    exact = f"SELECT mill_id, signal_name, n_pairs, spearman FROM ({report})"
     for folder in (data_dir("sf0.01"), odd_dir):
         expected = [(*row[:3], pytest.approx(row[3], abs=0.01)) for row in rows_of(run_sql(exact, folder))]
         assert rows_of(correlations.dcs_spearman_approx(spark, folder)) == expected
@@ -137,7 +146,8 @@ def test_a_correlation_report_is_written_strongest_first(spark, odd_dir, target)
     correlations.report_line_correlation(spark, source, target, "flow_m", ["temp_m", "gap_m", "vib_m"], seconds=7_200)
     files = sorted(Path(export_folder(spark, target)).glob("*.csv"))
     rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
-    assert [(row["mill_id"], row["pearson_rank"]) for row in rows] == [(mill, rank) for mill in "12345" for rank in "123"]
+    order = [(row["mill_id"], row["pearson_rank"]) for row in rows]
+    assert order == [(mill, rank) for mill in "12345" for rank in "123"]
 
 
 def test_stored_windows_add_up_to_their_checksums(spark, odd_dir, target):
@@ -145,7 +155,8 @@ def test_stored_windows_add_up_to_their_checksums(spark, odd_dir, target):
     total = F.aggregate(F.flatten("window"), F.lit(0.0), lambda a, b: a + b).alias("window_sum")
     checksums = training_sets.lookback_windows(spark, odd_dir, "disp_gap", look_back=4)
     assert rows_of(samples.select(F.size("window"), F.size(F.flatten("window"))).distinct()) == [(4, 4 * 23)]
-    assert_same_rows(samples.select("mill_id", "ts", "target", total), checksums["mill_id", "ts", "target", "window_sum"])
+    totals = samples.select("mill_id", "ts", "target", total)
+    assert_same_rows(totals, checksums.select(*totals.columns))
 
 
 def test_meter_documents_decode_to_their_reports(spark, odd_dir):

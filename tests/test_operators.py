@@ -34,7 +34,8 @@ def series(spark):
     chance = random.Random(3)
     keys = ["hot"] * 300 + [None] * 30 + ["single"]
     positions = chance.sample(range(-500, 500), len(keys))
-    rows = [(key, at, chance.choice([None] * 9 + [chance.randint(-9, 9)])) for key, at in zip(keys, positions, strict=True)]
+    values = [chance.choice([None] * 9 + [chance.randint(-9, 9)]) for _ in keys]
+    rows = zip(keys, positions, values, strict=True)
     return frame(spark, "key string, position bigint, value bigint", rows)
 
 
@@ -84,8 +85,9 @@ def test_exact_profile(spark):
 
 @pytest.fixture
 def gappy(spark):
-    points = [(0, None, 7.0), (15, 1.0, None), (45, 3.0, None), (52, 99.0, None), (1_545, 103.0, None), (1_590, None, 7.0)]
-    return frame(spark, "key int, ts timestamp, a double, b double, c double", [(1, at(s), a, b, None) for s, a, b in points])
+    a, b = {15: 1.0, 45: 3.0, 52: 99.0, 1_545: 103.0}, {0: 7.0, 1_590: 7.0}
+    points = [(1, at(second), a.get(second), b.get(second), None) for second in a | b]
+    return frame(spark, "key int, ts timestamp, a double, b double, c double", points)
 
 
 def test_interpolation_reaches_across_empty_blocks(gappy):
@@ -175,7 +177,8 @@ def test_correlation_matrix_has_every_ordered_pair_once(spark, count):
     table = correlated_signals(200)
     signals = list(table.columns[-count:])
     expected = table[signals].corr().fillna(0)
-    found = rows_of(correlation_matrix(spark.createDataFrame(table), ["key"], signals), "target_name", "signal_name", "pearson")
+    matrix = correlation_matrix(spark.createDataFrame(table), ["key"], signals)
+    found = rows_of(matrix, "target_name", "signal_name", "pearson")
     names = sorted(signals)
     assert found == [(a, b, pytest.approx(expected[a][b], abs=1e-9)) for a in names for b in names if a != b]
 
@@ -195,7 +198,8 @@ def test_exact_sample_depends_on_the_seed_but_not_on_row_order(spark):
     rows = spark.range(1_059).withColumn("key", F.when(F.col("id") < 1_000, "big").when(F.col("id") < 1_030, "exact"))
     drawn = rows_of(exact_sample(rows, ["key"], ["id"], 30, seed=1))
     assert [key for _, key in drawn] == ["big"] * 30 + ["exact"] * 30
-    assert rows_of(exact_sample(rows.repartition(7).sortWithinPartitions(F.desc("id")), ["key"], ["id"], 30, 1)) == drawn
+    reordered = rows.repartition(7).sortWithinPartitions(F.desc("id"))
+    assert rows_of(exact_sample(reordered, ["key"], ["id"], 30, seed=1)) == drawn
     assert rows_of(exact_sample(rows, ["key"], ["id"], 30, seed=2)) != drawn
 
 

@@ -49,7 +49,7 @@ def test_a_payload_is_parsed_once(spark, plan_of):
 
 
 def test_rank_limits_apply_before_the_shuffle(spark, plan_of):
-    sample = exact_sample(spark.range(10).withColumn("key", F.col("id") % 2), ["key"], ["id"], 1_000, seed=0)
+    sample = exact_sample(spark.range(10_000).withColumn("key", F.col("id") % 2), ["key"], ["id"], 1_000, seed=0)
     for df in (sample, feeds.feed_high_water_marks(spark, data_dir("sf0.001"))):
         assert ", Partial" in plan_of(df)
 
@@ -71,7 +71,7 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, plan_of, set_conf)
     ids=["numbering", "carrying", "lags"],
 )
 def test_one_key_with_one_time_is_spread_over_the_tasks(spark, operator):
-    rows = materialize(spark.range(60_000).select(F.col("id").alias("row_no")).withColumns({"key": F.lit(1), "ts": F.lit(0)}))
+    rows = materialize(spark.range(60_000).selectExpr("id AS row_no", "1 AS key", "0 AS ts"))
     assert largest_task_share(operator(rows)) < 0.6
 
 

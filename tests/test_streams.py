@@ -107,8 +107,9 @@ def test_an_interrupted_stream_equals_its_sql(spark, odd_dir, target, run_with_i
     assert_stored(spark, target, sql, odd_dir)
 
 
-def test_the_merge_takes_in_late_readings_and_holds_back_the_newest_second(spark, odd_dir, target, run_with_interruptions):
-    run_with_interruptions(partial(tags.start_tag_merge, dictionary=table_path(odd_dir, "tag_dictionary")), "tag_readings")
+def test_the_merge_takes_in_late_readings_and_holds_back_the_newest(spark, odd_dir, target, run_with_interruptions):
+    dictionary = table_path(odd_dir, "tag_dictionary")
+    run_with_interruptions(partial(tags.start_tag_merge, dictionary=dictionary), "tag_readings")
     assert_stored(spark, target, tags_sql.MERGED_SECONDS, odd_dir)
     assert ("Twin", "unknown_tag") in rows_of(read_quarantine(spark, target), "tag_id", "reason")
 
@@ -152,11 +153,12 @@ def test_settled_means_are_written_once_and_readings_past_the_delay_are_counted(
         deliver(inbox, arrow_table("tag_readings", [(n, 1, "LB", at(s), "a", str(n), at(0)) for n, s in readings]))
         query = tags.start_settled_means(spark, str(inbox), target, poll_seconds=None)
         query.awaitTermination()
-    assert rows_of(spark.read.parquet(f"{target}/means"), "bucket_start", "n_readings", "mean_value") == [(at(0), 2, 1.5)]
+    means = spark.read.parquet(f"{target}/means")
+    assert rows_of(means, "bucket_start", "n_readings", "mean_value") == [(at(0), 2, 1.5)]
     assert sum(state.numRowsDroppedByWatermark for step in query.recentProgress for state in step.stateOperators) == 1
 
 
-def test_live_predictions_equal_the_stored_model_on_complete_hours(spark, odd_dir, target, tmp_path, run_with_interruptions):
+def test_live_predictions_equal_those_for_complete_hours(spark, odd_dir, target, tmp_path, run_with_interruptions):
     model = str(tmp_path / "model")
     forecasts.train_power_model(spark, table_path(odd_dir, "line_points"), model, until="2023-05-01")
     run_with_interruptions(partial(forecasts.start_power_scoring, model=model), "line_points")
@@ -174,5 +176,6 @@ def test_a_polling_folder_watch_loads_each_file_once_and_in_any_order(spark, inb
     write_files(inbox, {"mill_id=1/a.csv": "y,time,x,z\n2,2024-03-12 00:00:00,3,?\n"})
     os.utime(inbox / "mill_id=1/a.csv", (1e9, 1e9))
     start_folder_watch(spark, str(inbox), target, poll_seconds=None).awaitTermination()
-    assert rows_of(read_stored(spark, target), "tag_id", "reading", "file_name") == [("x", 1, "b.csv"), ("y", 2, "a.csv")]
+    points = read_stored(spark, target)
+    assert rows_of(points, "tag_id", "reading", "file_name") == [("x", 1, "b.csv"), ("y", 2, "a.csv")]
     assert rows_of(read_quarantine(spark, target), "text") == [("?",)]
