@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import any_present, finite, is_finite
+from millrace.functions.numbers import any_present, finite, is_finite, rounded
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -22,6 +22,10 @@ def with_finite(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({name: finite(name) for name in columns})
 
 
+def with_rounded(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return df.withColumns({name: rounded(name) for name in columns})
+
+
 def drop_empty(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Keep the rows that have a finite value in some field, with null in place of the other values."""
     return with_finite(df, fields).where(any_present(fields))

@@ -59,7 +59,7 @@ def spearman_with_target(matrix: DataFrame, keys: Sequence[str], signals: Sequen
 
 def correlation_report(matrix: DataFrame, keys: Sequence[str], signals: Sequence[str], target: str) -> DataFrame:
     """Both exact coefficients of every signal with the target, and the signal's rank by each. Keys are not null."""
-    arguments = materialize(matrix), keys, signals, target
+    arguments = materialize(matrix.select(*keys, target, *signals)), keys, signals, target
     report = pearson_with_target(*arguments).join(spearman_with_target(*arguments), [*keys, "signal_name"], "left")
     ranks = {f"{name}_rank": strength_rank(name, keys) for name in ("pearson", "spearman")}
     return report.fillna({"spearman": 0.0}).withColumns(ranks)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from millrace.functions.numbers import ColumnOrName, as_column
 
@@ -14,7 +15,9 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     if not others:
         return df.distinct()
     winner = F.max_by(F.struct(*others), F.struct(*order) if len(order) > 1 else order[0])
-    return df.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+    # This aggregate sorts by its keys, which is fastest when the first of them tells most rows apart.
+    time_first = sorted(keys, key=lambda name: df.schema[name].dataType != TimestampType())
+    return df.groupBy(*time_first).agg(winner.alias("_winner")).select(*keys, "_winner.*")
 
 
 def latest_fields(

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import finite, is_finite, rounded
+from millrace.functions.numbers import is_finite
 from millrace.functions.times import ALL_TIME, Instant, Period, bucket_start
+from millrace.operators.columns import with_finite, with_rounded
 
 MILL = ("mill_id",)
 
@@ -18,8 +19,7 @@ def scan_fields(
 ) -> DataFrame:
     """The points of a period that have a finite value in at least one of the fields; other values become null."""
     present = reduce(operator.or_, map(is_finite, fields))
-    values = [finite(name).alias(name) for name in fields]
-    return points.where(period.holds("ts") & present).select(*keys, "ts", *values)
+    return with_finite(points.where(period.holds("ts") & present).select(*keys, "ts", *fields), fields)
 
 
 def align(left: DataFrame, right: DataFrame, how: str = "full", keys: Sequence[str] = MILL) -> DataFrame:
@@ -39,13 +39,12 @@ def bucket_means(
     keys: Sequence[str] = MILL,
     origin: Instant | None = None,
 ) -> DataFrame:
-    """One row per key and non-empty bucket: its start ``ts``, ``n_rows`` and each field's mean of finite values."""
-    means = [F.avg(finite(name)).alias(name) for name in fields]
+    """One row per key and non-empty bucket: its start ``ts``, ``n_rows`` and the mean of each field."""
+    means = [F.avg(name).alias(name) for name in fields]
     buckets = points.groupBy(*keys, bucket_start("ts", seconds, origin).alias("ts"))
     return buckets.agg(F.count("*").alias("n_rows"), *means)
 
 
 def feature_matrix(points: DataFrame, signals: Sequence[str], seconds: int, keys: Sequence[str] = MILL) -> DataFrame:
-    """Bucket means without summation noise, so that equal means rank and scale as equal."""
-    means = bucket_means(points, signals, seconds, keys)
-    return means.select(*keys, "ts", *[rounded(name).alias(name) for name in signals])
+    """Bucket means of finite values without summation noise, so that equal means rank and scale as equal."""
+    return with_rounded(bucket_means(with_finite(points, signals), signals, seconds, keys).drop("n_rows"), signals)

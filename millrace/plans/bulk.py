@@ -79,13 +79,14 @@ def load_analysis_tables(
 ) -> DataFrame:
     """Load untimed CSV files or workbook sheets, one second a row across all files, and return the standard fields.
 
-    The stored ``fields`` map holds every column that a sheet names.
+    The stored ``fields`` map holds every column that a sheet names. A new file shifts the times of those after it,
+    so every run replaces the table.
     """
     rows = number_rows(analysis_rows(read_rows(spark, source, sheet)), [], FILE_ORDER)
     headings = F.array_distinct(F.array_remove("header", ""))
     fields = F.map_from_entries(F.transform(headings, lambda heading: F.struct(heading, field_value(heading))))
     table = PointTable(spark, target, ANALYSIS_TABLES)
-    table.put(rows.withColumns({"ts": F.timestamp_seconds(F.col("row_no") + first_second), "fields": fields}))
+    table.replace(rows.withColumns({"ts": F.timestamp_seconds(F.col("row_no") + first_second), "fields": fields}))
     standard = {name.lower(): F.col("fields")[name] for name in ANALYSIS_FIELDS}
     return table.read().withColumns(standard).drop("fields")
 

@@ -50,7 +50,9 @@ def report_line_correlation(
     seconds: int = HOUR,
 ) -> DataFrame:
     """Export and return how the bucket means of line signals correlate with those of ``target_signal``."""
-    return _export_report(read_table(spark, source, "line_points"), target, target_signal, signals, seconds)
+    columns = [target_signal, *others(signals, target_signal)]
+    matrix = feature_matrix(read_table(spark, source, "line_points"), columns, seconds)
+    return _export_report(matrix, target, target_signal, signals)
 
 
 def report_dump_correlation(
@@ -62,16 +64,11 @@ def report_dump_correlation(
     seconds: int = MINUTE,
 ) -> DataFrame:
     """Export and return how the bucket means of a dump's running periods correlate with those of ``target_signal``."""
-    points = running_points(read_table(spark, source, "dcs_dump"))
-    return _export_report(points, target, target_signal, signals, seconds)
+    return _export_report(minute_matrix(read_table(spark, source, "dcs_dump"), seconds), target, target_signal, signals)
 
 
-def _export_report(
-    points: DataFrame, target: str, target_signal: str, signals: Sequence[str], seconds: int
-) -> DataFrame:
-    candidates = others(signals, target_signal)
-    matrix = feature_matrix(points, [target_signal, *candidates], seconds)
-    report = correlation_report(matrix, MILL, candidates, target_signal)
+def _export_report(matrix: DataFrame, target: str, target_signal: str, signals: Sequence[str]) -> DataFrame:
+    report = correlation_report(matrix, MILL, others(signals, target_signal), target_signal)
     return export_csv(report, target, order_by=["mill_id", "pearson_rank"])
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import all_finite, floor_div
 from millrace.functions.times import MINUTE, Instant
+from millrace.operators.columns import with_rounded
 from millrace.operators.latest import latest_rows
 from millrace.operators.running import number_rows
-from millrace.operators.series import bucket_means, feature_matrix
+from millrace.operators.series import bucket_means
 from millrace.schemas import DCS_SIGNALS, TABLE_SCHEMAS, typed
 from millrace.session import scratch_folder
 from millrace.sinks.exports import export_csv
@@ -38,7 +39,7 @@ def running_points(dump: DataFrame) -> DataFrame:
 
 def minute_matrix(dump: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """The matrix of running minutes that correlation and forecasting work on."""
-    return feature_matrix(running_points(dump), sorted(DCS_SIGNALS), seconds)
+    return with_rounded(bucket_means(running_points(dump), sorted(DCS_SIGNALS), seconds).drop("n_rows"), DCS_SIGNALS)
 
 
 def downsample(points: DataFrame, seconds: int = MINUTE, origin: Instant | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ from millrace.operators.windows import (
     with_lags,
     with_sequences,
 )
-from millrace.plans.correlations import strongest_signals
+from millrace.plans.correlations import others, strongest_signals
 from millrace.plans.training_sets import (
     LONG_LOOK_BACK,
     POWER,
@@ -45,10 +45,10 @@ from millrace.plans.training_sets import (
     minute_rows,
     scaled_as_whole,
 )
-from millrace.schemas import LINE_SIGNALS
+from millrace.schemas import LINE_SIGNALS, typed
 from millrace.session import broadcast_if_small, materialize, scratch_folder
 from millrace.sinks.folders import Versions
-from millrace.sources.tables import Source, load_table, read_table, table_path
+from millrace.sources.tables import Source, load_table, read_csv, read_table, table_path
 
 STATEFUL_LOOK_BACK, STATEFUL_PASSES = 60, 20
 LOSS_CURVE_PASSES = 10
@@ -87,11 +87,6 @@ class Forecast:
     def test_predictions(self, *extra_columns: str | Column) -> DataFrame:
         return self.scored.where(~is_training()).select("mill_id", "ts", *extra_columns, "actual", "predicted")
 
-    def first_predictions(self, count: int) -> DataFrame:
-        """Each mill's first test predictions beside the truth, numbered by ``step_no``, for plotting."""
-        step_no = F.row_number().over(Window.partitionBy("mill_id").orderBy("ts")).alias("step_no")
-        return self.test_predictions(step_no).where(F.col("step_no") <= count)
-
     def losses(self) -> DataFrame:
         """Per subset, the mean squared error on the scaled target and the RMSE in original units."""
         loss = F.avg(F.col("scaled_error") ** 2).alias("loss")
@@ -229,6 +224,30 @@ def forecast_power(spark: SparkSession, source: Source, target: str, look_back:
     return long_forecast(rows, POWER_SIGNALS, POWER, look_back).store(target)
 
 
+def forecast_from_csv(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    signals: Sequence[str],
+    target_signal: str,
+    time_column: str = "ts",
+    seconds: int = HOUR,
+    look_back: int = LONG_LOOK_BACK,
+) -> DataFrame:
+    """Train a forecast on any CSV table of ``mill_id``, a time and signals, store it, and return the test period."""
+    columns = [*others(signals, target_signal), target_signal]
+    table = read_csv(spark, source, f"mill_id bigint, {time_column} timestamp, {typed(columns)}")
+    rows = split_in_time(feature_matrix(table.withColumnRenamed(time_column, "ts"), columns, seconds).dropna(), seconds)
+    return long_forecast(rows, columns, target_signal, look_back).store(target)
+
+
+def preview_forecast(spark: SparkSession, forecast: str, count: int = 300) -> DataFrame:
+    """Each mill's first predictions of a stored forecast beside the truth, numbered by ``step_no``, for plotting."""
+    step_no = F.row_number().over(Window.partitionBy("mill_id").orderBy("ts"))
+    predictions = Versions(spark, forecast).read_table("predictions")
+    return predictions.withColumn("step_no", step_no).where(F.col("step_no") <= count)
+
+
 def trace_training(
     spark: SparkSession,
     source: Source,

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import Instant, Period
+from millrace.sinks.folders import Versions
 from millrace.sinks.point_table import PointTable
 from millrace.sinks.quarantine import quarantine_table
 
@@ -25,6 +26,11 @@ def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
     return quarantine_table(spark, table).read()
 
 
+def read_result(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One of the tables that a job's last run published together, such as a forecast's ``losses``."""
+    return Versions(spark, target).read_table(name)
+
+
 def compact_table(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite a stored table as one version, and list the folders that may be expired once no read uses them."""
     stored = PointTable.open(spark, table)

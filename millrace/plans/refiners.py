@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.energy import production_rate, pulp_consistency, unit_power
-from millrace.functions.numbers import any_present, rounded, to_whole
+from millrace.functions.numbers import any_present, to_whole
 from millrace.functions.times import DAY, HOUR, Instant, Period, bucket_start
-from millrace.operators.columns import drop_empty, to_wide
+from millrace.operators.columns import drop_empty, to_wide, with_rounded
 from millrace.operators.interpolation import fill_grid, grid_coverage
 from millrace.operators.latest import latest_fields, stamp_of
 from millrace.plans.historian import LAYOUTS, TAG_POINTS, rejected_cells
@@ -93,9 +93,8 @@ def energy_report(points: DataFrame, seconds: int, start_name: str, count_name:
 
 def filled_holes(points: DataFrame) -> DataFrame:
     """The grid rows that had a hole, with all fields after interpolation."""
-    rows = fill_grid(points, SERIES, REFINER_FIELDS, GRID_SECONDS).where("had_hole")
-    rows = rows.select(*POINT, *[rounded(name).alias(name) for name in REFINER_FIELDS])
-    return rows.withColumns({name: to_whole(name) for name in WHOLE_FIELDS})
+    rows = fill_grid(points, SERIES, REFINER_FIELDS, GRID_SECONDS).where("had_hole").drop("had_hole")
+    return with_rounded(rows, REFINER_FIELDS).withColumns({name: to_whole(name) for name in WHOLE_FIELDS})
 
 
 def refiner_table(spark: SparkSession, path: str) -> PointTable:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.sinks.folders import Versions
-from millrace.sources.tables import CSV_OPTIONS, read_csv
+from millrace.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 
 def export_csv(df: DataFrame, target: str, order_by: Sequence[str] = ()) -> DataFrame:
@@ -15,8 +15,8 @@ def export_csv(df: DataFrame, target: str, order_by: Sequence[str] = ()) -> Data
     Every file has a header. With ``order_by``, the files in name order hold the rows in that order.
     """
     rows = df.orderBy(*order_by) if order_by else df
-    version = Versions(df.sparkSession, target).publish(rows.write.options(**CSV_OPTIONS).csv)
-    return read_csv(df.sparkSession, version.path, df.schema)
+    Versions(df.sparkSession, target).publish(rows.write.options(**CSV_WRITE_OPTIONS).csv)
+    return read_export(df.sparkSession, target, df.schema)
 
 
 def export_folder(spark: SparkSession, target: str) -> str:
@@ -25,4 +25,4 @@ def export_folder(spark: SparkSession, target: str) -> str:
 
 
 def read_export(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
-    return read_csv(spark, export_folder(spark, target), schema)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(export_folder(spark, target))

@@ -150,6 +150,10 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return version
 
+    def read_table(self, name: str) -> DataFrame:
+        """One table of the current version, as stored by :meth:`publish_tables`."""
+        return self.spark.read.parquet(f"{self.current().path}/{name}")
+
     def read_all(self, schema: StructType | str) -> DataFrame:
         """The Parquet rows of all versions together, for outputs that are only ever appended to."""
         return self.spark.read.schema(schema).parquet(*[version.path for version in self.newest_first()])

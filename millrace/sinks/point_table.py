@@ -7,6 +7,7 @@ periods that several of them touch. Compaction stores that merge as one version.
     <table>/version=000007/period=2024-03/part=LB_A/*.parquet
 """
 
+import operator
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
@@ -17,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from millrace.functions.times import ALL_TIME, Period, as_utc, bucket_no, utc_date
+from millrace.functions.times import ALL_TIME, HOUR, Period, as_utc, bucket_no, utc_date
 from millrace.operators.latest import latest_fields, latest_rows, stamp_of
 from millrace.sinks.folders import VERSION, HadoopPath, Version, Versions
 
 # With this many versions in use, the next write first compacts the small recent ones.
 MAX_LIVE_VERSIONS = 16
 
+_MAX_FILTER_RANGES = 64
 _PERIOD, _PART = "period", "part"
 _PERIOD_LENGTH = {"month": len("2024-03"), "day": len("2024-03-01")}
 
@@ -71,6 +73,7 @@ class PointTable:
         self._versions = Versions(spark, path)
         self._declared = StructType.fromDDL(spec.schema)
         self.fields = [name for name in self._declared.names if name not in (*spec.keys, *spec.precedence)]
+        self._order = [F.col(name) for name in spec.precedence] or [F.lit(0).cast("bigint")]
         self._stored = self._declared
         if spec.per_field:
             stamps = [StructField(stamp_of(name), LongType()) for name in self.fields]
@@ -87,18 +90,17 @@ class PointTable:
         Declared columns that the batch lacks are null, and undeclared ones are ignored.
         """
         spec, writes = self.spec, self._conform(writes)
-        order = spec.precedence or [F.lit(0).cast("bigint")]
         if spec.per_field:
-            return self._append(latest_fields(writes, spec.keys, order[0], self.fields, stamps=True))
-        return self._append(latest_rows(writes, spec.keys, order))
+            return self._append(latest_fields(writes, spec.keys, self._order[0], self.fields, stamps=True))
+        return self._append(latest_rows(writes, spec.keys, self._order))
 
     def put(self, points: DataFrame) -> DataFrame:
         """Like :meth:`upsert` for a batch known to have one row per key, which saves a shuffle."""
-        points = self._conform(points)
-        if self.spec.per_field:
-            stamp = F.col(self.spec.precedence[0]) if self.spec.precedence else F.lit(0).cast("bigint")
-            points = points.withColumns({stamp_of(name): F.when(F.isnotnull(name), stamp) for name in self.fields})
-        return self._append(points)
+        return self._append(self._as_stored(points))
+
+    def replace(self, points: DataFrame) -> None:
+        """Make ``points``, which has one row per key, the table's whole content."""
+        self._supersede(self._live(), self._as_stored(points))
 
     def read(self, period: Period = ALL_TIME, only: Collection[str] | None = None, stamps: bool = False) -> DataFrame:
         """The points stored now; later writes do not change the returned frame.
@@ -108,6 +110,8 @@ class PointTable:
             only: Read only these values of the ``split_by`` key.
             stamps: In a per-field table, also give the precedence of the write that set each field.
         """
+        if (period != ALL_TIME and not self.spec.time) or (only is not None and not self.spec.split_by):
+            raise ValueError(f"{self._versions.path} is not laid out for that selection; filter the result instead")
         length = _PERIOD_LENGTH[self.spec.period]
         first = as_utc(period.start).date().isoformat()[:length] if period.start else None
         last = as_utc(period.end).date().isoformat()[:length] if period.end else None
@@ -125,18 +129,16 @@ class PointTable:
 
         This is what an aggregate has to recompute after that write. A bucket must not straddle two periods.
         """
-        live, bucket = self._live(), bucket_no(self.spec.time, seconds)
+        live = self._live()
         written, periods = self._merged(live[:1]), set(live[0].manifest["periods"])
         if all(periods.isdisjoint(version.manifest["periods"]) for version in live[1:]):
             return self._without_stamps(written)
-        first, last = written.agg(F.min(bucket), F.max(bucket)).first()
-        start, end = (F.timestamp_seconds(F.lit(number * seconds)) for number in (first, last + 1))
-        group = F.struct(*by, bucket.alias("bucket"))
+        group = F.struct(*by, bucket_no(self.spec.time, seconds).alias("bucket"))
         touched = written.select(group.alias("touched")).distinct()
+        nearby = _in_ranges_of(written, self.spec.time, seconds)
 
         def narrow(rows: DataFrame) -> DataFrame:
-            in_range = rows.where(F.col(self.spec.time).between(start, end))
-            return in_range.join(touched, group == F.col("touched"), "left_semi")
+            return rows.where(nearby).join(touched, group == F.col("touched"), "left_semi")
 
         return self._without_stamps(self._merged(live, periods.__contains__, narrow))
 
@@ -144,7 +146,7 @@ class PointTable:
         """Store the whole table as one version, which reads as plain Parquet with one row per key."""
         live = self._live()
         if len(live) > 1:
-            self._compact(live)
+            self._supersede(live, self._merged(live))
 
     def superseded(self) -> list[str]:
         """Folders that new reads no longer use. They are left in place for running reads and may then be expired."""
@@ -173,17 +175,23 @@ class PointTable:
             ]
         )
 
+    def _as_stored(self, points: DataFrame) -> DataFrame:
+        stamped = self.fields if self.spec.per_field else []
+        stamps = [F.when(F.isnotnull(name), self._order[0]).alias(stamp_of(name)) for name in stamped]
+        return self._conform(points).select("*", *stamps)
+
     def _append(self, points: DataFrame) -> DataFrame:
         live = self._live()
         if len(live) >= MAX_LIVE_VERSIONS:
-            self._compact(_small_recent(live))
+            recent = _small_recent(live)
+            self._supersede(recent, self._merged(recent))
         return self._without_stamps(self._merged([self._publish(points)]))
 
-    def _compact(self, versions: Sequence[Version]) -> None:
-        self._publish(self._merged(versions), replaces_from=_oldest_in(versions[-1]))
-        self._versions.retire(versions)
+    def _supersede(self, newest: Sequence[Version], points: DataFrame) -> None:
+        self._publish(points, replaces_from=_oldest_in(newest[-1]) if newest else None)
+        self._versions.retire(newest)
 
-    def _publish(self, points: DataFrame, **manifest: int) -> Version:
+    def _publish(self, points: DataFrame, replaces_from: int | None = None) -> Version:
         spec = self.spec
         date = utc_date(spec.time).cast("string") if spec.time else F.lit("all")
         folders = {_PERIOD: F.coalesce(date.substr(1, _PERIOD_LENGTH[spec.period]), F.lit("untimed"))}
@@ -198,7 +206,7 @@ class PointTable:
             written = HadoopPath(self.spark, folder)
             return {"periods": written.partition_values(_PERIOD), "bytes": written.size()}
 
-        return self._versions.publish(write, spec=asdict(spec), **manifest)
+        return self._versions.publish(write, spec=asdict(spec), replaces_from=replaces_from)
 
     def _part_of(self, value: Column) -> Column:
         """A folder name for any key value. Different values may share one, so the key is stored as well."""
@@ -243,8 +251,19 @@ class PointTable:
         return points.drop(*map(stamp_of, self.fields)) if self.spec.per_field else points
 
 
+def _in_ranges_of(points: DataFrame, time: str, seconds: int) -> Column:
+    """A time filter that passes all buckets of ``points``, with a range per hour, so that scans skip most pages."""
+    bucket = bucket_no(time, seconds)
+    spans = points.groupBy(bucket_no(time, HOUR)).agg(F.min(bucket) * seconds, (F.max(bucket) + 1) * seconds)
+    spans = spans.take(_MAX_FILTER_RANGES + 1)
+    if len(spans) > _MAX_FILTER_RANGES:
+        return F.lit(True)
+    ranges = [F.col(time).between(*(F.timestamp_seconds(F.lit(end)) for end in ends)) for _, *ends in spans]
+    return reduce(operator.or_, ranges)
+
+
 def _oldest_in(version: Version) -> int:
-    return version.manifest.get("replaces_from", version.number)
+    return version.manifest["replaces_from"] or version.number
 
 
 def _small_recent(live: Sequence[Version]) -> Sequence[Version]:

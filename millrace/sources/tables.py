@@ -3,7 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.schemas import TABLE_SCHEMAS
 from millrace.sinks.folders import HadoopPath
@@ -11,14 +11,16 @@ from millrace.sinks.folders import HadoopPath
 # Jobs take their input as a path, or as a DataFrame that the caller read from anywhere else.
 Source = str | DataFrame
 
-# Shared by reading and writing, so that times, infinities and padded text survive the trip.
-CSV_OPTIONS = {
-    "header": "true",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+# With these options, times, infinities and padded text survive a trip through CSV, and a bad value fails the read.
+_CSV_DIALECT = {
+    "header": True,
     "escape": '"',
+    "timeZone": "UTC",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
+CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+CSV_READ_OPTIONS = {**_CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -35,15 +37,18 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return source if isinstance(source, DataFrame) else spark.read.schema(TABLE_SCHEMAS[table]).parquet(source)
 
 
-def read_csv(spark: SparkSession, source: Source, schema: StructType | str) -> DataFrame:
-    """CSV with a header. A header or value that contradicts the schema fails the job.
+def read_csv(spark: SparkSession, source: Source, schema: str) -> DataFrame:
+    """The declared columns of CSV files that share a header, found by name in any order and case.
 
-    Times may have any ISO form; those without an offset are read in the session time zone.
+    Other columns are skipped. Times may have any ISO form, and are UTC unless they have an offset.
     """
     if isinstance(source, DataFrame):
         return source
-    options = {name: value for name, value in CSV_OPTIONS.items() if name != "timestampFormat"}
-    return spark.read.schema(schema).options(**options, enforceSchema="false", mode="FAILFAST").csv(source)
+    declared = {field.name.lower(): field for field in StructType.fromDDL(schema)}
+    headings = spark.read.options(**_CSV_DIALECT).csv(source).columns
+    in_file = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in headings])
+    rows = spark.read.schema(in_file).options(**CSV_READ_OPTIONS).csv(source)
+    return rows.select(*[field.name for field in declared.values()])
 
 
 def stream_table(spark: SparkSession, source: Source, table: str, max_files: int | None = None) -> DataFrame:

@@ -52,8 +52,8 @@ class CarryOver:
 
     def load(self, schema: StructType | str) -> DataFrame:
         """What the previous micro-batch left, ignoring anything from a failed attempt at this one."""
-        paths = [snapshot.path for snapshot in islice(self._earlier(), 1)]
-        return self._snapshots.spark.read.schema(schema).parquet(*paths)
+        reader, previous = self._snapshots.spark.read.schema(schema), next(self._earlier(), None)
+        return reader.parquet(previous.path) if previous else reader.parquet().limit(0)
 
     def save(self, state: DataFrame) -> None:
         self._snapshots.publish(state.hint("rebalance").write.parquet, batch_id=self._batch_id)

@@ -197,9 +197,12 @@ def _settle_cells(readings: DataFrame, spec: TableSpec, feed: Sequence[str], tar
     readings = readings.select(*spec.keys, "reading", *spec.precedence)
     waiting = CarryOver(readings.sparkSession, target, batch_id)
     table = PointTable(readings.sparkSession, f"{target}/cells", spec)
-    written = table.upsert(readings.unionByName(waiting.load(readings.schema)))
+    held = waiting.load(readings.schema)
+    resumed = held.join(readings.select(*feed).distinct(), list(feed), "left_semi")
+    written = table.upsert(readings.unionByName(resumed))
     newest = newest_times(written, feed, "second")
-    waiting.save(written.join(newest, newest.columns, "left_semi"))
+    silent = held.join(newest, list(feed), "left_anti")
+    waiting.save(written.join(newest, newest.columns, "left_semi").unionByName(silent))
     return table.read_touched(feed, SECOND).join(newest, newest.columns, "left_anti")
 
 

@@ -9,7 +9,8 @@ import pytest
 from millrace.functions.times import HOUR
 from millrace.learning.passes import fit_by_conjugate_gradients, fit_in_time_order
 from millrace.plans import forecasts, forecasts_sql
-from millrace.plans.training_sets import POWER, POWER_SIGNALS, hour_rows
+from millrace.plans.training_sets import POWER, POWER_SIGNALS, export_power_table, hour_rows
+from millrace.sinks.exports import export_folder
 from millrace.sinks.folders import Versions
 from millrace.streaming.forecasts import power_forecast_stream
 from millrace.streaming.forecasts_sql import SCORED_HOURS
@@ -106,9 +107,14 @@ def test_a_stored_forecast_has_learnt_a_planted_rule(spark, target):
     assert len(stored.manifest["model"]["weights"]) == 5 * len(POWER_SIGNALS)
 
 
-def test_the_first_predictions_are_numbered_in_time_order(spark):
-    forecast = forecasts.short_forecast(hour_rows(frame(spark, "line_points", hourly_points(100))), POWER_SIGNALS, 3)
-    assert rows_of(forecast.first_predictions(2), "step_no", "ts") == [(1, at(73 * HOUR)), (2, at(74 * HOUR))]
+def test_an_exported_table_trains_the_same_forecast(spark, tmp_path, target):
+    line, export = frame(spark, "line_points", hourly_points(100)), str(tmp_path / "export")
+    export_power_table(spark, line, export)
+    source = export_folder(spark, export)
+    from_csv = forecasts.forecast_from_csv(spark, source, target, POWER_SIGNALS, POWER, look_back=3)
+    assert_same_rows(from_csv, forecasts.long_forecast(hour_rows(line), POWER_SIGNALS, POWER, 3).test_predictions())
+    preview = forecasts.preview_forecast(spark, target, count=2)
+    assert rows_of(preview, "step_no", "ts") == [(1, at(73 * HOUR)), (2, at(74 * HOUR))]
 
 
 def test_too_little_to_learn_from_gives_no_error(spark, tmp_path):

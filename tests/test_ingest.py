@@ -15,7 +15,7 @@ from millrace.plans.maintenance import read_quarantine, read_stored
 from millrace.schemas import DCS_SIGNALS
 from millrace.sinks.exports import export_folder
 from millrace.sources.lines import read_lines
-from millrace.sources.tables import CSV_OPTIONS, load_table
+from millrace.sources.tables import CSV_WRITE_OPTIONS, load_table
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, write_files
 
 BANNER = "export\n\nstep,15s\n"
@@ -159,8 +159,8 @@ def test_each_dataset_is_stored_by_itself(spark, tmp_path, target):
 
 
 def test_analysis_rows_get_consecutive_seconds_and_keep_every_column(spark, tmp_path, target):
-    source = write_files(tmp_path / "in", {"t.csv": "B1,X,B1\n1,2,3\n\n", "T.x.csv": "A1\n4\n"})
-    for _ in range(2):
+    for new_file in ({"t.csv": "B1,X,B1\n1,2,3\n\n"}, {"T.x.csv": "A1\n4\n"}):
+        source = write_files(tmp_path / "in", new_file)
         rows = bulk.load_analysis_tables(spark, source, target, first_second=int(at(0).timestamp()))
     expected = [(at(0), "T", 4.0, None), (at(1), "t", None, 1.0), (at(2), "t", None, None)]
     assert rows_of(rows, "ts", "table_name", "a1", "b1") == expected
@@ -169,7 +169,10 @@ def test_analysis_rows_get_consecutive_seconds_and_keep_every_column(spark, tmp_
 
 @pytest.fixture
 def dump_csv(spark, odd_dir, tmp_path):
-    load_table(spark, odd_dir, "dcs_dump").repartition(3).write.options(**CSV_OPTIONS).csv(str(tmp_path / "dump"))
+    """The awkward dump as CSV files, with its columns reordered, in capitals, and with one to skip."""
+    rows = load_table(spark, odd_dir, "dcs_dump")
+    rows = rows.selectExpr("'a, b' AS note", *[f"{name} AS {name.upper()}" for name in sorted(rows.columns)])
+    rows.repartition(3).write.options(**CSV_WRITE_OPTIONS).csv(str(tmp_path / "dump"))
     return str(tmp_path / "dump")
 
 

@@ -24,10 +24,9 @@ from millrace.plans import (
     tag_merge_sql,
     training_sets,
 )
-from millrace.plans.maintenance import read_quarantine, read_stored
+from millrace.plans.maintenance import read_quarantine, read_result, read_stored
 from millrace.schemas import METER_FIELDS
 from millrace.sinks.exports import export_folder, read_export
-from millrace.sinks.folders import Versions
 from millrace.sources.lines import load_lines
 from millrace.sources.notifications import from_broker_records
 from millrace.sources.tables import table_path
@@ -108,7 +107,7 @@ def test_the_sum_sample_is_exact_in_size_and_spread_evenly(spark, target):
     assert all(candidates[name, line_no]["calc"] == calc for name, line_no, _, calc in sample)
     tenths = Counter((table, candidates[name, no]["position"] * 10 // sizes[table]) for name, no, table, _ in sample)
     assert len(tenths) == len(sample) / 100 and all(45 <= count <= 160 for count in tenths.values())
-    too_small = spark.read.parquet(f"{Versions(spark, target).current().path}/too_small")
+    too_small = read_result(spark, target, "too_small")
     assert dict(rows_of(too_small)) == {table: size for table, size in sizes.items() if size < 1_000} != {}
 
 
@@ -116,7 +115,7 @@ def test_only_a_tables_first_points_can_be_drawn(spark, target):
     files = {"t.b": ["A1", "5", "6"], "t.a": ["B1,A1", "1,2", ",", "x,4"], "u": ["C1", "1"]}
     lines = frame(spark, "bulk_files", [("", name, *row) for name, texts in files.items() for row in enumerate(texts)])
     assert rows_of(bulk.sample_sums(spark, lines, target, first_points=3, size=3), "calc") == [(3.0,), (4.0,), (5.0,)]
-    assert rows_of(spark.read.parquet(f"{Versions(spark, target).current().path}/too_small")) == [("u", 0)]
+    assert rows_of(read_result(spark, target, "too_small")) == [("u", 0)]
 
 
 def test_approximate_medians_are_within_a_thousandth_in_rank(spark, odd_dir):
