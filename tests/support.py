@@ -85,7 +85,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if pa.types.is_floating(left.type):
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-12, atol=1.1e-9, err_msg=name)
         else:
-            assert left.to_pylist() == right.to_pylist(), f"{name} differs"
+            assert left.equals(right), f"{name} differs: {left.combine_chunks().diff(right.combine_chunks())}"
 
 
 def _normalized(rows: DataFrame | pa.Table) -> pa.Table:
