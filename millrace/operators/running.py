@@ -67,7 +67,7 @@ def with_running(
     """Add running columns to every series of ``df``.
 
     Args:
-        df: The rows. With ``block`` they are read twice, so materialize them first if they are costly.
+        df: The rows. They are read twice, so materialize them first if they are costly.
         keys: Columns that identify a series.
         order: Columns that order a series without ties.
         columns: The new columns by name.

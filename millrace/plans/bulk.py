@@ -61,13 +61,16 @@ def load_datasets(spark: SparkSession, source: Source, target: str) -> DataFrame
 
 
 def analysis_rows(rows: DataFrame) -> DataFrame:
-    """Every row below a sheet's header, with that ``header`` and the ``table_name`` taken from the file name."""
-    return with_header(rows, header_line=0).withColumn("table_name", F.substring_index("file_name", ".", 1))
+    """Every row below a sheet's header, with its ``table_name`` and ``columns``, the first cell of each heading."""
+    headings = F.array_distinct(F.array_remove("header", ""))
+    columns = F.map_from_arrays(headings, F.transform(headings, heading_cell))
+    table_name = F.substring_index("file_name", ".", 1)
+    return with_header(rows, header_line=0, columns=columns, table_name=table_name).drop("header")
 
 
-def field_value(heading: Column | str) -> Column:
-    """The number in the first column with the given heading, if there is one."""
-    return to_number(F.get("cells", heading_cell(heading)))
+def field_value(heading: str) -> Column:
+    """The number under a heading, if the sheet has that heading."""
+    return to_number(F.get("cells", F.col("columns")[heading]))
 
 
 def load_analysis_tables(
@@ -83,8 +86,7 @@ def load_analysis_tables(
     so every run replaces the table.
     """
     rows = number_rows(analysis_rows(read_rows(spark, source, sheet)), [], FILE_ORDER)
-    headings = F.array_distinct(F.array_remove("header", ""))
-    fields = F.map_from_entries(F.transform(headings, lambda heading: F.struct(heading, field_value(heading))))
+    fields = F.transform_values("columns", lambda _, cell_no: to_number(F.get("cells", cell_no)))
     table = PointTable(spark, target, ANALYSIS_TABLES)
     table.replace(rows.withColumns({"ts": F.timestamp_seconds(F.col("row_no") + first_second), "fields": fields}))
     standard = {name.lower(): F.col("fields")[name] for name in ANALYSIS_FIELDS}

@@ -130,7 +130,7 @@ def merge_increment(
     rows = complete_seconds(named_readings(readings, read_table(spark, dictionary, "tag_dictionary"), feed))
     run_no = previous.manifest["run_no"] + 1 if previous else 1
     rows = rows.select("mill_id", "ts", F.lit(run_no).alias("run_no"), *DCS_SIGNALS)
-    runs.publish(rows.write.parquet, run_no=run_no)
+    runs.publish(rows.write.parquet, based_on=previous, run_no=run_no)
     return runs.read_all(INCREMENT_SCHEMA)
 
 

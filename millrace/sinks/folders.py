@@ -27,6 +27,10 @@ _published: dict[str, set[int]] = defaultdict(set)
 _retired: dict[str, dict[int, float]] = defaultdict(dict)
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote to one path at once. The one that gets this error changed nothing and can be run again."""
+
+
 class HadoopPath:
     """A path on any file system that the session can reach."""
 
@@ -93,11 +97,19 @@ class Versions:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def publish(self, write: Callable[[str], Mapping[str, Any] | None], **manifest: Any) -> Version:
-        """Let ``write`` fill a new folder, then publish it. What ``write`` returns is added to the manifest."""
+    def publish(
+        self, write: Callable[[str], Mapping[str, Any] | None], based_on: Version | None = None, **manifest: Any
+    ) -> Version:
+        """Let ``write`` fill a new folder, then publish it. What ``write`` returns is added to the manifest.
+
+        The write is abandoned if another job has published since ``based_on``, by default since this call began.
+        """
+        based_on = based_on or self.latest()
         number = max(self.numbers(), default=0) + 1
         folder = self.folder(number)
         manifest.update(write(folder) or {})
+        if self.latest() != based_on:
+            raise ConcurrentWriteError(f"another job wrote to {self.path} meanwhile; nothing was published")
         HadoopPath(self.spark, f"{folder}/{_MANIFEST}").write_json(manifest)
         _published[self.path].add(number)
         return Version(number, folder, manifest)

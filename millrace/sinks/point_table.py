@@ -7,10 +7,10 @@ periods that several of them touch. Compaction stores that merge as one version.
     <table>/version=000007/period=2024-03/part=LB_A/*.parquet
 """
 
+import dataclasses
 import operator
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Literal
 
@@ -30,7 +30,7 @@ _PERIOD, _PART = "period", "part"
 _PERIOD_LENGTH = {"month": len("2024-03"), "day": len("2024-03-01")}
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class TableSpec:
     """The columns of a table, which write wins, and how the files are laid out.
 
@@ -63,6 +63,11 @@ class TableSpec:
         if self.per_field and len(self.precedence) > 1:
             raise ValueError("a per-field table has at most one precedence column")
 
+    def extends(self, stored: "TableSpec") -> bool:
+        """Whether this describes the stored table, possibly with new fields, which read null in older rows."""
+        old, new = (set(StructType.fromDDL(spec.schema)) for spec in (stored, self))
+        return old <= new and dataclasses.replace(stored, schema=self.schema) == self
+
 
 class PointTable:
     """A stored table with one row per key. It is created by the first write."""
@@ -82,7 +87,7 @@ class PointTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PointTable":
         """An existing table, described by its own manifest."""
-        return cls(spark, path, TableSpec(**Versions(spark, path).current().manifest["spec"]))
+        return cls(spark, path, _spec_of(Versions(spark, path).current()))
 
     def upsert(self, writes: DataFrame) -> DataFrame:
         """Apply a batch of writes, any number per point, and return the points as the batch alone sets them.
@@ -100,7 +105,7 @@ class PointTable:
 
     def replace(self, points: DataFrame) -> None:
         """Make ``points``, which has one row per key, the table's whole content."""
-        self._supersede(self._live(), self._as_stored(points))
+        self._publish(self._as_stored(points), replacing=self._live())
 
     def read(self, period: Period = ALL_TIME, only: Collection[str] | None = None, stamps: bool = False) -> DataFrame:
         """The points stored now; later writes do not change the returned frame.
@@ -146,7 +151,7 @@ class PointTable:
         """Store the whole table as one version, which reads as plain Parquet with one row per key."""
         live = self._live()
         if len(live) > 1:
-            self._supersede(live, self._merged(live))
+            self._publish(self._merged(live), replacing=live)
 
     def superseded(self) -> list[str]:
         """Folders that new reads no longer use. They are left in place for running reads and may then be expired."""
@@ -160,7 +165,7 @@ class PointTable:
         for number in self._versions.numbers():
             if (not live or number < _oldest_in(live[-1])) and (version := self._versions.get(number)):
                 live.append(version)
-        if live and ("spec" not in live[0].manifest or TableSpec(**live[0].manifest["spec"]) != self.spec):
+        if live and not self.spec.extends(_spec_of(live[0])):
             raise ValueError(f"{self._versions.path} holds a different kind of table")
         return live
 
@@ -184,14 +189,10 @@ class PointTable:
         live = self._live()
         if len(live) >= MAX_LIVE_VERSIONS:
             recent = _small_recent(live)
-            self._supersede(recent, self._merged(recent))
+            self._publish(self._merged(recent), replacing=recent)
         return self._without_stamps(self._merged([self._publish(points)]))
 
-    def _supersede(self, newest: Sequence[Version], points: DataFrame) -> None:
-        self._publish(points, replaces_from=_oldest_in(newest[-1]) if newest else None)
-        self._versions.retire(newest)
-
-    def _publish(self, points: DataFrame, replaces_from: int | None = None) -> Version:
+    def _publish(self, points: DataFrame, replacing: Sequence[Version] = ()) -> Version:
         spec = self.spec
         date = utc_date(spec.time).cast("string") if spec.time else F.lit("all")
         folders = {_PERIOD: F.coalesce(date.substr(1, _PERIOD_LENGTH[spec.period]), F.lit("untimed"))}
@@ -206,7 +207,10 @@ class PointTable:
             written = HadoopPath(self.spark, folder)
             return {"periods": written.partition_values(_PERIOD), "bytes": written.size()}
 
-        return self._versions.publish(write, spec=asdict(spec), replaces_from=replaces_from)
+        based_on, replaces_from = (replacing[0], _oldest_in(replacing[-1])) if replacing else (None, None)
+        version = self._versions.publish(write, based_on, spec=dataclasses.asdict(spec), replaces_from=replaces_from)
+        self._versions.retire(replacing)
+        return version
 
     def _part_of(self, value: Column) -> Column:
         """A folder name for any key value. Different values may share one, so the key is stored as well."""
@@ -262,14 +266,20 @@ def _in_ranges_of(points: DataFrame, time: str, seconds: int) -> Column:
     return reduce(operator.or_, ranges)
 
 
+def _spec_of(version: Version) -> TableSpec:
+    if "spec" not in version.manifest:
+        raise ValueError(f"{version.path} is an export or a report, not a table of points")
+    return TableSpec(**version.manifest["spec"])
+
+
 def _oldest_in(version: Version) -> int:
     return version.manifest["replaces_from"] or version.number
 
 
 def _small_recent(live: Sequence[Version]) -> Sequence[Version]:
-    """The newest versions, up to one larger than all newer ones together, so that old bulk is rarely rewritten."""
+    """The newest versions, up to one over twice as large as all newer ones, so that old bulk is rarely rewritten."""
     sizes = [version.manifest["bytes"] for version in live]
     count = len(live) // 2
-    while count < len(live) and sizes[count] <= sum(sizes[:count]):
+    while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
         count += 1
     return live[:count]

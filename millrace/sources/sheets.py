@@ -89,10 +89,14 @@ def read_timed_rows(
     return with_time(rows, layout.parse_time, zone)
 
 
-def with_header(rows: DataFrame, header_line: int, drop_last: bool = False) -> DataFrame:
-    """The rows below the header line, each with its file's ``header``. Files without that line give nothing."""
+def with_header(rows: DataFrame, header_line: int, drop_last: bool = False, **per_file: Column) -> DataFrame:
+    """The rows below the header line, with their file's ``header`` and any ``per_file`` columns computed from it.
+
+    Files without that line give nothing.
+    """
     body = rows.where(F.col("line_no") > header_line)
     files = rows.where(F.col("line_no") == header_line).select(*FILE_KEYS, F.col("cells").alias("header"))
+    files = files.withColumns(per_file)
     if not drop_last:
         return body.join(broadcast_if_small(files), list(FILE_KEYS))
     files = files.join(body.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("last_line")), list(FILE_KEYS))

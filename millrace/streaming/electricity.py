@@ -82,7 +82,7 @@ def measure_cycles(
     """
     fresh = notifications.select("gateway", *RECEIPT_ORDER, F.when(is_main_load(), 1).alias("n_messages"))
     resumed = open_cycles.withColumnsRenamed({"started_at": "received_at", "start_message_id": "message_id"})
-    rows = number_rows(stack(fresh, resumed), ["gateway"], RECEIPT_ORDER)
+    rows = number_rows(materialize(stack(fresh, resumed)), ["gateway"], RECEIPT_ORDER)
 
     opening = F.struct(
         F.col("message_id").alias("start_message_id"),

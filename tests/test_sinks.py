@@ -99,7 +99,32 @@ def test_many_small_writes_are_compacted_and_only_this_runs_folders_removed(spar
             # From here on the process knows as little about version 1 as a later run would.
             folders._published.pop(target)
     assert rows_of(table.read(), "ts", "a") == [(at(0), 6.0), (at(1), 7.0), (at(2), 5.0)]
-    assert versions_in(target) == [1, *range(5, 11)]
+    assert versions_in(target) == [1, 9, 10]
+    assert table.superseded() == [f"{target}/version=000001"]
+
+
+def test_a_compaction_that_misses_another_jobs_write_is_abandoned(spark, target, writes, monkeypatch):
+    table = PointTable(spark, target, BY_ROW)
+    for name in "ab":
+        table.put(writes((name, at(0), 1, 1.0, 1.0)))
+    publish = folders.Versions.publish
+
+    def write_in_between(*arguments, **options):
+        monkeypatch.undo()
+        table.put(writes(("c", at(0), 1, 1.0, 1.0)))
+        return publish(*arguments, **options)
+
+    monkeypatch.setattr(folders.Versions, "publish", write_in_between)
+    with pytest.raises(folders.ConcurrentWriteError):
+        table.compact()
+    assert rows_of(table.read(), "name") == [("a",), ("b",), ("c",)]
+
+
+def test_a_table_can_gain_a_field(spark, target, writes):
+    PointTable(spark, target, BY_FIELD).put(writes(("x", at(0), 1, 1.0, 1.0), ("y", at(0), 1, 1.0, 1.0)))
+    wider = PointTable(spark, target, replace(BY_FIELD, schema=f"{BY_FIELD.schema}, c double"))
+    wider.put(writes(("x", at(0), 2, None, None)).withColumn("c", F.lit(2.0)))
+    assert rows_of(PointTable.open(spark, target).read(), "name", "a", "c") == [("x", 1.0, 2.0), ("y", 1.0, None)]
 
 
 def test_a_path_cannot_hold_two_kinds_of_table(spark, target, writes):
