@@ -34,8 +34,10 @@ LAYOUTS: dict[LogKind, SheetLayout] = {
 LOG_POINTS = TableSpec(f"{TAG_POINTS.schema}, is_carried boolean", TAG_POINTS.keys, TAG_POINTS.precedence)
 
 MACHINE_POINTS = TableSpec(
-    "mill_id bigint, tag_id string, ts timestamp, reading double, tab_reading double, sheet_reading double",
+    "mill_id bigint, tag_id string, ts timestamp, reading double, tab_reading double, sheet_reading double, "
+    "source_rank bigint",
     keys=TAG_POINTS.keys,
+    precedence=["source_rank"],
     per_field=True,
 )
 
@@ -83,10 +85,11 @@ def merge_logs(
 ) -> DataFrame:
     """Unite tab logs and sheets in one table, the sheets winning, and show where they overlap and disagree."""
     table = PointTable(spark, target, MACHINE_POINTS)
-    for kind, source, zone in (("tab", tab_source, tab_zone), ("sheet", sheet_source, "UTC")):
+    sources = [("tab", tab_source, tab_zone), ("sheet", sheet_source, "UTC")]
+    for rank, (kind, source, zone) in enumerate(sources):
         rows = read_timed_rows(spark, source, LAYOUTS[kind], zone)
         quarantine_sheet(target, kind, rows)
-        table.put(log_points(rows, kind).withColumn(f"{kind}_reading", F.col("reading")))
+        table.put(log_points(rows, kind).withColumns({f"{kind}_reading": F.col("reading"), "source_rank": F.lit(rank)}))
     tab, sheet = F.col("tab_reading"), F.col("sheet_reading")
     return table.read().select(
         *MACHINE_POINTS.keys,

@@ -24,14 +24,21 @@ SESSION_DEFAULTS = {
 # On one machine most of a job's time is fixed cost: these settings save on garbage collection, on compiling the same
 # code for every stream, on rendering plans that nobody sees, and on checksum files.
 LOCAL_DEFAULTS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+DisplayVMOutputToStderr "
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # Small inputs should still keep all cores busy.
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
-BROADCAST_LIMIT_BYTES = 32 << 20
+BROADCAST_LIMIT_SETTING = "spark.millrace.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 32 << 20
 
 
 def build_session(
@@ -70,7 +77,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Materialize a join side that grows with the data, and broadcast it only if it measures under the limit.
 
     Spark overestimates aggregates of large inputs and would shuffle the other side before noticing. Above the limit
@@ -78,7 +85,8 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     """
     df = materialize(df)
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0] or 0
-    return F.broadcast(df) if size <= limit_bytes else df
+    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(df) if size <= limit else df
 
 
 def _is_local(master: str) -> bool:

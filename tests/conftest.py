@@ -35,12 +35,15 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     before = {}
 
     def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

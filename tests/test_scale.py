@@ -11,7 +11,7 @@ from millrace.operators.running import last_known, number_rows, with_running
 from millrace.operators.sampling import exact_sample
 from millrace.operators.windows import with_lags
 from millrace.plans import electricity, feeds, line, refiners
-from millrace.session import broadcast_if_small, materialize, shared_folder
+from millrace.session import BROADCAST_LIMIT_SETTING, broadcast_if_small, materialize, shared_folder
 from tests.support import at, data_dir, frame
 
 
@@ -57,8 +57,9 @@ def test_rank_limits_apply_before_the_shuffle(spark, plan_of):
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, plan_of, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     side = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 100))
-    assert "Broadcast" in plan_of(spark.range(10).join(broadcast_if_small(side, limit_bytes=20_000), "id"))
-    assert "Broadcast" not in plan_of(spark.range(10).join(broadcast_if_small(side, limit_bytes=10_000), "id"))
+    for limit, is_broadcast in ((20_000, True), (10_000, False)):
+        set_conf(BROADCAST_LIMIT_SETTING, limit)
+        assert ("Broadcast" in plan_of(spark.range(10).join(broadcast_if_small(side), "id"))) == is_broadcast
 
 
 @pytest.mark.parametrize(
