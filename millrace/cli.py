@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
 from types import NoneType
@@ -46,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, output, show = arguments.pop("job"), arguments.pop("output", None), arguments.pop("show", 0)
     master = arguments.pop("master")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     result = job(SparkSession.getActiveSession() or build_session(f"millrace {job.__name__}", master), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -36,7 +36,7 @@ def fill_grid(
     spans = with_running(slots, keys, ["slot"], neighbours, floor_div("slot", block_rows)).drop(*fields)
 
     # A silence of months is cut into pieces that different tasks fill. The task count is explicit because adaptive
-    # execution would judge the pieces by their size before they grow.
+    # execution would merge the pieces, which are small until they grow.
     spans = spans.withColumn("last_slot", F.coalesce(F.col("next_slot") - 1, "slot"))
     pieces = spans.withColumn("piece", F.explode(F.sequence("slot", "last_slot", F.lit(block_rows))))
     pieces = pieces.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "piece")

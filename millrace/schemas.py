@@ -51,20 +51,29 @@ def typed(names: Iterable[str], data_type: str = "double") -> str:
 _FILE_LINES = "folder string, file_name string, line_no bigint, line_text string"
 
 TABLE_SCHEMAS = {
+    # One value of one raw tag, as text. A higher id is a later write; rows with the same id are copies.
     "tag_readings": (
         "reading_id bigint, mill_id bigint, feed string, ts timestamp, tag_id string, tag_value string, "
         "arrived_at timestamp"
     ),
+    # The field that a raw tag stands for on a machine, in all mills. Of two tags for a field, the lower id wins.
     "tag_dictionary": "entry_id bigint, machine string, raw_tag string, field_name string",
+    # Wide rows of the disperser's control system. row_id is unique and gives their order, also across dumps.
     "dcs_dump": f"row_id bigint, mill_id bigint, ts timestamp, arrived_at timestamp, {typed(DCS_SIGNALS)}",
+    # The de-inking line's signals and its production in kg/min, each with one row per mill and time.
     "line_points": f"mill_id bigint, ts timestamp, {typed(LINE_SIGNALS)}",
     "production_points": "mill_id bigint, ts timestamp, production double",
+    # Partial writes to the refiners' 15-second series. A higher id is later; null leaves a field as it is.
     "refiner_points": f"write_id bigint, mill_id bigint, refiner string, ts timestamp, {typed(REFINER_FIELDS)}",
+    # Text files that were already loaded line by line, numbered from 0.
     "historian_files": f"mill_id bigint, {_FILE_LINES}",
     "log_files": f"mill_id bigint, {_FILE_LINES}",
     "bulk_files": _FILE_LINES,
+    # The wire-press sample sheet as typed, in the order of its unique row_id.
     "press_sheet": f"row_id bigint, mill_id bigint, sample_time string, {typed(PRESS_FIELDS, 'string')}, remark string",
+    # Everything received from the power gateways. A higher id is a later delivery, and no id occurs twice.
     "bus_messages": "message_id bigint, received_at timestamp, topic string, payload string",
+    # Power-meter reports. A higher id is later; rows with the same id are copies.
     "meter_reports": (
         f"report_id bigint, meter_id bigint, equip string, factory string, received_at timestamp, {typed(METER_FIELDS)}"
     ),

@@ -34,6 +34,7 @@ LOCAL_DEFAULTS = {
     # Small inputs should still keep all cores busy.
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.files.openCostInBytes": "256k",
 }
 

@@ -6,6 +6,7 @@ at any moment without harming what is stored. One job at a time may write to a p
 """
 
 import json
+import logging
 import re
 import time
 from collections import defaultdict
@@ -16,6 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 VERSION = "version"
 _MANIFEST = "_manifest.json"
 
@@ -45,9 +48,9 @@ class HadoopPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def absolute(self) -> str:
-        """The full path, without scheme and host."""
-        return self._fs.makeQualified(self._path).toUri().getPath()
+    def uri(self) -> str:
+        """The full address, on the default file system if the path named none."""
+        return self._fs.makeQualified(self._path).toUri().toString()
 
     def size(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
@@ -112,6 +115,7 @@ class Versions:
             raise ConcurrentWriteError(f"another job wrote to {self.path} meanwhile; nothing was published")
         HadoopPath(self.spark, f"{folder}/{_MANIFEST}").write_json(manifest)
         _published[self.path].add(number)
+        log.info("published %s", folder)
         return Version(number, folder, manifest)
 
     def retire(self, replaced: Iterable[Version]) -> None:
@@ -124,6 +128,7 @@ class Versions:
         for number in [number for number, since in retired.items() if now - since >= GRACE_SECONDS]:
             HadoopPath(self.spark, self.folder(number)).remove()
             del retired[number]
+            log.info("removed %s", self.folder(number))
         for number in own.intersection(version.number for version in replaced):
             own.remove(number)
             retired[number] = now

@@ -5,6 +5,8 @@ without one it belongs to mill 0. ``file_name`` is the rest of its path below th
 Spark, names that begin with ``_`` or ``.`` are hidden.
 """
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +60,10 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
 def file_identity(spark: SparkSession, folder: str, uri: Column) -> list[Column]:
     """``mill_id`` and ``file_name`` of a file found in ``folder``, from its URI."""
     root = HadoopPath(spark, folder)
-    base = root.absolute().rpartition("/")[0] if root.is_file() else root.absolute().rstrip("/")
+    if not root.exists():
+        raise FileNotFoundError(f"{folder} is no folder or file; a pattern would leave the file names ambiguous")
+    base = unquote(urlsplit(root.uri()).path)
+    base = base.rpartition("/")[0] if root.is_file() else base.rstrip("/")
     path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
     mill = F.regexp_extract(path, _MILL_FOLDER, 1).try_cast("bigint")
     name = F.regexp_replace(F.substr(path, F.lit(len(base) + 2)), _MILL_FOLDER, "")

@@ -71,6 +71,7 @@ MINUTE_MEANS = TableSpec(
 CARRIED_READINGS = TableSpec(
     "reading_id bigint, mill_id bigint, feed string, tag_id string, ts timestamp, reading double, is_carried boolean",
     keys=["ts", "reading_id"],
+    period="day",
 )
 
 
