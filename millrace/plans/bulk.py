@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import any_present, floor_div, to_number
@@ -10,8 +10,7 @@ from millrace.functions.times import parse_epoch_seconds
 from millrace.operators.columns import evaluate_once
 from millrace.operators.running import BLOCK_ROWS, number_rows
 from millrace.operators.sampling import exact_sample
-from millrace.operators.series import stack
-from millrace.session import materialize, scratch_folder
+from millrace.session import broadcast_if_small, materialize, scratch_folder
 from millrace.sinks.folders import Versions
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sinks.quarantine import quarantine_sheet
@@ -73,6 +72,13 @@ def field_value(heading: str) -> Column:
     return to_number(F.get("cells", F.col("columns")[heading]))
 
 
+def with_sum(rows: DataFrame, headings: Sequence[str]) -> DataFrame:
+    """Add ``calc``, the sum of the numbers under the headings; null for a row that has none of them."""
+    terms = {f"term_{number}": field_value(heading) for number, heading in enumerate(headings)}
+    total = sum(F.coalesce(name, F.lit(0.0)) for name in terms)
+    return evaluate_once(rows, **terms).withColumn("calc", F.when(any_present(terms), total)).drop(*terms)
+
+
 def load_analysis_tables(
     spark: SparkSession,
     source: Source,
@@ -113,19 +119,21 @@ def sample_sums(
     A run replaces the ``sample`` and ``too_small`` tables at ``target``; the second lists the tables that have too
     few points to draw from.
     """
-    rows = analysis_rows(read_rows(spark, source))
-    terms = {f"term_{number}": field_value(name) for number, name in enumerate(fields)}
-    calc = sum(F.coalesce(name, F.lit(0.0)) for name in terms)
-    points = evaluate_once(rows, **terms).where(any_present(terms))
-    points = materialize(points.select(*FILE_ORDER, "table_name", calc.alias("calc")))
-    block = F.struct(*FILE_KEYS, floor_div("line_no", BLOCK_ROWS).alias("lines"))
-    candidates = number_rows(points, ["table_name"], FILE_ORDER, block).where(F.col("row_no") < first_points)
+    rows = analysis_rows(read_rows(spark, source)).withColumn("block", floor_div("line_no", BLOCK_ROWS))
+    block = ["table_name", *FILE_KEYS, "block"]
+    sizes = materialize(with_sum(rows, fields).groupBy(*block).agg(F.count("calc").alias("n_points")))
+
+    # Only the few blocks that hold a table's first points are parsed again and put in order.
+    earlier = F.sum("n_points").over(Window.partitionBy("table_name").orderBy(*block)) - F.col("n_points")
+    first_blocks = broadcast_if_small(sizes.withColumn("earlier", earlier).where(F.col("earlier") < first_points))
+    points = with_sum(rows.join(first_blocks, block), fields).where(F.isnotnull("calc"))
+    point_no = F.col("earlier") + F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
+    candidates = points.withColumn("point_no", point_no).where(F.col("point_no") <= first_points)
+
     sample = exact_sample(candidates, ["table_name"], FILE_ORDER, size, seed)
     sample = sample.select("file_name", "line_no", "table_name", "calc")
-
-    n_candidates = F.least(F.count("calc"), F.lit(first_points)).alias("n_candidates")
-    tables = stack(rows.select("table_name"), points).groupBy("table_name")
-    too_small = tables.agg(n_candidates).where(F.col("n_candidates") < size)
+    tables = sizes.groupBy("table_name").agg(F.least(F.sum("n_points"), F.lit(first_points)).alias("n_candidates"))
+    too_small = tables.where(F.col("n_candidates") < size)
     return Versions(spark, target).publish_tables(sample=sample, too_small=too_small)["sample"]
 
 
