@@ -28,6 +28,7 @@ def find_jobs() -> Iterator[Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog="millrace", description="Spark jobs for paper-mill sensor data.")
     parser.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -44,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job. A stream runs until it stops; returned rows are written or shown."""
     arguments = vars(build_parser().parse_args(argv))
     job, output, show = arguments.pop("job"), arguments.pop("output", None), arguments.pop("show", 0)
     master = arguments.pop("master")

@@ -19,6 +19,7 @@ def pulp_consistency(refiner: ColumnOrName) -> Column:
 
 
 def production_rate(consistency: ColumnOrName, flow: ColumnOrName) -> Column:
+    """Dry pulp in kg/min, from consistency in percent and flow."""
     return as_column(consistency) / 100 * as_column(flow)
 
 

@@ -27,10 +27,12 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def all_finite(values: Iterable[ColumnOrName]) -> Column:
+    """True if no value is null, NaN or infinite."""
     return reduce(operator.and_, (F.abs(value) < math.inf for value in values))
 
 
 def any_present(values: Iterable[ColumnOrName]) -> Column:
+    """True if some value is not null."""
     return reduce(operator.or_, (as_column(value).isNotNull() for value in values))
 
 

@@ -66,6 +66,7 @@ def bucket_start(ts: ColumnOrName, seconds: int, origin: Instant | None = None)
 
 
 def is_on_grid(ts: ColumnOrName, seconds: int) -> Column:
+    """Whether a time is an exact multiple of ``seconds``."""
     return F.unix_micros(ts) % (seconds * 1_000_000) == 0
 
 
@@ -94,6 +95,7 @@ def parse_minute(text: ColumnOrName, zone: str = "UTC") -> Column:
 
 
 def parse_serial_day(text: ColumnOrName, zone: str = "UTC") -> Column:
+    """Read a spreadsheet serial day; null unless it is a number within the calendar's range."""
     return from_serial_day(to_number(text), zone)
 
 
@@ -105,10 +107,12 @@ def from_serial_day(serial: Column, zone: str = "UTC") -> Column:
 
 
 def parse_epoch_seconds(text: ColumnOrName) -> Column:
+    """Read 1 to 10 digits as seconds since the epoch; null for any other text."""
     text = as_column(text)
     return F.when(text.rlike(r"\A[0-9]{1,10}\z"), F.timestamp_seconds(text.try_cast("bigint")))
 
 
 def parse_epoch_millis(text: ColumnOrName) -> Column:
+    """Read 1 to 13 digits as milliseconds since the epoch; null for any other text."""
     text = as_column(text)
     return F.when(text.rlike(r"\A[0-9]{1,13}\z"), F.timestamp_millis(text.try_cast("bigint")))

@@ -23,6 +23,7 @@ def with_finite(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def with_rounded(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Cut floating-point noise from the given columns."""
     return df.withColumns({name: rounded(name) for name in columns})
 
 

@@ -36,4 +36,5 @@ def latest_fields(
 
 
 def stamp_of(field: str) -> str:
+    """The name of the column that says which write set a field."""
     return f"{field}_stamp"

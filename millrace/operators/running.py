@@ -39,6 +39,7 @@ def running_sum(value: ColumnOrName, inclusive: bool = True) -> Running:
 
 
 def running_max(value: ColumnOrName, inclusive: bool = True) -> Running:
+    """The greatest value so far, or null before the first."""
     return Running("max", as_column(value), inclusive)
 
 

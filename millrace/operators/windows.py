@@ -29,10 +29,12 @@ _BLOCK = "_block"
 
 
 def training_size(total: ColumnOrName) -> Column:
+    """How many of ``total`` items train, rounded down."""
     return floor_div(as_column(total) * TRAIN_PERCENT, 100)
 
 
 def subset_of(position: ColumnOrName, total: ColumnOrName) -> Column:
+    """The subset of the item at a position counted from 0."""
     return F.when(as_column(position) < training_size(total), TRAIN).otherwise(TEST)
 
 
@@ -41,6 +43,7 @@ def is_training() -> Column:
 
 
 def is_last_of_subset() -> Column:
+    """Whether a row of :func:`split_in_time` ends the training or the test period."""
     return (F.col("row_no") + 1).isin(training_size("n_rows"), F.col("n_rows"))
 
 

@@ -9,15 +9,18 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def number(text: str) -> str:
+    """The finite decimal that a text spells, else null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST({text} AS DOUBLE)"
     return f"(CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END)"
 
 
 def real_time(text: str, form: str = "%Y-%m-%d %H:%M:%S") -> str:
+    """The time that a text spells if it has exactly the given form, else null."""
     parsed = f"try_strptime({text}, '{form}')"
     return f"(CASE WHEN year({parsed}) > 0 AND strftime({parsed}, '{form}') = {text} THEN {parsed}::TIMESTAMPTZ END)"
 
 
 def pearson(x: str, y: str) -> str:
+    """The rounded coefficient, or 0 if a side is constant."""
     return f"(CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN round(corr({x}, {y}), 9) ELSE 0 END)"

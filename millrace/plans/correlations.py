@@ -25,6 +25,7 @@ SIGNIFICANCE_LEVEL = 0.05
 
 
 def others(signals: Sequence[str], target_signal: str) -> list[str]:
+    """The signals without the target."""
     return [name for name in signals if name != target_signal]
 
 

@@ -13,6 +13,7 @@ HOURLY_MEANS = f"""
 
 
 def report(matrix: str, signals: Sequence[str], target: str) -> str:
+    """Both coefficients of every other signal with the target, and their ranks."""
     series = "PARTITION BY mill_id, signal_name"
     average_rank = f"rank() OVER ({series} ORDER BY @) + (count(*) OVER ({series}, @) - 1) / 2 AS @_rank"
     strength = "(row_number() OVER (PARTITION BY mill_id ORDER BY abs(@) DESC, signal_name))::INT AS @_rank"

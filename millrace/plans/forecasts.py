@@ -224,6 +224,13 @@ def forecast_power(spark: SparkSession, source: Source, target: str, look_back:
     return long_forecast(rows, POWER_SIGNALS, POWER, look_back).store(target)
 
 
+def forecast_power_with_memory(
+    spark: SparkSession, source: Source, target: str, look_back: int = STATEFUL_LOOK_BACK, passes: int = STATEFUL_PASSES
+) -> DataFrame:
+    """Train the stateful power forecast in time order, store it with its losses, and return the test period."""
+    return stateful_forecast(read_table(spark, source, "line_points"), look_back, passes).store(target)
+
+
 def forecast_from_csv(
     spark: SparkSession,
     source: Source,
@@ -279,7 +286,8 @@ def power_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_forecast_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next hour's motor power from a model with running memory, over the test period."""
-    return stateful_forecast(load_table(spark, data_dir, "line_points")).test_predictions()
+    target = scratch_folder(spark, "power-forecast")
+    return forecast_power_with_memory(spark, table_path(data_dir, "line_points"), target)
 
 
 def power_forecast_short(spark: SparkSession, data_dir: str) -> DataFrame:

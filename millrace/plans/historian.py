@@ -51,6 +51,7 @@ def cell_outcome(layout: SheetLayout) -> Column:
 
 
 def rejected_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    """The cells that are neither a number, a blank nor a status code."""
     return numeric_cells(rows, layout).where(F.isnull("reading") & (cell_outcome(layout) == "rejected"))
 
 

@@ -28,6 +28,7 @@ def export_cells(
 
 
 def winning_points(cells: str) -> str:
+    """The last number for every mill, tag and time."""
     return f"""
         SELECT mill_id, tag_id, ts, reading, file_name, line_no FROM ({cells})
         WHERE ts IS NOT NULL AND reading IS NOT NULL

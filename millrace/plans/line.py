@@ -49,6 +49,7 @@ def signal_values(
 
 
 def power_and_production(line: DataFrame, production: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The finite points of both series."""
     return scan_fields(line, ["power_m"]), scan_fields(production, ["production"])
 
 
@@ -72,6 +73,7 @@ def period_counts(points: DataFrame) -> DataFrame:
 
 
 def hourly_sums(values: DataFrame) -> DataFrame:
+    """Count and sum per mill, signal and non-empty hour."""
     hours = values.groupBy("mill_id", "signal_name", bucket_start("ts", HOUR).alias("hour_start"))
     return hours.agg(F.count("*").alias("n_points"), F.sum("value").alias("sum_value"))
 

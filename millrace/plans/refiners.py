@@ -81,6 +81,7 @@ def with_unit_power(points: DataFrame) -> DataFrame:
 
 
 def is_metered() -> Column:
+    """Whether a point belongs to a metered refiner and has a flow or a power."""
     return F.col("refiner").isin(*METERED_REFINERS) & any_present(METERED_FIELDS)
 
 
@@ -98,6 +99,7 @@ def filled_holes(points: DataFrame) -> DataFrame:
 
 
 def refiner_table(spark: SparkSession, path: str) -> PointTable:
+    """The stored table, in which each refiner has folders of its own."""
     return PointTable(spark, path, REFINER_TABLE)
 
 

@@ -84,6 +84,7 @@ def rejected_readings(readings: DataFrame, entries: DataFrame | None = None) ->
 
 
 def quarantine_readings(readings: DataFrame, target: str, entries: DataFrame | None = None) -> None:
+    """Record the rejected readings beside the target, each once however often it is delivered."""
     quarantine_table(readings.sparkSession, target, READING_QUARANTINE).upsert(rejected_readings(readings, entries))
 
 
@@ -158,6 +159,7 @@ def backfill_archive(
 
 
 def standard_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The readings and the dictionary of a data folder."""
     return load_table(spark, data_dir, "tag_readings"), load_table(spark, data_dir, "tag_dictionary")
 
 

@@ -31,6 +31,7 @@ def _scaled(rows: str, signals: Sequence[str], epsilon: str = "0") -> str:
 
 
 def in_sequences(rows: str) -> str:
+    """The rows that belong to a ten-row sequence, split 70/30 by whole sequences."""
     return f"""
         SELECT mill_id, row_no // 10 AS sequence_no, (row_no % 10)::INT AS step_no, ts,
                CASE WHEN sequence_no < 7 * (count(*) OVER (PARTITION BY mill_id) // 10) // 10

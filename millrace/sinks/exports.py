@@ -25,4 +25,5 @@ def export_folder(spark: SparkSession, target: str) -> str:
 
 
 def read_export(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
+    """The current rows of an export. A header that contradicts the schema fails the read."""
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(export_folder(spark, target))

@@ -88,6 +88,8 @@ class HadoopPath:
 
 @dataclass(frozen=True)
 class Version:
+    """A published folder and the manifest that its writer left."""
+
     number: int
     path: str
     manifest: Mapping[str, Any]

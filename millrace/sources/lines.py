@@ -71,6 +71,7 @@ def file_identity(spark: SparkSession, folder: str, uri: Column) -> list[Column]
 
 
 def file_options(suffix: str) -> dict[str, str]:
+    """Reader options that find files by their ending at any depth."""
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{suffix}"}
 
 

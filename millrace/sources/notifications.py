@@ -79,10 +79,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def valid_notifications(messages: DataFrame) -> DataFrame:
+    """The parsed messages that yield a point."""
     return parse_messages(messages).where(F.isnull("reason"))
 
 
 def is_main_load() -> Column:
+    """Whether a notification is about the main incoming load, with which every reporting cycle begins."""
     return F.col("load_name").startswith(MAIN_LOAD_PREFIX)
 
 

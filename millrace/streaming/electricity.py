@@ -109,7 +109,7 @@ def start_notification_ingest(
     """Store the notifications' points and, given an ``outbox``, acknowledge each after its point is stored.
 
     The outbox gets one version per micro-batch, never a second for a replayed one, so a publisher that sends every
-    version once acknowledges every message once.
+    version once acknowledges every message once. It may expire the versions it has sent, except the newest.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,7 @@ from millrace.operators.sampling import exact_sample
 from millrace.operators.windows import with_lags
 from millrace.plans import electricity, feeds, line, refiners
 from millrace.session import BROADCAST_LIMIT_SETTING, broadcast_if_small, materialize, shared_folder
-from tests.support import at, data_dir, frame
+from tests.support import assert_same_rows, at, data_dir, frame
 
 
 @pytest.fixture
@@ -81,6 +81,15 @@ def test_one_long_gap_is_filled_by_many_tasks(spark):
     assert largest_task_share(fill_grid(points, ["key"], ["x"], 15, block_rows=2_000)) < 0.6
 
 
+def test_results_survive_the_loss_of_all_shuffle_output(spark):
+    rows = spark.range(0, 20_000, 1, 7).selectExpr("xxhash64(id) AS position", "IF(id % 50 = 0, id, NULL) AS value")
+    result = with_running(number_rows(rows, [], ["position"]), [], ["position"], {"last": last_known("value")})
+    before = result.toArrow()
+    context = spark._jsc.sc()
+    context.env().mapOutputTracker().removeOutputsOnHost(context.env().blockManager().blockManagerId().host())
+    assert_same_rows(result, before)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -114,6 +114,19 @@ def test_the_merge_takes_in_late_readings_and_holds_back_the_newest(spark, odd_d
     assert ("Twin", "unknown_tag") in rows_of(read_quarantine(spark, target), "tag_id", "reason")
 
 
+def test_the_raw_merge_takes_in_late_readings(spark, odd_dir, target, run_with_interruptions):
+    run_with_interruptions(tags.start_raw_tag_merge, "tag_readings")
+    cells = read_stored(spark, target).selectExpr("mill_id", "feed", "ts", "explode(cells) AS (tag_id, reading)")
+    assert_same_rows(cells, run_sql(tags_sql.RAW_FEED_CELLS, odd_dir))
+
+
+def test_a_held_second_waits_while_its_mill_is_silent(spark, inbox, target):
+    for number, (mill, second) in enumerate([(1, 0), (2, 5), (1, 40 * DAY)]):
+        deliver(inbox, arrow_table("tag_readings", [(number, mill, "LB", at(second), "a", "1", at(0))]))
+    tags.start_raw_tag_merge(spark, str(inbox), target, poll_seconds=None, max_files=1).awaitTermination()
+    assert rows_of(read_stored(spark, target), "mill_id", "ts") == [(1, at(0))]
+
+
 def test_a_raw_feed_gains_a_column_for_every_new_tag(spark, inbox, target):
     def arrive(*readings):
         rows = [(number, 1, "OMG", at(second), tag, value, at(0)) for number, second, tag, value in readings]
