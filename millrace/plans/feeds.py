@@ -66,14 +66,22 @@ def find_gaps(
 
 
 def find_late(readings: DataFrame) -> DataFrame:
-    """The readings that arrived after their feed had reached a later second, the ``front_second``."""
-    timed, delivery = _timed(readings), [*FEED, "arrived_at"]
-    deliveries = timed.groupBy(*delivery).agg(F.min("second").alias("oldest"), F.max("second").alias("newest"))
-    fronts = with_running(deliveries, FEED, ["arrived_at"], {"front_second": running_max("newest", inclusive=False)})
-    behind = fronts.where(F.col("oldest") < F.col("front_second")).select(*delivery, "front_second")
-    late = timed.join(broadcast_if_small(behind), delivery).where(F.col("second") < F.col("front_second"))
+    """The readings that arrived after their feed had reached a later second, the ``front_second``.
+
+    A first pass sums up each second of arrival. Only the few in which something can be late are then put in order.
+    """
+    timed = _timed(readings).drop("tag_id", "tag_value").withColumn("arrival", bucket_no("arrived_at", SECOND))
+    arrivals = timed.groupBy(*FEED, "arrival").agg(F.min("second").alias("oldest"), F.max("second").alias("newest"))
+    reached = {"reached": running_max("newest", inclusive=False)}
+    arrivals = with_running(materialize(arrivals), FEED, ["arrival"], reached, floor_div("arrival", BLOCK_ROWS))
+    mixed = arrivals.where(F.col("oldest") < F.greatest("reached", "newest")).drop("oldest", "newest")
+
+    # Readings that arrive together are taken oldest first, so that none of them makes another late.
+    suspects = timed.join(broadcast_if_small(mixed), [*FEED, "arrival"]).distinct()
+    front = {"front_second": running_max(F.greatest("reached", "second"))}
+    suspects = with_running(suspects, FEED, ["arrived_at", "second", "reading_id"], front)
     lag = _seconds_between("second", "front_second")
-    return late.select("reading_id", *FEED, "ts", "front_second", lag.alias("behind_seconds")).distinct()
+    return suspects.where(lag > 0).select("reading_id", *FEED, "ts", "front_second", lag.alias("behind_seconds"))
 
 
 def find_unknown_tags(readings: DataFrame, dictionary: DataFrame, feed: str = DICTIONARY_FEED) -> DataFrame:

@@ -65,7 +65,7 @@ def rename_tags(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     entries = dictionary.where((F.col("machine") != DICTIONARY_FEED) & F.col("field_name").isin(*REFINER_FIELDS))
     named = cells.where(F.isnotnull("reading")).join(entries, F.col("tag_id") == F.col("raw_tag"))
     precedence = F.struct(F.bitwise_not("entry_id"), *TAG_POINTS.precedence)
-    values = named.groupBy("mill_id", F.col("machine").alias("refiner"), "ts", "field_name")
+    values = named.groupBy("ts", "mill_id", F.col("machine").alias("refiner"), "field_name")
     return to_wide(values.agg(F.max_by("reading", precedence).alias("reading")), POINT, REFINER_FIELDS)
 
 
