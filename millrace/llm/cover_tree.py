@@ -3,6 +3,7 @@
 The bound for a pair of nodes is that of Curtin and Ram, "Dual-tree fast exact max-kernel search" (2014).
 """
 
+import heapq
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ from millrace.llm.arrays import offsets_of
 SHRINK, MAX_CHILDREN = 0.5, 32
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
+_ROUNDING = 1e-9
 _SLAB_ROWS = 512
 
 
@@ -78,6 +80,7 @@ class DualTreeSearch:
     def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
         self.compared = 0
         self._queries, self._data, self._k = queries, data, k
+        self._pending = [(-np.inf, 0, 0)]
         self._scores = np.full((len(queries.ids), k), _NO_SCORE)
         self._ids = np.zeros((len(queries.ids), k), np.int64)
         # Doubles multiply much faster than integers, and are exact while no sum can pass 2 ** 53.
@@ -85,33 +88,33 @@ class DualTreeSearch:
         self._number = np.float64 if greatest < 2**52 else np.int64
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query ids, data ids and scores."""
+        """Query ids, data ids and scores. The most promising pair of nodes always comes next."""
         queries, data = self._queries, self._data
-        pending = [(np.inf, 0, 0)]
-        while pending:
-            bound, query, node = pending.pop()
+        while self._pending:
+            negated_bound, query, node = heapq.heappop(self._pending)
             group = slice(queries.start[query], queries.end[query])
-            if bound < self._scores[group, -1].min():
+            if -negated_bound < self._scores[group, -1].min():
                 continue
             query_children, data_children = queries.children(query), data.children(node)
             if len(query_children) and (not len(data_children) or queries.radius[query] >= data.radius[node]):
-                pending += self._pairs(query_children, np.full_like(query_children, node))
+                self._queue(query_children, np.full_like(query_children, node))
             elif len(data_children):
-                pending += self._pairs(np.full_like(data_children, query), data_children)
+                self._queue(np.full_like(data_children, query), data_children)
             else:
                 for start in range(data.start[node], data.end[node], _SLAB_ROWS):
                     self._compare(group, slice(start, min(start + _SLAB_ROWS, data.end[node])))
         rows, places = np.nonzero(self._scores > _NO_SCORE)
         return queries.ids[rows], self._ids[rows, places], self._scores[rows, places]
 
-    def _pairs(self, query_nodes: np.ndarray, data_nodes: np.ndarray) -> list[tuple[float, int, int]]:
-        """Pairs of nodes with the greatest score that they could hold, the most promising last."""
+    def _queue(self, query_nodes: np.ndarray, data_nodes: np.ndarray) -> None:
+        """Queue pairs of nodes by the greatest score that their centres and covering radii allow."""
         left, left_radius = self._queries.centre[query_nodes], self._queries.radius[query_nodes]
         right, right_radius = self._data.centre[data_nodes], self._data.radius[data_nodes]
         left_norm, right_norm = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
         spread = left_radius * right_norm + right_radius * left_norm + left_radius * right_radius
-        rounding = 1e-9 * (spread + left_norm * right_norm)
-        return sorted(zip(np.einsum("ij,ij->i", left, right) + spread + rounding, query_nodes, data_nodes, strict=True))
+        bounds = np.einsum("ij,ij->i", left, right) + spread + _ROUNDING * (spread + left_norm * right_norm)
+        for pair in zip((-bounds).tolist(), query_nodes.tolist(), data_nodes.tolist(), strict=True):
+            heapq.heappush(self._pending, pair)
 
     def _compare(self, group: slice, slab: slice) -> None:
         left, right = self._queries.points[group].astype(self._number), self._data.points[slab].astype(self._number)
