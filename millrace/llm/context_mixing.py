@@ -190,7 +190,7 @@ def _count_bits(blocked: DataFrame, orders: tuple[int, ...], size: int) -> np.nd
 
 
 def _learn_online(grams: np.ndarray, n: np.ndarray, orders: tuple[int, ...], counts: np.ndarray) -> np.ndarray:
-    """Mixer parameters after one shuffled pass over symbols that occurred ``n`` times, by AdaGrad steps.
+    """Mixer parameters after one shuffled pass over symbols that occurred ``n`` times, by fading AdaGrad steps.
 
     A symbol is predicted without its own occurrence in the counts, as a symbol of a new text would be. Common symbols
     are spread over many steps, so that none of them jolts the weights.
@@ -201,7 +201,8 @@ def _learn_online(grams: np.ndarray, n: np.ndarray, orders: tuple[int, ...], cou
     parameters = Mixer.initial_parameters(len(orders))
     mixer, places, squares = Mixer.viewing(parameters), Mixer.viewing(np.arange(len(parameters))), 0.1
 
-    for step in _slabs(stream, int(np.clip(len(stream) // 512, 4, 512))):
+    steps = list(_slabs(stream, int(np.clip(len(stream) // 512, 4, 512))))
+    for step, rate in zip(steps, np.linspace(_LEARNING_RATE, 0, len(steps), endpoint=False), strict=True):
         bit, partial = _bits_of(grams[step])
         seen = counts.take(_slots(grams[step], partial, orders, len(counts)), axis=0)
         outcome, weight = bit.astype(np.float32), np.repeat(importance[step], 8)
@@ -213,7 +214,7 @@ def _learn_online(grams: np.ndarray, n: np.ndarray, orders: tuple[int, ...], cou
         pulls = [(mixer_error[:, None] * guess.inputs).ravel(), map_error - upper_share, upper_share]
         gradient = np.bincount(np.concatenate(at), np.concatenate(pulls), len(parameters))
         squares = squares + gradient**2
-        parameters += _LEARNING_RATE * gradient / np.sqrt(squares)
+        parameters += rate * gradient / np.sqrt(squares)
     return parameters
 
 
