@@ -31,8 +31,9 @@ from millrace.session import materialize
 
 HASH_BITS = 22
 # Besides whole words, their first so many letters are terms, so that what is learned carries over to other inflections.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 
+_REPEAT_SALT = 0x15555
 _BATCH_ROWS, _MIN_STEPS = 64, 300
 _WEIGHT_RATE, _FACTOR_RATE, _FACTOR_DECAY = 0.5, 0.1, 1e-3
 
@@ -105,21 +106,27 @@ def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     the bias. Repeated rows score alike, and other columns stay unless they have the name of an added one.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.terms, model.bias, model.weights, model.factors))
-    scored = docs.withColumn("score", map_texts(lambda texts: FactorizationMachine(*shared.value).score(texts), "double"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    score = map_texts(lambda texts: FactorizationMachine(*shared.value).score(texts), "double")
+    return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """The distinct hashes of each text's lower-cased words, which are runs of letters and digits, and of their stems."""
+    """The distinct hashes of each text's lower-cased words, which are runs of letters and digits, and of their stems.
+
+    That a term occurs more than once is a term of its own.
+    """
     spaced = split_words(texts)
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(spaced.distinct), r"[^\pL\pM\pN]+", " "))
     forms = [words.distinct, *(pc.utf8_slice_codeunits(words.distinct, 0, length) for length in STEM_LENGTHS)]
     hashes = np.stack([mix(hash_texts(form) + np.uint64(salt)) for salt, form in enumerate(forms)], axis=1)
-    buckets = (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32).ravel()
-    per_word = as_lists(buckets, np.arange(len(hashes) + 1) * len(forms))
+    buckets = (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+    exists = pc.utf8_length(words.distinct).to_numpy()[:, None] >= np.array([0, *STEM_LENGTHS])
+    per_word = as_lists(buckets[exists], offsets_of(exists.sum(axis=1)))
 
     terms, offsets = flat_lists(spaced.expand(words.expand(per_word)))
     keys = np.sort(owners(np.diff(offsets)) << HASH_BITS | terms)
+    keys[1:][keys[1:] == keys[:-1]] ^= _REPEAT_SALT
+    keys.sort()
     starts = run_starts(keys)
     return as_lists((keys[starts] & ((1 << HASH_BITS) - 1)).astype(np.int32), np.searchsorted(starts, offsets))
 
