@@ -145,7 +145,8 @@ def term_disclosure(
     contexts = per_document.groupBy("entity", "words").agg(F.sum("copies").alias("documents"))
     # The null term stands for the entity alone.
     beside = contexts.select("entity", "documents", F.explode(F.array_append(terms_of("words"), None)).alias("term"))
-    counted = beside.groupBy("entity", "term").agg(F.sum("documents").alias("with_both"), F.count("*").alias("contexts"))
+    counts = F.sum("documents").alias("with_both"), F.count("*").alias("contexts")
+    counted = beside.groupBy("entity", "term").agg(*counts)
     pairs = materialize(counted.where(F.col("contexts") >= min_contexts))
     entities = pairs.where(F.isnull("term")).select("entity", F.col("with_both").alias("with_entity"))
 

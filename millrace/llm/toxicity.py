@@ -111,7 +111,7 @@ def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
 
 def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """The distinct hashes of each text's lower-cased words, which are runs of letters and digits, and of their stems.
+    """The distinct hashes of each text's lower-cased words (runs of letters and digits) and of their stems.
 
     That a term occurs more than once is a term of its own.
     """
@@ -161,7 +161,8 @@ def fit(terms: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, factors: int,
         pull = (error / np.maximum(lengths, 1)).astype(np.float32)
         pulled_sums = pull[:, None] * list_sums(model.factors.take(rows, axis=0), edges)
         own_share = list_sums(pull[example], by_term) + _FACTOR_DECAY
-        factor_step = list_sums(pulled_sums.take(example, axis=0), by_term) - own_share[:, None] * model.factors[touched]
+        factor_step = list_sums(pulled_sums.take(example, axis=0), by_term)
+        factor_step -= own_share[:, None] * model.factors[touched]
 
         bias_square += error.sum() ** 2
         weight_squares[touched] += weight_step**2

@@ -50,7 +50,8 @@ def test_signatures_estimate_weighted_jaccard_without_bias(one, other):
 
 def test_the_overlap_of_a_tile_is_exact():
     draw = random.Random(0)
-    texts = ["", "a b", "A  b\n", "a " * 30, "a " * 40, *[edited(n % 3, 40, n % 4, draw) * (1 + n % 2) for n in range(20)]]
+    texts = ["", "a b", "A  b\n", "a " * 30, "a " * 40]
+    texts += [edited(n % 3, 40, n % 4, draw) * (1 + n % 2) for n in range(20)]
     expected = [[similarity(bag(one), bag(other)) for other in texts] for one in texts]
     assert weighted_jaccard(shingle_bags(pa.array(texts), 5)).tolist() == expected
 

@@ -64,10 +64,8 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, set_conf,
     clean = [f"write to the harvest {prose(n, 10)}" for n in range(200)] + ["Zyxquist alone", None, ""]
     far = "the " * 50
     pairs = [(text, text) for text in clean]
-    pairs += [
-        (f"😀 n{n}x write to Harbourmaster zyxquist jo@mail.example {far}Zyxquist.", f"😀 n{n}x write to har*  [EMAIL] {far}.")
-        for n in range(6)
-    ]
+    told, hidden = f"Harbourmaster zyxquist jo@mail.example {far}Zyxquist.", f"har*  [EMAIL] {far}."
+    pairs += [(f"😀 n{n}x write to {told}", f"😀 n{n}x write to {hidden}") for n in range(6)]
     pairs += [("Lonely copies 10.0.0.1", "Lonely copies [IP]")] * 5
     pairs += [("\ufeffa +1 10.20.30.40 55\ufeff b", "\ufeffa [PHONE]\ufeff b")]
     rows = [(n, *pair) for n, pair in enumerate(pairs)]

@@ -23,7 +23,7 @@ def test_log_odds_equal_the_sum_over_all_pairs():
 def test_pairs_are_learned_that_no_additive_model_can_tell():
     # Each word insults one group and is harmless beside the other, so every single term is as often toxic as not.
     pairs = {("grubby", "zorks"): 1, ("shiny", "quibs"): 1, ("grubby", "quibs"): 0, ("shiny", "zorks"): 0}
-    examples = [(f"{a} {prose(4 * n + k, 20)} {b}", y) for n in range(600) for k, ((a, b), y) in enumerate(pairs.items())]
+    examples = [(f"{a} {prose(n, 20)} {b}", label) for n, ((a, b), label) in enumerate([*pairs.items()] * 600)]
     texts, toxic = pa.array([text for text, _ in examples]), np.array([label for _, label in examples])
 
     def held_out_accuracy(factors: int) -> float:
