@@ -1,7 +1,6 @@
 """Turn the scaled rows before a sample into its feature vector.
 
 The first features are the latest row, centred on 0. All others say how something older differs from that row.
-Features are clipped, so that one wild reading in the test period cannot throw a forecast far off.
 """
 
 import math
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from millrace.operators.windows import Windows, lag_name
 
-FEATURE_LIMIT = 2.0
-
 # Half-lives, in rows, of the memories that the stateful model carries from sample to sample.
 MEMORY_HALF_LIVES = (2, 8, 24, 72)
 
@@ -25,17 +22,16 @@ MEMORY_HALF_LIVES = (2, 8, 24, 72)
 MEMORY_ROWS = 53 * max(MEMORY_HALF_LIVES)
 
 
-def clipped(values: Sequence[Column]) -> Column:
+def feature_vector(values: Sequence[Column]) -> Column:
     """A feature vector from columns; a missing value counts as 0."""
-    limit = F.lit(FEATURE_LIMIT)
-    return F.array(*[F.least(F.greatest(F.coalesce(value, F.lit(0.0)), -limit), limit) for value in values])
+    return F.array(*[F.coalesce(value, F.lit(0.0)) for value in values])
 
 
 def lag_features(signals: Sequence[str], look_back: int) -> Column:
     """The features of a short look-back, from the columns that ``with_lags`` adds."""
     latest = {name: F.col(lag_name(name, 1)) for name in signals}
     older = [F.col(lag_name(name, lag)) - latest[name] for lag in range(2, look_back + 1) for name in signals]
-    return clipped([value - 0.5 for value in latest.values()] + older)
+    return feature_vector([value - 0.5 for value in latest.values()] + older)
 
 
 def age_bands(look_back: int) -> list[tuple[int, int]]:
@@ -50,7 +46,7 @@ def window_features(windows: Windows, with_memory: bool = False) -> np.ndarray:
     latest, *older = (inputs[:, length - old : length - young].mean(axis=1) for young, old in age_bands(length))
     if with_memory:
         older += fading_memories(windows)
-    return np.hstack([latest - 0.5, *(values - latest for values in older)]).clip(-FEATURE_LIMIT, FEATURE_LIMIT)
+    return np.hstack([latest - 0.5, *(values - latest for values in older)])
 
 
 def fading_memories(windows: Windows) -> list[np.ndarray]:

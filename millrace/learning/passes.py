@@ -1,8 +1,7 @@
 """Trainers that improve a linear model pass by pass.
 
-Samples are packed once into blocks of consecutive rows. A pass is one Spark job: every block turns the current model
-into a vector of sums, and Spark adds the vectors up. Blocks depend only on the data, so the result is the same on
-any cluster.
+Samples are packed once into blocks of consecutive rows. In each Spark job, blocks turn the current model into a vector
+of sums, and Spark adds the vectors up. Blocks depend only on the data, so the result is the same on any cluster.
 """
 
 from collections.abc import Callable, Iterator
@@ -63,13 +62,19 @@ def fit_by_conjugate_gradients(samples: DataFrame, passes: int) -> tuple[LinearM
     return LinearModel(weights.tolist(), float(label_mean - centre @ weights)), history
 
 
-def fit_in_time_order(samples: DataFrame, passes: int) -> LinearModel:
-    """Online learning without shuffling: within a pass each block is walked in time order, a few samples a step.
+def fit_in_time_order(samples: DataFrame, passes: int) -> tuple[LinearModel, list[PassLoss]]:
+    """Online learning without shuffling, a few samples a step, with the loss on both subsets after each pass.
 
-    All blocks start from the previous pass's model, and their results are averaged by size.
+    A pass takes the mills' first blocks, then their second ones, and so on. The blocks of one turn are walked in
+    parallel, each from the model that the turn before left, and their results are averaged by size.
     """
-    blocks = _pack(samples.where(is_training()))
-    weights, rate = None, FIRST_LEARNING_RATE
+    blocks = _pack(samples)
+    training = blocks.where("training")
+    numbers = sorted(number for (number,) in training.select("block_no").distinct().collect())
+    turns = [materialize(training.where(F.col("block_no") == number)) for number in numbers]
+    if not turns or not passes:
+        return LinearModel(), [PassLoss(number, 0, 0, None, None) for number in range(1, passes + 1)]
+    weights, rate, after_pass = None, FIRST_LEARNING_RATE, []
 
     def walk(x: np.ndarray, y: np.ndarray, _: bool) -> list:
         x = np.column_stack([x, np.ones(len(y))])
@@ -82,11 +87,24 @@ def fit_in_time_order(samples: DataFrame, passes: int) -> LinearModel:
 
     for number in range(1, passes + 1):
         rate = FIRST_LEARNING_RATE / np.sqrt(number)
-        sums = _add_up(blocks, walk)
-        if sums is None:
-            break
-        weights = sums[1:] / sums[0]
-    return LinearModel() if weights is None else LinearModel(weights[:-1].tolist(), float(weights[-1]))
+        for turn in turns:
+            sums = _add_up(turn, walk)
+            weights = sums[1:] / sums[0]
+        after_pass.append(weights)
+    return LinearModel(weights[:-1].tolist(), float(weights[-1])), _losses_of(np.array(after_pass), blocks)
+
+
+def _losses_of(models: np.ndarray, blocks: DataFrame) -> list[PassLoss]:
+    """The losses of several models, each a row of weights and an intercept, from one pass over the blocks."""
+
+    def squared_errors(x: np.ndarray, y: np.ndarray, training: bool) -> list:
+        sums = np.append(len(y), np.square(x @ models[:, :-1].T + models[:, -1] - y[:, None]).sum(axis=0))
+        return [sums * training, sums * (not training)]
+
+    subsets = np.split(_add_up(blocks, squared_errors), 2)
+    counts = [int(sums[0]) for sums in subsets]
+    losses = [(sums[1:] / sums[0]).tolist() if sums[0] else [None] * len(models) for sums in subsets]
+    return [PassLoss(number, *counts, *pair) for number, pair in enumerate(zip(*losses, strict=True), 1)]
 
 
 def _loss_after(step: float, sums: np.ndarray) -> float | None:
@@ -95,9 +113,10 @@ def _loss_after(step: float, sums: np.ndarray) -> float | None:
 
 
 def _pack(samples: DataFrame) -> DataFrame:
-    blocks = samples.groupBy("mill_id", is_training().alias("training"), floor_div("row_no", SAMPLES_PER_BLOCK))
-    blocks = blocks.agg(F.sort_array(F.collect_list(F.struct("row_no", "label", "features"))).alias("rows"))
-    return materialize(blocks.select("training", F.col("rows.label").alias("y"), F.flatten("rows.features").alias("x")))
+    block_no = floor_div("row_no", SAMPLES_PER_BLOCK).alias("block_no")
+    rows = F.sort_array(F.collect_list(F.struct("row_no", "label", "features"))).alias("rows")
+    blocks = samples.groupBy("mill_id", is_training().alias("training"), block_no).agg(rows)
+    return materialize(blocks.withColumns({"y": F.col("rows.label"), "x": F.flatten("rows.features")}).drop("rows"))
 
 
 def _add_up(blocks: DataFrame, sums_of: Callable[[np.ndarray, np.ndarray, bool], list]) -> np.ndarray | None:

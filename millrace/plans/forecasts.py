@@ -5,18 +5,17 @@ on the training samples of all mills. A model predicts the step from a ``baselin
 value, so with little to learn from it falls back to the last-value forecast.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import HOUR
-from millrace.learning.features import MEMORY_ROWS, clipped, lag_features, window_features
+from millrace.learning.features import MEMORY_ROWS, feature_vector, lag_features, window_features
 from millrace.learning.linear import LinearModel, fit_ridge
-from millrace.learning.passes import fit_by_conjugate_gradients, fit_in_time_order
+from millrace.learning.passes import PassLoss, fit_by_conjugate_gradients, fit_in_time_order
 from millrace.operators.scaling import MinMaxScale
 from millrace.operators.series import MILL, feature_matrix
 from millrace.operators.windows import (
@@ -64,25 +63,26 @@ class Forecast:
     model: LinearModel
     scale: MinMaxScale
     scored: DataFrame
+    history: Sequence[PassLoss] = ()
 
     @classmethod
-    def train(
-        cls,
-        samples: DataFrame,
-        scale: MinMaxScale,
-        target_signal: str,
-        fit: Callable[[DataFrame], LinearModel] = fit_ridge,
-    ) -> "Forecast":
-        """Fit on the training samples, which have scaled signals, ``features`` and a ``baseline``, and score all."""
+    def train(cls, samples: DataFrame, scale: MinMaxScale, target_signal: str, passes: int | None = None) -> "Forecast":
+        """Fit on the training samples, which have scaled signals, ``features`` and a ``baseline``, and score all.
+
+        The fit is a ridge regression or, given a number of ``passes``, online learning in time order.
+        """
         samples = samples.withColumn("label", F.col(target_signal) - F.col("baseline"))
         samples = materialize(samples.drop(*scale.signals))
-        model = fit(samples.where(is_training()))
+        if passes is None:
+            model, history = fit_ridge(samples.where(is_training())), ()
+        else:
+            model, history = fit_in_time_order(samples, passes)
         scored = scale.attach(samples.withColumn("step", model.predict())).select(
             *[name for name in samples.columns if name not in ("features", "baseline", "label")],
             scale.restored(target_signal, F.col("baseline") + F.col("step")).alias("predicted"),
             (F.col("step") - F.col("label")).alias("scaled_error"),
         )
-        return cls(model, scale, scored)
+        return cls(model, scale, scored, history)
 
     def test_predictions(self, *extra_columns: str | Column) -> DataFrame:
         return self.scored.where(~is_training()).select("mill_id", "ts", *extra_columns, "actual", "predicted")
@@ -93,10 +93,15 @@ class Forecast:
         return self.scored.groupBy("subset").agg(F.count("*").alias("n_samples"), loss, rmse().alias("rmse"))
 
     def store(self, target: str) -> DataFrame:
-        """Publish the model with the tables ``extremes``, ``losses`` and ``predictions``, and return the last."""
+        """Publish the model with the tables ``extremes``, ``losses`` and ``predictions``, and return the last.
+
+        A model that was trained in passes also gets ``loss_curve``, its losses after each.
+        """
+        spark = self.scored.sparkSession
         tables = {"extremes": self.scale.extremes, "losses": self.losses(), "predictions": self.test_predictions()}
-        stored = Versions(self.scored.sparkSession, target).publish_tables({"model": asdict(self.model)}, **tables)
-        return stored["predictions"]
+        if self.history:
+            tables["loss_curve"] = spark.createDataFrame(self.history, LOSS_CURVE_SCHEMA).coalesce(1)
+        return Versions(spark, target).publish_tables({"model": asdict(self.model)}, **tables)["predictions"]
 
 
 def rmse(only: Column | None = None) -> Column:
@@ -143,7 +148,7 @@ def stateful_forecast(line: DataFrame, look_back: int = STATEFUL_LOOK_BACK, pass
     """Predict power from a look-back and from fading memories of all earlier hours, learning in time order."""
     scaled, scale = scaled_by_training(hour_rows(line), POWER_SIGNALS, POWER)
     samples = window_samples(scaled, POWER_SIGNALS, POWER, look_back, with_memory=True)
-    return Forecast.train(samples, scale, POWER, partial(fit_in_time_order, passes=passes))
+    return Forecast.train(samples, scale, POWER, passes)
 
 
 def short_forecast(rows: DataFrame, signals: Sequence[str], look_back: int) -> Forecast:
@@ -184,7 +189,7 @@ def sequence_regression(line: DataFrame, length: int = SEQUENCE_LENGTH) -> Forec
     sequence = Window.partitionBy("mill_id", "sequence_no")
     own = [F.col(name) - 0.5 for name in POWER_INPUTS]
     surrounding = [F.avg(name).over(sequence) - F.col(name) for name in POWER_INPUTS]
-    samples = scaled.withColumns({"features": clipped(own + surrounding), "baseline": F.lit(0.0)})
+    samples = scaled.withColumns({"features": feature_vector(own + surrounding), "baseline": F.lit(0.0)})
     return Forecast.train(samples, scale, POWER)
 
 

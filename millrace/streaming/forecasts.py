@@ -1,12 +1,13 @@
 """Score arriving line points with a stored power model."""
 
 from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import HOUR, Instant, as_utc, instant
+from millrace.functions.times import HOUR, Instant, Period, as_utc, instant
 from millrace.learning.linear import LinearModel, fit_ridge
 from millrace.operators.columns import drop_empty
 from millrace.operators.series import MILL
@@ -70,6 +71,24 @@ def train_power_model(spark: SparkSession, source: Source, target: str, until: I
     PowerModel.train(complete_hours(read_table(spark, source, "line_points")), until).save(spark, target)
 
 
+def hours_to_score(hours: PointTable, since: DataFrame) -> DataFrame:
+    """Each mill's stored hours from its time in ``since`` on, and the look-back before them.
+
+    Older history is read only for mills whose look-back reaches across a gap.
+    """
+    earliest = since.agg(F.min(F.unix_seconds("since"))).first()[0] or 0
+    border = datetime.fromtimestamp(earliest - SHORT_LOOK_BACK * HOUR, UTC)
+    recent = hours.read(Period(start=border)).join(since, "mill_id")
+    known = recent.groupBy("mill_id").agg(F.count_if(F.col("ts") < F.col("since")).alias("n_before"))
+    lacking = known.where(F.col("n_before") < SHORT_LOOK_BACK)
+    if lacking.isEmpty():
+        return recent.drop("since")
+    older = hours.read(Period(end=border, closed="start")).join(lacking, "mill_id", "left_semi")
+    age = F.row_number().over(Window.partitionBy("mill_id").orderBy(F.desc("ts")))
+    nearest = older.withColumn("age", age).where(F.col("age") <= SHORT_LOOK_BACK)
+    return recent.drop("since").unionByName(nearest.drop("age"))
+
+
 def start_power_scoring(
     spark: SparkSession,
     source: Source,
@@ -91,7 +110,7 @@ def start_power_scoring(
         points.upsert(batch)
         changed = hours.put(complete_hours(points.read_touched(MILL, HOUR)))
         since = broadcast_if_small(changed.groupBy("mill_id").agg(F.min("ts").alias("since")))
-        scored = power_model.score(hours.read().join(since, "mill_id", "left_semi")).join(since, "mill_id")
+        scored = power_model.score(hours_to_score(hours, since)).join(since, "mill_id")
         PointTable(batch.sparkSession, target, PREDICTIONS).put(scored.where(F.col("ts") >= F.col("since")))
 
     arriving = stream_table(spark, source, "line_points", max_files).select("mill_id", "ts", *POWER_SIGNALS)

@@ -6,11 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from millrace.functions.times import HOUR
-from millrace.learning.passes import fit_by_conjugate_gradients, fit_in_time_order
+from millrace.functions.times import HOUR, MINUTE
+from millrace.learning.passes import SAMPLES_PER_BLOCK, fit_by_conjugate_gradients, fit_in_time_order
 from millrace.plans import forecasts, forecasts_sql
-from millrace.plans.training_sets import POWER, POWER_SIGNALS, export_power_table, hour_rows
-from millrace.sinks.exports import export_folder
+from millrace.plans.training_sets import POWER, POWER_SIGNALS, STEAM, export_power_table, hour_rows
+from millrace.schemas import DCS_SIGNALS
 from millrace.sinks.folders import Versions
 from millrace.streaming.forecasts import power_forecast_stream
 from millrace.streaming.forecasts_sql import SCORED_HOURS
@@ -110,8 +110,7 @@ def test_a_stored_forecast_has_learnt_a_planted_rule(spark, target):
 def test_an_exported_table_trains_the_same_forecast(spark, tmp_path, target):
     line, export = frame(spark, "line_points", hourly_points(100)), str(tmp_path / "export")
     export_power_table(spark, line, export)
-    source = export_folder(spark, export)
-    from_csv = forecasts.forecast_from_csv(spark, source, target, POWER_SIGNALS, POWER, look_back=3)
+    from_csv = forecasts.forecast_from_csv(spark, export, target, POWER_SIGNALS, POWER, look_back=3)
     assert_same_rows(from_csv, forecasts.long_forecast(hour_rows(line), POWER_SIGNALS, POWER, 3).test_predictions())
     preview = forecasts.preview_forecast(spark, target, count=2)
     assert rows_of(preview, "step_no", "ts") == [(1, at(73 * HOUR)), (2, at(74 * HOUR))]
@@ -140,5 +139,54 @@ def test_both_trainers_find_the_least_squares_fit_and_ignore_test_samples(spark)
     samples = spark.createDataFrame(pd.DataFrame(samples))
     model, history = fit_by_conjugate_gradients(samples, passes=4)
     assert history[-1].test_loss == pytest.approx(np.mean((features[5_000:] @ model.weights + 3 - 1e3) ** 2))
-    for fitted in (model, fit_in_time_order(samples, passes=4)):
+    for fitted in (model, fit_in_time_order(samples, passes=4)[0]):
         assert [*fitted.weights, fitted.intercept] == pytest.approx([1.0, -2.0, 0.5, 3.0], abs=1e-6)
+
+
+@pytest.fixture(scope="module")
+def planted_dir(spark, tmp_path_factory) -> str:
+    """Power and steam swing about their middle, so their last value is the worst guess, and one signal tells power.
+
+    The swing grows fivefold late in the test period, far beyond anything seen in training.
+    """
+    random, steps = np.random.default_rng(8), np.arange(1_500)
+    swing = (-1.0) ** steps * (1 + 4 * np.clip((steps - 1_100) / 250, 0, 1))
+    line = pd.DataFrame(random.random((len(steps), len(POWER_SIGNALS))), columns=POWER_SIGNALS)
+    line = line.assign(mill_id=1, ts=[at((step - 2_750) * HOUR) for step in steps.tolist()])
+    line[POWER], line[POWER_SIGNALS[0]] = 1_000 + 100 * swing, swing
+    dump = pd.DataFrame(200 + random.random((len(steps), len(DCS_SIGNALS))), columns=DCS_SIGNALS)
+    dump = dump.assign(mill_id=1, row_id=steps, ts=[at(step * MINUTE) for step in steps.tolist()])
+    dump[STEAM] = 1_000 + 100 * swing
+    tables = {"line_points": line.to_dict("records"), "dcs_dump": dump.to_dict("records")}
+    return write_tables(tmp_path_factory.mktemp("planted"), **tables)
+
+
+@pytest.mark.parametrize("query", TEST_ROWS, ids=lambda query: query.__name__)
+def test_a_planted_rule_is_learnt_and_holds_outside_the_training_range(spark, planted_dir, query):
+    found = query(spark, planted_dir).toPandas()
+    assert found.actual.max() == 1_500
+    assert rms(found.predicted - found.actual) < 10
+
+
+def test_the_next_hour_and_the_loss_curve_follow_a_planted_rule(spark, planted_dir):
+    [next_hour] = forecasts.power_next_hour(spark, planted_dir).collect()
+    assert (next_hour.last_power, next_hour.predicted) == (500, pytest.approx(1_500, abs=10))
+    first, *_, last = rows_of(forecasts.steam_loss_curve(spark, planted_dir), "epoch_no", "test_loss")
+    assert last[1] < first[1] / 10
+
+
+@pytest.mark.parametrize("late_weight", [-1.0, 1.0])
+def test_time_order_holds_across_blocks(spark, late_weight):
+    rows = np.arange(2 * SAMPLES_PER_BLOCK)
+    inputs = np.random.default_rng(9).normal(size=(len(rows), 1))
+    labels = inputs[:, 0] * np.where(rows < SAMPLES_PER_BLOCK, -late_weight, late_weight)
+    samples = {"mill_id": 1, "row_no": rows, "subset": "train", "features": inputs.tolist(), "label": labels}
+    model, history = fit_in_time_order(spark.createDataFrame(pd.DataFrame(samples)), passes=2)
+    assert model.weights == pytest.approx([late_weight])
+    assert history[-1] == (2, len(rows), 0, pytest.approx(np.mean((late_weight * inputs[:, 0] - labels) ** 2)), None)
+
+
+def test_the_stateful_forecast_stores_the_loss_of_every_pass(spark, target):
+    forecasts.forecast_power_with_memory(spark, frame(spark, "line_points", hourly_points(300)), target, 5, passes=3)
+    curve = rows_of(Versions(spark, target).read_table("loss_curve"), "epoch_no", "test_loss")
+    assert [number for number, _ in curve] == [1, 2, 3] and curve[2][1] < curve[0][1]
