@@ -17,7 +17,7 @@ SERIAL_EPOCH, FIRST_SERIAL_DAY, LAST_SERIAL_DAY = 25_569, 61, 2_958_465
 Instant = datetime | str
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_DATE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_DATE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def as_utc(value: Instant) -> datetime:
@@ -47,6 +47,16 @@ class Period:
             inside &= ts < instant(self.end) if self.closed == "start" else ts <= instant(self.end)
         return inside
 
+    def whole_months(self) -> "Period":
+        """The calendar months that this range reaches into."""
+
+        def month(moment: datetime, later: int) -> datetime:
+            year, index = divmod(moment.year * 12 + moment.month - 1 + later, 12)
+            return datetime(year, index + 1, 1, tzinfo=UTC)
+
+        last = self.end and as_utc(self.end) - timedelta(microseconds=self.closed == "start")
+        return Period(self.start and month(as_utc(self.start), 0), last and month(last, 1), closed="start")
+
 
 ALL_TIME = Period()
 
@@ -82,10 +92,13 @@ def month_start(ts: ColumnOrName, months: int = 1) -> Column:
     return F.timestamp_seconds(F.unix_date(first).cast("bigint") * DAY)
 
 
-def parse_time(text: ColumnOrName, zone: str = "UTC") -> Column:
-    """Read ``YYYY-MM-DD HH:MM:SS`` as a clock time in ``zone``; null unless it has that form and exists."""
-    text = as_column(text)
-    clock = F.when(text.rlike(_DATE_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+def parse_time(text: ColumnOrName, zone: str = "UTC", fraction: bool = False) -> Column:
+    """Read ``YYYY-MM-DD HH:MM:SS`` as a clock time in ``zone``; null unless it has that form and exists.
+
+    With ``fraction``, the seconds may have up to six decimals.
+    """
+    text, form = as_column(text), _DATE_TIME + (r"(\.[0-9]{1,6})?\z" if fraction else r"\z")
+    clock = F.when(text.rlike(form), F.concat(text, F.lit("Z")).try_cast("timestamp"))
     return clock if zone == "UTC" else F.to_utc_timestamp(clock, zone)
 
 
@@ -99,10 +112,10 @@ def parse_serial_day(text: ColumnOrName, zone: str = "UTC") -> Column:
     return from_serial_day(to_number(text), zone)
 
 
-def from_serial_day(serial: Column, zone: str = "UTC") -> Column:
-    """A spreadsheet serial day to the nearest second; decimal arithmetic makes half seconds go up exactly."""
+def from_serial_day(serial: Column, zone: str = "UTC", shift: Column | int = 0) -> Column:
+    """A spreadsheet serial day, ``shift`` days later, to the nearest second. Decimals make halves go up exactly."""
     seconds = F.floor(((serial.cast("decimal(23,15)") - SERIAL_EPOCH) * (2 * DAY) + 1) / 2).cast("bigint")
-    clock = F.when(serial.between(FIRST_SERIAL_DAY, LAST_SERIAL_DAY), F.timestamp_seconds(seconds))
+    clock = F.when(serial.between(FIRST_SERIAL_DAY, LAST_SERIAL_DAY), F.timestamp_seconds(seconds + shift * DAY))
     return clock if zone == "UTC" else F.to_utc_timestamp(clock, zone)
 
 

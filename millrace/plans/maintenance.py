@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import Instant, Period
-from millrace.sinks.folders import Versions
+from millrace.sinks.exports import superseded_exports
+from millrace.sinks.folders import HadoopPath, Versions
 from millrace.sinks.point_table import PointTable
 from millrace.sinks.quarantine import quarantine_table
 
@@ -32,7 +33,16 @@ def read_result(spark: SparkSession, target: str, name: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, table: str) -> DataFrame:
-    """Rewrite a stored table as one version, and list the folders that may be expired once no read uses them."""
-    stored = PointTable.open(spark, table)
-    stored.compact()
-    return spark.createDataFrame([(folder,) for folder in stored.superseded()], "superseded_folder string")
+    """Rewrite a stored table as one version, and list the folders that may be expired once no read uses them.
+
+    An export needs no rewriting; its replaced copies are listed.
+    """
+    if Versions(spark, table).latest():
+        stored = PointTable.open(spark, table)
+        stored.compact()
+        folders = stored.superseded()
+    elif HadoopPath(spark, table).exists():
+        folders = superseded_exports(spark, table)
+    else:
+        raise FileNotFoundError(f"nothing has been stored at {table}")
+    return spark.createDataFrame([(folder,) for folder in folders], "superseded_folder string")

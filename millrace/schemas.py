@@ -15,6 +15,16 @@ LINE_SIGNALS = (
     "speed_s", "valve_o", "gap_m", "energy_m", "temp_m", "temp_s", "vib_m",
 )
 
+# The historian tag of each of these signals.
+LINE_TAGS = {
+    "power_m": "HX_YK300_V", "cons_m": "HX_D9:YK307.PV", "cons_s": "HX_D9:YK314.PV",
+    "flow_m": "HX_YK321_V", "flow_s": "HX_D9:YK328.PV", "dil_m": "HX_D9:YK335.PV",
+    "dil_s": "HX_YK342_V", "level1_m": "HX_D9:YK349.PV", "level2_m": "HX_D9:YK356.PV",
+    "speed_m": "HX_YK363_V", "speed_s": "HX_D9:YK370.PV", "valve_o": "HX_D9:YK377.PV",
+    "gap_m": "HX_YK384_V", "energy_m": "HX_D9:YK391.PV", "temp_m": "HX_D9:YK398.PV",
+    "temp_s": "HX_YK405_V", "vib_m": "HX_D9:YK412.PV",
+}
+
 # Fields common to all refiners: motor power, current, controller readings, consistency and flow.
 REFINER_FIELDS = ("kw1", "kw2", "am1", "am2", "kw_ht1", "kw_ht2", "con", "flow_m", "flow_s")
 
@@ -69,6 +79,11 @@ TABLE_SCHEMAS = {
     "historian_files": f"mill_id bigint, {_FILE_LINES}",
     "log_files": f"mill_id bigint, {_FILE_LINES}",
     "bulk_files": _FILE_LINES,
+    "press_files": "mill_id bigint, file_name string, line_no bigint, line_text string",
+    # Whole workbook files.
+    "historian_workbooks": "mill_id bigint, file_name string, content binary",
+    # The lines of a wire-press file that are to be loaded, both ends included. A file has at most one row.
+    "press_ranges": "mill_id bigint, file_name string, first_line bigint, last_line bigint",
     # The wire-press sample sheet as typed, in the order of its unique row_id.
     "press_sheet": f"row_id bigint, mill_id bigint, sample_time string, {typed(PRESS_FIELDS, 'string')}, remark string",
     # Everything received from the power gateways. A higher id is a later delivery, and no id occurs twice.

@@ -3,7 +3,8 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors while several outputs are written from it. Lost parts are computed again."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Materialize a join side that grows with the data, and broadcast it only if it measures under the limit.
 

@@ -1,29 +1,48 @@
-"""CSV exports. A rerun replaces an export by publishing a new version of it; readers always get a complete one."""
+"""CSV exports for outside readers: the current files lie directly in the target folder.
 
+A rerun first writes its files out of sight. Then it moves the earlier ones to ``_superseded``, where readers do not
+look, and its own into place. ``_SUCCESS`` leaves first and arrives last, so it marks a complete export, and a run that
+was stopped in between only has to be repeated.
+"""
+
+import posixpath
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.sinks.folders import Versions
+from millrace.sinks.folders import HadoopPath
 from millrace.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
+_MARKER, _FILES, _SUPERSEDED = "_SUCCESS", "part-*.csv", "_superseded"
+
 
 def export_csv(df: DataFrame, target: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Replace the export at ``target``, and return it as read back with the declared schema of ``df``.
 
     Every file has a header. With ``order_by``, the files in name order hold the rows in that order.
     """
-    rows = df.orderBy(*order_by) if order_by else df
-    Versions(df.sparkSession, target).publish(rows.write.options(**CSV_WRITE_OPTIONS).csv)
-    return read_export(df.sparkSession, target, df.schema)
-
-
-def export_folder(spark: SparkSession, target: str) -> str:
-    """The folder that holds the current files of an export."""
-    return Versions(spark, target).current().path
+    spark, run = df.sparkSession, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{target}/_draft-{run}"
+    (df.orderBy(*order_by) if order_by else df).write.options(**CSV_WRITE_OPTIONS).csv(draft)
+    _move(spark, target, [_MARKER, _FILES], f"{target}/{_SUPERSEDED}/{run}")
+    _move(spark, draft, [_FILES, _MARKER], target)
+    HadoopPath(spark, draft).remove()
+    return read_export(spark, target, df.schema)
 
 
 def read_export(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
     """The current rows of an export. A header that contradicts the schema fails the read."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(export_folder(spark, target))
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(target)
+
+
+def superseded_exports(spark: SparkSession, target: str) -> list[str]:
+    """The folders that hold replaced copies of an export, which may be expired."""
+    return HadoopPath(spark, target).glob(f"{_SUPERSEDED}/*")
+
+
+def _move(spark: SparkSession, source: str, patterns: Sequence[str], destination: str) -> None:
+    for path in [path for pattern in patterns for path in HadoopPath(spark, source).glob(pattern)]:
+        HadoopPath(spark, path).move_to(f"{destination}/{posixpath.basename(path)}")

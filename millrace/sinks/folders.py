@@ -9,6 +9,7 @@ import json
 import logging
 import re
 import time
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -59,10 +60,20 @@ class HadoopPath:
         """The values of the ``column=value`` folders directly below this one."""
         if not self.exists():
             return []
-        children = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        # Joined in the JVM: a stream leaves thousands of folders, and a call for each would dominate its micro-batches.
-        listing = self._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
-        return sorted(re.findall(rf"/{column}=([^/\n]+)$", listing, flags=re.MULTILINE))
+        paths = self._paths_of(self._fs.listStatus(self._path))
+        return sorted(found[1] for path in paths if (found := re.search(rf"/{column}=([^/]+)\Z", path)))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths that match a pattern below this folder, names that Spark would hide included."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path.toString())
+        matches = self._fs.globStatus(self._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}"))
+        return [] if matches is None else self._paths_of(matches)
+
+    def move_to(self, path: str) -> None:
+        destination = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination) or not self._fs.rename(self._path, destination):
+            raise OSError(f"could not move {self._path.toString()} to {path}")
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
@@ -85,6 +96,20 @@ class HadoopPath:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"could not publish {self._path.toString()}")
 
+    def _paths_of(self, statuses: Any) -> list[str]:
+        # Joined in the JVM: a stream leaves thousands of folders, and a call for each would dominate its micro-batches.
+        paths = self._jvm.scala.Predef.genericWrapArray(self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+        return [path for path in paths.mkString("\0").split("\0") if path]
+
+
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Make a folder of Parquet files appear all at once, unless an earlier attempt already did."""
+    spark, (parent, _, _) = rows.sparkSession, folder.rpartition("/")
+    if not HadoopPath(spark, folder).exists():
+        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        HadoopPath(spark, draft).move_to(folder)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -173,6 +198,7 @@ class Versions:
         """One table of the current version, as stored by :meth:`publish_tables`."""
         return self.spark.read.parquet(f"{self.current().path}/{name}")
 
-    def read_all(self, schema: StructType | str) -> DataFrame:
-        """The Parquet rows of all versions together, for outputs that are only ever appended to."""
-        return self.spark.read.schema(schema).parquet(*[version.path for version in self.newest_first()])
+    def read_all(self, name: str, schema: StructType | str) -> DataFrame:
+        """One table of all versions together, for outputs that are only ever appended to."""
+        manifests = HadoopPath(self.spark, self.path).glob(f"{VERSION}=*/{_MANIFEST}")
+        return self.spark.read.schema(schema).parquet(*[path.removesuffix(_MANIFEST) + name for path in manifests])

@@ -10,8 +10,10 @@ periods that several of them touch. Compaction stores that merge as one version.
 import dataclasses
 import operator
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import reduce
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +22,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.functions.times import ALL_TIME, HOUR, Period, as_utc, bucket_no, utc_date
 from millrace.operators.latest import latest_fields, latest_rows, stamp_of
+from millrace.session import broadcast_if_small, materialize
 from millrace.sinks.folders import VERSION, HadoopPath, Version, Versions
 
 # With this many versions in use, the next write first compacts the small recent ones.
 MAX_LIVE_VERSIONS = 16
 
-_MAX_FILTER_RANGES = 64
+# A version that is so many times larger than all that overlap it together is not shuffled to merge them.
+BULK_RATIO = 16
+
+_FILTER_RANGES = 64
 _PERIOD, _PART = "period", "part"
 _PERIOD_LENGTH = {"month": len("2024-03"), "day": len("2024-03-01")}
 
@@ -99,9 +105,26 @@ class PointTable:
             return self._append(latest_fields(writes, spec.keys, self._order[0], self.fields, stamps=True))
         return self._append(latest_rows(writes, spec.keys, self._order))
 
-    def put(self, points: DataFrame) -> DataFrame:
-        """Like :meth:`upsert` for a batch known to have one row per key, which saves a shuffle."""
-        return self._append(self._as_stored(points))
+    def put(self, points: DataFrame, stamps: Mapping[str, Column] | None = None) -> DataFrame:
+        """Like :meth:`upsert` for a batch known to have one row per key, which saves a shuffle.
+
+        In a per-field table, ``stamps`` may give single fields a precedence other than that of their row.
+        """
+        return self._append(self._as_stored(points, stamps))
+
+    def override(self, points: DataFrame) -> DataFrame:
+        """Like :meth:`put` on a timed per-field table, but the batch also wins over stored writes that rank higher.
+
+        Its values take over their precedence, so a write of still higher precedence replaces them in turn.
+        """
+        if not self._live():
+            return self.put(points)
+        points, key, second = materialize(points), F.struct(*self.spec.keys), F.unix_seconds(self.spec.time)
+        ends = points.agg(F.min(second), F.max(second) + 1).first()
+        stored = self.read(Period(*[datetime.fromtimestamp(end or 0, UTC) for end in ends]), stamps=True)
+        ranks = stored.select(key.alias("_key"), *map(stamp_of, self.fields))
+        stamps = {name: F.greatest(stamp_of(name), self._order[0]) for name in self.fields}
+        return self.put(points.join(ranks, key == F.col("_key"), "left"), stamps)
 
     def replace(self, points: DataFrame) -> None:
         """Make ``points``, which has one row per key, the table's whole content."""
@@ -169,7 +192,7 @@ class PointTable:
             raise ValueError(f"{self._versions.path} holds a different kind of table")
         return live
 
-    def _conform(self, df: DataFrame) -> DataFrame:
+    def _conform(self, df: DataFrame, *keep: str) -> DataFrame:
         given = set(df.columns)
         if missing := [name for name in self.spec.keys if name not in given]:
             raise ValueError(f"the batch lacks the key columns {missing}")
@@ -177,13 +200,17 @@ class PointTable:
             *[
                 f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
                 for field in self._declared
-            ]
+            ],
+            *keep,
         )
 
-    def _as_stored(self, points: DataFrame) -> DataFrame:
-        stamped = self.fields if self.spec.per_field else []
-        stamps = [F.when(F.isnotnull(name), self._order[0]).alias(stamp_of(name)) for name in stamped]
-        return self._conform(points).select("*", *stamps)
+    def _as_stored(self, points: DataFrame, stamps: Mapping[str, Column] | None = None) -> DataFrame:
+        if not self.spec.per_field:
+            return self._conform(points)
+        own = {stamp_of(name): stamp.cast("bigint") for name, stamp in (stamps or {}).items()}
+        ranks = {name: F.col(stamp_of(name)) if stamp_of(name) in own else self._order[0] for name in self.fields}
+        rows = self._conform(points.withColumns(own), *own)
+        return rows.withColumns({stamp_of(name): F.when(F.isnotnull(name), rank) for name, rank in ranks.items()})
 
     def _append(self, points: DataFrame) -> DataFrame:
         live = self._live()
@@ -225,15 +252,26 @@ class PointTable:
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """One stored row per key. ``narrow`` runs before the merge and must keep or drop whole keys."""
-        by_period = defaultdict(list)
+        by_period = defaultdict(dict)
         for version in versions:
             for name in filter(wants_period, version.manifest["periods"]):
-                by_period[name].append(f"{version.path}/{_PERIOD}={name}")
-        settled = [folders[0] for folders in by_period.values() if len(folders) == 1]
-        contested = [folder for folders in by_period.values() if len(folders) > 1 for folder in folders]
-        frames = [self._resolve(narrow(self._scan(contested)))] if contested else []
-        if settled or not contested:
-            frames.append(narrow(self._scan(settled)))
+                by_period[name][f"{version.path}/{_PERIOD}={name}"] = version.manifest["bytes"]
+        settled, bulk, contested = [], [], []
+        for sizes in by_period.values():
+            largest, *others = sorted(sizes, key=sizes.get, reverse=True)
+            dwarfs_others = sizes[largest] > BULK_RATIO * sum(map(sizes.get, others))
+            (settled if not others else bulk if dwarfs_others else contested).append(largest)
+            contested += others
+
+        frames = [narrow(self._scan(settled))] if settled or not contested else []
+        if contested:
+            rivals = narrow(self._scan(contested))
+            if bulk:
+                rows, key = narrow(self._scan(bulk)), F.struct(*self.spec.keys)
+                keys = broadcast_if_small(rivals.select(key.alias("_key")))
+                frames.append(rows.join(keys, key == F.col("_key"), "left_anti"))
+                rivals = rivals.unionByName(rows.join(keys, key == F.col("_key"), "left_semi"))
+            frames.append(self._resolve(rivals))
         return reduce(DataFrame.union, [frame.select(*self._stored.names) for frame in frames])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -256,13 +294,13 @@ class PointTable:
 
 
 def _in_ranges_of(points: DataFrame, time: str, seconds: int) -> Column:
-    """A time filter that passes all buckets of ``points``, with a range per hour, so that scans skip most pages."""
+    """A time filter that passes all buckets of ``points`` and skips the widest gaps between their hours."""
     bucket = bucket_no(time, seconds)
-    spans = points.groupBy(bucket_no(time, HOUR)).agg(F.min(bucket) * seconds, (F.max(bucket) + 1) * seconds)
-    spans = spans.take(_MAX_FILTER_RANGES + 1)
-    if len(spans) > _MAX_FILTER_RANGES:
-        return F.lit(True)
-    ranges = [F.col(time).between(*(F.timestamp_seconds(F.lit(end)) for end in ends)) for _, *ends in spans]
+    hours = points.groupBy(bucket_no(time, HOUR)).agg(F.min(bucket) * seconds, (F.max(bucket) + 1) * seconds)
+    _, starts, ends = zip(*sorted(hours.collect()), strict=True)
+    widest = sorted(range(1, len(starts)), key=lambda at: ends[at - 1] - starts[at])[: _FILTER_RANGES - 1]
+    spans = [(starts[first], ends[stop - 1]) for first, stop in pairwise([0, *sorted(widest), len(starts)])]
+    ranges = [F.col(time).between(*(F.timestamp_seconds(F.lit(end)) for end in span)) for span in spans]
     return reduce(operator.or_, ranges)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.schemas import TABLE_SCHEMAS
-from millrace.sinks.folders import HadoopPath
+from millrace.sinks.folders import HadoopPath, Versions
+from millrace.sinks.point_table import PointTable
 
 # Jobs take their input as a path, or as a DataFrame that the caller read from anywhere else.
 Source = str | DataFrame
@@ -29,12 +30,16 @@ def table_path(data_dir: str, table: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the standard tables from a folder that holds them as ``<table>.parquet``."""
-    return read_table(spark, table_path(data_dir, table), table)
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """Parquet data with the columns of a standard table."""
-    return source if isinstance(source, DataFrame) else spark.read.schema(TABLE_SCHEMAS[table]).parquet(source)
+    """Rows with the columns of a standard table, from plain Parquet or from a table that another job has stored."""
+    if isinstance(source, DataFrame):
+        return source
+    if Versions(spark, source).latest():
+        return PointTable.open(spark, source).read()
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(source)
 
 
 def read_csv(spark: SparkSession, source: Source, schema: str) -> DataFrame:

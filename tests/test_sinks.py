@@ -1,5 +1,6 @@
 import math
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, HOUR, Period
+from millrace.plans.maintenance import compact_table
 from millrace.sinks import folders, point_table
 from millrace.sinks.exports import export_csv, read_export
 from millrace.sinks.point_table import PointTable, TableSpec
@@ -140,3 +142,26 @@ def test_an_export_is_replaced_by_a_rerun_and_reads_back_exactly(spark, target,
     rows = writes((' a,"b" ', at(1e-6), -(2**63), 0.1 + 0.2, -math.inf), (None, at(-40_000 * DAY), None, 5e-324, None))
     assert rows_of(export_csv(rows, target, order_by=["ts"])) == rows_of(rows)
     assert rows_of(read_export(spark, target, rows.schema)) == rows_of(rows)
+    assert spark.read.csv(target, header=True).count() == 2
+    [(replaced,)] = rows_of(compact_table(spark, target))
+    assert rows_of(read_export(spark, replaced, rows.schema), "name") == [("old",)]
+
+
+@pytest.mark.parametrize("spec", [BY_ROW, BY_FIELD], ids=["by row", "by field"])
+def test_a_late_row_is_merged_without_shuffling_the_bulk(spark, target, writes, spec):
+    table = PointTable(spark, target, spec)
+    columns = {"name": F.lit(None), "ts": F.timestamp_seconds("id"), "write_id": F.lit(5), "a": F.rand(1)}
+    table.put(spark.range(20_000).withColumns(columns))
+    first, second = (datetime.fromtimestamp(number, UTC) for number in (0, 1))
+    table.put(writes((None, first, 6, 7.0, None), (None, second, 4, 8.0, None), ("new", first, 1, 9.0, None)))
+    merged = table.read()
+    assert [a for (a,) in rows_of(merged, "a")][19_999:] == [7.0, 9.0]
+    untouched = merged._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in untouched and "Aggregate" not in untouched
+
+
+def test_a_batch_over_many_hours_keeps_a_time_filter(spark, writes):
+    seconds = [2 * HOUR * number for number in range(100)] + [400 * HOUR]
+    nearby = point_table._in_ranges_of(writes(*[("a", at(second), 1, 1.0, 1.0) for second in seconds]), "ts", 1)
+    probes = writes(*[("a", at(second), 1, 1.0, 1.0) for second in [*seconds, -HOUR, 300 * HOUR]])
+    assert rows_of(probes.where(nearby), "ts") == [(at(second),) for second in seconds]
