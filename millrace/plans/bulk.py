@@ -10,10 +10,10 @@ from millrace.functions.times import parse_epoch_seconds
 from millrace.operators.columns import evaluate_once
 from millrace.operators.running import BLOCK_ROWS, number_rows
 from millrace.operators.sampling import exact_sample
-from millrace.session import broadcast_if_small, materialize, scratch_folder
+from millrace.session import broadcast_if_small, cached, materialize, scratch_folder
 from millrace.sinks.folders import Versions
 from millrace.sinks.point_table import PointTable, TableSpec
-from millrace.sinks.quarantine import quarantine_sheet
+from millrace.sinks.quarantine import quarantine_cells
 from millrace.sources.lines import FILE_KEYS, load_lines
 from millrace.sources.sheets import heading_cell, read_rows, with_header
 from millrace.sources.tables import Source
@@ -45,17 +45,15 @@ ANALYSIS_TABLES = TableSpec(
 
 def load_datasets(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Load files of a time key and ten values, each column into a dataset of its own, and return all datasets."""
-    rows = read_rows(spark, source)
-    rows = rows.withColumns({name: F.get("cells", cell_no) for cell_no, name in enumerate(DATASET_FILE_COLUMNS)})
-    rows = evaluate_once(rows, ts=parse_epoch_seconds("time_text"), time_cell=F.lit(0))
-    cells = rows.where(F.isnotnull("ts")).unpivot([*FILE_KEYS, "line_no", "ts"], list(DATASETS), "dataset", "text")
-    cells = evaluate_once(cells, reading=to_number("text"))
-
-    cell_no = F.array_position(F.lit(list(DATASETS)), F.col("dataset")).cast("int")
-    bad_cells = cells.where(F.isnull("reading") & (F.col("text") != "")).withColumn("cell_no", cell_no)
-    quarantine_sheet(target, "datasets", rows, bad_cells)
-    table = PointTable(spark, target, DATASET_POINTS)
-    table.upsert(cells.where(F.isnotnull("reading")))
+    rows = evaluate_once(read_rows(spark, source), ts=parse_epoch_seconds(F.get("cells", 0)))
+    # Of a line with a bad time, only that time is of interest.
+    used = F.slice("cells", 1, F.when(F.isnull("ts"), 1).otherwise(len(DATASET_FILE_COLUMNS)))
+    cells = rows.select(*FILE_KEYS, "line_no", "ts", F.posexplode(used).alias("cell_no", "text"))
+    table, dataset = PointTable(spark, target, DATASET_POINTS), F.get(F.lit(list(DATASET_FILE_COLUMNS)), "cell_no")
+    with cached(cells.withColumn("reading", F.when(F.col("cell_no") > 0, to_number("text")))) as parsed:
+        is_bad = (F.col("cell_no") > 0) & F.isnull("reading") & (F.col("text") != "")
+        quarantine_cells(target, "datasets", parsed, is_bad)
+        table.upsert(parsed.where(F.isnotnull("reading")).withColumn("dataset", dataset))
     return table.read().drop(*DATASET_POINTS.precedence)
 
 

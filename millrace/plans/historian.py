@@ -1,10 +1,13 @@
 """Load the historian's exports into the point store, and audit what their cells hold.
 
 A cell that is a number gives a point. Status codes and blanks give none. Any other text, and every line with a bad
-time, goes to the quarantine. Where exports overlap, the last file name, then line, then cell wins, whatever the
-order in which they are loaded.
+time, goes to the quarantine. Where exports overlap, workbooks win over banner-style exports and those over plain ones;
+then the last file name, line and cell win. The order in which they are loaded does not matter.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,27 +15,35 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import to_number
 from millrace.schemas import STATUS_CODES
-from millrace.session import materialize
+from millrace.session import cached, materialize
 from millrace.sinks.point_table import PointTable, TableSpec
-from millrace.sinks.quarantine import quarantine_sheet
+from millrace.sinks.quarantine import quarantine_cells, quarantine_files
 from millrace.sources.lines import FILE_KEYS, load_lines
-from millrace.sources.sheets import SheetLayout, numeric_cells, read_timed_rows, tag_cells
+from millrace.sources.sheets import SheetLayout, parsed_cells, read_timed_rows, tag_cells
 from millrace.sources.tables import Source
 
 ExportKind = Literal["refiner", "line", "plain"]
 
+_export = partial(SheetLayout, suffix=".csv", text_headings=True)
+
 LAYOUTS: dict[ExportKind, SheetLayout] = {
-    "refiner": SheetLayout(header_line=3, time_cell=2, has_trailer=True, suffix=".csv"),
-    "line": SheetLayout(header_line=3, time_cell=2, last_cell=5, has_trailer=True, suffix=".csv", blanks=("", " ")),
-    "plain": SheetLayout(header_line=0, time_cell=None, suffix=".csv", blanks=("", " ")),
+    "refiner": _export(header_line=3, time_cell=2, has_trailer=True),
+    "line": _export(header_line=3, time_cell=2, last_cell=5, has_trailer=True, blanks=("", " ")),
+    "plain": _export(header_line=0, time_cell=None, blanks=("", " ")),
 }
 
+PLAIN_RANK, BANNER_RANK, WORKBOOK_RANK = range(3)
+
 TAG_POINTS = TableSpec(
     "mill_id bigint, tag_id string, ts timestamp, reading double, file_name string, line_no bigint, cell_no int",
     keys=["mill_id", "tag_id", "ts"],
     precedence=["file_name", "line_no", "cell_no"],
 )
 
+POINT_STORE = TableSpec(
+    f"{TAG_POINTS.schema}, source_rank int", keys=TAG_POINTS.keys, precedence=["source_rank", *TAG_POINTS.precedence]
+)
+
 
 class RejectedCellsError(ValueError):
     """A strict audit met text that is neither a number, a blank nor a status code."""
@@ -50,9 +61,16 @@ def cell_outcome(layout: SheetLayout) -> Column:
     )
 
 
-def rejected_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
-    """The cells that are neither a number, a blank nor a status code."""
-    return numeric_cells(rows, layout).where(F.isnull("reading") & (cell_outcome(layout) == "rejected"))
+@contextmanager
+def export_points(
+    spark: SparkSession, source: Source, target: str, kind: ExportKind, zone: str, sheet: int | str | None
+) -> Iterator[DataFrame]:
+    """Parse exports once, quarantine what is unreadable at ``target``, and lend out the cells that are points."""
+    layout = LAYOUTS[kind]
+    rows = read_timed_rows(spark, source, layout, zone, sheet, partial(quarantine_files, target, kind))
+    with cached(parsed_cells(rows, layout)) as cells:
+        quarantine_cells(target, kind, cells, cell_outcome(layout) == "rejected")
+        yield cells.where(F.isnotnull("reading"))
 
 
 def ingest_exports(
@@ -65,14 +83,19 @@ def ingest_exports(
 ) -> DataFrame:
     """Load a folder of historian exports into the point store at ``target``, and return the store's points.
 
-    The exports are CSV files or, given the position or name of a ``sheet``, workbooks.
+    The exports are CSV files or, given the position or name of a ``sheet``, workbooks. A workbook that cannot be read
+    gives no point and is quarantined by name.
     """
-    layout = LAYOUTS[kind]
-    rows = read_timed_rows(spark, source, layout, zone, sheet)
-    quarantine_sheet(target, kind, rows, rejected_cells(rows, layout))
-    table = PointTable(spark, target, TAG_POINTS)
-    table.upsert(numeric_cells(rows, layout).where(F.isnotnull("reading")))
-    return table.read().drop(*TAG_POINTS.precedence)
+    rank = WORKBOOK_RANK if sheet is not None else PLAIN_RANK if kind == "plain" else BANNER_RANK
+    table = point_store(spark, target)
+    with export_points(spark, source, target, kind, zone, sheet) as points:
+        table.upsert(points.withColumn("source_rank", F.lit(rank)))
+    return table.read().drop(*POINT_STORE.precedence)
+
+
+def point_store(spark: SparkSession, path: str) -> PointTable:
+    """The stored points of all tags, whichever kind of export brought them."""
+    return PointTable(spark, path, POINT_STORE)
 
 
 def audit_exports(spark: SparkSession, source: Source, kind: ExportKind = "refiner", strict: bool = False) -> DataFrame:

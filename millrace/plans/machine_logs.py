@@ -4,6 +4,8 @@ A log should have a value in every column on every line, so a bad or missing cel
 the same file and is flagged ``is_carried``.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,11 @@ from millrace.functions.times import parse_minute, parse_serial_day
 from millrace.operators.latest import latest_rows
 from millrace.operators.running import BLOCK_ROWS, last_known, with_running
 from millrace.plans.historian import TAG_POINTS
-from millrace.session import scratch_folder
+from millrace.session import cached, scratch_folder
 from millrace.sinks.point_table import PointTable, TableSpec
-from millrace.sinks.quarantine import quarantine_sheet
+from millrace.sinks.quarantine import quarantine_cells
 from millrace.sources.lines import FILE_KEYS, load_lines
-from millrace.sources.sheets import SheetLayout, numeric_cells, read_timed_rows
+from millrace.sources.sheets import SheetLayout, parsed_cells, read_timed_rows
 from millrace.sources.tables import Source
 from millrace.sources.workbooks import read_workbook_cells
 
@@ -48,14 +50,18 @@ WORKBOOK_CELLS = TableSpec(
 )
 
 
-def log_points(rows: DataFrame, kind: LogKind, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The winning reading for every mill, tag and time, after carrying numbers down each column in file order."""
-    cells = numeric_cells(rows, LAYOUTS[kind]).select(
-        *TAG_POINTS.keys, *TAG_POINTS.precedence, "reading", F.isnull("reading").alias("is_carried")
-    )
-    block = floor_div("line_no", block_rows)
-    carried = with_running(cells, [*FILE_KEYS, "cell_no"], ["line_no"], {"reading": last_known("reading")}, block)
-    return latest_rows(carried.where(F.isnotnull("reading")), LOG_POINTS.keys, LOG_POINTS.precedence)
+@contextmanager
+def log_points(rows: DataFrame, target: str, kind: LogKind) -> Iterator[DataFrame]:
+    """Lend out the winning reading for every mill, tag and time, after carrying numbers down each column in file order.
+
+    The rows are parsed once, and their bad times are quarantined at ``target``.
+    """
+    with cached(parsed_cells(rows, LAYOUTS[kind])) as parsed:
+        quarantine_cells(target, kind, parsed)
+        cells = parsed.where(F.isnotnull("ts")).drop("text").withColumn("is_carried", F.isnull("reading"))
+        block = floor_div("line_no", BLOCK_ROWS)
+        carried = with_running(cells, [*FILE_KEYS, "cell_no"], ["line_no"], {"reading": last_known("reading")}, block)
+        yield latest_rows(carried.where(F.isnotnull("reading")), LOG_POINTS.keys, LOG_POINTS.precedence)
 
 
 def ingest_tab_logs(spark: SparkSession, source: Source, target: str, zone: str = MILL_ZONE) -> DataFrame:
@@ -87,9 +93,8 @@ def merge_logs(
     table = PointTable(spark, target, MACHINE_POINTS)
     sources = [("tab", tab_source, tab_zone), ("sheet", sheet_source, "UTC")]
     for rank, (kind, source, zone) in enumerate(sources):
-        rows = read_timed_rows(spark, source, LAYOUTS[kind], zone)
-        quarantine_sheet(target, kind, rows)
-        table.put(log_points(rows, kind).withColumns({f"{kind}_reading": F.col("reading"), "source_rank": F.lit(rank)}))
+        with log_points(read_timed_rows(spark, source, LAYOUTS[kind], zone), target, kind) as points:
+            table.put(points.withColumns({f"{kind}_reading": F.col("reading"), "source_rank": F.lit(rank)}))
     tab, sheet = F.col("tab_reading"), F.col("sheet_reading")
     return table.read().select(
         *MACHINE_POINTS.keys,
@@ -100,9 +105,9 @@ def merge_logs(
 
 
 def _store(rows: DataFrame, target: str, kind: LogKind) -> DataFrame:
-    quarantine_sheet(target, kind, rows)
     table = PointTable(rows.sparkSession, target, LOG_POINTS)
-    table.put(log_points(rows, kind))
+    with log_points(rows, target, kind) as points:
+        table.put(points)
     return table.read().drop(*LOG_POINTS.precedence)
 
 

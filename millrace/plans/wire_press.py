@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import any_present, repair_decimal_point, to_number
-from millrace.functions.times import parse_time
-from millrace.operators.columns import evaluate_once
-from millrace.operators.running import number_rows
+from millrace.functions.times import SECOND, parse_time
+from millrace.operators.columns import evaluate_once, to_wide
 from millrace.schemas import PRESS_FIELDS, typed
-from millrace.session import scratch_folder
+from millrace.session import broadcast_if_small, cached, scratch_folder
 from millrace.sinks.point_table import PointTable, TableSpec
-from millrace.sinks.quarantine import quarantine_table
+from millrace.sinks.quarantine import quarantine_cells, quarantine_table
+from millrace.sources.lines import FILE_KEYS
 from millrace.sources.sheets import read_rows, with_time
 from millrace.sources.tables import Source, read_table, table_path
 
@@ -25,6 +25,14 @@ PRESS_SAMPLES = TableSpec(
     per_field=True,
 )
 
+# Samples loaded from files, and the cell that each of their values came from, kept to compare later loads with.
+FILE_SAMPLES = TableSpec(f"mill_id bigint, ts timestamp, {typed(PRESS_FIELDS)}", keys=["mill_id", "ts"])
+FILE_CELLS = TableSpec(
+    "mill_id bigint, ts timestamp, field_name string, reading double, file_name string, line_no bigint",
+    keys=["mill_id", "ts", "field_name"],
+    precedence=["file_name", "line_no"],
+)
+
 PRESS_QUARANTINE = TableSpec(
     "mill_id bigint, row_id bigint, column_name string, reason string, text string",
     keys=["mill_id", "row_id", "column_name"],
@@ -49,37 +57,57 @@ def typing_errors(sheet: DataFrame) -> DataFrame:
 
 def ingest_press_sheet(spark: SparkSession, source: Source, target: str, zone: str = "UTC") -> DataFrame:
     """Store the samples of a sheet held as a table, and return all stored samples."""
-    return _store(read_table(spark, source, "press_sheet").withColumn("ts", parse_time("sample_time", zone)), target)
+    sheet = read_table(spark, source, "press_sheet").withColumn("ts", parse_time("sample_time", zone))
+    complete = sheet.dropna(subset=list(PRESS_FIELDS))
+    quarantine_table(spark, target, PRESS_QUARANTINE).put(typing_errors(complete))
+    table = PointTable(spark, target, PRESS_SAMPLES)
+    table.upsert(parse_samples(complete))
+    return table.read()
 
 
 def ingest_press_files(
     spark: SparkSession,
     source: Source,
     target: str,
-    first_line: int = 1,
+    ranges: Source | None = None,
+    first_line: int = 0,
     last_line: int | None = None,
     zone: str = "UTC",
     sheet: int | str | None = None,
 ) -> DataFrame:
     """Store the samples in a range of lines of CSV files or workbooks, and return all stored samples.
 
-    The first ten cells are the time and the nine fields, whatever the file calls them.
+    A file's range is its row in the ``ranges`` table or else ``first_line`` to ``last_line``. The first ten cells are
+    the time and the nine fields, whatever the file calls them. Each value comes from the last file name, then line,
+    that has a number for it, in whatever order and however often the files are loaded.
     """
-    rows = read_rows(spark, source, sheet, suffix=".csv").where(F.col("line_no") >= first_line)
-    if last_line is not None:
-        rows = rows.where(F.col("line_no") <= last_line)
-    rows = number_rows(rows, ["mill_id"], ["file_name", "line_no"]).withColumn("time_cell", F.lit(0))
-    rows = with_time(rows, parse_time, zone).withColumnsRenamed({"row_no": "row_id", "time_text": "sample_time"})
-    fields = {name: F.nullif(F.get("cells", cell), F.lit("")) for cell, name in enumerate(PRESS_FIELDS, 1)}
-    return _store(rows.withColumns(fields), target)
+    rows, first, last = read_rows(spark, source, sheet), F.lit(first_line), F.lit(last_line)
+    if ranges is not None:
+        rows = rows.join(broadcast_if_small(read_table(spark, ranges, "press_ranges")), list(FILE_KEYS), "left")
+        first, last = F.coalesce("first_line", first), F.coalesce("last_line", last)
+    rows = rows.where(F.col("line_no").between(first, F.coalesce(last, "line_no")))
+
+    winners = PointTable(spark, f"{target.rstrip('/')}/cells", FILE_CELLS)
+    with cached(_sample_cells(rows, zone)) as cells:
+        quarantine_cells(target, "press", cells, F.isnull("reading"))
+        winners.upsert(cells.where(F.isnotnull("ts") & F.isnotnull("reading")))
+    table = PointTable(spark, target, FILE_SAMPLES)
+    table.put(to_wide(winners.read_touched(["mill_id"], SECOND), FILE_SAMPLES.keys, PRESS_FIELDS))
+    return table.read()
 
 
-def _store(sheet: DataFrame, target: str) -> DataFrame:
-    complete = sheet.dropna(subset=list(PRESS_FIELDS))
-    quarantine_table(sheet.sparkSession, target, PRESS_QUARANTINE).put(typing_errors(complete))
-    table = PointTable(sheet.sparkSession, target, PRESS_SAMPLES)
-    table.upsert(parse_samples(complete))
-    return table.read()
+def _sample_cells(rows: DataFrame, zone: str) -> DataFrame:
+    """The value cells of the completely filled rows, or their time cell if that is bad."""
+    used = F.slice("cells", 1, 1 + len(PRESS_FIELDS))
+    complete = rows.where(F.size(F.array_remove(used, "")) > len(PRESS_FIELDS))
+    timed = with_time(complete.withColumn("time_cell", F.lit(0)), parse_time, zone)
+    cells = timed.select(*FILE_KEYS, "line_no", "ts", F.posexplode(used).alias("cell_no", "text"))
+    return cells.where((F.col("cell_no") == 0) == F.isnull("ts")).withColumns(
+        {
+            "field_name": F.get(F.lit(list(PRESS_FIELDS)), F.col("cell_no") - 1),
+            "reading": to_number(repair_decimal_point("text")),
+        }
+    )
 
 
 def wire_press_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,3 +14,20 @@ WIRE_PRESS_SAMPLES = f"""
     FROM samples WHERE ts IS NOT NULL AND coalesce({each("samples.@", PRESS_FIELDS)}) IS NOT NULL
     GROUP BY mill_id, ts
 """
+
+_BY_POSITION = ", ".join(f"cells[{cell}] AS {name}" for cell, name in enumerate(PRESS_FIELDS, 2))
+
+PRESS_FILE_SAMPLES = f"""
+    WITH lines AS (
+        SELECT *, string_split(line_text, ',') AS cells, {_BY_POSITION}
+        FROM press_files LEFT JOIN press_ranges USING (mill_id, file_name)
+        WHERE coalesce(line_no BETWEEN first_line AND last_line, true)
+    ), samples AS (
+        SELECT mill_id, (file_name, line_no) AS place, {real_time("cells[1]")} AS ts,
+               {each(f"{_REPAIRED} AS @", PRESS_FIELDS)}
+        FROM lines WHERE {each("lines.@ <> ''", PRESS_FIELDS, " AND ")}
+    )
+    SELECT mill_id, ts, {each("arg_max(@, place) FILTER (@ IS NOT NULL) AS @", PRESS_FIELDS)}
+    FROM samples WHERE ts IS NOT NULL AND coalesce({each("samples.@", PRESS_FIELDS)}) IS NOT NULL
+    GROUP BY mill_id, ts
+"""

@@ -1,6 +1,6 @@
 """Input that a job could not use, kept as a table of its own inside the job's target."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.sinks.point_table import PointTable, TableSpec
@@ -18,12 +18,17 @@ def quarantine_table(spark: SparkSession, target: str, spec: TableSpec | None =
     return PointTable(spark, path, spec) if spec else PointTable.open(spark, path)
 
 
-def quarantine_sheet(target: str, kind: str, rows: DataFrame, bad_cells: DataFrame | None = None) -> None:
-    """Record by file, line and cell the sheet ``rows`` that have no ``ts``, and the given unreadable cells."""
-    place = [F.lit(kind).alias("kind"), "mill_id", "file_name", "line_no"]
-    entries = rows.where(F.isnull("ts")).select(
-        *place, F.col("time_cell").alias("cell_no"), F.lit("bad_time").alias("reason"), F.col("time_text").alias("text")
-    )
-    if bad_cells is not None:
-        entries = entries.unionByName(bad_cells.select(*place, "cell_no", F.lit("bad_value").alias("reason"), "text"))
-    quarantine_table(rows.sparkSession, target, CELL_QUARANTINE).put(entries)
+def quarantine_cells(target: str, kind: str, cells: DataFrame, is_bad_value: Column | None = None) -> None:
+    """Record by file, line and cell the ``text`` of the cells that have no ``ts``, and of those with a bad value."""
+    reason = F.when(F.isnull("ts"), "bad_time")
+    if is_bad_value is not None:
+        reason = reason.when(is_bad_value, "bad_value")
+    entries = cells.withColumns({"kind": F.lit(kind), "reason": reason}).where(F.isnotnull("reason"))
+    quarantine_table(cells.sparkSession, target, CELL_QUARANTINE).put(entries)
+
+
+def quarantine_files(target: str, kind: str, damaged: DataFrame) -> None:
+    """Record by name the files that could not be read, with their ``error``."""
+    fixed = {"kind": kind, "reason": "unreadable_file", "line_no": None, "cell_no": None}
+    entries = damaged.withColumns({"text": F.col("error"), **{name: F.lit(value) for name, value in fixed.items()}})
+    quarantine_table(damaged.sparkSession, target, CELL_QUARANTINE).put(entries)

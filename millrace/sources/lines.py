@@ -1,31 +1,22 @@
-"""Text files as numbered lines: ``mill_id, file_name, line_no, line_text``.
+"""Text files as numbered lines: ``mill_id, file_name, line_no, line_text``."""
 
-Folders are searched recursively. A ``mill_id=<n>`` folder on the way to a file says which mill it comes from;
-without one it belongs to mill 0. ``file_name`` is the rest of its path below the source folder. As everywhere in
-Spark, names that begin with ``_`` or ``.`` are hidden.
-"""
-
-from urllib.parse import unquote, urlsplit
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.session import broadcast_if_small, materialize
-from millrace.sinks.folders import HadoopPath
+from millrace.sources.files import default_mill, file_identity, file_options, read_files, with_origin
 from millrace.sources.tables import Source, load_table
 
 FILE_KEYS = ("mill_id", "file_name")
-DEFAULT_MILL = 0
-
-_MILL_FOLDER = r"(?<![^/])mill_id=(-?[0-9]+)/"
+TEXT_FORMAT = {"format": "text", "lineSep": "\n"}
 
 
 def read_lines(spark: SparkSession, source: Source, suffix: str = "") -> DataFrame:
     """The lines of the files whose name ends in ``suffix``, from a folder or from a DataFrame of lines."""
     if isinstance(source, DataFrame):
-        lines = source if "mill_id" in source.columns else source.withColumn("mill_id", _default_mill())
+        lines = source if "mill_id" in source.columns else source.withColumn("mill_id", default_mill())
         return lines.where(F.col("file_name").endswith(suffix)).select(*FILE_KEYS, "line_no", "line_text")
-    return number_lines(_with_origin(spark.read.options(**_text_options(suffix)).text(source)), source)
+    return number_lines(read_files(spark, source, suffix, TEXT_FORMAT), source)
 
 
 def load_lines(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
@@ -35,10 +26,9 @@ def load_lines(spark: SparkSession, data_dir: str, table: str, folder: str) -> D
 
 def stream_text(spark: SparkSession, folder: str, suffix: str = "", max_files: int | None = None) -> DataFrame:
     """The text of the files that appear in a folder. Pass each micro-batch to :func:`number_lines`."""
-    reader = spark.readStream.options(**_text_options(suffix))
     # Old exports are often copied in with their original dates; no file is too old to be picked up.
-    reader = reader.option("maxFileAge", "36500d")
-    return _with_origin((reader.option("maxFilesPerTrigger", max_files) if max_files else reader).text(folder))
+    options = {"maxFileAge": "36500d", **({"maxFilesPerTrigger": max_files} if max_files else {})}
+    return with_origin(spark.readStream.load(folder, **TEXT_FORMAT, **file_options(suffix), **options))
 
 
 def number_lines(text: DataFrame, folder: str) -> DataFrame:
@@ -54,38 +44,5 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     origin = file_identity(text.sparkSession, folder, F.col("path"))
     splits = broadcast_if_small(splits.select("path", "split_start", shift.alias("shift"), *origin))
     numbered = text.join(splits, ["path", "split_start"])
-    return numbered.select(*FILE_KEYS, (F.col("id") + F.col("shift")).alias("line_no"), "line_text")
-
-
-def file_identity(spark: SparkSession, folder: str, uri: Column) -> list[Column]:
-    """``mill_id`` and ``file_name`` of a file found in ``folder``, from its URI."""
-    root = HadoopPath(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(f"{folder} is no folder or file; a pattern would leave the file names ambiguous")
-    base = unquote(urlsplit(root.uri()).path)
-    base = base.rpartition("/")[0] if root.is_file() else base.rstrip("/")
-    path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-    mill = F.regexp_extract(path, _MILL_FOLDER, 1).try_cast("bigint")
-    name = F.regexp_replace(F.substr(path, F.lit(len(base) + 2)), _MILL_FOLDER, "")
-    return [F.coalesce(mill, _default_mill()).alias("mill_id"), name.alias("file_name")]
-
-
-def file_options(suffix: str) -> dict[str, str]:
-    """Reader options that find files by their ending at any depth."""
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{suffix}"}
-
-
-def _text_options(suffix: str) -> dict[str, str]:
-    return {**file_options(suffix), "lineSep": "\n"}
-
-
-def _default_mill() -> Column:
-    return F.lit(DEFAULT_MILL).cast("bigint")
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+    line_no = (F.col("id") + F.col("shift")).alias("line_no")
+    return numbered.select(*FILE_KEYS, line_no, F.col("value").alias("line_text"))

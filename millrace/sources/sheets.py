@@ -12,17 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import to_number
-from millrace.functions.times import from_serial_day, parse_time
+from millrace.functions.times import LAST_SERIAL_DAY, from_serial_day, parse_time
 from millrace.operators.columns import evaluate_once
 from millrace.session import broadcast_if_small, materialize
 from millrace.sources.lines import FILE_KEYS, read_lines
 from millrace.sources.tables import Source
-from millrace.sources.workbooks import read_workbook_rows
+from millrace.sources.workbooks import DAYS_1900_TO_1904, read_workbook_rows
 
 TIME_HEADING = "time"
 
 TimeParser = Callable[[str, str], Column]
 
+# Is given ``mill_id, file_name, error`` for the workbooks that cannot be read. Without one, they fail the job.
+DamageReport = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class SheetLayout:
@@ -40,6 +43,7 @@ class SheetLayout:
         suffix: Only text files with this ending are read.
         separator: The character between the cells of a text file. There is no quoting.
         strip_return: Lines may end in a carriage return that is not part of the last cell.
+        text_headings: In a workbook, only text cells name a column.
     """
 
     header_line: int
@@ -51,6 +55,7 @@ class SheetLayout:
     suffix: str = ""
     separator: str = ","
     strip_return: bool = False
+    text_headings: bool = False
 
 
 def read_rows(
@@ -60,23 +65,36 @@ def read_rows(
     suffix: str = "",
     separator: str = ",",
     strip_return: bool = False,
+    report_damage: DamageReport | None = None,
 ) -> DataFrame:
     """The rows of a folder's text files or, given the position or name of a ``sheet``, of its workbooks."""
     if sheet is None:
         text = F.regexp_replace("line_text", r"\r\z", "") if strip_return else F.col("line_text")
         cells = F.split(text, re.escape(separator)).alias("cells")
         return read_lines(spark, source, suffix).select(*FILE_KEYS, "line_no", cells)
-    cells = F.zip_with("texts", "numbers", lambda text, number: F.coalesce(text, number.cast("string"), F.lit("")))
-    rows = read_workbook_rows(spark, source, sheet)
-    rows = rows.select(*FILE_KEYS, F.col("row_no").alias("line_no"), cells.alias("cells"), "serial_shift")
-    return materialize(rows.where(F.array_join("cells", "") != ""))
+    rows = materialize(read_workbook_rows(spark, source, sheet, strict=report_damage is None))
+    if report_damage:
+        damaged = broadcast_if_small(rows.where(F.isnotnull("error")).select(*FILE_KEYS, "error"))
+        report_damage(damaged)
+        rows = rows.join(damaged, list(FILE_KEYS), "left_anti")
+    cells = F.transform("values", lambda v: F.coalesce(v["text"], v["number"].cast("string"), v["other"], F.lit("")))
+    rows = rows.select(*FILE_KEYS, F.col("row_no").alias("line_no"), cells.alias("cells"), "values", "serial_shift")
+    return rows.where(F.array_join("cells", "") != "")
 
 
 def read_timed_rows(
-    spark: SparkSession, source: Source, layout: SheetLayout, zone: str = "UTC", sheet: int | str | None = None
+    spark: SparkSession,
+    source: Source,
+    layout: SheetLayout,
+    zone: str = "UTC",
+    sheet: int | str | None = None,
+    report_damage: DamageReport | None = None,
 ) -> DataFrame:
     """The data rows of files with a layout, adding ``header, time_cell, time_text`` and ``ts`` (null if bad)."""
-    rows = read_rows(spark, source, sheet, layout.suffix, layout.separator, layout.strip_return)
+    rows = read_rows(spark, source, sheet, layout.suffix, layout.separator, layout.strip_return, report_damage)
+    if sheet is not None and layout.text_headings:
+        texts = F.transform("values", lambda value: F.coalesce(value["text"], F.lit("")))
+        rows = rows.withColumn("cells", F.when(F.col("line_no") == layout.header_line, texts).otherwise(F.col("cells")))
     if layout.last_cell is not None:
         rows = rows.withColumn("cells", F.slice("cells", 1, layout.last_cell + 1))
         block = F.slice("cells", (layout.time_cell or 0) + 1, layout.last_cell + 1)
@@ -86,7 +104,7 @@ def read_timed_rows(
         rows = rows.withColumn("time_cell", heading_cell(TIME_HEADING)).where(F.col("time_cell") >= 0)
     else:
         rows = rows.withColumn("time_cell", F.lit(layout.time_cell))
-    return with_time(rows, layout.parse_time, zone)
+    return with_time(rows, layout.parse_time, zone).drop("values")
 
 
 def with_header(rows: DataFrame, header_line: int, drop_last: bool = False, **per_file: Column) -> DataFrame:
@@ -94,13 +112,15 @@ def with_header(rows: DataFrame, header_line: int, drop_last: bool = False, **pe
 
     Files without that line give nothing.
     """
-    body = rows.where(F.col("line_no") > header_line)
-    files = rows.where(F.col("line_no") == header_line).select(*FILE_KEYS, F.col("cells").alias("header"))
-    files = files.withColumns(per_file)
+    body, is_header = rows.where(F.col("line_no") > header_line), F.col("line_no") == header_line
     if not drop_last:
-        return body.join(broadcast_if_small(files), list(FILE_KEYS))
-    files = files.join(body.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("last_line")), list(FILE_KEYS))
-    body = body.join(broadcast_if_small(files), list(FILE_KEYS))
+        files = rows.where(is_header).select(*FILE_KEYS, F.col("cells").alias("header"))
+        return body.join(broadcast_if_small(files.withColumns(per_file)), list(FILE_KEYS))
+    # Grouping by the header first leaves two rows per file, without sorting or even splitting the other lines.
+    header = F.when(is_header, F.col("cells")).alias("header")
+    ends = rows.groupBy(*FILE_KEYS, header).agg(F.max("line_no").alias("end"))
+    files = ends.groupBy(*FILE_KEYS).agg(F.max("header").alias("header"), F.max("end").alias("last_line"))
+    body = body.join(broadcast_if_small(files.where(F.isnotnull("header")).withColumns(per_file)), list(FILE_KEYS))
     return body.where(F.col("line_no") < F.col("last_line")).drop("last_line")
 
 
@@ -108,7 +128,9 @@ def with_time(rows: DataFrame, parse: TimeParser, zone: str) -> DataFrame:
     """Add ``time_text`` and ``ts`` from the ``time_cell``. A workbook may also hold a time as a date cell."""
     ts = parse("time_text", zone)
     if "serial_shift" in rows.columns:
-        ts = F.coalesce(from_serial_day(to_number("time_text") + F.col("serial_shift"), zone), ts)
+        serial = F.get("values", "time_cell")["number"]
+        in_both_systems = F.when(serial <= LAST_SERIAL_DAY - DAYS_1900_TO_1904, serial)
+        ts = F.coalesce(from_serial_day(in_both_systems, zone, F.col("serial_shift")), ts)
     return evaluate_once(rows.withColumn("time_text", F.get("cells", "time_cell")), ts=ts)
 
 
@@ -119,14 +141,28 @@ def heading_cell(heading: Column | str) -> Column:
 
 def tag_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
     """One row per data row and named tag column, with ``cell_no``, ``tag_id`` and ``text`` (null if missing)."""
+    return _all_cells(rows).where(_is_tag(layout))
+
+
+def parsed_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Everything that a load stores or quarantines, from one pass over the rows.
+
+    These are the tag cells of the rows that have a time, and the time cell of those that have none. A cell has a
+    ``reading`` if it is a number in a timed row, and otherwise its ``text``.
+    """
+    is_timed = F.isnotnull("ts")
+    cells = _all_cells(rows).where(F.when(is_timed, _is_tag(layout)).otherwise(F.col("cell_no") == F.col("time_cell")))
+    cells = evaluate_once(cells, reading=F.when(is_timed, to_number("text")))
+    text = F.when(F.isnull("reading"), F.col("text")).alias("text")
+    return cells.select(*FILE_KEYS, "line_no", "cell_no", "tag_id", "ts", "reading", text)
+
+
+def _all_cells(rows: DataFrame) -> DataFrame:
     pairs = F.posexplode(F.arrays_zip("header", "cells")).alias("cell_no", "pair")
     cells = rows.select(*[name for name in rows.columns if name not in ("header", "cells")], pairs)
-    cells = cells.withColumns({"tag_id": F.col("pair.header"), "text": F.col("pair.cells")}).drop("pair")
-    cell_no, time_cell = F.col("cell_no"), F.col("time_cell")
-    is_tag = cell_no != time_cell if layout.time_cell is None else cell_no > time_cell
-    return cells.where(is_tag & (F.col("tag_id") != ""))
+    return cells.withColumns({"tag_id": F.col("pair.header"), "text": F.col("pair.cells")}).drop("pair")
 
 
-def numeric_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
-    """The tag cells of the rows that have a time, with ``reading`` null where they are no number."""
-    return evaluate_once(tag_cells(rows.where(F.isnotnull("ts")), layout), reading=to_number("text"))
+def _is_tag(layout: SheetLayout) -> Column:
+    cell_no, time_cell = F.col("cell_no"), F.col("time_cell")
+    return (cell_no != time_cell if layout.time_cell is None else cell_no > time_cell) & (F.col("tag_id") != "")

@@ -1,4 +1,4 @@
-"""``.xlsx`` workbooks, laid out in folders as described in :mod:`millrace.sources.lines`.
+"""``.xlsx`` workbooks, laid out in folders as described in :mod:`millrace.sources.files`.
 
 A workbook is a zip archive and cannot be split, but the format limits a sheet to about a million rows. Spark spreads
 the workbooks over tasks, and each task streams the rows of a sheet without holding it in memory.
@@ -9,6 +9,7 @@ import itertools
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -19,53 +20,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.sources.lines import FILE_KEYS, file_identity, file_options
+from millrace.sources.files import file_identity, read_files
+from millrace.sources.lines import FILE_KEYS
 
 WORKBOOK_SUFFIX = ".xlsx"
 
 # A workbook may count its serial days from 1904 instead of 1900, which makes them this much smaller.
-_DAYS_1900_TO_1904 = 1_462
+DAYS_1900_TO_1904 = 1_462
+
 _ROWS_PER_BATCH = 4_096
 _ROW_SCHEMA = (
-    "mill_id bigint, file_name string, serial_shift int, row_no bigint, numbers array<double>, texts array<string>"
+    "mill_id bigint, file_name string, error string, serial_shift int, row_no bigint, "
+    "values array<struct<number: double, text: string, other: string>>"
 )
+# How a cut-off, encrypted or foreign file shows while it is decoded.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+
+CellValue = tuple[float | None, str | None, str | None]
 
-SheetRow = tuple[int, int, list[float | None], list[str | None]]
 
+def read_workbook_rows(spark: SparkSession, folder: str, sheet: int | str, strict: bool = True) -> DataFrame:
+    """One row per row of a sheet, chosen by position (from 0) or name.
 
-def read_workbook_rows(spark: SparkSession, folder: str, sheet: int | str, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
-    """One row per row of a sheet, chosen by position (from 0) or name; a workbook without it fails the job.
+    ``values`` is indexed by column. A cell is a ``number``, a ``text`` or an ``other``, such as an error or a truth
+    value. Adding ``serial_shift`` to a date cell gives its serial day counted from 1900.
 
-    ``numbers`` and ``texts`` are indexed by column, and a cell is set in at most one of them. Adding
-    ``serial_shift`` to a date cell gives its serial day counted from 1900.
+    A workbook whose sheet cannot be read fails the job or, unless ``strict``, ends with a row that has an ``error``.
     """
-    files = spark.read.format("binaryFile").options(**file_options(suffix)).load(folder)
-    files = files.select(*file_identity(spark, folder, F.col("_metadata.file_path")), "content")
+    files = read_files(spark, folder, WORKBOOK_SUFFIX, {"format": "binaryFile"})
+    files = files.select(*file_identity(spark, folder, F.col("path")), "content")
     schema = StructType.fromDDL(_ROW_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
+    def rows_of(mill_id: int, file_name: str, content: bytes) -> Iterator[tuple]:
+        try:
+            for row in sheet_rows(content, sheet):
+                yield mill_id, file_name, None, *row
+        except _DAMAGE as error:
+            if strict:
+                raise ValueError(f"cannot read sheet {sheet!r} of {file_name}: {error!r}") from error
+            yield mill_id, file_name, repr(error), None, None, None
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-            rows = ((file["mill_id"], file["file_name"], *row) for row in sheet_rows(file["content"], sheet))
-            try:
-                while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
-                    yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=arrow_schema)
-            except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError) as error:
-                raise ValueError(f"cannot read sheet {sheet!r} of {file['file_name']}: {error!r}") from error
+        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(**file))
+        for chunk in itertools.batched(rows, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=arrow_schema)
 
     return files.mapInArrow(decode, schema)
 
 
-def read_workbook_cells(spark: SparkSession, folder: str, sheet: int | str, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
+def read_workbook_cells(spark: SparkSession, folder: str, sheet: int | str) -> DataFrame:
     """One row per cell that is present: ``mill_id, file_name, row_no, col_no, cell_number, cell_text``."""
-    rows = read_workbook_rows(spark, folder, sheet, suffix)
-    cells = rows.select(*FILE_KEYS, "row_no", F.posexplode(F.arrays_zip("numbers", "texts")).alias("col_no", "cell"))
-    cells = cells.withColumns({"cell_number": F.col("cell.numbers"), "cell_text": F.col("cell.texts")}).drop("cell")
-    return cells.where(F.isnotnull("cell_number") | F.isnotnull("cell_text"))
+    rows = read_workbook_rows(spark, folder, sheet)
+    cells = rows.select(*FILE_KEYS, "row_no", F.posexplode("values").alias("col_no", "cell")).where(F.isnotnull("cell"))
+    text = F.coalesce("cell.text", "cell.other")
+    return cells.withColumns({"cell_number": F.col("cell.number"), "cell_text": text}).drop("cell")
 
 
-def sheet_rows(content: bytes, sheet: int | str) -> Iterator[SheetRow]:
-    """``serial_shift, row_no, numbers, texts`` for every row of one sheet of one workbook."""
+def sheet_rows(content: bytes, sheet: int | str) -> Iterator[tuple[int, int, list[CellValue | None]]]:
+    """``serial_shift, row_no, values`` for every row of one sheet of one workbook."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         links = list(ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")))
@@ -73,13 +86,13 @@ def sheet_rows(content: bytes, sheet: int | str) -> Iterator[SheetRow]:
         shared = [
             _rich_text(item)
             for link in links
-            if link.get("Type").endswith("/sharedStrings")
+            if link.attrib["Type"].endswith("/sharedStrings")
             for item in _elements(archive, link, "si")
         ]
         row_no = -1
         for row in _elements(archive, _sheet_link(workbook, links, sheet), "row"):
             row_no = int(row.get("r", row_no + 2)) - 1
-            yield _DAYS_1900_TO_1904 * from_1904, row_no, *_row_values(row, shared)
+            yield DAYS_1900_TO_1904 * from_1904, row_no, _row_values(row, shared)
 
 
 def _sheet_link(workbook: Element, links: list[Element], sheet: int | str) -> Element:
@@ -91,32 +104,33 @@ def _sheet_link(workbook: Element, links: list[Element], sheet: int | str) -> El
 
 def _elements(archive: zipfile.ZipFile, link: Element, tag: str) -> Iterator[Element]:
     """Stream the elements of one kind from the XML part that a link points to."""
-    with archive.open(posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:]) as part:
+    with archive.open(posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]) as part:
         for _, element in ElementTree.iterparse(part):
             if element.tag.endswith("}" + tag):
                 yield element
                 element.clear()
 
 
-def _row_values(row: Element, shared: list[str]) -> tuple[list[float | None], list[str | None]]:
-    values: dict[int, float | str | None] = {}
+def _row_values(row: Element, shared: list[str]) -> list[CellValue | None]:
+    values: dict[int, CellValue | None] = {}
     col_no = -1
     for cell in row.iterfind("{*}c"):
         col_no = _column_no(cell.get("r")) if cell.get("r") else col_no + 1
         values[col_no] = _cell_value(cell, shared)
-    dense = [values.get(position) for position in range(max(values, default=-1) + 1)]
-    return [v if isinstance(v, float) else None for v in dense], [v if isinstance(v, str) else None for v in dense]
+    return [values.get(position) for position in range(max(values, default=-1) + 1)]
 
 
-def _cell_value(cell: Element, shared: list[str]) -> float | str | None:
+def _cell_value(cell: Element, shared: list[str]) -> CellValue | None:
     kind, stored = cell.get("t", "n"), cell.findtext(cell.tag[:-1] + "v")
     if kind == "inlineStr":
-        return next(map(_rich_text, cell.iterfind("{*}is")), None)
+        return next(((None, _rich_text(item), None) for item in cell.iterfind("{*}is")), None)
     if not stored:
         return None
-    if kind == "s":
-        return shared[int(stored)]
-    return float(stored) if kind in ("n", "b") else _unescape(stored)
+    if kind == "n":
+        return float(stored), None, None
+    if kind in ("s", "str"):
+        return None, shared[int(stored)] if kind == "s" else _unescape(stored), None
+    return None, None, str(stored != "0").upper() if kind == "b" else stored
 
 
 def _column_no(address: str) -> int:

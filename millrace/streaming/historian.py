@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.historian import LAYOUTS, ExportKind, ingest_exports
-from millrace.sources.lines import number_lines, stream_text
+from millrace.sources.files import hidden_files, read_hidden
+from millrace.sources.lines import TEXT_FORMAT, number_lines, stream_text
 from millrace.streaming.runner import start
 
 
@@ -20,9 +21,21 @@ def start_folder_watch(
     """Keep the point store current with the exports in a folder, reading each file once.
 
     Files must be moved in whole. They may come in any order: a late file with an earlier name overwrites nothing.
+    Spark does not watch names that begin with ``_`` or ``.``, so those are loaded at the start and with each batch.
     """
+    suffix, loaded = LAYOUTS[kind].suffix, set()
+
+    def load(text: DataFrame) -> None:
+        ingest_exports(text.sparkSession, number_lines(text, source), target, kind, zone)
+
+    def load_hidden(session: SparkSession) -> None:
+        if new := sorted(set(hidden_files(session, source, suffix)) - loaded):
+            load(read_hidden(session, new, TEXT_FORMAT))
+            loaded.update(new)
 
     def handle(batch: DataFrame, _: int) -> None:
-        ingest_exports(batch.sparkSession, number_lines(batch, source), target, kind, zone)
+        load(batch)
+        load_hidden(batch.sparkSession)
 
-    return start(stream_text(spark, source, LAYOUTS[kind].suffix, max_files), handle, target, poll_seconds)
+    load_hidden(spark)
+    return start(stream_text(spark, source, suffix, max_files), handle, target, poll_seconds)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 
 from millrace.functions.times import DAY
-from millrace.schemas import DCS_SIGNALS, LINE_SIGNALS, METER_FIELDS, PRESS_FIELDS, REFINER_FIELDS
+from millrace.schemas import DCS_SIGNALS, LINE_SIGNALS, LINE_TAGS, METER_FIELDS, PRESS_FIELDS, REFINER_FIELDS
 from tests.support import at
 
 BEFORE_EPOCH = datetime(1969, 12, 31, 23, 59, 1, 5, UTC)
@@ -37,6 +37,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "bus_messages": list(maker.messages()),
         "meter_reports": list(maker.meter_reports()),
         **maker.line_and_production(),
+        "press_files": list(maker.press_lines()),
+        "press_ranges": [{"mill_id": 1, "file_name": "a.csv", "first_line": 4, "last_line": 40}],
     }
 
 
@@ -141,6 +143,9 @@ class _Maker:
                     rows += [self.pick(endings) for _ in range(2 * (folder == "line"))]
                     rows = [["banner"], [], ["step", "15s"]] + [["", "x", *row] for row in rows]
                 yield from _lines(rows[:3] if name == "short.csv" else rows, ",", folder, name, mill_id=mill)
+                line_tags = {"a": LINE_TAGS["power_m"], "A": LINE_TAGS["cons_m"], "b": LINE_TAGS["flow_m"]}
+                renamed = [[line_tags.get(cell, cell) for cell in row] for row in rows]
+                yield from _lines(renamed, ",", folder, f"_{mill}{name}", mill_id=3)
 
     def log_lines(self) -> Iterator[dict]:
         serials = ["45363.04166667", "45363.00015625", "61", "60.9", "2958465", "2958465.1", "4.5363e4", "x", ""]
@@ -169,6 +174,12 @@ class _Maker:
             cells = self.mostly(cells, [dict.fromkeys(PRESS_FIELDS, "text")])
             yield {"row_id": row_id, "mill_id": 1, "sample_time": self.mostly(self.time_text(), [None], 0.05), **cells}
 
+    def press_lines(self) -> Iterator[dict]:
+        for name in ("a.csv", "B", "_c.csv"):
+            rows = [[row[column] or "" for column in ("sample_time", *PRESS_FIELDS)] for row in self.press_rows()]
+            rows = [self.mostly(row, [row[:9], [*row, "", "remark"], []]) for row in rows]
+            yield from _lines(rows, ",", "press", name, mill_id=1)
+
     def messages(self) -> Iterator[dict]:
         good = notification()
         unusual = [None, "", "[]", "5", "null", "{}", good[:-3], good + " x", good + good, f"{good},{good}", good + "]"]
