@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_div
-from millrace.functions.times import bucket_no, is_on_grid
+from millrace.functions.times import ALL_TIME, Period, bucket_no, instant, is_on_grid
 from millrace.operators.running import BLOCK_ROWS, last_known, next_known, with_running
 from millrace.session import materialize
 
@@ -50,6 +50,21 @@ def fill_grid(
     )
 
 
+def with_anchors(points: DataFrame, keys: Sequence[str], fields: Sequence[str], step: int, period: Period) -> DataFrame:
+    """The grid points of a period, and on each side of it the nearest point that has a value for each field.
+
+    Filling these gives the same rows within the period as filling the whole series.
+    """
+    on_grid = points.where(is_on_grid("ts", step)).select(*keys, "ts", *fields)
+    if period == ALL_TIME:
+        return on_grid
+    distance = F.unix_micros("ts") - F.unix_micros(instant(period.start or period.end))
+    nearest = [F.min_by(F.struct("ts", *fields), F.when(F.isnotnull(name), F.abs(distance))) for name in fields]
+    sides = on_grid.where(~period.holds("ts")).groupBy(*keys, distance > 0)
+    anchors = sides.agg(F.array_distinct(F.array_compact(F.array(*nearest))).alias("anchors"))
+    return on_grid.where(period.holds("ts")).union(anchors.select(*keys, F.inline("anchors")))
+
+
 def grid_coverage(
     points: DataFrame, keys: Sequence[str], fields: Sequence[str], step: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

@@ -141,9 +141,9 @@ def store_monthly_profile(
     start: Instant | None = None,
     end: Instant | None = None,
 ) -> DataFrame:
-    """Profile signals by month, replacing the stored rows of the months in the period, and return the table."""
-    table = PointTable(spark, target, MONTHLY_PROFILE)
-    table.put(profile_by_month(signal_values(*_read(spark, line, production), signals, Period(start, end))))
+    """Profile signals for every whole month that the period reaches into, and return the stored table."""
+    table, months = PointTable(spark, target, MONTHLY_PROFILE), Period(start, end).whole_months()
+    table.put(profile_by_month(signal_values(*_read(spark, line, production), signals, months)))
     return table.read()
 
 

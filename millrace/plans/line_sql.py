@@ -68,13 +68,19 @@ MONTHLY_ENERGY_PER_TON = f"""
     FROM (SELECT *, round(energy, 9) AS value FROM ({_ENERGY})) GROUP BY 1, 2
 """
 
-MONTHLY_PROFILE = f"""
-    SELECT mill_id, signal_name, date_trunc('month', ts) AS month_start, count(*) AS n_points,
-           avg(value) AS mean_value, median(value) AS median_value,
-           min(value) AS min_value, first(ts ORDER BY value, ts) AS min_ts,
-           max(value) AS max_value, first(ts ORDER BY value DESC, ts) AS max_ts
-    FROM ({_KEY_VALUES}) GROUP BY 1, 2, 3
-"""
+
+def monthly_profile(values: str) -> str:
+    """The profile of rows that have ``mill_id, signal_name, ts, value``."""
+    return f"""
+        SELECT mill_id, signal_name, date_trunc('month', ts) AS month_start, count(*) AS n_points,
+               avg(value) AS mean_value, median(value) AS median_value,
+               min(value) AS min_value, first(ts ORDER BY value, ts) AS min_ts,
+               max(value) AS max_value, first(ts ORDER BY value DESC, ts) AS max_ts
+        FROM ({values}) GROUP BY 1, 2, 3
+    """
+
+
+MONTHLY_PROFILE = monthly_profile(_KEY_VALUES)
 
 HOURLY_SUMS = f"""
     SELECT mill_id, signal_name, date_trunc('hour', ts) AS hour_start, count(*) AS n_points, sum(value) AS sum_value

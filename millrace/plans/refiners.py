@@ -1,6 +1,8 @@
 """The refiner table: fill it from historian exports or point writes, close its gaps, and add energy figures.
 
-Every job here upserts single fields into one table, so each can be rerun for any refiners and period.
+Every job here upserts single fields into one table, so each can be rerun for any refiners and period. A load
+from the historian replaces the values stored when it runs, logged writes included, and is replaced by the logged writes
+that follow those. Interpolated values never displace a measurement, and any measurement displaces them.
 """
 
 from collections.abc import Sequence
@@ -9,25 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.energy import production_rate, pulp_consistency, unit_power
-from millrace.functions.numbers import any_present, to_whole
-from millrace.functions.times import DAY, HOUR, Instant, Period, bucket_start
+from millrace.functions.numbers import any_present, rounded, to_whole
+from millrace.functions.times import DAY, HOUR, SECOND, Instant, Period, bucket_start
 from millrace.operators.columns import drop_empty, to_wide, with_rounded
-from millrace.operators.interpolation import fill_grid, grid_coverage
+from millrace.operators.interpolation import fill_grid, grid_coverage, with_anchors
 from millrace.operators.latest import latest_fields, stamp_of
-from millrace.plans.historian import LAYOUTS, TAG_POINTS, rejected_cells
+from millrace.plans.historian import TAG_POINTS, export_points, point_store
 from millrace.plans.tag_merge import DICTIONARY_FEED
 from millrace.schemas import REFINER_FIELDS, typed
 from millrace.session import scratch_folder
 from millrace.sinks.point_table import PointTable, TableSpec
-from millrace.sinks.quarantine import quarantine_sheet
 from millrace.sources.lines import load_lines
-from millrace.sources.sheets import numeric_cells, read_timed_rows
 from millrace.sources.tables import Source, load_table, read_table, table_path
 
 SERIES = ("mill_id", "refiner")
 POINT = (*SERIES, "ts")
 GRID_SECONDS = 15
-EXPORT_LAYOUT = LAYOUTS["refiner"]
 
 # The refiners that meter their flow and both motors, and the fields that unit power needs.
 METERED_REFINERS = ("LB_A", "LB_B", "LB_C", "NB_A", "NB_C")
@@ -36,16 +35,15 @@ METERED_FIELDS = ("flow_m", "kw1", "kw2")
 # Each unit-power field and the motor power that it comes from.
 UNIT_POWER_FIELDS = {"kw_bu1": "kw1", "kw_bu2": "kw2"}
 
-# Fields that the instruments report in whole numbers.
-WHOLE_FIELDS = ("am2", "flow_s")
+# Fields that are cut to whole numbers in filled rows, and where each keeps a measurement that was cut.
+WHOLE_FIELDS = {"am2": "am2_uncut", "flow_s": "flow_s_uncut"}
 
-# The write_id of values that a job loads or derives; among them the later run wins. Interpolated values have no
-# write_id, so they never displace a measurement and a later measurement always displaces them.
+# The least write_id of values that a job loads or derives; among them the later run wins. Interpolated ones have none.
 JOB_WRITE_ID = 0
 
 REFINER_TABLE = TableSpec(
     f"mill_id bigint, refiner string, ts timestamp, write_id bigint, {typed(REFINER_FIELDS)}, "
-    f"prod double, {typed(UNIT_POWER_FIELDS)}",
+    f"prod double, {typed(UNIT_POWER_FIELDS)}, {typed(WHOLE_FIELDS.values())}",
     keys=POINT,
     precedence=["write_id"],
     per_field=True,
@@ -60,10 +58,15 @@ def merge_writes(writes: DataFrame, fields: Sequence[str] = REFINER_FIELDS) -> D
     return latest_fields(drop_empty(writes, fields), POINT, "write_id", fields)
 
 
-def rename_tags(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Turn export cells into refiner points. Of two tags for one field, the first in the dictionary wins."""
+def refiner_entries(dictionary: DataFrame, refiners: Sequence[str] | None = None) -> DataFrame:
+    """The dictionary entries that name a field of one of the given refiners, by default of any."""
     entries = dictionary.where((F.col("machine") != DICTIONARY_FEED) & F.col("field_name").isin(*REFINER_FIELDS))
-    named = cells.where(F.isnotnull("reading")).join(entries, F.col("tag_id") == F.col("raw_tag"))
+    return entries if refiners is None else entries.where(F.col("machine").isin(*refiners))
+
+
+def rename_tags(cells: DataFrame, entries: DataFrame) -> DataFrame:
+    """Turn tag points into refiner points. Of two tags for one field, the first in the dictionary wins."""
+    named = cells.join(entries, F.col("tag_id") == F.col("raw_tag"))
     precedence = F.struct(F.bitwise_not("entry_id"), *TAG_POINTS.precedence)
     values = named.groupBy("ts", "mill_id", F.col("machine").alias("refiner"), "field_name")
     return to_wide(values.agg(F.max_by("reading", precedence).alias("reading")), POINT, REFINER_FIELDS)
@@ -92,9 +95,20 @@ def energy_report(points: DataFrame, seconds: int, start_name: str, count_name:
     return buckets.agg(F.count("*").alias(count_name), *means)
 
 
-def filled_holes(points: DataFrame) -> DataFrame:
-    """The grid rows that had a hole, with all fields after interpolation."""
-    rows = fill_grid(points, SERIES, REFINER_FIELDS, GRID_SECONDS).where("had_hole").drop("had_hole")
+def measurements(stamped: DataFrame) -> DataFrame:
+    """Stored points as they were measured: without interpolated values, and with cut values restored."""
+    values = {name: F.when(F.isnotnull(stamp_of(name)), F.col(name)) for name in REFINER_FIELDS}
+    for name, uncut in WHOLE_FIELDS.items():
+        was_cut = (F.col(stamp_of(uncut)) == F.col(stamp_of(name))) & (to_whole(rounded(uncut)) == F.col(name))
+        values[name] = F.when(was_cut, F.col(uncut)).otherwise(values[name])
+    return stamped.withColumns(values).where(any_present(REFINER_FIELDS))
+
+
+def filled_holes(points: DataFrame, period: Period) -> DataFrame:
+    """The grid rows of a period that had a hole, with all fields after interpolation."""
+    anchored = with_anchors(points, SERIES, REFINER_FIELDS, GRID_SECONDS, period)
+    grid = fill_grid(anchored, SERIES, REFINER_FIELDS, GRID_SECONDS)
+    rows = grid.where(F.col("had_hole") & period.holds("ts")).drop("had_hole")
     return with_rounded(rows, REFINER_FIELDS).withColumns({name: to_whole(name) for name in WHOLE_FIELDS})
 
 
@@ -132,12 +146,29 @@ def split_exports(
     sheet: int | str | None = None,
 ) -> DataFrame:
     """Store the points of refiner exports per refiner, under the common field names, and return what was written."""
-    rows = read_timed_rows(spark, source, EXPORT_LAYOUT, sheet=sheet).where(Period(start, end).holds("ts"))
-    entries = read_table(spark, dictionary, "tag_dictionary")
-    if refiners is not None:
-        entries = entries.where(F.col("machine").isin(*refiners))
-    points = rename_tags(numeric_cells(rows, EXPORT_LAYOUT), entries)
-    return refiner_table(spark, target).put(_as_job_write(points)).select(*POINT, *REFINER_FIELDS)
+    entries = refiner_entries(read_table(spark, dictionary, "tag_dictionary"), refiners)
+    with export_points(spark, source, target, "refiner", "UTC", sheet) as cells:
+        return _store_renamed(cells.where(Period(start, end).holds("ts")), entries, target)
+
+
+def split_store(
+    spark: SparkSession,
+    store: str,
+    dictionary: Source,
+    target: str,
+    refiners: Sequence[str] | None = None,
+    start: Instant | None = None,
+    end: Instant | None = None,
+) -> DataFrame:
+    """Fill the refiner table from the historian's point store, and return what was written.
+
+    No export is read again, and of the store only the months and tags asked for. Refiners and periods may be split one
+    by one, say two months at a time, in any order or twice.
+    """
+    entries = refiner_entries(read_table(spark, dictionary, "tag_dictionary"), refiners)
+    tags = [tag for (tag,) in entries.select("raw_tag").distinct().collect()]
+    points = point_store(spark, store).read(Period(start, end)).where(F.col("tag_id").isin(tags))
+    return _store_renamed(points, entries, target)
 
 
 def fill_gaps(
@@ -149,12 +180,18 @@ def fill_gaps(
 ) -> DataFrame:
     """Interpolate the stored series on the 15-second grid, and write back and return the rows that had holes.
 
-    Only measured values serve as anchors, so a rerun after a late write corrects the values filled in before.
+    Only measured values serve as anchors, also those outside the period. So a rerun for any period changes nothing,
+    unless a late write has come in, and then corrects the values filled in before.
     """
-    stored = refiner_table(spark, table)
-    points = stored.read(Period(start, end), refiners, stamps=True)
-    measured = points.withColumns({name: F.when(F.isnotnull(stamp_of(name)), F.col(name)) for name in REFINER_FIELDS})
-    written = stored.put(filled_holes(measured.where(any_present(REFINER_FIELDS))))
+    stored, period = refiner_table(spark, table), Period(start, end)
+    measured = measurements(stored.read(only=refiners, stamps=True))
+    # A measurement that gets cut is written back under its own precedence, with its former value beside it.
+    has_fraction = F.greatest(*[F.col(name) % 1 != 0 for name in WHOLE_FIELDS])
+    originals = measured.where(period.holds("ts") & has_fraction).select(
+        *POINT, *map(stamp_of, WHOLE_FIELDS), *[F.col(name).alias(uncut) for name, uncut in WHOLE_FIELDS.items()]
+    )
+    stamps = {field: F.col(stamp_of(name)) for name, uncut in WHOLE_FIELDS.items() for field in (name, uncut)}
+    written = stored.put(filled_holes(measured, period).join(originals, list(POINT), "left"), stamps)
     return written.select(*POINT, *REFINER_FIELDS).withColumns({name: to_whole(name) for name in WHOLE_FIELDS})
 
 
@@ -189,14 +226,21 @@ def add_unit_power(
 def energy_from_exports(
     spark: SparkSession, source: Source, dictionary: Source, target: str, sheet: int | str | None = None
 ) -> DataFrame:
-    """From a folder of refiner exports to stored points with energy figures, and to their hourly report."""
-    rows = read_timed_rows(spark, source, EXPORT_LAYOUT, sheet=sheet)
-    quarantine_sheet(target, "refiner", rows, rejected_cells(rows, EXPORT_LAYOUT))
-    entries = read_table(spark, dictionary, "tag_dictionary")
-    points = with_unit_power(rename_tags(numeric_cells(rows, EXPORT_LAYOUT), entries))
-    points = points.withColumns({name: F.when(is_metered(), F.col(name)) for name in UNIT_POWER_FIELDS})
-    written = refiner_table(spark, target).put(_as_job_write(points))
-    return energy_report(written.where(is_metered()), HOUR, "hour_start")
+    """From a folder of refiner exports to stored points with energy figures, and to their hourly report.
+
+    The figures come from the points as stored, which may also have fields that these exports lack.
+    """
+    split_exports(spark, source, dictionary, target, sheet=sheet)
+    stored = refiner_table(spark, target)
+    points = with_unit_power(stored.read_touched(SERIES, SECOND))
+    figures = [F.when(is_metered(), F.col(name)).alias(name) for name in UNIT_POWER_FIELDS]
+    stored.put(_as_job_write(points.select(*POINT, "prod", *figures)))
+    return energy_report(points.where(is_metered()), HOUR, "hour_start")
+
+
+def _store_renamed(cells: DataFrame, entries: DataFrame, target: str) -> DataFrame:
+    written = refiner_table(cells.sparkSession, target).override(_as_job_write(rename_tags(cells, entries)))
+    return written.select(*POINT, *REFINER_FIELDS)
 
 
 def _as_job_write(points: DataFrame) -> DataFrame:

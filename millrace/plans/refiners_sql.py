@@ -57,13 +57,19 @@ def energy_report(points: str, unit: str, count_name: str) -> str:
     """
 
 
-REFINER_SPLIT = f"""
-    SELECT mill_id, machine AS refiner, ts,
-           {each("arg_min(reading, entry_id) FILTER (field_name = '@') AS @", REFINER_FIELDS)}
-    FROM ({REFINER_EXPORT_POINTS}) JOIN tag_dictionary ON tag_id = raw_tag
-    WHERE machine <> 'ONP' AND field_name IN ({each("'@'", REFINER_FIELDS)})
-    GROUP BY 1, 2, 3
-"""
+
+def refiner_rows(tag_points: str) -> str:
+    """Tag points by refiner, under the common field names."""
+    return f"""
+        SELECT mill_id, machine AS refiner, ts,
+               {each("arg_min(reading, entry_id) FILTER (field_name = '@') AS @", REFINER_FIELDS)}
+        FROM ({tag_points}) JOIN tag_dictionary ON tag_id = raw_tag
+        WHERE machine <> 'ONP' AND field_name IN ({each("'@'", REFINER_FIELDS)})
+        GROUP BY 1, 2, 3
+    """
+
+
+REFINER_SPLIT = refiner_rows(REFINER_EXPORT_POINTS)
 
 FILLED_HOLES = f"""
     SELECT * REPLACE (TRY_CAST(trunc(am2) AS BIGINT) AS am2, TRY_CAST(trunc(flow_s) AS BIGINT) AS flow_s)

@@ -26,7 +26,7 @@ from millrace.plans import (
 )
 from millrace.plans.maintenance import read_quarantine, read_result, read_stored
 from millrace.schemas import METER_FIELDS
-from millrace.sinks.exports import export_folder, read_export
+from millrace.sinks.exports import read_export
 from millrace.sources.lines import load_lines
 from millrace.sources.notifications import from_broker_records
 from millrace.sources.tables import table_path
@@ -60,6 +60,33 @@ def test_filled_values_give_way_to_late_measurements(spark, target):
     assert [kw1 for *_, kw1 in rows_of(read_stored(spark, target), "refiner", "ts", "kw1")] == [0, 99, 5, 10, 3, 0, 2]
 
 
+def test_periods_of_gap_filling_add_up_to_one_run_and_a_rerun_changes_nothing(spark, target):
+    writes = [(1, "LB_A", 0, {"kw1": 0}), (2, "LB_A", 15, {"am2": 0.5}), (3, "LB_A", 60, {"kw1": 40, "am2": 5})]
+    refiners.load_writes(spark, refiner_writes(spark, *writes), target)
+    assert rows_of(refiners.fill_gaps(spark, target, start=at(45)), "ts") == [(at(45),)]
+    for period in ({"end": at(44)}, {}, {"start": at(20), "end": at(40)}):
+        refiners.fill_gaps(spark, target, **period)
+        assert rows_of(read_stored(spark, target), "kw1", "am2") == [(0, None), (10, 0), (20, 2), (30, 3), (40, 5)]
+
+
+def test_a_load_replaces_logged_writes_and_its_figures_follow_the_stored_point(spark, target):
+    refiners.load_writes(spark, refiner_writes(spark, (9, "LB_A", 0, {"flow_m": 1000, "kw1": 480})), target)
+    export = ["", "", "", ",,time,flow", ",,2024-03-12 00:00:00,2000", "end"]
+    lines = frame(spark, "historian_files", [(1, "refiner", "a.csv", *line) for line in enumerate(export)])
+    refiners.energy_from_exports(spark, lines, frame(spark, "tag_dictionary", [(1, "LB_A", "flow", "flow_m")]), target)
+    assert rows_of(read_stored(spark, target), "flow_m", "prod", "kw_bu1") == [(2000, 80, 100)]
+    for write_id, flow in ((8, 2000), (10, 5)):
+        refiners.load_writes(spark, refiner_writes(spark, (write_id, "LB_A", 0, {"flow_m": 5})), target)
+        assert rows_of(read_stored(spark, target), "flow_m") == [(flow,)]
+
+
+def test_a_profile_for_part_of_a_month_changes_nothing(spark, odd_dir, target):
+    sources = table_path(odd_dir, "line_points"), table_path(odd_dir, "production_points")
+    whole = line.store_monthly_profile(spark, *sources, target)
+    again = line.store_monthly_profile(spark, *sources, target, start="2023-03-01 05:00", end="2023-05-01")
+    assert_same_rows(again, whole)
+
+
 def test_energy_figures_are_added_beside_the_measurements_and_follow_corrections(spark, target):
     writes = [(1, "LB_A", 0, {"flow_m": 1, "kw1": 300, "am1": 7}), (2, "LB_A", 15, {"flow_m": 1})]
     for batch in (writes, [(3, "LB_A", 0, {"flow_m": 1250})]):
@@ -143,7 +170,7 @@ def test_approximate_spearman_is_close_to_the_exact_one(spark, odd_dir):
 def test_a_correlation_report_is_written_strongest_first(spark, odd_dir, target):
     source = table_path(odd_dir, "line_points")
     correlations.report_line_correlation(spark, source, target, "flow_m", ["temp_m", "gap_m", "vib_m"], seconds=7_200)
-    files = sorted(Path(export_folder(spark, target)).glob("*.csv"))
+    files = sorted(Path(target).glob("*.csv"))
     rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
     order = [(row["mill_id"], row["pearson_rank"]) for row in rows]
     assert order == [(mill, rank) for mill in "12345" for rank in "123"]
