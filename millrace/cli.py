@@ -3,9 +3,10 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import NoneType
 from typing import Any, Literal, get_args, get_origin
 
@@ -73,6 +74,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return {**option, "choices": get_args(parameter.annotation)}
     if Sequence[str] in kinds:
         return {**option, "nargs": "+"}
+    if Mapping[str, str] in kinds:
+        return {**option, "type": json.loads, "metavar": "JSON"}
 
     def value(text: str) -> Any:
         if text == "none" and NoneType in kinds:

@@ -3,16 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import all_finite, floor_div
-from millrace.functions.times import MINUTE, Instant
-from millrace.operators.columns import with_rounded
+from millrace.functions.numbers import all_finite, floor_div, to_number
+from millrace.functions.times import MINUTE, Instant, parse_time
+from millrace.operators.columns import evaluate_once, with_rounded
 from millrace.operators.latest import latest_rows
 from millrace.operators.running import number_rows
 from millrace.operators.series import bucket_means
 from millrace.schemas import DCS_SIGNALS, TABLE_SCHEMAS, typed
-from millrace.session import scratch_folder
+from millrace.session import cached, materialize, scratch_folder
 from millrace.sinks.exports import export_csv
 from millrace.sinks.point_table import PointTable, TableSpec
+from millrace.sinks.quarantine import quarantine_cells
+from millrace.sources.lines import FILE_KEYS
+from millrace.sources.sheets import read_rows, with_header
 from millrace.sources.tables import Source, load_table, read_csv, read_table, table_path
 
 # Below these values of press inflow and disperser power the line stands still.
@@ -22,6 +25,17 @@ DUMP_POINTS = TableSpec(
     f"mill_id bigint, ts timestamp, row_id bigint, {typed(DCS_SIGNALS)}", keys=["mill_id", "ts"], precedence=["row_id"]
 )
 
+# A dump as the plant's database exports it has no ids, so a row's line in its file serves as its row_id.
+RAW_DUMP_POINTS = TableSpec(f"{DUMP_POINTS.schema}, file_name string", DUMP_POINTS.keys, ["file_name", "row_id"])
+RAW_HEADINGS = ["TIMESTAMP", *(name.upper() for name in DCS_SIGNALS)]
+
+# How such a dump spells that it has no value.
+_NO_VALUE = r"(?i)\A(|nan|[+-]?inf(inity)?)\z"
+
+
+class IncompleteHeaderError(ValueError):
+    """A dump does not name its time or one of the signals."""
+
 
 def is_running() -> Column:
     """Whether a row is complete and was taken while press and disperser were running."""
@@ -59,16 +73,28 @@ def positional_slices(dump: DataFrame, slices: int = 5) -> DataFrame:
 def split_sorted(spark: SparkSession, source: Source, target: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Sort a CSV dump by time into files of ``rows_per_file`` rows, and return where every row went.
 
-    File ``n`` is named ``part-0000n-*.csv``. A rerun replaces the export.
+    File ``n`` is named ``part-0000n-*.csv``. A rerun replaces the export. Only the keys are numbered; the wide rows
+    find their file among the first keys of the files, and are shuffled once.
     """
     dump = read_csv(spark, source, TABLE_SCHEMAS["dcs_dump"]).drop("arrived_at")
-    rows = number_rows(dump, [], [F.col("ts").asc_nulls_last(), "row_id"]).withColumns(
+    order = [F.col("ts").asc_nulls_last(), F.col("row_id")]
+    places = number_rows(materialize(dump.select("row_id", "mill_id", "ts")), [], order).withColumns(
         {"file_no": floor_div("row_no", rows_per_file), "row_in_file": F.col("row_no") % rows_per_file}
     )
-    n_files = (rows.agg(F.max("file_no")).first()[0] or 0) + 1
-    files = rows.repartitionById(n_files, F.col("file_no").cast("int")).sortWithinPartitions("row_no")
+    key = F.array(F.coalesce(F.unix_micros("ts"), F.lit(2**63 - 1)), "row_id")
+    first_keys = sorted(first for (first,) in places.where(F.col("row_in_file") == 0).select(key).collect())
+    files = dump.repartitionById(max(len(first_keys), 1), _last_not_after(first_keys, key)).sortWithinPartitions(*order)
     export_csv(files.select("mill_id", "ts", *DCS_SIGNALS), target)
-    return rows.select("row_id", "mill_id", "ts", "file_no", "row_in_file")
+    return places.drop("row_no", "n_rows")
+
+
+def _last_not_after(borders: list[list[int]], key: Column) -> Column:
+    """The position of the last of the sorted borders that is not after ``key``, by binary search."""
+    if len(borders) < 2:
+        return F.lit(0)
+    known = F.expr(f"array({', '.join(f'array({micros}L, {row_id}L)' for micros, row_id in borders)})")
+    steps = F.lit([1 << power for power in reversed(range(len(borders).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(known, at + step) <= key, step).otherwise(0))
 
 
 def load_dump(spark: SparkSession, source: Source, target: str) -> DataFrame:
@@ -78,6 +104,47 @@ def load_dump(spark: SparkSession, source: Source, target: str) -> DataFrame:
     return table.read().drop(*DUMP_POINTS.precedence)
 
 
+def load_raw_dumps(
+    spark: SparkSession, source: Source, target: str, mill: int | None = None, zone: str = "UTC"
+) -> DataFrame:
+    """Load the complete running rows of CSV dumps as the plant's database exports them, and return the stored points.
+
+    Each file is read by its own header, which must name TIMESTAMP and the signals in upper case, or nothing is loaded.
+    ``mill`` overrides the mill that a file's path tells. Of the rows for one time, the last file name and line win.
+    Bad times and text in place of a value are quarantined. Downsampling, correlation and forecasts accept ``target``.
+    """
+    rows = read_rows(spark, source, strip_return=True)
+    missing = F.array_except(F.lit(RAW_HEADINGS), "cells").alias("missing")
+    headers = rows.where(F.col("line_no") == 0).select(*FILE_KEYS, missing)
+    if bad := headers.where(F.size("missing") > 0).orderBy(*FILE_KEYS).first():
+        raise IncompleteHeaderError(f"{bad.file_name} of mill {bad.mill_id} lacks {', '.join(bad.missing)}")
+
+    table, mill_id = PointTable(spark, target, RAW_DUMP_POINTS), F.coalesce(F.lit(mill), "mill_id")
+    with cached(_parse_raw(rows, zone).withColumn("mill_id", mill_id)) as parsed:
+        cells = parsed.select(*FILE_KEYS, "line_no", "ts", F.inline("unread"))
+        quarantine_cells(target, "dump", cells.where(~F.col("text").rlike(_NO_VALUE)), F.lit(True))
+        table.upsert(parsed.where(F.col("is_filled") & is_running()).withColumnRenamed("line_no", "row_id"))
+    return table.read().drop("file_name").withColumnRenamed("row_id", "line_no")
+
+
+def _parse_raw(rows: DataFrame, zone: str) -> DataFrame:
+    """Each data row's ``ts`` and signals, whether it ``is_filled``, and the cells that stayed ``unread``."""
+    names = ["ts", *DCS_SIGNALS]
+    positions = F.transform(F.lit(RAW_HEADINGS), lambda heading: (F.array_position("header", heading) - 1).cast("int"))
+    cell_nos = [F.col("positions")[number] for number in range(len(names))]
+    texts = [F.get("cells", cell_no) for cell_no in cell_nos]
+    values = [parse_time(texts[0], zone, fraction=True), *map(to_number, texts[1:])]
+    parsed = evaluate_once(with_header(rows, 0, positions=positions), **dict(zip(names, values, strict=True)))
+    is_filled = F.size(F.array_remove(F.slice("cells", 1, F.size("header")), "")) == F.size("header")
+    unread = [
+        F.when(F.isnull(name), F.struct(cell_no.alias("cell_no"), text.alias("text")))
+        for name, cell_no, text in zip(names, cell_nos, texts, strict=True)
+    ]
+    return parsed.select(
+        *FILE_KEYS, "line_no", *names, is_filled.alias("is_filled"), F.array_compact(F.array(*unread)).alias("unread")
+    )
+
+
 def export_downsampled(
     spark: SparkSession, source: Source, target: str, seconds: int = MINUTE, origin: Instant | None = None
 ) -> DataFrame:

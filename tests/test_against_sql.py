@@ -16,6 +16,8 @@ from millrace.plans import (
     historian,
     historian_sql,
     line,
+    line_exports,
+    line_exports_sql,
     line_sql,
     machine_logs,
     machine_logs_sql,
@@ -60,6 +62,7 @@ RESTATEMENTS = {
     line.line_kwh_per_ton: line_sql.ENERGY_PER_TON,
     line.kwh_per_ton_monthly: line_sql.MONTHLY_ENERGY_PER_TON,
     line.monthly_profile: line_sql.MONTHLY_PROFILE,
+    line_exports.line_points_from_sheets: line_exports_sql.NAMED_LINE_POINTS,
     line.hourly_sum: line_sql.HOURLY_SUMS,
     line.hourly_power_production: line_sql.HOURLY_POWER_PRODUCTION,
     line.hourly_temperature_production: line_sql.HOURLY_TEMPERATURE_PRODUCTION,

@@ -10,12 +10,24 @@ import pytest
 from pyspark.errors import PythonException
 
 from millrace.functions.times import HOUR
-from millrace.plans import bulk, dump, dump_sql, historian, machine_logs, refiners, wire_press
+from millrace.plans import (
+    bulk,
+    dump,
+    dump_sql,
+    historian,
+    line,
+    line_exports,
+    line_exports_sql,
+    machine_logs,
+    refiners,
+    refiners_sql,
+    wire_press,
+    wire_press_sql,
+)
 from millrace.plans.maintenance import read_quarantine, read_stored
 from millrace.schemas import DCS_SIGNALS
-from millrace.sinks.exports import export_folder
-from millrace.sources.lines import read_lines
-from millrace.sources.tables import CSV_WRITE_OPTIONS, load_table
+from millrace.sources.lines import load_lines, read_lines
+from millrace.sources.tables import CSV_WRITE_OPTIONS, load_table, table_path
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, write_files
 
 BANNER = "export\n\nstep,15s\n"
@@ -58,6 +70,14 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path,
     assert rows_of(read_lines(spark, write_files(tmp_path / "my exports", files))) == expected
 
 
+def test_files_are_chosen_by_their_ending_alone(spark, tmp_path):
+    names = ["_a b+%.csv", ".b.csv", "_old/c.csv", "_d=1.csv", "e.csv"]
+    others = {"_f.txt": "no", "_temporary/0/g.csv": "no", "file_name=h%3A/i.csv": "h:i.csv"}
+    source = write_files(tmp_path / "in", {**{f"mill_id=2/{name}": name for name in names}, **others})
+    found = rows_of(read_lines(spark, source, ".csv"), "mill_id", "file_name", "line_text")
+    assert found == [(0, "h:i.csv", "h:i.csv"), *sorted((2, name, name) for name in names)]
+
+
 def test_refiner_exports_are_upserted_and_their_junk_quarantined(spark, tmp_path, target):
     later = BANNER + ",,time,a,,b\n,,2024-03-12 00:00:00,1,9,Shutdown\n,,soon,2,9,2\n,,2024-03-12 00:00:15,x,9,3\nend"
     earlier = BANNER + ",,time,b,a\n,,2024-03-12 00:00:00,5,6\n,,2024-03-12 00:00:30,7,7\n"
@@ -143,12 +163,57 @@ def test_energy_report_straight_from_refiner_workbooks(spark, tmp_path, target):
     assert rows_of(read_quarantine(spark, target), "text") == [("oops",)]
 
 
+def test_workbook_exports_tell_cell_types_apart_and_survive_damaged_files(spark, tmp_path, target):
+    data = [["time", "a", 7, "b"], [45363 - 1462, 1, 2, " 3 "], ["43901", 4], [2957004, 5]]
+    odd_row = '<row><c r="C8"><v>43901.5</v></c><c t="b"><v>1</v></c><c/><c t="e"><v>#N/A</v></c></row>'
+    rows = sheet_xml([], [], [], *[["", "", *row] for row in data]) + odd_row + sheet_xml([" "], [])
+    files = {"_a.xlsx": workbook(rows, from_1904=True), "~$a.xlsx": b"lock", "cut.xlsx": workbook(rows + "<row>")}
+    points = historian.ingest_exports(spark, write_files(tmp_path / "in", files), target, "refiner", sheet=1)
+    assert rows_of(points) == [(0, "a", at(0), 1.0), (0, "b", at(0), 3.0)]
+    assert rows_of(read_quarantine(spark, target), "file_name", "line_no", "reason") == [
+        ("_a.xlsx", 5, "bad_time"),
+        ("_a.xlsx", 6, "bad_time"),
+        ("_a.xlsx", 7, "bad_value"),
+        ("_a.xlsx", 7, "bad_value"),
+        ("cut.xlsx", None, "unreadable_file"),
+        ("~$a.xlsx", None, "unreadable_file"),
+    ]
+
+
+def test_splitting_the_store_in_parts_equals_splitting_the_exports(spark, odd_dir, tmp_path, target):
+    store, dictionary = str(tmp_path / "store"), table_path(odd_dir, "tag_dictionary")
+    historian.ingest_exports(spark, load_lines(spark, odd_dir, "historian_files", "refiner"), store, "refiner")
+    for part in ({"start": at(HOUR)}, {"end": at(HOUR - 1)}, {"refiners": ["LB_A"]}):
+        written = refiners.split_store(spark, store, dictionary, target, **part)
+    assert set(rows_of(written, "refiner")) == {("LB_A",)}
+    assert_same_rows(read_stored(spark, target).select(written.columns), run_sql(refiners_sql.REFINER_SPLIT, odd_dir))
+
+
+def test_line_exports_feed_the_profile_and_the_line_jobs(spark, odd_dir, tmp_path, target):
+    sources = [load_lines(spark, odd_dir, "historian_files", folder) for folder in ("plain", "line")]
+    expected = run_sql(line_exports_sql.PROFILE_OF_EXPORTS, odd_dir)
+    assert "kwh_per_ton" in expected["signal_name"].to_pylist()
+    for period in ({}, {"start": at(HOUR), "end": at(HOUR + 30)}):
+        assert_same_rows(line_exports.profile_line_exports(spark, *sources, target, **period), expected)
+
+    wide, production = str(tmp_path / "wide"), table_path(odd_dir, "production_points")
+    line_exports.build_line_points(spark, f"{target}/points", wide)
+    assert_same_rows(line.store_monthly_profile(spark, wide, production, target, ["power_m"]), expected)
+
+
 def test_press_files_by_line_range(spark, tmp_path, target):
     lines = ["heading", "2024-03-12 00:00:00,4..2,4...2" + ",1" * 7 + ",remark", "2024-03-12 08:00:00," + ",1" * 8]
     source = write_files(tmp_path / "in", {"press.csv": "\n".join([*lines, "2024-03-12 16:00:00" + ",1" * 9])})
     samples = wire_press.ingest_press_files(spark, source, target, last_line=2)
     assert rows_of(samples) == [(0, at(0), 4.2, None, *[1.0] * 7)]
-    assert rows_of(read_quarantine(spark, target), "column_name", "text") == [("in_conce_m", "4...2")]
+    assert rows_of(read_quarantine(spark, target), "line_no", "cell_no", "text") == [(1, 2, "4...2")]
+
+
+def test_press_files_may_be_loaded_one_by_one_in_any_order(spark, odd_dir, target):
+    lines, ranges = load_table(spark, odd_dir, "press_files"), table_path(odd_dir, "press_ranges")
+    for name in ("_c.csv", "a.csv", "B", "_c.csv"):
+        samples = wire_press.ingest_press_files(spark, lines.where(lines.file_name == name), target, ranges)
+    assert_same_rows(samples, run_sql(wire_press_sql.PRESS_FILE_SAMPLES, odd_dir))
 
 
 def test_each_dataset_is_stored_by_itself(spark, tmp_path, target):
@@ -182,7 +247,7 @@ def test_a_dump_is_split_into_numbered_sorted_files_of_equal_length(spark, odd_d
     expected = run_sql("SELECT row_id, dc1_lev FROM dcs_dump ORDER BY ts NULLS LAST, row_id", odd_dir).to_pydict()
     assert places == [(*divmod(position, 150), row_id) for position, row_id in enumerate(expected["row_id"])]
 
-    paths = sorted(Path(export_folder(spark, target)).glob("*.csv"))
+    paths = sorted(Path(target).glob("*.csv"))
     files = [list(csv.DictReader(path.read_text().splitlines())) for path in paths]
     assert [path.name[:10] for path in paths] == ["part-00000", "part-00001", "part-00002"]
     assert [len(rows) for rows in files] == [150, 150, 100]
@@ -194,3 +259,19 @@ def test_a_dump_is_split_into_numbered_sorted_files_of_equal_length(spark, odd_d
 def test_loading_a_dump_twice_changes_nothing(spark, odd_dir, dump_csv, target):
     dump.load_dump(spark, dump_csv, target)
     assert_same_rows(dump.load_dump(spark, dump_csv, target), run_sql(dump_sql.RUNNING_POINTS, odd_dir))
+
+
+def test_a_raw_dump_needs_no_ids_and_feeds_the_downsampling(spark, tmp_path, target):
+    header = ",".join([*reversed(dump.RAW_HEADINGS), "_ARRIVAL_TIME"])
+    rows = [(100, "00", "x"), (200, "00", "x"), (99.9, "00", "x"), (300, "00", ""), (400, "00.500000", "x")]
+    lines = [f"{value}," * 23 + f"2024-03-12 09:00:{second},{arrival}" for value, second, arrival in rows]
+    source = write_files(tmp_path / "in", {"a.csv": "\r\n".join([header, *lines, "NaN,oops," + lines[0][8:]])})
+    for _ in range(2):
+        points = dump.load_raw_dumps(spark, source, target, mill=4, zone="+09:00")
+    assert rows_of(points, "mill_id", "ts", "line_no", "hs_stm") == [(4, at(0), 2, 200), (4, at(0.5), 5, 400)]
+    assert rows_of(read_quarantine(spark, target), "line_no", "cell_no", "text") == [(6, 1, "oops")]
+    assert rows_of(dump.export_downsampled(spark, target, str(tmp_path / "means")), "mean_hs_stm") == [(300,)]
+
+    write_files(tmp_path / "in", {"b.csv": header.replace("HS_STM", "hs_stm")})
+    with pytest.raises(dump.IncompleteHeaderError, match="b.csv of mill 0 lacks HS_STM"):
+        dump.load_raw_dumps(spark, source, target)
