@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import to_number, to_whole
 from millrace.functions.times import SECOND, Instant, Period, bucket_start, instant
 from millrace.operators.columns import evaluate_once, to_wide
+from millrace.operators.series import stack
 from millrace.plans.dump import downsample, is_running
 from millrace.schemas import DCS_SIGNALS, TABLE_SCHEMAS, typed
-from millrace.session import broadcast_if_small, materialize, scratch_folder
+from millrace.session import broadcast_if_small, cached, materialize, scratch_folder
 from millrace.sinks.folders import Versions
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sinks.quarantine import quarantine_table
@@ -70,22 +71,24 @@ def complete_seconds(named: DataFrame) -> DataFrame:
     return rows.join(newest_times(rows, ["mill_id"], "ts"), ["mill_id", "ts"], "left_anti")
 
 
-def rejected_readings(readings: DataFrame, entries: DataFrame | None = None) -> DataFrame:
-    """The readings that a merge cannot use, with the ``reason``; with dictionary entries, unknown tags too."""
-    reason = (
-        F.when(F.isnull("ts"), "no_time")
-        .when(F.isnull("tag_id"), "no_tag")
-        .when(F.isnull(to_number("tag_value")), "bad_value")
-    )
+def classify_readings(readings: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """Add each row's ``reading`` and ``second``, and the ``reason`` if a merge cannot use it.
+
+    With dictionary entries, their columns are added too, and an unknown tag is such a reason.
+    """
+    reason = F.when(F.isnull("ts"), "no_time").when(F.isnull("tag_id"), "no_tag").when(F.isnull("reading"), "bad_value")
     if entries is not None:
         readings = readings.join(entries, "tag_id", "left")
         reason = reason.when(F.isnull("field_name"), "unknown_tag")
-    return evaluate_once(readings, reason=reason).where(F.isnotnull("reason"))
+    parsed = evaluate_once(readings, reading=to_number("tag_value"))
+    return parsed.withColumns({"second": bucket_start("ts", SECOND), "reason": reason})
 
 
-def quarantine_readings(readings: DataFrame, target: str, entries: DataFrame | None = None) -> None:
-    """Record the rejected readings beside the target, each once however often it is delivered."""
-    quarantine_table(readings.sparkSession, target, READING_QUARANTINE).upsert(rejected_readings(readings, entries))
+def quarantine_readings(classified: DataFrame, target: str) -> DataFrame:
+    """Record the readings that have a ``reason`` beside the target, each once, and return the others."""
+    rejected = classified.where(F.isnotnull("reason"))
+    quarantine_table(classified.sparkSession, target, READING_QUARANTINE).upsert(rejected)
+    return classified.where(F.isnull("reason"))
 
 
 def find_collisions(readings: DataFrame, dictionary: DataFrame, feed: str = DICTIONARY_FEED) -> DataFrame:
@@ -117,22 +120,40 @@ def merge_increment(
     """Append the complete seconds after each mill's latest stored one, and return the whole table.
 
     Stored rows never change, so a reading that comes late for a stored second is lost; ``late_readings`` lists those
-    at risk and the streaming merge takes them in. A run's rows appear all at once or not at all. Readings before
-    ``start`` are not even read, which keeps a run cheap on a long history.
+    at risk and the streaming merge takes them in. A run's rows appear all at once or not at all, together with each
+    mill's latest stored second. Readings before the earliest of those are only looked at to find new mills, and those
+    before ``start`` not at all.
     """
     runs = Versions(spark, target)
     previous = runs.latest()
     arrived = Period(end=arrived_before, closed="start").holds("arrived_at")
     readings = read_table(spark, source, "tag_readings").where(arrived & Period(start).holds("ts"))
+    marks = [runs.read_table("marks")] if previous else []
     if previous:
-        marks = runs.read_all(INCREMENT_SCHEMA).groupBy("mill_id").agg(F.max("ts").alias("stored_until"))
-        readings = readings.join(broadcast_if_small(marks), "mill_id", "left")
-        readings = readings.where(F.isnull("stored_until") | (bucket_start("ts", SECOND) > F.col("stored_until")))
+        readings = after_marks(readings.where(F.col("feed") == feed), *marks)
     rows = complete_seconds(named_readings(readings, read_table(spark, dictionary, "tag_dictionary"), feed))
     run_no = previous.manifest["run_no"] + 1 if previous else 1
-    rows = rows.select("mill_id", "ts", F.lit(run_no).alias("run_no"), *DCS_SIGNALS)
-    runs.publish(rows.write.parquet, based_on=previous, run_no=run_no)
-    return runs.read_all(INCREMENT_SCHEMA)
+
+    def write(folder: str) -> None:
+        rows.select("mill_id", "ts", F.lit(run_no).alias("run_no"), *DCS_SIGNALS).write.parquet(f"{folder}/rows")
+        stack(rows, *marks).groupBy("mill_id").agg(F.max("ts").alias("ts")).write.parquet(f"{folder}/marks")
+
+    runs.publish(write, based_on=previous, run_no=run_no)
+    return runs.read_all("rows", INCREMENT_SCHEMA)
+
+
+def after_marks(readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """The readings after each mill's marked second (``ts``), and all of a mill without a mark.
+
+    A join alone would not reach the scan, so the earliest mark and the new mills also become a literal filter.
+    """
+    if (earliest := marks.agg(F.min(F.unix_seconds("ts"))).first()[0]) is None:
+        return readings
+    is_recent = F.col("ts") >= F.timestamp_seconds(F.lit(earliest + 1))
+    new_mills = readings.where(~is_recent).select("mill_id").distinct().join(marks, "mill_id", "left_anti")
+    readings = readings.where(is_recent | F.col("mill_id").isin([mill for (mill,) in new_mills.collect()]))
+    readings = readings.join(broadcast_if_small(marks.withColumnRenamed("ts", "stored_until")), "mill_id", "left")
+    return readings.where(F.isnull("stored_until") | (bucket_start("ts", SECOND) > F.col("stored_until")))
 
 
 def backfill_archive(
@@ -149,12 +170,11 @@ def backfill_archive(
     first, stop = (F.timestamp_seconds(F.unix_seconds(instant(bound)) + 1) for bound in (start, end))
     in_period = (F.col("ts") >= first) & (F.col("ts") < stop)
     readings = read_table(spark, source, "tag_readings").where(F.col("feed") == feed)
-    dictionary = read_table(spark, dictionary, "tag_dictionary")
-    quarantine_readings(readings.where(in_period | F.isnull("ts")), target, feed_entries(dictionary, feed))
-
-    rows = merge_seconds(named_readings(readings.where(in_period), dictionary, feed))
+    entries = feed_entries(read_table(spark, dictionary, "tag_dictionary"), feed)
     table = PointTable(spark, target, ARCHIVE)
-    table.put(rows.withColumns({name: to_whole(name) for name in DCS_SIGNALS}))
+    with cached(classify_readings(readings.where(in_period | F.isnull("ts")), entries)) as classified:
+        rows = merge_seconds(quarantine_readings(classified, target))
+        table.put(rows.withColumns({name: to_whole(name) for name in DCS_SIGNALS}))
     return table.read()
 
 

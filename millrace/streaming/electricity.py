@@ -11,8 +11,8 @@ from millrace.operators.latest import latest_rows
 from millrace.operators.running import BLOCK_ROWS, last_known, number_rows, with_running
 from millrace.operators.series import stack
 from millrace.schemas import METER_FIELDS, TABLE_SCHEMAS, typed
-from millrace.session import materialize, scratch_folder
-from millrace.sinks.folders import Versions
+from millrace.session import broadcast_if_small, materialize, scratch_folder
+from millrace.sinks.folders import HadoopPath, write_once
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sinks.quarantine import quarantine_table
 from millrace.sources.notifications import (
@@ -60,42 +60,50 @@ METER_POINTS = TableSpec(
     per_field=True,
 )
 
+# A message that opens a cycle has the number of messages that it stands for, and the cycle's time if that is known.
+CYCLE_MESSAGES = "gateway string, received_at timestamp, message_id bigint, n_messages bigint, elapsed_us bigint"
+
 OUTBOX_SCHEMA = "message_id bigint, reply_topic string, rqi string, rsc int, body string"
 
 
 def store_notifications(messages: DataFrame, target: str) -> DataFrame:
     """Upsert the points of a batch of messages and quarantine the malformed ones; return the valid messages."""
-    spark, parsed = messages.sparkSession, materialize(parse_messages(messages))
-    malformed = parsed.where(~F.col("reason").isin(*OTHER_TRAFFIC))
-    quarantine_table(spark, target, MESSAGE_QUARANTINE).put(malformed)
+    spark, is_malformed = messages.sparkSession, ~F.col("reason").isin(*OTHER_TRAFFIC)
+    parsed = materialize(parse_messages(messages).withColumn("payload", F.when(is_malformed, F.col("payload"))))
+    quarantine_table(spark, target, MESSAGE_QUARANTINE).put(parsed.where(is_malformed))
     valid = parsed.where(F.isnull("reason"))
     PointTable(spark, target, LOAD_POINTS).upsert(valid)
     return valid
 
 
 def measure_cycles(
-    notifications: DataFrame, open_cycles: DataFrame, loads: int = LOADS_PER_CYCLE, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """The cycles after a batch of notifications: the open ones, continued, and those that start in the batch.
+    notifications: DataFrame, carried: DataFrame, loads: int = LOADS_PER_CYCLE
+) -> tuple[DataFrame, DataFrame]:
+    """The cycles that a batch of notifications continues or starts, and the messages to carry over to the next batch.
 
-    An open cycle takes part as its starting message, standing for all the messages that it already has.
+    Messages received at one time may be cut apart in any order. So each gateway's latest ones are carried over and
+    ordered again with the next batch, together with the cycle that was open before them. That cycle takes part as its
+    starting message, standing for all the messages that it already has.
     """
     fresh = notifications.select("gateway", *RECEIPT_ORDER, F.when(is_main_load(), 1).alias("n_messages"))
-    resumed = open_cycles.withColumnsRenamed({"started_at": "received_at", "start_message_id": "message_id"})
-    rows = number_rows(materialize(stack(fresh, resumed)), ["gateway"], RECEIPT_ORDER)
-
-    opening = F.struct(
-        F.col("message_id").alias("start_message_id"),
-        F.col("received_at").alias("started_at"),
-        (F.col("row_no") - F.col("n_messages")).alias("before_first"),
-    )
+    rows = number_rows(materialize(stack(fresh, carried)), ["gateway"], RECEIPT_ORDER)
+    latest = broadcast_if_small(rows.groupBy("gateway").agg(F.max("received_at").alias("latest")))
+    rows = rows.join(latest, "gateway").withColumn("is_settled", F.col("received_at") < F.col("latest"))
+
+    opening = F.struct(*RECEIPT_ORDER, (F.col("row_no") - F.col("n_messages")).alias("before_first"))
     cycle = {"cycle": last_known(F.when(F.isnotnull("n_messages"), opening))}
-    rows = with_running(rows, ["gateway"], ["row_no"], cycle, floor_div("row_no", block_rows))
+    members = with_running(rows, ["gateway"], ["row_no"], cycle, floor_div("row_no", BLOCK_ROWS))
 
     position = F.col("row_no") - F.col("cycle.before_first")
-    elapsed = F.when(position == loads, F.unix_micros("received_at") - F.unix_micros("cycle.started_at"))
-    cycles = rows.where(F.isnotnull("cycle")).groupBy("gateway", "cycle.start_message_id", "cycle.started_at")
-    return cycles.agg(F.max(position).alias("n_messages"), F.max(F.coalesce("elapsed_us", elapsed)).alias("elapsed_us"))
+    elapsed = F.when(position == loads, F.unix_micros("received_at") - F.unix_micros("cycle.received_at"))
+    measures = F.max(position).alias("n_messages"), F.max(F.coalesce("elapsed_us", elapsed)).alias("elapsed_us")
+    part = ["gateway", "cycle.received_at", "cycle.message_id", "is_settled"]
+    parts = materialize(members.where(F.isnotnull("cycle")).groupBy(*part).agg(*measures))
+
+    starts = F.col("message_id").alias("start_message_id"), F.col("received_at").alias("started_at")
+    cycles = parts.groupBy("gateway", *starts).agg(*[F.max(name).alias(name) for name in ("n_messages", "elapsed_us")])
+    still_open = latest_rows(parts.where("is_settled"), ["gateway"], RECEIPT_ORDER)
+    return cycles, stack(still_open, rows.where(~F.col("is_settled"))).select(*carried.columns)
 
 
 def start_notification_ingest(
@@ -108,24 +116,22 @@ def start_notification_ingest(
 ) -> StreamingQuery:
     """Store the notifications' points and, given an ``outbox``, acknowledge each after its point is stored.
 
-    The outbox gets one version per micro-batch, never a second for a replayed one, so a publisher that sends every
-    version once acknowledges every message once. It may expire the versions it has sent, except the newest.
+    The outbox gets a folder ``stream=<id>/batch=<n>`` per micro-batch, never a second for a replayed one, so a
+    publisher that sends every folder once acknowledges every message once. It may expire all but the newest.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = store_notifications(batch, target)
         if outbox is not None:
-            replies = Versions(batch.sparkSession, outbox)
-            origin = {"stream": stream_id(batch.sparkSession, target), "batch_id": batch_id}
-            if (latest := replies.latest()) is None or latest.manifest != origin:
-                replies.publish(acknowledgements(stored).write.parquet, **origin)
+            stream = stream_id(batch.sparkSession, target)
+            write_once(acknowledgements(stored), f"{outbox}/stream={stream}/batch={batch_id}")
 
     return start(stream_table(spark, source, "bus_messages", max_files), handle, target, poll_seconds)
 
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     """All acknowledgements written so far."""
-    return Versions(spark, outbox).read_all(OUTBOX_SCHEMA)
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(*HadoopPath(spark, outbox).glob("stream=*/batch=*"))
 
 
 def start_load_hourly_means(
@@ -156,10 +162,10 @@ def start_cycle_latency(
     """Measure how long each gateway takes from its main load to its last load. Files must come in order of receipt."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        open_cycles = CarryOver(batch.sparkSession, target, batch_id)
-        cycles = measure_cycles(valid_notifications(batch), open_cycles.load(CYCLES.schema), loads)
-        written = PointTable(batch.sparkSession, target, CYCLES).put(cycles)
-        open_cycles.save(latest_rows(written, ["gateway"], ["started_at", "start_message_id"]))
+        carried = CarryOver(batch.sparkSession, target, batch_id)
+        cycles, unsettled = measure_cycles(valid_notifications(batch), carried.load(CYCLE_MESSAGES), loads)
+        PointTable(batch.sparkSession, target, CYCLES).put(cycles)
+        carried.save(unsettled)
 
     return start(stream_table(spark, source, "bus_messages", max_files), handle, target, poll_seconds)
 

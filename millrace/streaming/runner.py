@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.sinks.folders import HadoopPath, Version, Versions
@@ -24,19 +24,17 @@ def stream_id(spark: SparkSession, target: str) -> str:
     return HadoopPath(spark, f"{checkpoint_path(target)}/metadata").read_json()["id"]
 
 
-def checkpointed_writer(stream: DataFrame, target: str, poll_seconds: float | None) -> DataStreamWriter:
-    """A writer that resumes from the target's checkpoint, and polls or, with None, stops when it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_path(target))
-    if poll_seconds is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{poll_seconds} seconds")
-
-
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], target: str, poll_seconds: float | None
 ) -> StreamingQuery:
-    """Call ``handle(batch, batch_id)`` for every micro-batch."""
-    return checkpointed_writer(stream, target, poll_seconds).foreachBatch(handle).start()
+    """Call ``handle(batch, batch_id)`` for every micro-batch, resuming from the target's checkpoint.
+
+    The stream polls at the given interval or, with None, stops when it has caught up.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path(target)).foreachBatch(handle)
+    if poll_seconds is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{poll_seconds} seconds").start()
 
 
 class CarryOver:

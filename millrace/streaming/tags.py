@@ -1,37 +1,40 @@
 """Live jobs on the tag readings: the same-second merges, minute means, and carrying the last good value."""
 
+import re
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.numbers import rounded, to_number
-from millrace.functions.times import MINUTE, SECOND, bucket_start
+from millrace.functions.times import DAY, HOUR, MINUTE, SECOND, Period, bucket_start
 from millrace.operators.latest import latest_rows
 from millrace.operators.running import BLOCK, in_range_blocks, last_known, with_running
 from millrace.operators.series import stack
 from millrace.plans.tag_merge import (
     DICTIONARY_FEED,
+    classify_readings,
     feed_entries,
-    named_readings,
     newest_times,
     quarantine_readings,
     usable_readings,
     widen,
 )
 from millrace.schemas import DCS_SIGNALS, typed
-from millrace.session import scratch_folder
+from millrace.session import cached, scratch_folder
+from millrace.sinks.folders import HadoopPath, write_once
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sources.tables import Source, read_table, stream_table, table_path
-from millrace.streaming.runner import CarryOver, checkpointed_writer, start
+from millrace.streaming.runner import CarryOver, start
 
 RAW_FEEDS = ("OMG", "OCC", "LB")
 SERIES = ("mill_id", "feed", "tag_id")
 ARRIVAL_ORDER = ("arrived_at", "reading_id")
 
-# Spark cannot plan a DataFrame that is much wider. The stored tables have no such limit.
-MAX_WIDE_COLUMNS = 10_000
+TAG_COLUMN_PREFIX = "tag_"
 
 # The winning reading of every cell of the wide tables, kept to compare late readings with.
 FIELD_CELLS = TableSpec(
@@ -68,6 +71,8 @@ MINUTE_MEANS = TableSpec(
     time="minute_start",
 )
 
+SETTLED_MEANS_SCHEMA = MINUTE_MEANS.schema.replace("minute_start", "bucket_start")
+
 CARRIED_READINGS = TableSpec(
     "reading_id bigint, mill_id bigint, feed string, tag_id string, ts timestamp, reading double, is_carried boolean",
     keys=["ts", "reading_id"],
@@ -87,9 +92,8 @@ def start_tag_merge(
     """Keep the wide table of a feed with a dictionary current. A late reading revises its second."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = read_table(batch.sparkSession, dictionary, "tag_dictionary")
-        quarantine_readings(batch, target, feed_entries(entries, feed))
-        cells = _settle_cells(named_readings(batch, entries, feed), FIELD_CELLS, ["mill_id"], target, batch_id)
+        entries = feed_entries(read_table(batch.sparkSession, dictionary, "tag_dictionary"), feed)
+        cells = _settle_cells(classify_readings(batch, entries), FIELD_CELLS, ["mill_id"], target, batch_id)
         PointTable(batch.sparkSession, target, MERGED_SECONDS).put(widen(cells))
 
     readings = stream_table(spark, source, "tag_readings", max_files).where(F.col("feed") == feed)
@@ -111,8 +115,7 @@ def start_raw_tag_merge(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine_readings(batch, target)
-        cells = _settle_cells(usable_readings(batch), TAG_CELLS, ["mill_id", "feed"], target, batch_id)
+        cells = _settle_cells(classify_readings(batch), TAG_CELLS, ["mill_id", "feed"], target, batch_id)
         by_tag = F.map_from_entries(F.collect_list(F.struct("tag_id", "reading")))
         rows = cells.groupBy("mill_id", "feed", F.col("second").alias("ts")).agg(by_tag.alias("cells"))
         PointTable(batch.sparkSession, target, RAW_SECONDS).put(rows)
@@ -122,14 +125,24 @@ def start_raw_tag_merge(
 
 
 def read_wide_feed(spark: SparkSession, table: str, feed: str, tags: Sequence[str] | None = None) -> DataFrame:
-    """A feed's wide table with a column per tag, by default for every tag so far; rows older than a tag read null."""
+    """A feed's wide table with a column per tag, by default for every tag so far; rows older than a tag read null.
+
+    Columns are named by :func:`tag_column`.
+    """
     rows = PointTable(spark, table, RAW_SECONDS).read(only=[feed])
     if tags is None:
-        seen = rows.select(F.explode(F.map_keys("cells"))).distinct().take(MAX_WIDE_COLUMNS + 1)
-        if len(seen) > MAX_WIDE_COLUMNS:
-            raise ValueError(f"feed {feed!r} has over {MAX_WIDE_COLUMNS} tags; name those to read")
-        tags = sorted(tag for (tag,) in seen)
-    return rows.select("mill_id", "ts", *[F.col("cells")[tag].alias(tag) for tag in tags])
+        tags = sorted(tag for (tag,) in rows.select(F.explode(F.map_keys("cells"))).distinct().collect())
+    return rows.select("mill_id", "ts", *[F.col("cells")[tag].alias(tag_column(tag)) for tag in tags])
+
+
+def tag_column(tag: str) -> str:
+    """A tag's column name. Spark ignores case in names, so small letters are percent-encoded, as are odd signs."""
+    return TAG_COLUMN_PREFIX + re.sub(r"[^A-Z0-9_:-]", lambda sign: "%" + sign[0].encode().hex("%").upper(), tag)
+
+
+def column_tag(column: str) -> str:
+    """The tag that a column of a wide feed holds."""
+    return unquote(column.removeprefix(TAG_COLUMN_PREFIX))
 
 
 def start_minute_means(
@@ -140,9 +153,7 @@ def start_minute_means(
     def handle(batch: DataFrame, _: int) -> None:
         readings = PointTable(batch.sparkSession, f"{target}/readings", DISTINCT_READINGS)
         readings.upsert(usable_readings(batch))
-        touched = readings.read_touched(SERIES, MINUTE)
-        minutes = touched.groupBy(*SERIES, bucket_start("ts", MINUTE).alias("minute_start"))
-        means = minutes.agg(F.count("*").alias("n_readings"), rounded(F.avg("reading")).alias("mean_value"))
+        means = _tag_means(readings.read_touched(SERIES, MINUTE), MINUTE, "minute_start")
         PointTable(batch.sparkSession, target, MINUTE_MEANS).put(means)
 
     return start(stream_table(spark, source, "tag_readings", max_files), handle, target, poll_seconds)
@@ -153,21 +164,48 @@ def start_settled_means(
     source: Source,
     target: str,
     seconds: int = MINUTE,
-    max_delay: str = "2 days",
+    max_delay: int = 2 * DAY,
+    max_lead: int = HOUR,
     poll_seconds: float | None = 10,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Append every tag's bucket means to a plain Parquet folder, each once, when no reading can still be on its way.
+    """Append every tag's bucket means to plain Parquet in ``<target>/means``, each once, when it can no longer change.
 
-    This is for consumers that cannot handle revised rows. A bucket settles ``max_delay`` after its end, which also
-    bounds the state. Readings later than that are dropped, and counted in the query's progress reports.
+    This is for consumers that cannot handle revised rows. A bucket settles once a reading ``max_delay`` seconds past
+    its end has come in. Readings for a settled bucket are quarantined as ``too_late``. Those dated over ``max_lead``
+    seconds after their own arrival are quarantined as ``future_dated``, so that a wrong clock settles nothing.
     """
-    readings = usable_readings(stream_table(spark, source, "tag_readings", max_files))
-    readings = readings.select(*SERIES, "ts", "reading_id", "reading").withWatermark("ts", max_delay)
-    buckets = readings.dropDuplicates(["reading_id", "ts"]).groupBy(*SERIES, F.window("ts", f"{seconds} seconds"))
-    means = buckets.agg(F.count("*").alias("n_readings"), rounded(F.avg("reading")).alias("mean_value"))
-    means = means.select(*SERIES, F.col("window.start").alias("bucket_start"), "n_readings", "mean_value")
-    return checkpointed_writer(means, target, poll_seconds).start(f"{target}/means", format="parquet")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session, second = batch.sparkSession, F.unix_seconds("ts")
+        stored = PointTable(session, f"{target}/readings", DISTINCT_READINGS)
+        progress = CarryOver(session, target, batch_id)
+        settled = progress.load("second bigint").agg(F.max("second")).first()[0]
+        untimely = F.when(second > F.unix_seconds("arrived_at") + max_lead, "future_dated")
+        reason = F.coalesce("reason", untimely.when(second < F.lit(settled), "too_late"))
+        with cached(classify_readings(batch).withColumn("reason", reason)) as classified:
+            accepted = stored.upsert(quarantine_readings(classified, target))
+
+        horizon = F.unix_seconds(bucket_start(F.timestamp_seconds(F.max(second) - max_delay), seconds))
+        until = accepted.agg(F.greatest(horizon, F.lit(settled))).first()[0]
+        if until != settled:
+            ends = [None if end is None else datetime.fromtimestamp(end, UTC) for end in (settled, until)]
+            means = _tag_means(stored.read(Period(*ends, closed="start")), seconds, "bucket_start")
+            write_once(means, f"{target}/means/until={until}")
+        progress.save(session.range(1).select(F.lit(until).cast("bigint").alias("second")))
+
+    return start(stream_table(spark, source, "tag_readings", max_files), handle, target, poll_seconds)
+
+
+def read_settled_means(spark: SparkSession, target: str) -> DataFrame:
+    """All means that have settled so far."""
+    folders = HadoopPath(spark, f"{target}/means").glob("until=*")
+    return spark.read.schema(SETTLED_MEANS_SCHEMA).parquet(*folders)
+
+
+def _tag_means(readings: DataFrame, seconds: int, start_name: str) -> DataFrame:
+    buckets = readings.groupBy(*SERIES, bucket_start("ts", seconds).alias(start_name))
+    return buckets.agg(F.count("*").alias("n_readings"), rounded(F.avg("reading")).alias("mean_value"))
 
 
 def start_carry_last_good(
@@ -190,17 +228,18 @@ def start_carry_last_good(
     return start(stream_table(spark, source, "tag_readings", max_files), handle, target, poll_seconds)
 
 
-def _settle_cells(readings: DataFrame, spec: TableSpec, feed: Sequence[str], target: str, batch_id: int) -> DataFrame:
-    """Store a batch's cells, and return all cells of the seconds that they change.
+def _settle_cells(batch: DataFrame, spec: TableSpec, feed: Sequence[str], target: str, batch_id: int) -> DataFrame:
+    """Store a classified batch's rejects and cells from one scan, and return all cells of the seconds that change.
 
     Each feed's newest second may be incomplete. It waits in the carry-over until a later one arrives.
     """
-    readings = readings.select(*spec.keys, "reading", *spec.precedence)
-    waiting = CarryOver(readings.sparkSession, target, batch_id)
-    table = PointTable(readings.sparkSession, f"{target}/cells", spec)
-    held = waiting.load(readings.schema)
-    resumed = held.join(readings.select(*feed).distinct(), list(feed), "left_semi")
-    written = table.upsert(readings.unionByName(resumed))
+    waiting = CarryOver(batch.sparkSession, target, batch_id)
+    table = PointTable(batch.sparkSession, f"{target}/cells", spec)
+    with cached(batch) as classified:
+        readings = quarantine_readings(classified, target).select(*spec.keys, "reading", *spec.precedence)
+        held = waiting.load(readings.schema)
+        resumed = held.join(readings.select(*feed).distinct(), list(feed), "left_semi")
+        written = table.upsert(readings.unionByName(resumed))
     newest = newest_times(written, feed, "second")
     silent = held.join(newest, list(feed), "left_anti")
     waiting.save(written.join(newest, newest.columns, "left_semi").unionByName(silent))
@@ -233,7 +272,7 @@ def settled_minute_means_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """The minute means that have settled once all readings have streamed in."""
     target = scratch_folder(spark, "settled-means")
     start_settled_means(spark, table_path(data_dir, "tag_readings"), target, poll_seconds=None).awaitTermination()
-    return spark.read.parquet(f"{target}/means")
+    return read_settled_means(spark, target)
 
 
 def carry_last_good_stream(spark: SparkSession, data_dir: str) -> DataFrame:

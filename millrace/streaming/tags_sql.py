@@ -11,15 +11,17 @@ RAW_FEED_CELLS = f"""
         AND sec < max(sec) OVER (PARTITION BY mill_id, feed)
 """
 
+_MEANS = "count(*) AS n_readings, round(avg(reading), 9) AS mean_value"
+
 TAG_MINUTE_MEANS = f"""
-    SELECT mill_id, feed, tag_id, date_trunc('minute', ts) AS minute_start, count(*) AS n_readings,
-           round(avg(reading), 9) AS mean_value
+    SELECT mill_id, feed, tag_id, date_trunc('minute', ts) AS minute_start, {_MEANS}
     FROM ({USABLE_READINGS}) GROUP BY ALL
 """
 
 SETTLED_MINUTE_MEANS = f"""
-    SELECT * RENAME (minute_start AS bucket_start) FROM ({TAG_MINUTE_MEANS})
-    WHERE minute_start + INTERVAL 1 MINUTE <= (SELECT max(ts) - INTERVAL 2 DAY FROM ({USABLE_READINGS}))
+    WITH timely AS (SELECT * FROM ({USABLE_READINGS}) WHERE sec <= arrived_at + INTERVAL 1 HOUR)
+    SELECT mill_id, feed, tag_id, date_trunc('minute', ts) AS bucket_start, {_MEANS} FROM timely
+    WHERE bucket_start + INTERVAL 1 MINUTE <= (SELECT max(ts) - INTERVAL 2 DAY FROM timely) GROUP BY ALL
 """
 
 CARRIED_READINGS = f"""

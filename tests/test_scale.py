@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether a job still works on a thousand times the data."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -10,8 +11,11 @@ from millrace.operators.interpolation import fill_grid
 from millrace.operators.running import last_known, number_rows, with_running
 from millrace.operators.sampling import exact_sample
 from millrace.operators.windows import with_lags
-from millrace.plans import electricity, feeds, line, refiners
+from millrace.plans import bulk, electricity, feeds, historian, line, machine_logs, refiners, tag_merge
 from millrace.session import BROADCAST_LIMIT_SETTING, broadcast_if_small, materialize, shared_folder
+from millrace.sources.lines import load_lines
+from millrace.sources.tables import load_table, stream_table, table_path
+from millrace.streaming.tags import start_tag_merge
 from tests.support import assert_same_rows, at, data_dir, frame
 
 
@@ -25,6 +29,18 @@ def plan_of(capsys):
     return explain
 
 
+def counting_reads(df):
+    """The same rows, and an accumulator that counts every time one of them is read."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows_read
+
+
 def largest_task_share(df) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     sizes = [row["count"] for row in materialize(df).groupBy(F.spark_partition_id()).count().collect()]
@@ -44,6 +60,36 @@ def test_writes_are_filtered_and_reduced_before_their_one_shuffle(spark, plan_of
     assert "partial_max_by" in plan and plan.count(") Exchange") == 1
 
 
+def test_a_resumed_merge_pushes_its_mark_to_the_scan_and_lets_new_mills_through(spark, plan_of, odd_dir):
+    marks = frame(spark, "mill_id bigint, ts timestamp", [(1, at(0)), (3, at(DAY))])
+    readings = load_table(spark, odd_dir, "tag_readings").where("ts IS NOT NULL")
+    resumed = tag_merge.after_marks(readings, marks)
+    assert "Or(GreaterThanOrEqual(ts," in plan_of(resumed)
+    assert resumed.where("mill_id = 2").count() == readings.where("mill_id = 2").count()
+
+
+@pytest.mark.parametrize(
+    "load, table, folder, scans",
+    [
+        (bulk.load_datasets, "bulk_files", "datasets", 1),
+        (machine_logs.ingest_tab_logs, "log_files", "tab", 2),
+        (partial(historian.ingest_exports, kind="refiner"), "historian_files", "refiner", 2),
+    ],
+    ids=["datasets", "logs", "exports"],
+)
+def test_a_load_scans_its_lines_once_for_headers_and_once_for_cells(spark, odd_dir, target, load, table, folder, scans):
+    lines = load_lines(spark, odd_dir, table, folder)
+    source, rows_read = counting_reads(lines)
+    load(spark, source, target)
+    assert rows_read.value == scans * lines.count()
+
+
+def test_the_live_merge_scans_its_batch_once(spark, odd_dir, target):
+    source, rows_read = counting_reads(stream_table(spark, table_path(odd_dir, "tag_readings"), "tag_readings"))
+    start_tag_merge(spark, source, table_path(odd_dir, "tag_dictionary"), target, poll_seconds=None).awaitTermination()
+    assert rows_read.value == load_table(spark, odd_dir, "tag_readings").count()
+
+
 def test_a_payload_is_parsed_once(spark, plan_of):
     assert plan_of(electricity.main_load_heartbeat(spark, data_dir("sf0.001"))).count("parseJson") == 1
 

@@ -25,6 +25,7 @@ from millrace.sinks.point_table import PointTable
 from millrace.sources.tables import load_table, table_path
 from millrace.streaming import electricity, electricity_sql, forecasts, refiners, refiners_sql, tags, tags_sql
 from millrace.streaming.historian import start_folder_watch
+from tests.odd_tables import notification
 from tests.support import arrow_table, assert_same_rows, at, data_dir, rows_of, run_sql, write_files
 
 RESTATEMENTS = {
@@ -96,7 +97,7 @@ def test_an_uninterrupted_stream_equals_its_sql(spark, query):
         (tags.start_minute_means, "tag_readings", (), tags_sql.TAG_MINUTE_MEANS),
         (tags.start_carry_last_good, "tag_readings", tags.ARRIVAL_ORDER, tags_sql.CARRIED_READINGS),
         (electricity.start_load_hourly_means, "bus_messages", (), electricity_sql.LOAD_HOURLY_MEANS),
-        (electricity.start_cycle_latency, "bus_messages", electricity.RECEIPT_ORDER, electricity_sql.REPORTING_CYCLES),
+        (electricity.start_cycle_latency, "bus_messages", ("received_at",), electricity_sql.REPORTING_CYCLES),
         (electricity.start_meter_store, "meter_reports", (), electricity_sql.METER_POINTS),
         (refiners.start_unit_power, "refiner_points", (), refiners_sql.HOURLY_UNIT_POWER),
     ],
@@ -133,11 +134,12 @@ def test_a_raw_feed_gains_a_column_for_every_new_tag(spark, inbox, target):
         deliver(inbox, arrow_table("tag_readings", rows))
         tags.start_raw_tag_merge(spark, str(inbox), target, poll_seconds=None).awaitTermination()
         wide = tags.read_wide_feed(spark, target, "OMG")
-        return wide.columns[2:], [row[2:] for row in rows_of(wide.toDF(*map(str, range(len(wide.columns)))))]
+        wide.write.parquet(copy := f"{target}-{len(wide.columns)}")
+        return [*map(tags.column_tag, wide.columns[2:])], [row[2:] for row in rows_of(spark.read.parquet(copy))]
 
     assert arrive((5, 0.5, "a.b", "1"), (6, 1, "a.b", "2")) == (["a.b"], [(1.0,)])
-    late_and_new = (7, 0.25, "a.b", "9"), (8, 1, "A.b", "3"), (9, 2, "newest", "4")
-    assert arrive(*late_and_new) == (["A.b", "a.b"], [(None, 1.0), (3.0, 2.0)])
+    late_and_new = (7, 0.25, "a.b", "9"), (8, 1, "A.b", "3"), (9, 2, "newest", "4"), (10, 1, "ts", "5")
+    assert arrive(*late_and_new) == (["A.b", "a.b", "ts"], [(None, 1.0, None), (3.0, 2.0, 5.0)])
 
 
 def test_every_stored_message_is_acknowledged_once(spark, odd_dir, target, tmp_path, run_with_interruptions):
@@ -161,14 +163,29 @@ def test_nothing_is_acknowledged_unless_it_was_stored(spark, odd_dir, target, mo
     assert electricity.read_outbox(spark, outbox).isEmpty()
 
 
-def test_settled_means_are_written_once_and_readings_past_the_delay_are_counted(spark, inbox, target):
-    for readings in ([(1, 0), (1, 0)], [(1, 0), (2, 1), (3, 3 * DAY)], [(4, 2), (5, 3 * DAY)]):
-        deliver(inbox, arrow_table("tag_readings", [(n, 1, "LB", at(s), "a", str(n), at(0)) for n, s in readings]))
-        query = tags.start_settled_means(spark, str(inbox), target, poll_seconds=None)
-        query.awaitTermination()
+def test_settled_means_are_written_once_and_untimely_readings_are_quarantined(spark, inbox, target):
+    # Each reading is its id and value, its time and its arrival.
+    batches = [
+        [(1, 0, 0), (1, 0, 0), (9, 365 * DAY, 0)],
+        [(1, 0, 0), (2, 1, 1), (3, 3 * DAY, 3 * DAY)],
+        [(4, 2, 3 * DAY), (5, 6 * DAY, 6 * DAY)],
+    ]
+    for readings in batches:
+        rows = [(n, 1, "LB", at(second), "a", str(n), at(arrival)) for n, second, arrival in readings]
+        deliver(inbox, arrow_table("tag_readings", rows))
+        tags.start_settled_means(spark, str(inbox), target, poll_seconds=None).awaitTermination()
     means = spark.read.parquet(f"{target}/means")
-    assert rows_of(means, "bucket_start", "n_readings", "mean_value") == [(at(0), 2, 1.5)]
-    assert sum(state.numRowsDroppedByWatermark for step in query.recentProgress for state in step.stateOperators) == 1
+    assert rows_of(means, "bucket_start", "n_readings", "mean_value") == [(at(0), 2, 1.5), (at(3 * DAY), 1, 3.0)]
+    assert rows_of(read_quarantine(spark, target), "reading_id", "reason") == [(4, "too_late"), (9, "future_dated")]
+
+
+def test_a_cut_between_messages_of_one_time_changes_no_cycle(spark, inbox, target):
+    main, other = notification(load="31HT-MAIN"), notification()
+    for messages in ([(1, 0, main), (2, 1, other), (4, 2, main)], [(5, 2, other)], [(3, 2, other)], [(6, 7, other)]):
+        deliver(inbox, arrow_table("bus_messages", [(n, at(second), "t", text) for n, second, text in messages]))
+    electricity.start_cycle_latency(spark, str(inbox), target, None, max_files=1, loads=3).awaitTermination()
+    cycles = rows_of(read_stored(spark, target), "start_message_id", "n_messages", "elapsed_us")
+    assert cycles == [(1, 3, 2_000_000), (4, 3, 5_000_000)]
 
 
 def test_live_predictions_equal_those_for_complete_hours(spark, odd_dir, target, tmp_path, run_with_interruptions):
@@ -187,8 +204,9 @@ def test_a_polling_folder_watch_loads_each_file_once_and_in_any_order(spark, inb
     query.stop()
     write_files(inbox, {"mill_id=1/b.csv": "time,x\n2024-03-12 00:00:00,7\n"})
     write_files(inbox, {"mill_id=1/a.csv": "y,time,x,z\n2,2024-03-12 00:00:00,3,?\n"})
+    write_files(inbox, {"mill_id=1/_d.csv": "time,w\n2024-03-12 00:00:00,4\n"})
     os.utime(inbox / "mill_id=1/a.csv", (1e9, 1e9))
     start_folder_watch(spark, str(inbox), target, poll_seconds=None).awaitTermination()
-    points = read_stored(spark, target)
-    assert rows_of(points, "tag_id", "reading", "file_name") == [("x", 1, "b.csv"), ("y", 2, "a.csv")]
+    points = rows_of(read_stored(spark, target), "tag_id", "reading", "file_name")
+    assert points == [("w", 4, "_d.csv"), ("x", 1, "b.csv"), ("y", 2, "a.csv")]
     assert rows_of(read_quarantine(spark, target), "text") == [("?",)]
