@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import block_count, block_of
-from millrace.session import broadcast_if_small, materialize
+from millrace.llm.frames import block_count, block_of, join_side, summary
 
 
 def connected_components(links: DataFrame, block_edges: int = 250_000) -> DataFrame:
@@ -36,12 +35,12 @@ def connected_components(links: DataFrame, block_edges: int = 250_000) -> DataFr
         yield _stars(pa.Table.from_batches(held))
 
     while True:
-        edges = materialize(edges.distinct())
+        edges = summary(edges.distinct())
         blocked = edges.withColumn("block", block_of("node", block_count(edges.count(), block_edges)))
-        stars = materialize(blocked.groupBy("block").applyInArrow(contract, "node long, root long"))
+        stars = summary(blocked.groupBy("block").applyInArrow(contract, "node long, root long"))
         if _are_disjoint(stars):
             return stars
-        lowest = broadcast_if_small(stars.groupBy("node").agg(F.min("root")).toDF("root", "lower"))
+        lowest = join_side(stars.groupBy("node").agg(F.min("root")).toDF("root", "lower"))
         edges = stars.join(lowest, "root", "left").select("node", F.coalesce("lower", "root").alias("root"))
 
 

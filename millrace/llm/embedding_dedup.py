@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_matrix, mix, offsets_of, pack_arrays, unpack_arrays
 from millrace.llm.components import connected_components, merge_roots
-from millrace.llm.frames import is_finite_vector
-from millrace.session import broadcast_if_small, materialize
+from millrace.llm.frames import is_finite_vector, join_side
+from millrace.session import materialize
 
 # The shares of the dimensions after which the bound is tested.
 STAGES = (0.25, 0.5, 0.75)
@@ -44,7 +44,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, tile_rows: int
     rows = materialize(rows.withColumn("digest", F.when(usable, F.unhex(F.md5(F.col("vector").cast("string"))))))
 
     equal = rows.where(F.isnotnull("digest")).groupBy("digest").agg(F.min("vec_id").alias("first"), F.count("*"))
-    copied = broadcast_if_small(equal.toDF("digest", "first", "copies").where(F.col("copies") > 1))
+    copied = join_side(equal.toDF("digest", "first", "copies").where(F.col("copies") > 1))
     members = rows.join(copied, "digest", "left").withColumns(
         {"node": F.coalesce("first", "vec_id"), "copies": F.coalesce("copies", F.lit(1))}
     )
@@ -54,7 +54,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, tile_rows: int
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = degrees.join(connected_components(found.select("node", "root")), "node", "left")
     component = F.coalesce("root", "node")
-    return members.join(broadcast_if_small(linked), "node", "left").select(
+    return members.join(join_side(linked), "node", "left").select(
         "vec_id",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),

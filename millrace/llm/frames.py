@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import text_runs
-from millrace.session import broadcast_if_small
+from millrace.session import broadcast_if_small, materialize
+
+_PARTITIONS_PER_SUMMARY_FILE = 32
 
 
 def whole_text(column: str = "text") -> Column:
@@ -43,13 +45,23 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def summary(df: DataFrame) -> DataFrame:
+    """Checkpoint a result that is far smaller than the corpus, without a tiny file for every shuffle partition."""
+    return materialize(_in_few_files(df))
+
+
+def join_side(df: DataFrame) -> DataFrame:
+    """Like :func:`summary`, for one side of a join: it is measured, and broadcast only if it is under the limit."""
+    return broadcast_if_small(_in_few_files(df))
+
+
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
     """Add to every row, as ``name``, the array that ``findings`` (key, array) holds for it, or an empty one.
 
     Few findings are broadcast, so that the texts stay where they are.
     """
     found_key, found = unused_name(docs, "found_key"), unused_name(docs, "found")
-    joined = docs.join(broadcast_if_small(findings).toDF(found_key, found), key == F.col(found_key), "left")
+    joined = docs.join(join_side(findings).toDF(found_key, found), key == F.col(found_key), "left")
     return joined.withColumn(name, F.coalesce(found, F.array())).drop(found_key, found)
 
 
@@ -66,3 +78,9 @@ def block_of(key: Column | str, blocks: Column | int) -> Column:
 def is_finite_vector(vector: Column) -> Column:
     """Whether a vector of doubles exists and has only finite components."""
     return F.coalesce(F.forall(vector, lambda x: F.abs(x) < float("inf")), F.lit(False))
+
+
+def _in_few_files(df: DataFrame) -> DataFrame:
+    spark = df.sparkSession
+    share = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_SUMMARY_FILE
+    return df.coalesce(max(share, spark.sparkContext.defaultParallelism))

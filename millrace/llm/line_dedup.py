@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import row_key, unused_name, with_findings
-from millrace.session import broadcast_if_small, materialize
+from millrace.llm.frames import join_side, row_key, unused_name, with_findings
+from millrace.session import materialize
 
 MAX_RATIO, MIN_PAGES = 0.02, 5
 
@@ -34,11 +34,11 @@ def drop_boilerplate_lines(
     site_pages = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     on_pages = pages.select("site", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"))
     repeated = on_pages.groupBy("site", "line").count().where(F.col("count") >= min_pages)
-    shares = repeated.join(broadcast_if_small(site_pages), "site")
+    shares = repeated.join(join_side(site_pages), "site")
     boilerplate = shares.where(F.col("count") / F.col("site_pages") > max_ratio).select("site", "line")
 
     occurrences = pages.select("key", "site", F.posexplode("hashes").alias("position", "line"))
-    hits = occurrences.join(broadcast_if_small(boilerplate), ["site", "line"])
+    hits = occurrences.join(join_side(boilerplate), ["site", "line"])
     dropped = unused_name(docs, "dropped")
     marked = with_findings(docs, key, hits.groupBy("key").agg(F.collect_set("position").alias("positions")), dropped)
     return marked.withColumns(

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import as_binaries, flat_bytes, list_sums, mix
 from millrace.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
 from millrace.llm.components import connected_components
-from millrace.llm.frames import map_texts, unused_name
+from millrace.llm.frames import join_side, map_texts, summary, unused_name
 from millrace.llm.tiled_links import link_within_groups
-from millrace.session import broadcast_if_small, materialize
+from millrace.session import materialize
 
 TILE_SHINGLES = 500_000
 
@@ -49,19 +49,19 @@ def near_duplicate_classes(
     )
     signed = materialize(_sign(texts, shingle_words, bands * band_rows))
     equal = signed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    members = signed.join(broadcast_if_small(equal.where(F.col("copies") > 1)), "digest", "left")
+    members = signed.join(join_side(equal.where(F.col("copies") > 1)), "digest", "left")
     members = members.withColumn("node", F.coalesce("first", "id"))
     distinct = members.where(F.col("id") == F.col("node"))
 
-    buckets = materialize(_shared_buckets(distinct, bands, band_rows)).withColumn("weight", F.lit(1 / tile_rows))
-    in_buckets = signed.join(broadcast_if_small(buckets.select("id").distinct()), "id")
+    buckets = summary(_shared_buckets(distinct, bands, band_rows)).withColumn("weight", F.lit(1 / tile_rows))
+    in_buckets = signed.join(join_side(buckets.select("id").distinct()), "id")
     sketches = in_buckets.select("id", F.col("signature").alias("payload"))
     related = connected_components(link_within_groups(buckets, sketches, lambda tile: _agree(tile, threshold)))
 
     heads = related.select("root", "root").distinct()
     families = related.union(heads).toDF("id", "group").join(in_buckets.select("id", "version", "size"), "id")
     weight = F.least(F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / tile_rows)), F.lit(1.0))
-    families = broadcast_if_small(families.select("group", "id", "version", weight.alias("weight")))
+    families = join_side(families.select("group", "id", "version", weight.alias("weight")))
     reread = texts.join(families, ["id", "version"], "left_semi").groupBy("id").agg(F.first("text").alias("payload"))
 
     def overlap(tile: pa.Array) -> np.ndarray:
@@ -69,7 +69,7 @@ def near_duplicate_classes(
 
     classes = connected_components(link_within_groups(families.drop("version"), materialize(reread), overlap))
     class_id = F.coalesce("root", "node")
-    return members.join(broadcast_if_small(classes), "node", "left").select(
+    return members.join(join_side(classes), "node", "left").select(
         F.col("id").alias("doc_id"), class_id.alias("class_id"), (class_id == F.col("id")).alias("kept")
     )
 
@@ -78,7 +78,7 @@ def keep_one_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicate_classes` keeps, each id once, and the rows with a null id."""
     rows = docs.groupBy("doc_id").count()
     exceptions = classes.join(rows, "doc_id").where(~F.col("kept") | (F.col("count") > 1))
-    exceptions = broadcast_if_small(exceptions.select("doc_id", "kept"))
+    exceptions = join_side(exceptions.select("doc_id", "kept"))
     repeated = docs.join(exceptions.where("kept"), "doc_id", "left_semi")
     row = unused_name(docs, "row")
     once = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias(row)).select(f"{row}.*")
@@ -114,7 +114,7 @@ def _shared_buckets(signed: DataFrame, bands: int, band_rows: int) -> DataFrame:
         F.min("id").alias("least"), F.max("id").alias("greatest"), F.bit_xor(F.xxhash64("id")).alias("members")
     )
     shared = sized.where(F.col("least") < F.col("greatest")).groupBy("least", "greatest", "members")
-    return banded.join(broadcast_if_small(shared.agg(F.min("group").alias("group")).select("group")), "group")
+    return banded.join(join_side(shared.agg(F.min("group").alias("group")).select("group")), "group")
 
 
 def _agree(tile: pa.Array, threshold: float) -> np.ndarray:

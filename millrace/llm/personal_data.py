@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import row_key, whole_text, with_findings
-from millrace.session import broadcast_if_small, materialize
+from millrace.llm.frames import join_side, row_key, summary, whole_text, with_findings
+from millrace.session import materialize
 
 TERM = "term"
 
@@ -96,9 +96,9 @@ def find_personal_data(
         generalise: Maps a lower-cased term to a broader one that is not itself a plain word.
     """
     texts = docs.select(row_key("text").alias("key"), whole_text().alias("text"))
-    mentions = materialize(_mentions(texts, window))
+    mentions = summary(_mentions(texts, window))
     disclosures = term_disclosure(texts, mentions, min_contexts, generalise)
-    revealing = materialize(disclosures.where(F.col("disclosure") > max_disclosure).select("entity", "term"))
+    revealing = summary(disclosures.where(F.col("disclosure") > max_disclosure).select("entity", "term"))
 
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
     found = mentions.select("key", "kind", "start", "end", label).unionByName(
@@ -147,7 +147,7 @@ def term_disclosure(
     beside = contexts.select("entity", "documents", F.explode(F.array_append(terms_of("words"), None)).alias("term"))
     counts = F.sum("documents").alias("with_both"), F.count("*").alias("contexts")
     counted = beside.groupBy("entity", "term").agg(*counts)
-    pairs = materialize(counted.where(F.col("contexts") >= min_contexts))
+    pairs = summary(counted.where(F.col("contexts") >= min_contexts))
     entities = pairs.where(F.isnull("term")).select("entity", F.col("with_both").alias("with_entity"))
 
     words = texts.select(_lowered(F.array_distinct(_words(F.col("text")))).alias("words"))
@@ -157,7 +157,7 @@ def term_disclosure(
 
     information = F.log(texts.count() / F.col("with_entity"))
     told = information + F.log(F.col("with_both") / F.col("with_term"))
-    joined = pairs.join(broadcast_if_small(entities), "entity").join(broadcast_if_small(terms), "term")
+    joined = pairs.join(join_side(entities), "entity").join(join_side(terms), "term")
     return joined.select("entity", "term", F.try_divide(told, information).alias("disclosure"))
 
 
@@ -178,21 +178,21 @@ def _term_spans(
     texts: DataFrame, mentions: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]
 ) -> DataFrame:
     """Every occurrence of a revealing term, anywhere in a text that mentions the entity that it reveals."""
-    at_risk = broadcast_if_small(revealing.select("entity").distinct())
-    exposed = broadcast_if_small(mentions.join(at_risk, "entity").select("key", "entity").distinct())
+    at_risk = join_side(revealing.select("entity").distinct())
+    exposed = join_side(mentions.join(at_risk, "entity").select("key", "entity").distinct())
     suspects = materialize(texts.join(exposed, "key", "left_semi"))
 
     words = suspects.select("key", F.explode(F.array_distinct(_words(F.col("text")))).alias("value"))
     forms = F.posexplode(F.array(F.lower("value"), generalise(F.lower("value")))).alias("level", "term")
-    hits = words.select("key", "value", forms).join(broadcast_if_small(revealing), "term")
+    hits = words.select("key", "value", forms).join(join_side(revealing), "term")
     levels = hits.join(exposed, ["key", "entity"], "left_semi").groupBy("key", "value")
     risky = levels.agg(F.min("level").alias("lowest"), F.max("level").alias("highest")).where(F.col("lowest") == 0)
     replacement = F.when(F.col("highest") == 0, generalise(F.lower("value"))).otherwise("")
-    replacements = materialize(risky.select("key", "value", replacement.alias("replacement")))
+    replacements = summary(risky.select("key", "value", replacement.alias("replacement")))
 
     choice = F.array_join(F.collect_list("value"), "|")
     pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), choice, F.lit(f")(?!{_LETTER})")).alias("pattern")
-    searches = suspects.join(broadcast_if_small(replacements.groupBy("key").agg(pattern)), "key")
+    searches = suspects.join(join_side(replacements.groupBy("key").agg(pattern)), "key")
     located = _locate(searches.withColumn("kind", F.lit(TERM)), F.lit(None))
     return located.join(replacements, ["key", "value"]).select("key", "kind", "start", "end", "replacement")
 

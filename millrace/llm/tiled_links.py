@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.llm.components import merge_roots
-from millrace.llm.frames import block_of
-from millrace.session import broadcast_if_small, materialize
+from millrace.llm.frames import block_of, join_side
+from millrace.session import materialize
 
 # Gives, for the payloads of a tile, the matrix that says which of them are similar.
 Similarity = Callable[[pa.Array], np.ndarray]
@@ -32,7 +32,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, similar: Similar
     groups = members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("tiles"), F.min("id").alias("anchor"))
     every_tile, own_tile = F.sequence(F.lit(0), F.col("tiles") - 1), F.array(block_of("id", F.col("tiles")))
     tile = F.explode(F.when(F.col("id") == F.col("anchor"), every_tile).otherwise(own_tile))
-    dealt = members.join(broadcast_if_small(groups), "group").withColumn("tile", tile)
+    dealt = members.join(join_side(groups), "group").withColumn("tile", tile)
     first = materialize(_with_roots(dealt, ["group", "tile"], payloads, similar))
 
     split = first.where((F.col("tiles") > 1) & (F.col("id") != F.col("anchor")))
@@ -45,7 +45,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, similar: Similar
     loose, total = F.col("loose"), F.col("loose") + F.col("anchored")
     own = F.when(is_loose, block_of("id", loose)).otherwise(loose + block_of("id", F.col("anchored")))
     partner = F.explode(F.sequence(F.lit(0), F.when(is_loose, total).otherwise(loose) - 1))
-    unsettled = split.join(broadcast_if_small(sizes.where(loose > 0)), "group")
+    unsettled = split.join(join_side(sizes.where(loose > 0)), "group")
     meetings = unsettled.withColumn("own", own).withColumn("partner", partner)
     paired = meetings.where((F.col("own") != F.col("partner")) | (total == 1)).select(
         "group", "id", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high")
