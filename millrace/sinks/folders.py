@@ -40,7 +40,8 @@ class HadoopPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -66,11 +67,22 @@ class HadoopPath:
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern below this folder, names that Spark would hide included."""
         literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path.toString())
-        matches = self._fs.globStatus(self._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}"))
+        matches = self._fs.globStatus(self._path_class(f"{literal}/{pattern}"))
         return [] if matches is None else self._paths_of(matches)
 
+    def files(self) -> Iterator[str]:
+        """The full paths of this file, or of all files at any depth below this folder."""
+        pending = [self._path]
+        while pending:
+            children = self._fs.listStatus(pending.pop())
+            for path, status in zip(self._paths_of(children), self._as_texts(children), strict=True):
+                if "; isDirectory=true;" in status:
+                    pending.append(self._path_class(path))
+                else:
+                    yield path
+
     def move_to(self, path: str) -> None:
-        destination = self._jvm.org.apache.hadoop.fs.Path(path)
+        destination = self._path_class(path)
         self._fs.mkdirs(destination.getParent())
         if self._fs.exists(destination) or not self._fs.rename(self._path, destination):
             raise OSError(f"could not move {self._path.toString()} to {path}")
@@ -97,9 +109,12 @@ class HadoopPath:
             raise OSError(f"could not publish {self._path.toString()}")
 
     def _paths_of(self, statuses: Any) -> list[str]:
+        return self._as_texts(getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
+
+    def _as_texts(self, array: Any) -> list[str]:
         # Joined in the JVM: a stream leaves thousands of folders, and a call for each would dominate its micro-batches.
-        paths = self._jvm.scala.Predef.genericWrapArray(self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
-        return [path for path in paths.mkString("\0").split("\0") if path]
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+        return joined.split("\0") if joined else []
 
 
 def write_once(rows: DataFrame, folder: str) -> None:

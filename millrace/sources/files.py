@@ -9,7 +9,6 @@ import posixpath
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from itertools import count, takewhile
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +19,7 @@ from millrace.sinks.folders import HadoopPath
 DEFAULT_MILL = 0
 ENCODED_NAME = "file_name="
 
+_SCHEME_AND_HOST = r"\A[^/]+:(//[^/]*)?"
 _MILL_FOLDER = r"(?<![^/])mill_id=(-?[0-9]+)/"
 # What Hadoop's writers leave beside the data: checksums, the success marker and unfinished output.
 _BOOKKEEPING = re.compile(r"/(\.[^/]*\.crc|_SUCCESS|_temporary/.*|[^/]*\._COPYING_)\Z")
@@ -36,14 +36,14 @@ def read_files(spark: SparkSession, folder: str, suffix: str, file_format: Mappi
 def hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """The URIs of the files that Spark's readers pass over, because they or a folder begin with ``_`` or ``.``."""
     root = HadoopPath(spark, folder)
-    levels = [[folder]] if root.is_file() else takewhile(bool, (root.glob("/".join("*" * depth)) for depth in count(1)))
-    candidates = [
-        HadoopPath(spark, path)
-        for depth, paths in enumerate(levels, 1)
-        for path in paths
-        if path.endswith(suffix) and any(map(_is_hidden, path.split("/")[-depth:])) and not _BOOKKEEPING.search(path)
+    depth = _base_of(root).count("/")
+    return [
+        HadoopPath(spark, path).uri()
+        for path in root.files()
+        if path.endswith(suffix)
+        and any(map(_is_hidden, re.sub(_SCHEME_AND_HOST, "", path).split("/")[depth + 1 :]))
+        and not _BOOKKEEPING.search(path)
     ]
-    return [path.uri() for path in candidates if path.is_file()]
 
 
 def read_hidden(spark: SparkSession, uris: Sequence[str], file_format: Mapping[str, str]) -> DataFrame:
@@ -61,11 +61,9 @@ def file_identity(spark: SparkSession, folder: str, uri: Column) -> list[Column]
     root = HadoopPath(spark, folder)
     if not root.exists():
         raise FileNotFoundError(f"{folder} is no folder or file; a pattern would leave the file names ambiguous")
-    base = unquote(urlsplit(root.uri()).path)
-    base = base.rpartition("/")[0] if root.is_file() else base.rstrip("/")
-    path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
     mill = F.regexp_extract(path, _MILL_FOLDER, 1).try_cast("bigint")
-    name = F.regexp_replace(F.substr(path, F.lit(len(base) + 2)), _MILL_FOLDER, "")
+    name = F.regexp_replace(F.substr(path, F.lit(len(_base_of(root)) + 2)), _MILL_FOLDER, "")
     decoded = F.try_url_decode(F.when(name.startswith(ENCODED_NAME), F.regexp_replace(name, f"^{ENCODED_NAME}|/", "")))
     return [F.coalesce(mill, default_mill()).alias("mill_id"), F.coalesce(decoded, name).alias("file_name")]
 
@@ -83,6 +81,12 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"path": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")})
 
 
+def _base_of(root: HadoopPath) -> str:
+    """The path that file names are relative to."""
+    base = unquote(urlsplit(root.uri()).path)
+    return base.rpartition("/")[0] if root.is_file() else base.rstrip("/")
+
+
 def _is_hidden(name: str) -> bool:
     """Spark's rule, which spares partition folders and Parquet summaries."""
     is_private = name.startswith("_") and "=" not in name and not name.startswith(("_metadata", "_common_metadata"))
