@@ -12,12 +12,14 @@ from millrace.llm.arrays import as_binaries, as_lists, flat_lists, offsets_of, r
 from millrace.llm.frames import block_count, block_of
 from millrace.llm.packing_plan import Slot, plan_packing
 from millrace.llm.word_tokens import WordEncoder
-from millrace.operators.running import BLOCK_ROWS, running_sum, with_running
+from millrace.operators.running import running_sum, with_running
 from millrace.session import materialize
 
 CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
 
+_RANK_BLOCK_ROWS = 8192
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenise every ``text``, append ``end_id``, and cut what is longer than ``capacity`` into full pieces and a rest.
@@ -76,7 +78,8 @@ def pack_pieces(
     plan = np.array(plan_packing(histogram, capacity, groups, small_share), np.int64).reshape(-1, len(Slot._fields))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), names=Slot._fields))
 
-    blocked = rows.withColumn("block", block_of("order", block_count(max(histogram.values(), default=0), BLOCK_ROWS)))
+    blocks = ", ".join(str(block_count(histogram.get(length, 0), _RANK_BLOCK_ROWS)) for length in range(capacity + 1))
+    blocked = rows.withColumn("block", block_of("order", F.expr(f"array({blocks})[length]")))
     rank = {"rank": running_sum(F.lit(1), inclusive=False)}
     ranked = with_running(blocked, ["length"], ["block", "order"], rank, F.col("block"))
     in_slot = F.col("rank") - F.col("first_rank")

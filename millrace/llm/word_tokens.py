@@ -1,9 +1,12 @@
 """Token ids of many texts from a word-level BPE, asking the tokenizer about each distinct word only once."""
 
+import itertools
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from millrace.llm.arrays import as_lists, offsets_of, split_words
 
@@ -11,7 +14,7 @@ CACHE_BYTES = 48 << 20
 
 # Lower-case Latin, Greek and Cyrillic letters. Normalising and splitting leave a word of them as it is.
 _PLAIN_WORD = "[a-zß-öø-ÿα-ωа-я]+"
-_WORDS_PER_SEQUENCE = 256
+_WORDS_AT_ONCE = 512
 _PROBE = "The  naïve Word, it's\nÉTÉ: straße, λόγος. слово 1234 a.b"
 
 
@@ -23,8 +26,9 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._model_only = Tokenizer(self._tokenizer.model)
-        self._model_only.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = "".join(re.findall(_PLAIN_WORD, "".join(map(chr, range(0x500)))))
+        pre_tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._byte_spelling = {ord(letter): pre_tokenize(letter)[0][0] for letter in letters}
         self._forget()
         if self.encode(pa.array([_PROBE]))[0].as_py() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError("the tokenizer must be a word-level BPE that lower-cases and drops white space")
@@ -48,22 +52,24 @@ class WordEncoder:
 
         missing = np.flatnonzero(known_at < 0)
         plain = pc.match_substring_regex(words.take(missing), f"^{_PLAIN_WORD}$").to_numpy(zero_copy_only=False)
-        for tokenizer, positions in ((self._model_only, missing[plain]), (self._tokenizer, missing[~plain])):
+        for encode, positions in ((self._encode_plain, missing[plain]), (self._encode_any, missing[~plain])):
             new_words = words.take(positions)
+            groups = itertools.batched(new_words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
             known_at[positions] = len(self._words) + np.arange(len(positions))
             self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, *_encode_each(tokenizer, new_words.to_pylist())])
+            self._ids = pa.concat_arrays([self._ids, *map(encode, groups)])
         return self._ids.take(known_at)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+    def _encode_plain(self, words: tuple[str, ...]) -> pa.ListArray:
+        """Plain words only have to be spelled in bytes, and then go straight to the model."""
+        tokens = list(map(self._tokenizer.model.tokenize, " ".join(words).translate(self._byte_spelling).split(" ")))
+        ids = np.array([token.id for word in tokens for token in word], np.uint32)
+        return as_lists(ids, offsets_of([len(word) for word in tokens]))
 
+    def _encode_any(self, words: tuple[str, ...]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return as_lists(np.array(encoding.ids, np.uint32), offsets_of(lengths))
 
-def _encode_each(tokenizer: Tokenizer, words: list[str]) -> list[pa.ListArray]:
-    encoded = []
-    for start in range(0, len(words), _WORDS_PER_SEQUENCE):
-        sequence = words[start : start + _WORDS_PER_SEQUENCE]
-        encoding = tokenizer.encode(sequence, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(sequence))
-        encoded.append(as_lists(np.array(encoding.ids, np.uint32), offsets_of(lengths)))
-    return encoded
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
