@@ -30,7 +30,7 @@ _GATES = 8 * _CONFIDENCE_LEVELS**2
 # The probability map has a knot at every whole log odds within this limit, for every partial byte.
 _LOGIT_LIMIT = 12
 _KNOTS = 2 * _LOGIT_LIMIT + 2
-_LEARNING_RATE = 0.05
+_FIRST_RATE = 0.15
 _SHARD_BITS = 18
 _SLAB_GRAMS = 4096
 
@@ -202,7 +202,7 @@ def _learn_online(grams: np.ndarray, n: np.ndarray, orders: tuple[int, ...], cou
     mixer, places, squares = Mixer.viewing(parameters), Mixer.viewing(np.arange(len(parameters))), 0.1
 
     steps = list(_slabs(stream, int(np.clip(len(stream) // 512, 4, 512))))
-    for step, rate in zip(steps, np.linspace(_LEARNING_RATE, 0, len(steps), endpoint=False), strict=True):
+    for step, rate in zip(steps, np.linspace(_FIRST_RATE, 0, len(steps), endpoint=False), strict=True):
         bit, partial = _bits_of(grams[step])
         seen = counts.take(_slots(grams[step], partial, orders, len(counts)), axis=0)
         outcome, weight = bit.astype(np.float32), np.repeat(importance[step], 8)
