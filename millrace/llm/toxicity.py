@@ -5,6 +5,7 @@ inner products of the factors of all pairs of them. The pairs catch what no sum
 may each be harmless, and toxic together.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import (
+    as_binaries,
     as_lists,
     flat_lists,
     hash_texts,
@@ -21,7 +23,6 @@ from millrace.llm.arrays import (
     mix,
     offsets_of,
     owners,
-    ranges,
     run_starts,
     split_words,
     squash,
@@ -36,24 +37,18 @@ STEM_LENGTHS = range(3, 9)
 _REPEAT_SALT = 0x15555
 _BATCH_ROWS, _MIN_STEPS = 64, 300
 _WEIGHT_RATE, _FACTOR_RATE, _FACTOR_DECAY = 0.5, 0.1, 1e-3
+_INITIAL_FACTOR = 0.05
 
 
 @dataclass
 class FactorizationMachine:
-    """``terms`` holds the hashed terms that have parameters; the weights and factors follow its order."""
+    """``row_of`` gives every hashed term its row among the weights and factors, or -1 if it has none."""
 
-    terms: np.ndarray
+    row_of: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
-    def known(self, terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lists of hashed terms as lists of parameter rows, without the terms that have none."""
-        row_of = np.full(1 << HASH_BITS, -1, np.int32)
-        row_of[self.terms] = np.arange(len(self.terms))
-        rows = row_of[terms]
-        return rows[rows >= 0], offsets - np.searchsorted(np.flatnonzero(rows < 0), offsets)
-
     def log_odds(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The sum over pairs takes linear time, and is divided by the number of terms to grow no faster than they."""
         factors = self.factors.take(rows, axis=0)
@@ -62,7 +57,10 @@ class FactorizationMachine:
         return self.bias + list_sums(self.weights[rows], offsets) + pairs / np.maximum(np.diff(offsets), 1)
 
     def score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(squash(self.log_odds(*self.known(*flat_lists(hashed_terms(texts))))))
+        terms, offsets = hashed_terms(texts)
+        rows = self.row_of[terms]
+        known_offsets = offsets - np.searchsorted(np.flatnonzero(rows < 0), offsets)
+        return pa.array(squash(self.log_odds(rows[rows >= 0], known_offsets)))
 
 
 def train_toxicity_model(
@@ -90,13 +88,15 @@ def train_toxicity_model(
     labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     drawn = labelled.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn.orderBy("draw").limit(max_examples)), "doc_id")
-    hashed = texts.select("draw", "toxic", map_texts(hashed_terms, "array<int>").alias("terms"))
+    hashed = texts.withColumn("terms", map_texts(lambda run: as_binaries(*hashed_terms(run)), "binary"))
     examples = materialize(hashed.groupBy("draw", "toxic").agg(F.max("terms").alias("terms")))
 
-    sizes = examples.select("draw", F.size("terms").alias("size")).toArrow().sort_by("draw")
+    size = F.octet_length("terms") / np.int32().itemsize
+    sizes = examples.select("draw", size.alias("size")).toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_terms]
-    sample = (examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples).toArrow().sort_by("draw")
-    return fit(*flat_lists(sample["terms"].combine_chunks()), sample["toxic"].to_numpy(), factors, epochs)
+    sample = sorted((examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples).toLocalIterator())
+    toxic = np.array([row.toxic for row in sample], np.int64)
+    return fit([np.frombuffer(row.terms, np.int32) for row in sample], toxic, factors, epochs)
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -105,13 +105,13 @@ def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     The model, which the hash space bounds, is broadcast and nothing is shuffled. Null and empty texts get the score of
     the bias. Repeated rows score alike, and other columns stay unless they have the name of an added one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.terms, model.bias, model.weights, model.factors))
+    shared = docs.sparkSession.sparkContext.broadcast((model.row_of, model.bias, model.weights, model.factors))
     score = map_texts(lambda texts: FactorizationMachine(*shared.value).score(texts), "double")
     return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """The distinct hashes of each text's lower-cased words (runs of letters and digits) and of their stems.
+def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each text's lower-cased words (runs of letters and digits) and stems, with their offsets.
 
     That a term occurs more than once is a term of its own.
     """
@@ -128,29 +128,27 @@ def hashed_terms(texts: pa.Array) -> pa.ListArray:
     keys[1:][keys[1:] == keys[:-1]] ^= _REPEAT_SALT
     keys.sort()
     starts = run_starts(keys)
-    return as_lists((keys[starts] & ((1 << HASH_BITS) - 1)).astype(np.int32), np.searchsorted(starts, offsets))
+    return (keys[starts] & ((1 << HASH_BITS) - 1)).astype(np.int32), np.searchsorted(starts, offsets)
 
 
-def fit(terms: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, factors: int, epochs: int) -> FactorizationMachine:
+def fit(examples: Sequence[np.ndarray], toxic: np.ndarray, factors: int, epochs: int) -> FactorizationMachine:
     """Minimise the log loss by AdaGrad on small batches. Terms seen in a single example get no parameters."""
     random = np.random.default_rng(0)
-    seen = np.zeros((2, 1 << HASH_BITS), np.int32)
-    for label, start, end in zip(toxic, offsets[:-1], offsets[1:], strict=True):
-        seen[label, terms[start:end]] += 1
-    known = np.flatnonzero(seen[0] + seen[1] > 1)
+    row_of, seen = _recurring_terms(examples, toxic)
+    known = seen.shape[1]
     bias = float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
-    initial = random.normal(0, 0.05, (len(known), factors)).astype(np.float32)
-    model = FactorizationMachine(known, bias, np.zeros(len(known)), initial)
-    if not len(known):
+    initial = _INITIAL_FACTOR * random.standard_normal((known, factors), np.float32)
+    model = FactorizationMachine(row_of, bias, np.zeros(known), initial)
+    if not known:
         return model
 
-    trust = _trust(seen[:, known], np.bincount(toxic, minlength=2))
-    all_rows, offsets = model.known(terms, offsets)
-    weight_squares, factor_squares, bias_square = np.full(len(known), 0.1), np.full(len(known), 0.01), 1.0
+    trust = _trust(seen, np.bincount(toxic, minlength=2))
+    weight_squares, factor_squares, bias_square = np.full(known, 0.1), np.full(known, 0.01), 1.0
     for _ in range(max(_MIN_STEPS, epochs * len(toxic) // _BATCH_ROWS)):
         batch = random.integers(len(toxic), size=_BATCH_ROWS)
-        lengths = offsets[batch + 1] - offsets[batch]
-        rows, edges, example = all_rows[ranges(offsets[batch], lengths)], offsets_of(lengths), owners(lengths)
+        chosen = [rows[rows >= 0] for rows in (row_of[examples[number]] for number in batch)]
+        lengths = np.array([len(rows) for rows in chosen])
+        rows, edges, example = np.concatenate(chosen), offsets_of(lengths), owners(lengths)
         error = toxic[batch] - squash(model.log_odds(rows, edges))
 
         order = np.argsort(rows)
@@ -173,14 +171,26 @@ def fit(terms: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, factors: int,
     return model
 
 
+def _recurring_terms(examples: Sequence[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of every term that is in two examples or more, and how many harmless and toxic ones it is in."""
+    seen = np.zeros((2, 1 << HASH_BITS), np.min_scalar_type(len(examples)))
+    for label, terms in zip(toxic, examples, strict=True):
+        seen[label, terms] += 1
+    recurring = np.flatnonzero(seen[0] + seen[1] > 1)
+    row_of = np.full(1 << HASH_BITS, -1, np.int32)
+    row_of[recurring] = np.arange(len(recurring))
+    return row_of, seen[:, recurring].astype(np.int64)
+
+
 def _trust(seen: np.ndarray, examples: np.ndarray) -> np.ndarray:
     """From 0 to 1, how far a term's tie to the label exceeds the strongest that chance gives among so many terms.
 
     A text has hundreds of terms and few that matter. Scaling each weight's steps by this keeps the others from
     memorising the sample. The tie is measured by the G statistic of the term's two-by-two table.
     """
-    table = np.stack([seen, examples[:, None] - seen]) + 1e-9
-    expected = table.sum(axis=0, keepdims=True) * table.sum(axis=1, keepdims=True) / examples.sum()
-    statistic = np.maximum(2 * (table * np.log(table / expected)).sum(axis=(0, 1)), 0)
+    statistic = 0
+    for counts in (seen, examples[:, None] - seen):
+        for observed, share in zip(counts, examples / examples.sum(), strict=True):
+            statistic += 2 * observed * np.log((observed + 1e-9) / (share * counts.sum(axis=0) + 1e-9))
     chance = 2 * np.log(seen.shape[1] + 1)
     return statistic**4 / (statistic**4 + chance**4)

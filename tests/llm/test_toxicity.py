@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.llm.arrays import flat_lists
 from millrace.llm.toxicity import FactorizationMachine, fit, hashed_terms, train_toxicity_model, with_toxicity
 from tests.llm.support import TEXTS, prose
 from tests.support import frame, rows_of
@@ -27,7 +26,8 @@ def test_pairs_are_learned_that_no_additive_model_can_tell():
     texts, toxic = pa.array([text for text, _ in examples]), np.array([label for _, label in examples])
 
     def held_out_accuracy(factors: int) -> float:
-        model = fit(*flat_lists(hashed_terms(texts[:2000])), toxic[:2000], factors, epochs=3)
+        terms, offsets = hashed_terms(texts[:2000])
+        model = fit(np.split(terms, offsets[1:-1]), toxic[:2000], factors, epochs=3)
         return np.mean((model.score(texts[2000:]).to_numpy() >= 0.5) == toxic[2000:])
 
     assert held_out_accuracy(factors=8) > 0.95
