@@ -29,6 +29,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
     also if it is repeated or its id is null. Other columns are ignored.
     """
     text = Path(tokenizer_file).read_text(encoding="utf-8")
+    # An unsuitable tokenizer is refused here, and not by every task.
     WordEncoder(text)
     definition = docs.sparkSession.sparkContext.broadcast(text)
 

@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The search for configurations ends within this share of the best possible, or after so many rounds.
-_GAP, _MAX_ROUNDS = 2e-4, 200
+# The search for configurations ends within this share of the best possible, or after so many pricings.
+_GAP, _MAX_PRICINGS = 2e-4, 200
 _EPSILON = 1e-7
 
 # Lengths with the number of pieces that have them, longest first.
@@ -80,7 +80,7 @@ def optimise_configurations(sizes: list[int], demand: list[int], capacity: int)
     inverse = np.diag(1 / (capacity // sizes))
     usage, floor = inverse @ shares, shares @ sizes / capacity
 
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_PRICINGS):
         prices = inverse.sum(axis=0)
         candidates = _dearest_configurations(sizes, prices, capacity)
         floor = max(floor, usage.sum() / (candidates @ prices).max())

@@ -35,7 +35,7 @@ def test_tiles_lose_no_connection(spark):
     assert least_reachable(places, rows_of(links)) == least_reachable(places, pairs)
 
 
-def test_a_huge_group_of_similar_members_takes_one_round_of_small_tiles(spark):
+def test_a_huge_group_of_similar_members_takes_one_pass_of_small_tiles(spark):
     def all_alike(tile):
         assert len(tile) < 100
         return np.ones((len(tile), len(tile)), bool)
