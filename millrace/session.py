@@ -1,6 +1,8 @@
 """The Spark session, its shared working folder, and the two ways jobs use that folder."""
 
+import atexit
 import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -46,7 +48,10 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 def build_session(
     app_name: str = "millrace", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the library's preferred settings; ``master`` is normally left to ``spark-submit``."""
+    """A session with the library's preferred settings; ``master`` is normally left to ``spark-submit``.
+
+    A session that is already running is reused, and gets those of the settings that can still be changed.
+    """
     local = LOCAL_DEFAULTS if master and _is_local(master) else {}
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -55,7 +60,7 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder that goes when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -63,6 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="millrace-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
