@@ -16,9 +16,13 @@ from millrace.session import scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# The stages share their executors and Python workers, which keep the memory of the largest batch that they ever saw.
+BATCH_BYTES = 8 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier toxic than not. Null texts score as empty; without labels all stay."""
+    _limit_batches(spark)
     model = train_toxicity_model(docs, corpus_table(spark, sf_dir, "labels"))
     return with_toxicity(docs, model).where(F.col("score") <= 0.5).select(*DOCUMENT_COLUMNS)
 
@@ -30,6 +34,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each class of near copies, once. Null and empty texts are one class; null ids stay."""
+    _limit_batches(spark)
     return keep_one_of_each(docs, near_duplicate_classes(docs)).select(*DOCUMENT_COLUMNS)
 
 
@@ -40,6 +45,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a sequence. A null or empty text is one end token."""
+    _limit_batches(spark)
     return packing_layout(docs)
 
 
@@ -65,5 +71,9 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
