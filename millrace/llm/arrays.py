@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are worked on in runs of about this size, so that a task's temporary arrays do not depend on the batch size.
-RUN_BYTES = 4 << 20
+# Work that makes several numbers of every word takes the shorter runs.
+RUN_BYTES, SHORT_RUN_BYTES = 4 << 20, 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -110,6 +111,8 @@ def text_runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[pa.Array]:
     edges = [0, *(np.flatnonzero(np.diff(run_of)) + 1), len(texts)]
     for start, end in zip(edges, edges[1:]):
         yield texts[start:end]
+    # A worker outlives its task, and Arrow would keep this memory from whatever it runs next.
+    pa.default_memory_pool().release_unused()
 
 
 def hash_texts(texts: pa.Array) -> np.ndarray:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from millrace.llm.arrays import hash_texts, list_sums, mix, offsets_of, owners, ranges, run_starts, split_words
 
 _BAGS_AT_ONCE = 256
-_SLAB_COLUMNS = 1024
+_SLAB_COLUMNS = 512
 
 
 class Bags(NamedTuple):
@@ -144,4 +144,6 @@ def weighted_jaccard(bags: Bags) -> np.ndarray:
         holds[holder[ranges(edges[columns], holders[columns])], owners(holders[columns])] = 1
         overlap += (holds * weights[start : start + _SLAB_COLUMNS]) @ holds.T
     np.fill_diagonal(overlap, sizes)
-    return overlap / (sizes[:, None] + sizes - overlap)
+    for row, size in zip(overlap, sizes, strict=True):
+        row /= size + sizes - row
+    return overlap

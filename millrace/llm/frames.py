@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import text_runs
+from millrace.llm.arrays import RUN_BYTES, text_runs
 from millrace.session import broadcast_if_small, materialize
 
 _PARTITIONS_PER_SUMMARY_FILE = 32
@@ -22,14 +22,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def map_texts(work: Callable[[pa.Array], pa.Array], return_type: str, column: str = "text") -> Column:
+def map_texts(work: Callable[[pa.Array], pa.Array], return_type: str, run_bytes: int = RUN_BYTES) -> Column:
     """A column that ``work`` computes from runs of whole texts, null as empty, giving one value per text."""
 
     @F.arrow_udf(return_type)
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(run) for run in text_runs(texts)])
+        return pa.concat_arrays([work(run) for run in text_runs(texts, run_bytes)])
 
-    return per_text(column)
+    return per_text("text")
 
 
 def row_key(*content: str) -> Column:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import as_binaries, flat_bytes, list_sums, mix
+from millrace.llm.arrays import SHORT_RUN_BYTES, as_binaries, flat_bytes, list_sums, mix
 from millrace.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
 from millrace.llm.components import connected_components
 from millrace.llm.frames import join_side, map_texts, summary, unused_name
@@ -98,7 +98,7 @@ def _sign(texts: DataFrame, shingle_words: int, components: int) -> DataFrame:
         }
         return pa.record_batch(columns).to_struct_array()
 
-    bag = map_texts(sign, "struct<checksum: long, size: long, signature: binary>")
+    bag = map_texts(sign, "struct<checksum: long, size: long, signature: binary>", SHORT_RUN_BYTES)
     chosen = texts.select("id", F.struct("version", bag.alias("bag")).alias("text")).groupBy("id").agg(F.min("text"))
     fields = chosen.toDF("id", "text").select("id", "text.version", "text.bag.*")
     digest = F.struct("checksum", F.xxhash64("signature").alias("signature_hash"))

@@ -20,6 +20,8 @@ from millrace.session import materialize
 # Gives, for the payloads of a tile, the matrix that says which of them are similar.
 Similarity = Callable[[pa.Array], np.ndarray]
 
+_SLAB_ROWS = 64
+
 
 def link_within_groups(members: DataFrame, payloads: DataFrame, similar: Similarity) -> DataFrame:
     """Links (``id``, ``root``) that have the same connected components as all similar pairs within the groups.
@@ -59,8 +61,11 @@ def _with_roots(dealt: DataFrame, keys: list[str], payloads: DataFrame, similar:
 
     def connect(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
-        left, right = np.nonzero(np.triu(similar(tile["payload"].combine_chunks()), 1))
-        roots = merge_roots(np.arange(len(tile)), left, right)
+        alike, roots = similar(tile["payload"].combine_chunks()), np.arange(len(tile))
+        for start in range(0, len(tile), _SLAB_ROWS):
+            slab = slice(start, start + _SLAB_ROWS)
+            left, right = np.nonzero(alike[slab] & (roots[slab, None] != roots))
+            roots = merge_roots(roots, start + left, right)
         return tile.drop_columns("payload").append_column("root", tile["id"].take(roots))
 
     loaded = dealt.join(payloads, "id")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import (
+    SHORT_RUN_BYTES,
     as_binaries,
     as_lists,
     flat_lists,
@@ -88,8 +89,8 @@ def train_toxicity_model(
     labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     drawn = labelled.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn.orderBy("draw").limit(max_examples)), "doc_id")
-    hashed = texts.withColumn("terms", map_texts(lambda run: as_binaries(*hashed_terms(run)), "binary"))
-    examples = materialize(hashed.groupBy("draw", "toxic").agg(F.max("terms").alias("terms")))
+    terms = map_texts(lambda run: as_binaries(*hashed_terms(run)), "binary", SHORT_RUN_BYTES)
+    examples = materialize(texts.withColumn("terms", terms).groupBy("draw", "toxic").agg(F.max("terms").alias("terms")))
 
     size = F.octet_length("terms") / np.int32().itemsize
     sizes = examples.select("draw", size.alias("size")).toArrow().sort_by("draw")
@@ -106,7 +107,7 @@ def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     the bias. Repeated rows score alike, and other columns stay unless they have the name of an added one.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.row_of, model.bias, model.weights, model.factors))
-    score = map_texts(lambda texts: FactorizationMachine(*shared.value).score(texts), "double")
+    score = map_texts(lambda texts: FactorizationMachine(*shared.value).score(texts), "double", SHORT_RUN_BYTES)
     return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
