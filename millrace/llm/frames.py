@@ -83,4 +83,4 @@ def is_finite_vector(vector: Column) -> Column:
 def _in_few_files(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     share = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_SUMMARY_FILE
-    return df.coalesce(max(share, spark.sparkContext.defaultParallelism))
+    return df.repartition(max(share, spark.sparkContext.defaultParallelism))
