@@ -68,7 +68,7 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            units = _units(batch["vector"], width)
+            units = _units(as_matrix(batch["vector"], width))
             total += units.T @ units
         yield pa.record_batch({"cell": np.flatnonzero(total), "moment": total[total != 0]})
 
@@ -118,7 +118,7 @@ def _compare_all(distinct: DataFrame, threshold: float, tile_rows: int) -> DataF
 
     @F.arrow_udf("long")
     def cell_of(vectors: pa.Array) -> pa.Array:
-        lead = _units(vectors, width) @ axes.value[:, 0]
+        lead = _units(as_matrix(vectors, width)) @ axes.value[:, 0]
         return pa.array(np.clip((lead + 1) / 2 * _CELLS, 0, _CELLS - 1).astype(np.int64))
 
     in_cells = distinct.withColumn("cell", cell_of("vector"))
@@ -136,9 +136,9 @@ def _compare_all(distinct: DataFrame, threshold: float, tile_rows: int) -> DataF
         return pa.array((before[cell] + draw % (sizes[cell] + 1)) // tile_rows)
 
     def pack(tile: pa.Table) -> pa.Table:
-        cells, units = tile["cell"].to_numpy(), _units(tile["vector"].combine_chunks(), width)
+        cells, matrix = tile["cell"].to_numpy(), as_matrix(tile["vector"].combine_chunks(), width)
         first, end = before[max(cells.min() - reach, 0)], before[min(cells.max() + reach + 1, _CELLS)]
-        packed = pack_arrays(tile["node"].to_numpy(), tile["copies"].to_numpy(), units)
+        packed = pack_arrays(tile["node"].to_numpy(), tile["copies"].to_numpy(), _narrowest(matrix))
         span = {"first": [first // tile_rows], "last": [(end - 1) // tile_rows]}
         return pa.table({"tile": tile["tile"][:1], **span, "packed": [packed]})
 
@@ -158,7 +158,7 @@ def _compare_all(distinct: DataFrame, threshold: float, tile_rows: int) -> DataF
 def _compare_tiles(sides: list[list[np.ndarray]], axes: np.ndarray, threshold: float) -> list[np.ndarray]:
     """Nodes, link counts and representatives between two tiles, or within one."""
     nodes, copies = (np.concatenate([side[column] for side in sides]) for column in (0, 1))
-    left, right = Tile.of(sides[0][2], axes), Tile.of(sides[-1][2], axes)
+    left, right = Tile.of(_units(sides[0][2]), axes), Tile.of(_units(sides[-1][2]), axes)
     shift = len(nodes) - len(right.units)
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for rows in _patches(len(left.units)):
@@ -176,8 +176,15 @@ def _patches(rows: int) -> list[np.ndarray]:
     return np.split(np.arange(rows), range(_PATCH_ROWS, rows, _PATCH_ROWS))
 
 
-def _units(vectors: pa.ListArray, width: int) -> np.ndarray:
+def _narrowest(matrix: np.ndarray) -> np.ndarray:
+    """A tile is sent many times, so it travels in single precision if that loses nothing."""
+    with np.errstate(over="ignore"):
+        single = matrix.astype(np.float32)
+    return single if np.array_equal(single, matrix) else matrix
+
+
+def _units(matrix: np.ndarray) -> np.ndarray:
     """Vectors scaled to length 1, first by a power of two so that their squares neither overflow nor vanish."""
-    matrix = as_matrix(vectors, width)
+    matrix = matrix.astype(np.float64)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
