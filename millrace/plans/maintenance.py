@@ -32,14 +32,14 @@ def read_result(spark: SparkSession, target: str, name: str) -> DataFrame:
     return Versions(spark, target).read_table(name)
 
 
-def compact_table(spark: SparkSession, table: str) -> DataFrame:
-    """Rewrite a stored table as one version, and list the folders that may be expired once no read uses them.
+def compact_table(spark: SparkSession, table: str, whole: bool = False) -> DataFrame:
+    """Merge the periods that several writes touched, and list the folders that may be expired once no read uses them.
 
-    An export needs no rewriting; its replaced copies are listed.
+    With ``whole``, the entire table becomes one version. An export needs no rewriting; its replaced copies are listed.
     """
     if Versions(spark, table).latest():
         stored = PointTable.open(spark, table)
-        stored.compact()
+        stored.compact(whole)
         folders = stored.superseded()
     elif HadoopPath(spark, table).exists():
         folders = superseded_exports(spark, table)

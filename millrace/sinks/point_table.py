@@ -2,18 +2,18 @@
 
 An upsert reduces its batch to one row per key and publishes it as a new version. It reads and rewrites nothing, so
 it costs as much as the batch, and repeating it is harmless. A read merges the versions by key, but only for the
-periods that several of them touch. Compaction stores that merge as one version.
+periods that several of them touch. Compaction stores that merge and leaves the other periods where they are.
 
     <table>/version=000007/period=2024-03/part=LB_A/*.parquet
 """
 
 import dataclasses
 import operator
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -170,24 +170,39 @@ class PointTable:
 
         return self._without_stamps(self._merged(live, periods.__contains__, narrow))
 
-    def compact(self) -> None:
-        """Store the whole table as one version, which reads as plain Parquet with one row per key."""
+    def compact(self, whole: bool = False) -> None:
+        """Rewrite the periods that several versions touch, so that reads have nothing left to merge.
+
+        With ``whole``, all periods are rewritten, and the newest version is the table as plain Parquet.
+        """
         live = self._live()
-        if len(live) > 1:
-            self._publish(self._merged(live), replacing=live)
+        holders = Counter(name for version in live for name in version.manifest["periods"])
+        periods = {name for name, count in holders.items() if whole or count > 1}
+        if periods and len(live) > 1:
+            emptied = list(takewhile(lambda version: periods.issuperset(version.manifest["periods"]), live))
+            self._publish(self._merged(live, periods.__contains__), emptied, rewrites=periods, based_on=live[0])
 
     def superseded(self) -> list[str]:
         """Folders that new reads no longer use. They are left in place for running reads and may then be expired."""
-        live = [version.number for version in self._live()]
-        unused = [number for number in self._versions.numbers() if live and number < live[0] and number not in live]
-        return [self._versions.folder(number) for number in unused]
+        live = {version.number: version for version in self._live()}
+        unused = [number for number in self._versions.numbers() if number < max(live, default=0) and number not in live]
+        rewritten = [
+            f"{version.path}/{_PERIOD}={name}"
+            for version in live.values()
+            for name in HadoopPath(self.spark, version.path).partition_values(_PERIOD)
+            if name not in version.manifest["periods"]
+        ]
+        return [*map(self._versions.folder, unused), *rewritten]
 
     def _live(self) -> list[Version]:
-        """The published versions that no compaction has replaced, newest first."""
+        """The published versions that no compaction has replaced, newest first, less the periods rewritten since."""
         live: list[Version] = []
+        rewritten: set[str] = set()
         for number in self._versions.numbers():
             if (not live or number < _oldest_in(live[-1])) and (version := self._versions.get(number)):
-                live.append(version)
+                periods = [name for name in version.manifest["periods"] if name not in rewritten]
+                live.append(dataclasses.replace(version, manifest={**version.manifest, "periods": periods}))
+                rewritten.update(_rewritten_by(version))
         if live and not self.spec.extends(_spec_of(live[0])):
             raise ValueError(f"{self._versions.path} holds a different kind of table")
         return live
@@ -219,7 +234,14 @@ class PointTable:
             self._publish(self._merged(recent), replacing=recent)
         return self._without_stamps(self._merged([self._publish(points)]))
 
-    def _publish(self, points: DataFrame, replacing: Sequence[Version] = ()) -> Version:
+    def _publish(
+        self,
+        points: DataFrame,
+        replacing: Sequence[Version] = (),
+        rewrites: Collection[str] = (),
+        based_on: Version | None = None,
+    ) -> Version:
+        """Write a version that stands for those it is ``replacing``, and for all older rows of ``rewrites`` periods."""
         spec = self.spec
         date = utc_date(spec.time).cast("string") if spec.time else F.lit("all")
         folders = {_PERIOD: F.coalesce(date.substr(1, _PERIOD_LENGTH[spec.period]), F.lit("untimed"))}
@@ -234,8 +256,11 @@ class PointTable:
             written = HadoopPath(self.spark, folder)
             return {"periods": written.partition_values(_PERIOD), "bytes": written.size()}
 
-        based_on, replaces_from = (replacing[0], _oldest_in(replacing[-1])) if replacing else (None, None)
-        version = self._versions.publish(write, based_on, spec=dataclasses.asdict(spec), replaces_from=replaces_from)
+        based_on, replaces_from = (replacing[0], _oldest_in(replacing[-1])) if replacing else (based_on, None)
+        rewrites = sorted(set(rewrites).union(*map(_rewritten_by, replacing)))
+        version = self._versions.publish(
+            write, based_on, spec=dataclasses.asdict(spec), replaces_from=replaces_from, rewrites=rewrites
+        )
         self._versions.retire(replacing)
         return version
 
@@ -314,6 +339,10 @@ def _oldest_in(version: Version) -> int:
     return version.manifest["replaces_from"] or version.number
 
 
+def _rewritten_by(version: Version) -> Sequence[str]:
+    return version.manifest.get("rewrites", ())
+
+
 def _small_recent(live: Sequence[Version]) -> Sequence[Version]:
     """The newest versions, up to one over twice as large as all newer ones, so that old bulk is rarely rewritten."""
     sizes = [version.manifest["bytes"] for version in live]

@@ -59,6 +59,35 @@ def test_fields_keep_their_own_precedence_through_compaction(spark, target, writ
     assert table.superseded() == [f"{target}/version=000002", f"{target}/version=000001"]
 
 
+def test_compaction_rewrites_only_the_periods_that_several_writes_touched(spark, target, writes):
+    table = PointTable(spark, target, BY_ROW)
+    table.put(writes(*[("x", at(day * DAY), 1, 1.0, 1.0) for day in range(3)]))
+    table.put(writes(("x", at(DAY), 2, 2.0, 2.0)))
+    table.compact()
+    table.compact()
+    expected = [(at(0), 1.0), (at(DAY), 2.0), (at(2 * DAY), 1.0)]
+    assert versions_in(target) == [1, 2, 3]
+    assert rows_of(spark.read.parquet(f"{target}/version=000003"), "ts", "a") == [(at(DAY), 2.0)]
+    assert rows_of(table.read(), "ts", "a") == expected
+    assert table.superseded() == [f"{target}/version=000002", f"{target}/version=000001/period=2024-03-13"]
+    assert not any(folder in path for folder in table.superseded() for path in table.read().inputFiles())
+    table.compact(whole=True)
+    assert rows_of(spark.read.parquet(f"{target}/version=000004"), "ts", "a") == expected
+
+
+def test_a_rewritten_period_stays_unused_when_recent_versions_are_folded(spark, target, writes, monkeypatch):
+    monkeypatch.setattr(point_table, "MAX_LIVE_VERSIONS", 3)
+    monkeypatch.setattr(point_table, "_small_recent", lambda live: live[:2])
+    table = PointTable(spark, target, BY_ROW)
+    table.put(writes(("x", at(0), 1, 1.0, 1.0), ("x", at(DAY), 1, 0.0, 0.0)))
+    table.put(writes(("x", at(DAY), 2, 2.0, 2.0)))
+    table.compact()
+    for day in (3, 4):
+        table.put(writes(("x", at(day * DAY), 1, float(day), 0.0)))
+    assert rows_of(table.read(), "a") == [(1.0,), (2.0,), (3.0,), (4.0,)]
+    assert {f"{target}/version=000003", f"{target}/version=000001/period=2024-03-13"} <= set(table.superseded())
+
+
 def test_an_unfinished_write_is_invisible_and_blocks_nothing(spark, target, writes, monkeypatch):
     table = PointTable(spark, target, BY_ROW)
     table.upsert(writes(("x", at(0), 1, 1.0, 1.0)))
