@@ -10,7 +10,11 @@ MAX_RATIO, MIN_PAGES = 0.02, 5
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: str = "source",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Drop from ``text`` every line that more than ``max_ratio`` of the pages of its host contain.
 
@@ -26,13 +30,16 @@ def drop_boilerplate_lines(
         host: The column that names a page's site.
         max_ratio: The greatest share of a site's pages that a kept line may stand on.
         min_pages: A line on fewer pages is always kept. Without this, small sites would lose all their text.
+        count_copies: If false, the pages of a site that have the same lines count as one. An article that a site
+            repeats very often then keeps its text, for a later deduplication to choose one copy.
     """
     key, lines = row_key(host, "text"), F.split("text", "\n")
     hashes = F.transform(lines, _line_hash)
     pages = materialize(docs.select(key.alias("key"), F.xxhash64(host).alias("site"), hashes.alias("hashes")))
 
-    site_pages = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    on_pages = pages.select("site", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"))
+    counted = pages if count_copies else pages.select("site", F.array_compact("hashes").alias("hashes")).distinct()
+    site_pages = counted.groupBy("site").agg(F.count("*").alias("site_pages"))
+    on_pages = counted.select("site", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"))
     repeated = on_pages.groupBy("site", "line").count().where(F.col("count") >= min_pages)
     shares = repeated.join(join_side(site_pages), "site")
     boilerplate = shares.where(F.col("count") / F.col("site_pages") > max_ratio).select("site", "line")

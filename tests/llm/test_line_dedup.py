@@ -35,3 +35,12 @@ def test_lines_go_where_they_exceed_the_share_of_their_own_site(spark, set_conf,
     assert all(row.text == row.dropped for row in cleaned)
     counts = {row.doc_id: (row.n_lines, row.n_dropped) for row in cleaned}
     assert (counts[1], counts[4], counts[6], counts[10]) == ((5, 2), (0, 0), (1, 0), (99_999, 49_999))
+
+
+@pytest.mark.parametrize(("count_copies", "left_of_copies"), [(True, ""), (False, "title\nstory")])
+def test_a_much_copied_article_keeps_its_text_if_copies_count_once(spark, count_copies, left_of_copies):
+    rows = [(n, "a", "menu\ntitle\nstory", left_of_copies) for n in range(20)]
+    rows += [(n, "a", f"menu\npage {n}", f"page {n}") for n in range(20, 30)]
+    rows += [(30, "a", None, None), (31, None, "", "")]
+    cleaned = drop_boilerplate_lines(frame(spark, PAGES, rows), count_copies=count_copies).collect()
+    assert sorted((row.doc_id, row.text) for row in cleaned) == [(row[0], row[3]) for row in rows]
