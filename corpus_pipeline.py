@@ -28,8 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines. Every row stays, even if its text is null or becomes empty."""
-    return _remeasured(drop_boilerplate_lines(docs))
+    """Drop each source's boilerplate lines. Every row stays, even if its text is null or becomes empty.
+
+    Copies count as one page, or a much-copied article would be emptied before the next stage could keep one of them.
+    """
+    return _remeasured(drop_boilerplate_lines(docs, count_copies=False))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
