@@ -62,6 +62,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     toxic = {n: f"{prose(n, 120)} grumblewort" for n in range(100, 130)}
     texts = {n: f"{text}\nAll rights reserved" for n, text in clean.items()} | toxic
     texts |= {200: clean[0], 201: f"{clean[1]} more", 202: "write to jo@mail.example", 203: None, 204: ""}
+    texts |= dict.fromkeys(range(300, 330), texts[2])
     rows = [{"doc_id": n, "text": text, "source": "site" if n % 2 else None} for n, text in texts.items()]
     labels = [{"doc_id": n, "toxic": int(n in toxic)} for n in range(125)]
     folder = write_corpus(tmp_path, documents=[*rows, rows[5]], labels=labels)
