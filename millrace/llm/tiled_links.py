@@ -1,17 +1,18 @@
 """Connect all similar members of groups of any size, without listing their pairs or holding a group in one task.
 
-A group is dealt into tiles, and its least member, the *anchor*, joins every tile. Members that connect to the anchor
-within their tile are connected to each other and need no more comparing, so a huge group of near copies costs linear
-time. Only the other, *loose* members then meet all the tiles of their group, and no connection is lost.
+A group is dealt into tiles, and one member, the *anchor*, joins every tile. Members that connect to the anchor within
+their tile are connected to each other and need no more comparing, so a huge group of near copies costs linear time.
+The anchor is the least member; if that proves to be an outlier, the group is dealt again around its best-connected
+member. Only the other, *loose* members then meet all the tiles of their group, and no connection is lost.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from millrace.llm.components import merge_roots
 from millrace.llm.frames import block_of, join_side
@@ -21,53 +22,83 @@ from millrace.session import materialize
 Similarity = Callable[[pa.Array], np.ndarray]
 
 _SLAB_ROWS = 64
+# A loose member that is similar to this share of its tile is worth another pass as the anchor.
+_HUB_REACH = 0.25
 
 
 def link_within_groups(members: DataFrame, payloads: DataFrame, similar: Similarity) -> DataFrame:
     """Links (``id``, ``root``) that have the same connected components as all similar pairs within the groups.
 
     Args:
-        members: ``group``, ``id`` and ``weight``, the share of a tile that the member fills. It is read twice.
-        payloads: One row for each ``id``, with the ``payload`` to compare. It is read twice.
+        members: ``group``, ``id`` and ``weight``, the share of a tile that the member fills.
+        payloads: One row for each ``id``, with the ``payload`` to compare. Both frames are read up to three times.
         similar: The comparison.
     """
-    groups = members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("tiles"), F.min("id").alias("anchor"))
-    every_tile, own_tile = F.sequence(F.lit(0), F.col("tiles") - 1), F.array(block_of("id", F.col("tiles")))
-    tile = F.explode(F.when(F.col("id") == F.col("anchor"), every_tile).otherwise(own_tile))
-    dealt = members.join(join_side(groups), "group").withColumn("tile", tile)
-    first = materialize(_with_roots(dealt, ["group", "tile"], payloads, similar))
-
-    split = first.where((F.col("tiles") > 1) & (F.col("id") != F.col("anchor")))
-    is_loose = F.col("root") != F.col("anchor")
+
+    def around_anchors(groups: DataFrame) -> DataFrame:
+        every_tile, own_tile = F.sequence(F.lit(0), F.col("tiles") - 1), F.array(block_of("id", F.col("tiles")))
+        dealt = members.join(groups, "group").withColumn("follows", F.col("id") != F.col("anchor"))
+        dealt = dealt.withColumn("tile", F.explode(F.when(F.col("follows"), own_tile).otherwise(every_tile)))
+        return materialize(_with_roots(dealt, ["group", "tile"], "follows", payloads, similar))
+
+    by_least = members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("tiles"), F.min("id").alias("anchor"))
+    tiled = around_anchors(join_side(by_least))
+    if not tiled.where(_is_loose()).count():
+        return tiled.select("id", "root")
+
+    by_hub = join_side(_better_anchors(tiled))
+    if by_hub.count():
+        tiled = tiled.join(by_hub, "group", "left_anti").unionByName(around_anchors(by_hub))
+    across = _with_roots(_meetings(tiled), ["group", "low", "high"], "id", payloads, similar)
+    return tiled.select("id", "root").union(across.select("id", "root"))
+
+
+def _is_loose() -> Column:
+    return (F.col("tiles") > 1) & (F.col("root") != F.col("anchor"))
+
+
+def _better_anchors(tiled: DataFrame) -> DataFrame:
+    """``group``, ``tiles`` and a new ``anchor`` for the groups whose best-connected member is loose."""
+    hub = F.max(F.struct("reach", "id", _is_loose().alias("is_loose"))).alias("hub")
+    hubs = tiled.where((F.col("tiles") > 1) & (F.col("reach") >= _HUB_REACH)).groupBy("group", "tiles").agg(hub)
+    return hubs.where("hub.is_loose").select("group", "tiles", F.col("hub.id").alias("anchor"))
+
+
+def _meetings(tiled: DataFrame) -> DataFrame:
+    """The members (``group``, ``id``) of every pair of tiles (``low``, ``high``) of which one holds loose members."""
+    split = tiled.where((F.col("tiles") > 1) & F.col("follows"))
     sizes = split.groupBy("group").agg(
-        F.ceil(F.sum(F.when(is_loose, F.col("weight")).otherwise(0))).alias("loose"),
-        F.ceil(F.sum(F.when(is_loose, 0).otherwise(F.col("weight")))).alias("anchored"),
+        F.ceil(F.sum(F.when(_is_loose(), F.col("weight")).otherwise(0))).alias("loose"),
+        F.ceil(F.sum(F.when(_is_loose(), 0).otherwise(F.col("weight")))).alias("anchored"),
     )
     # Tiles are numbered anew, those of the loose members first.
     loose, total = F.col("loose"), F.col("loose") + F.col("anchored")
-    own = F.when(is_loose, block_of("id", loose)).otherwise(loose + block_of("id", F.col("anchored")))
-    partner = F.explode(F.sequence(F.lit(0), F.when(is_loose, total).otherwise(loose) - 1))
+    own = F.when(_is_loose(), block_of("id", loose)).otherwise(loose + block_of("id", F.col("anchored")))
+    partner = F.explode(F.sequence(F.lit(0), F.when(_is_loose(), total).otherwise(loose) - 1))
     unsettled = split.join(join_side(sizes.where(loose > 0)), "group")
     meetings = unsettled.withColumn("own", own).withColumn("partner", partner)
-    paired = meetings.where((F.col("own") != F.col("partner")) | (total == 1)).select(
+    return meetings.where((F.col("own") != F.col("partner")) | (total == 1)).select(
         "group", "id", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high")
     )
-    second = _with_roots(paired, ["group", "low", "high"], payloads, similar)
-    return first.select("id", "root").union(second.select("id", "root"))
 
 
-def _with_roots(dealt: DataFrame, keys: list[str], payloads: DataFrame, similar: Similarity) -> DataFrame:
-    """Add ``root``: the least id that a member is connected to among the rows with its keys."""
+def _with_roots(dealt: DataFrame, keys: list[str], order: str, payloads: DataFrame, similar: Similarity) -> DataFrame:
+    """Compare the rows that share their ``keys``, and add two columns.
+
+    ``root`` is the id of the first member, by ``order`` and then by id, that a member is connected to. ``reach`` is the
+    share of those rows that are other members similar to it.
+    """
 
     def connect(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
+        tile = tile.sort_by([(order, "ascending"), ("id", "ascending")])
         alike, roots = similar(tile["payload"].combine_chunks()), np.arange(len(tile))
         for start in range(0, len(tile), _SLAB_ROWS):
             slab = slice(start, start + _SLAB_ROWS)
             left, right = np.nonzero(alike[slab] & (roots[slab, None] != roots))
             roots = merge_roots(roots, start + left, right)
-        return tile.drop_columns("payload").append_column("root", tile["id"].take(roots))
+        rooted = tile.drop_columns("payload").append_column("root", tile["id"].take(roots))
+        return rooted.append_column("reach", pa.array((alike.sum(axis=1) - 1) / len(tile)))
 
     loaded = dealt.join(payloads, "id")
-    fields = [StructField(field.name, field.dataType) for field in loaded.drop("payload").schema]
-    return loaded.groupBy(*keys).applyInArrow(connect, StructType([*fields, StructField("root", LongType())]))
+    schema = StructType([StructField(field.name, field.dataType) for field in loaded.drop("payload").schema])
+    return loaded.groupBy(*keys).applyInArrow(connect, schema.add("root", "long").add("reach", "double"))
