@@ -22,17 +22,22 @@ from millrace.session import materialize
 # The shares of the dimensions after which the bound is tested.
 STAGES = (0.25, 0.5, 0.75)
 
+# A tile holds at most about so many vector components, which bounds the memory of a task.
+TILE_VALUES = 1 << 21
+
 # Bounds are worked out in single precision and must miss the threshold by this much to end a comparison.
 _SLACK = 1e-3
 _CELLS = 4096
 _PATCH_ROWS = 512
+_PAIRS_PER_CORE = 6
 
 
-def link_embeddings(vectors: DataFrame, threshold: float = 0.95, tile_rows: int = 4096) -> DataFrame:
+def link_embeddings(vectors: DataFrame, threshold: float = 0.95, tile_rows: int | None = None) -> DataFrame:
     """One row per ``vec_id`` with ``n_links``, ``component_id`` (the least id reachable by links) and ``kept``.
 
     No pair is lost, and a cosine equal to the threshold links. Links are never listed: equal vectors are compared once,
-    and a pair of tiles reports only a count and a representative for each vector that it linked.
+    and a pair of tiles reports only a count and a representative for each vector that it linked. ``tile_rows`` changes
+    no result, and is by default that of :func:`tile_size`.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. Shorter vectors are
     padded with zeros. Of rows that share an id, the one with the least ``embedding`` counts; rows with a null id are
@@ -79,19 +84,25 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.ascontiguousarray(np.linalg.eigh(matrix.reshape(width, width)).eigenvectors[:, ::-1])
 
 
+def tile_size(rows: int, width: int, cores: int) -> int:
+    """The largest tiles that fit a task and still give every core a few pairs. A tile is shuffled once per partner."""
+    for_all_cores = int(rows / np.sqrt(2 * _PAIRS_PER_CORE * cores))
+    return max(min(for_all_cores, TILE_VALUES // width), _PATCH_ROWS)
+
+
 class Tile(NamedTuple):
-    """Unit vectors, their rotated dimensions stage by stage, and after each stage the norm of what remains."""
+    """Unit vectors and, stage by stage, their rotated dimensions followed by the norm of those that remain."""
 
     units: np.ndarray
     stages: list[np.ndarray]
-    suffix_norms: list[np.ndarray]
 
     @classmethod
     def of(cls, units: np.ndarray, axes: np.ndarray) -> "Tile":
         rotated = (units @ axes).astype(np.float32)
         cuts = [int(np.ceil(share * len(axes))) for share in STAGES]
         suffix_norms = [np.linalg.norm(rotated[:, cut:], axis=1) for cut in cuts]
-        return cls(units, np.split(rotated, cuts, axis=1)[:-1], suffix_norms)
+        dimensions = np.split(rotated, cuts, axis=1)[:-1]
+        return cls(units, [np.column_stack(stage) for stage in zip(dimensions, suffix_norms, strict=True)])
 
 
 def close_pairs(
@@ -99,19 +110,21 @@ def close_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs among some rows of two tiles whose cosine, in double precision, reaches the threshold."""
     so_far = np.float32(0)
-    for stage in range(len(STAGES)):
-        so_far = so_far + left.stages[stage][rows] @ right.stages[stage][columns].T
-        residual = np.outer(left.suffix_norms[stage][rows], right.suffix_norms[stage][columns])
-        possible = so_far + residual >= threshold - _SLACK
+    for left_stage, right_stage in zip(left.stages, right.stages, strict=True):
+        # One product gives both what this stage adds and the most that the later ones can.
+        bound = left_stage[rows] @ right_stage[columns].T
+        bound += so_far
+        possible = bound >= threshold - _SLACK
         live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-        rows, columns, so_far = rows[live_rows], columns[live_columns], so_far[live_rows][:, live_columns]
+        rows, columns = rows[live_rows], columns[live_columns]
         if not len(rows):
             return rows, columns
+        so_far = bound[live_rows][:, live_columns] - np.outer(left_stage[rows, -1], right_stage[columns, -1])
     at_row, at_column = np.nonzero(left.units[rows] @ right.units[columns].T >= threshold)
     return rows[at_row], columns[at_column]
 
 
-def _compare_all(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _compare_all(distinct: DataFrame, threshold: float, tile_rows: int | None) -> DataFrame:
     """``node``, ``links`` and ``root`` from every pair of tiles in which the node has a link."""
     width = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
     axes = distinct.sparkSession.sparkContext.broadcast(principal_axes(distinct, width))
@@ -127,6 +140,7 @@ def _compare_all(distinct: DataFrame, threshold: float, tile_rows: int) -> DataF
         sizes[cell] = size
     # Each cell has a spare place, in case rounding puts a vector into its neighbour when it is projected again.
     before = offsets_of(sizes + 1)
+    tile_rows = tile_rows or tile_size(before[-1], width, distinct.sparkSession.sparkContext.defaultParallelism)
     reach = int(np.sqrt(max(2 - 2 * threshold, 0)) / 2 * _CELLS) + 2
 
     @F.arrow_udf("long")

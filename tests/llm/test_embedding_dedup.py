@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from millrace.llm.embedding_dedup import Tile, close_pairs, link_embeddings
+from millrace.llm.embedding_dedup import TILE_VALUES, Tile, close_pairs, link_embeddings, tile_size
 from tests.llm.support import least_reachable
 from tests.support import frame, rows_of
 
@@ -35,6 +35,12 @@ def test_odd_vectors_link_with_nothing(spark):
     assert found == [(n, 0, n, True) for n in range(len(odd))] + [(n, 2, 20, n == 20) for n in (20, 21, 22)]
 
 
+def test_tiles_grow_with_the_table_until_they_fill_a_task():
+    assert tile_size(100_000, 64, cores=8) < tile_size(200_000, 64, cores=8)
+    assert tile_size(100_000, 64, cores=80) < tile_size(100_000, 64, cores=8)
+    assert [width * tile_size(10**10, width, cores=4000) for width in (64, 1024)] == [TILE_VALUES] * 2
+
+
 def test_the_threshold_is_applied_in_double_precision():
     angles = np.arccos([1, 0.95 + 1e-12, 0.95 - 1e-12, 0])
     tile = Tile.of(np.column_stack([np.cos(angles), np.sin(angles)]), np.eye(2))
