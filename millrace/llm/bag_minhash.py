@@ -86,41 +86,54 @@ class _Processes(NamedTuple):
         chosen = np.flatnonzero(mask)
         return _Processes(*(column[chosen] for column in self))
 
-    def advanced(self) -> "_Processes":
-        state = mix(self.state)
-        uniform = ((state >> np.uint64(11)).view(np.int64) + 0.5) * 2.0**-53
-        return self._replace(time=self.time - np.log(uniform) / self.span, state=state)
+
+def _next_wait(state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The time to the next point of processes of rate 1, and their random states after it."""
+    state = mix(state)
+    return -np.log(((state >> np.uint64(11)).view(np.int64) + 0.5) * 2.0**-53), state
 
 
 def _earliest_points(bags: Bags, horizons: np.ndarray, components: int) -> np.ndarray:
-    """The time of the first point in each component of each bag, or infinity if it lies beyond the bag's horizon.
+    """The time of the first point in each component of each bag, or infinity if it lies beyond the bag's horizon."""
+    bag_of, earliest = owners(np.diff(bags.offsets)), np.full(len(horizons) * components, np.inf)
+    element, time, state = _single_levels(bags, horizons[bag_of])
+    bag = bag_of[element]
+    while len(bag):
+        component = (mix(~state) >> np.uint64(32)).view(np.int64) * components >> 32
+        np.minimum.at(earliest, bag * components + component, time)
+        wait, state = _next_wait(state)
+        time += wait
+        live = np.flatnonzero(time < horizons[bag])
+        bag, time, state = bag[live], time[live], state[live]
+    return earliest.reshape(-1, components)
+
+
+def _single_levels(bags: Bags, horizon: np.ndarray) -> list[np.ndarray]:
+    """The shingle, first time and random state of every single level that has a point before the shingle's horizon.
 
     Levels form binary trees over (0, 1], (1, 2], (2, 4], (4, 8] and so on. A node stands for the sum of the processes
     below it and is only split when it has a point before the horizon, so a count costs its logarithm.
     """
 
-    def start(element: np.ndarray, low: np.ndarray, span: np.ndarray, time: np.ndarray) -> _Processes:
-        return _Processes(element, low, span, time, bags.shingles[element] ^ mix(2 * low + span)).advanced()
+    def start(element: np.ndarray, low: np.ndarray, span: np.ndarray, time: np.ndarray | float) -> _Processes:
+        wait, state = _next_wait(bags.shingles[element] ^ mix(2 * low + span))
+        return _Processes(element, low, span, time + wait / span, state)
 
-    bag_of = owners(np.diff(bags.offsets))
-    horizon, earliest = horizons[bag_of], np.full(len(horizons) * components, np.inf)
     trees = 1 + np.frexp(bags.counts - 1)[1]
     low = (1 << ranges(0, trees)) >> 1
-    live = start(owners(trees), low, np.maximum(low, 1), np.zeros(len(low)))
-
-    while len(live.element):
-        live = live.where((live.time < horizon[live.element]) & (live.low < bags.counts[live.element]))
-        leaves, inner = live.where(live.span == 1), live.where(live.span > 1)
-        component = (mix(~leaves.state) >> np.uint64(32)).view(np.int64) * components >> 32
-        np.minimum.at(earliest, bag_of[leaves.element] * components + component, leaves.time)
+    nodes, leaves = start(owners(trees), low, np.maximum(low, 1), 0.0), []
+    while len(nodes.element):
+        live = (nodes.time < horizon[nodes.element]) & (nodes.low < bags.counts[nodes.element])
+        single, inner = np.flatnonzero(live & (nodes.span == 1)), nodes.where(live & (nodes.span > 1))
+        leaves.append((nodes.element[single], nodes.time[single], nodes.state[single]))
 
         # The point of an inner node belongs to one half at random. The other half starts afresh from its time.
         half, coin = inner.span // 2, mix(~inner.state)
         upper = (coin >> np.uint64(63)).view(np.int64)
         heirs = inner._replace(low=inner.low + upper * half, span=half, state=coin)
         others = start(inner.element, inner.low + (1 - upper) * half, half, inner.time)
-        live = _Processes(*map(np.concatenate, zip(leaves.advanced(), heirs, others, strict=True)))
-    return earliest.reshape(-1, components)
+        nodes = _Processes(*map(np.concatenate, zip(heirs, others, strict=True)))
+    return [np.concatenate(column) for column in zip(*leaves, strict=True)]
 
 
 def weighted_jaccard(bags: Bags) -> np.ndarray:
