@@ -1,19 +1,21 @@
 """BagMinHash signatures, exact overlap, and classes of near copies against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from millrace.llm.arrays import mix
 from millrace.llm.bag_minhash import Bags, shingle_bags, signatures, weighted_jaccard
 from millrace.llm.near_dedup import keep_one_of_each, near_duplicate_classes
+from millrace.llm.queries import minhash_near_dedup
 from millrace.session import BROADCAST_LIMIT_SETTING
 from tests.llm.support import TEXTS, least_reachable, prose, words
-from tests.support import frame, rows_of
+from tests.support import data_dir, frame, rows_of
 
 
 def bag(text: str | None) -> Counter:
@@ -78,3 +80,24 @@ def test_classes_equal_those_of_all_pairs(spark, set_conf, tile_rows, broadcast_
     assert rows_of(classes) == [(key, root, key == root) for key, root in expected.items()]
     kept = [(None, "no id", 0, 0), *[(root, texts[root], 0, 0) for root in sorted(set(expected.values()))]]
     assert rows_of(keep_one_of_each(docs.select(docs.columns[::-1]), classes), *docs.columns) == kept
+
+
+def test_the_classes_of_the_sample_corpus_equal_those_of_an_exact_join(spark):
+    docs = pq.read_table(f"{data_dir('sf0.1')}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
+    bags = {doc["doc_id"]: Counter({hash(shingle): n for shingle, n in bag(doc["text"]).items()}) for doc in docs}
+    # In any fixed order, bags that overlap by four fifths share a shingle within the first fifth of each, plus one.
+    holders = defaultdict(set)
+    for key, shingles in bags.items():
+        for shingle in sorted(shingles.elements())[: shingles.total() // 5 + 1]:
+            holders[shingle].add(key)
+    sizes = {key: shingles.total() for key, shingles in bags.items()}
+    sharing = {pair for keys in set(map(frozenset, holders.values())) for pair in combinations(sorted(keys), 2)}
+    close = [(a, b) for a, b in sharing if 5 * min(sizes[a], sizes[b]) >= 4 * max(sizes[a], sizes[b])]
+
+    def is_link(a: int, b: int) -> bool:
+        common = sum(min(bags[a][shingle], bags[b][shingle]) for shingle in bags[a].keys() & bags[b].keys())
+        return common / (sizes[a] + sizes[b] - common) >= 0.8
+
+    expected = least_reachable(bags, [pair for pair in close if is_link(*pair)])
+    assert len(set(expected.values())) < len(expected)
+    assert rows_of(minhash_near_dedup(spark, data_dir("sf0.1")), "doc_id", "class_id") == sorted(expected.items())
