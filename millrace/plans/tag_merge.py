@@ -145,13 +145,15 @@ def merge_increment(
 def after_marks(readings: DataFrame, marks: DataFrame) -> DataFrame:
     """The readings after each mill's marked second (``ts``), and all of a mill without a mark.
 
-    A join alone would not reach the scan, so the earliest mark and the new mills also become a literal filter.
+    A join alone would not reach the scan, so the earliest mark and the range of the new mills' ids also become a
+    literal filter. It has three values, however many mills there are.
     """
     if (earliest := marks.agg(F.min(F.unix_seconds("ts"))).first()[0]) is None:
         return readings
     is_recent = F.col("ts") >= F.timestamp_seconds(F.lit(earliest + 1))
     new_mills = readings.where(~is_recent).select("mill_id").distinct().join(marks, "mill_id", "left_anti")
-    readings = readings.where(is_recent | F.col("mill_id").isin([mill for (mill,) in new_mills.collect()]))
+    least, greatest = new_mills.agg(F.min("mill_id"), F.max("mill_id")).first()
+    readings = readings.where(is_recent if least is None else is_recent | F.col("mill_id").between(least, greatest))
     readings = readings.join(broadcast_if_small(marks.withColumnRenamed("ts", "stored_until")), "mill_id", "left")
     return readings.where(F.isnull("stored_until") | (bucket_start("ts", SECOND) > F.col("stored_until")))
 

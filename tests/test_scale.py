@@ -68,6 +68,16 @@ def test_a_resumed_merge_pushes_its_mark_to_the_scan_and_lets_new_mills_through(
     assert resumed.where("mill_id = 2").count() == readings.where("mill_id = 2").count()
 
 
+def test_the_plan_of_a_resumed_merge_does_not_list_its_new_mills(spark, plan_of):
+    schema, known = "mill_id bigint, ts timestamp", 700_500
+    new = [(mill, at(0)) for mill in range(700_000, 701_000) if mill != known]
+    readings = frame(spark, schema, [*new, (known, at(0)), (known, at(DAY)), (known, at(2 * DAY))])
+    resumed = tag_merge.after_marks(materialize(readings), frame(spark, schema, [(known, at(DAY))]))
+    plan = plan_of(resumed)
+    assert "700999" in plan and "700001" not in plan
+    assert_same_rows(resumed.select("mill_id", "ts"), frame(spark, schema, [*new, (known, at(2 * DAY))]))
+
+
 @pytest.mark.parametrize(
     "load, table, folder, scans",
     [
