@@ -117,12 +117,12 @@ class HadoopPath:
         return joined.split("\0") if joined else []
 
 
-def write_once(rows: DataFrame, folder: str) -> None:
+def write_once(rows: DataFrame, folder: str, compression: str | None = None) -> None:
     """Make a folder of Parquet files appear all at once, unless an earlier attempt already did."""
     spark, (parent, _, _) = rows.sparkSession, folder.rpartition("/")
     if not HadoopPath(spark, folder).exists():
         draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft)
+        rows.write.parquet(draft, compression=compression)
         HadoopPath(spark, draft).move_to(folder)
 
 
