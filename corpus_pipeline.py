@@ -13,6 +13,7 @@ from millrace.llm.personal_data import find_personal_data, sanitise
 from millrace.llm.queries import corpus_table, packing_layout
 from millrace.llm.toxicity import train_toxicity_model, with_toxicity
 from millrace.session import scratch_folder
+from millrace.sinks.folders import HadoopPath, write_once
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -61,16 +62,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, target: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to ``documents`` and return the last result. Empty input gives no rows.
 
     Each result stays in a folder named after its stage, under ``target`` or a new folder in ``spark.checkpoint.dir``.
+    It appears whole or not at all. With ``resume``, a run on the same input goes on after the last finished stage;
+    otherwise a target that already holds results is refused.
     """
     target = target or scratch_folder(spark, "corpus")
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{target}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{target}/{name}")
+        folder = f"{target}/{name}"
+        if not HadoopPath(spark, folder).exists():
+            write_once(stage(spark, docs, sf_dir), folder, compression="zstd")
+            # Whatever later stages left was made from another result of this one.
+            resume = False
+        elif not resume:
+            raise FileExistsError(f"{folder} holds the result of an earlier run")
+        docs = spark.read.parquet(folder)
     return docs
 
 

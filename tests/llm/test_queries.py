@@ -73,3 +73,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert tuple(final.columns) == corpus_pipeline.DOCUMENT_COLUMNS
     assert rows_of(final, "doc_id", "text", "n_chars") == [(n, text, text and len(text)) for n, text in kept.items()]
     assert rows_of(packed, "doc_id") == [(n,) for n in kept]
+
+
+def test_an_interrupted_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, target, monkeypatch):
+    folder = write_corpus(tmp_path, documents=[{"doc_id": n} for n in range(6)])
+
+    def run(resume: bool, **conditions: str):
+        stages = [(name, lambda _, docs, __, keep=keep: docs.where(keep)) for name, keep in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, folder, target, resume)
+
+    breaks_off = "assert_true(doc_id < 4, 'broken off') IS NULL"
+    with pytest.raises(Exception, match="broken off"):
+        run(False, first="doc_id > 0", second=breaks_off)
+    with pytest.raises(FileExistsError):
+        run(False, first="doc_id > 0", second="doc_id < 3")
+    assert rows_of(run(True, first=breaks_off, second="doc_id < 3"), "doc_id") == [(1,), (2,)]
+    with pytest.raises(FileExistsError):
+        run(True, first=breaks_off, inserted="doc_id > 1", second="doc_id < 3")
