@@ -1,24 +1,25 @@
-"""A byte-level language model that predicts bit by bit, by logistic mixing of hashed contexts.
+"""A byte-level language model that predicts bit by bit, by logistic mixing of exactly counted contexts.
 
-Each predictor hashes the last few bytes and the bits seen of the current one to a pair of counts. A mixer adds their
+Each predictor maps the last few bytes and the bits seen of the current one to a pair of counts. A mixer adds their
 log odds, with weights that a gate chooses by the bit's place and by how well the longest contexts are known. An
 adaptive probability map then refines the sum. Mixer and map are learned online, by a gradient step after every few
 symbols, and are frozen for scoring, so that a text's score depends on nothing but the text and the training corpus.
 
-A *gram* is a symbol with the bytes before it, packed into an integer whose lowest byte is the symbol.
+A *gram* is a symbol with the bytes before it, packed into an integer whose lowest byte is the symbol. A *key* is
+the part of a gram that one predictor sees, with its order in the highest byte, so that no two contexts share counts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import flat_bytes, list_sums, mix, pack_arrays, run_starts, squash, text_runs, unpack_arrays
-from millrace.llm.frames import block_count, block_of, map_texts, whole_text
+from millrace.llm.arrays import as_lists, flat_bytes, list_sums, offsets_of, run_starts, squash, text_runs
+from millrace.llm.frames import block_count, block_of, join_side, map_texts, unused_name, whole_text
 from millrace.session import materialize
 
 # Neither byte occurs in UTF-8: the first stands before a text, the second is the symbol that ends it.
@@ -31,7 +32,6 @@ _GATES = 8 * _CONFIDENCE_LEVELS**2
 _LOGIT_LIMIT = 12
 _KNOTS = 2 * _LOGIT_LIMIT + 2
 _FIRST_RATE = 0.15
-_SHARD_BITS = 18
 _SLAB_GRAMS = 4096
 
 
@@ -70,25 +70,92 @@ class _Prediction:
 
 
 @dataclass(frozen=True)
-class ContextMixingModel:
-    """``counts`` is a broadcast table of fixed size: how many zeros and ones followed each hashed context."""
+class CountTable:
+    """Sorted keys with the running ``totals`` of their counts. Symbols that begin with the same bits are neighbours."""
+
+    keys: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, counts: pa.Table) -> "CountTable":
+        counts = counts.sort_by("key")
+        return cls(counts["key"].to_numpy(), offsets_of(counts["n"].to_numpy()))
+
+    def extended(self, counts: pa.Table) -> "CountTable":
+        if not len(counts):
+            return self
+        more = CountTable.of(counts)
+        at = np.searchsorted(self.keys, more.keys)
+        n = np.insert(np.diff(self.totals), at, np.diff(more.totals))
+        return CountTable(np.insert(self.keys, at, more.keys), offsets_of(n))
+
+    def seen(self, grams: np.ndarray, orders: tuple[int, ...]) -> np.ndarray:
+        """The zeros and the ones that followed the context of every bit and predictor; none if it never occurred."""
+        keys, codes = np.unique(np.column_stack([grams & _mask(n) | n << 56 for n in orders]), return_inverse=True)
+        low, high = self._below(keys & ~0xFF), self._below((keys | 0xFF) + 1)
+        counts = np.empty((2, 8, len(keys)), np.float32)
+        for place, bit in enumerate(0x80 >> np.arange(8)):
+            middle = self._below(keys & -bit | bit)
+            counts[:, place] = middle - low, high - middle
+            low, high = np.where(keys & bit, middle, low), np.where(keys & bit, high, middle)
+        return counts.take(codes.reshape(-1, len(orders)), axis=2).swapaxes(1, 2).reshape(2, -1, len(orders))
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        return self.totals[np.searchsorted(self.keys, keys)]
+
+
+@dataclass(frozen=True)
+class ContextCounts:
+    """The counts of all contexts: ``common`` is a broadcast table of at most ``limit`` keys, ``rare`` has the rest."""
 
     orders: tuple[int, ...]
-    counts: Broadcast
+    common: Broadcast
+    rare: DataFrame
+    limit: int
+    block_grams: int
+
+    def table_for(self, grams: np.ndarray) -> CountTable:
+        """All counts that some grams need, collected."""
+        asking = self.rare.sparkSession.createDataFrame(pa.table({"gram": grams})).withColumn("block", F.lit(0))
+        return self.common.value.extended(self._rare_for(asking).toArrow())
+
+    def map_blocks(self, grams: DataFrame, work: Callable[[pa.Table, CountTable], pa.Table], schema: str) -> DataFrame:
+        """Apply ``work`` to each sorted block of distinct grams, with all counts that the block needs."""
+        common = self.common
+
+        def apply(block: pa.Table, rare: pa.Table) -> pa.Table:
+            return work(block.sort_by("gram"), common.value.extended(rare))
+
+        # The grams of one context, 256 at most, share a block, so that its counts are fetched once.
+        block = block_of(F.shiftright("gram", 8), block_count(grams.count(), self.block_grams))
+        rare = self._rare_for(grams.select("gram", block.alias("block")))
+        return grams.withColumn("block", block).groupBy("block").cogroup(rare.groupBy("to")).applyInArrow(apply, schema)
+
+    def _rare_for(self, blocked: DataFrame) -> DataFrame:
+        contexts = F.array(*[F.shiftright(key, 8) for key in _keys(self.orders)])
+        wanted = blocked.select(F.col("block").alias("to"), F.explode(contexts).alias("context")).distinct()
+        return wanted.join(self.rare, "context").select("to", F.inline("symbols"))
+
+
+@dataclass(frozen=True)
+class ContextMixingModel:
+    """Its methods score a few texts in the submitting process; :func:`with_code_length` scores a corpus."""
+
+    counts: ContextCounts
     mixer: Mixer
 
+    @property
+    def orders(self) -> tuple[int, ...]:
+        return self.counts.orders
+
     def bits(self, texts: pa.Array) -> pa.Array:
         """The code length of each text with its end."""
         grams, offsets = text_grams(texts, self.orders[-1])
-        coded = pa.array(grams).dictionary_encode()
-        costs = np.concatenate([self.symbol_bits(slab) for slab in _slabs(coded.dictionary.to_numpy(), _SLAB_GRAMS)])
-        return pa.array(list_sums(costs[coded.indices.to_numpy()], offsets))
+        distinct, codes = np.unique(grams, return_inverse=True)
+        return pa.array(list_sums(self.symbol_bits(distinct)[codes], offsets))
 
     def symbol_bits(self, grams: np.ndarray) -> np.ndarray:
-        bit, partial = _bits_of(grams)
-        seen = self.counts.value.take(_slots(grams, partial, self.orders, len(self.counts.value)), axis=0)
-        odds = _Prediction(self.mixer, seen[..., 0], seen[..., 1], partial).refined
-        return np.log2(1 + np.exp(np.where(bit, -odds, odds))).reshape(-1, 8).sum(axis=1, dtype=np.float64)
+        return _symbol_bits(grams, self.orders, self.counts.table_for(grams), self.mixer)
 
 
 def train_context_mixer(
@@ -96,41 +163,59 @@ def train_context_mixer(
 ) -> ContextMixingModel:
     """Learn from every byte of every ``text``, null as empty; repeated rows count each time.
 
-    Spark counts the distinct grams of the corpus. Blocks of them are turned into bit counts, which are summed shard by
-    shard. Each block then trains a mixer online, and the mixers are averaged. Without rows, every bit costs one bit.
+    Spark counts the distinct grams of the corpus, and from them the symbols after every context. Frequent contexts are
+    broadcast, and each block of grams gets the others that it needs by a join. Each block then trains a mixer online,
+    and the mixers are averaged. Without rows, every bit costs one bit.
 
     Args:
         docs: The training texts.
         orders: For each predictor, the number of earlier bytes that it sees: two or more numbers from 0 to 6.
-        table_bits: The count table has ``2 ** table_bits`` slots of 8 bytes, however large the corpus is.
+        table_bits: A broadcast table takes at most ``2 ** table_bits`` times 8 bytes. The bound changes no result.
         block_grams: About so many distinct grams go to one task.
     """
     orders = tuple(sorted(set(orders)))
     if len(orders) < 2 or orders[0] < 0 or orders[-1] > _MAX_ORDER:
         raise ValueError(f"orders must be two or more numbers from 0 to {_MAX_ORDER}")
     grams = materialize(_count_grams(docs, orders[-1]))
-    blocked = grams.withColumn("block", block_of("gram", block_count(grams.count(), block_grams)))
-    counts = docs.sparkSession.sparkContext.broadcast(_count_bits(blocked, orders, 1 << table_bits))
+    # An entry is a key and a value of 8 bytes each.
+    counts = _count_contexts(grams, orders, (1 << table_bits) // 2, block_grams)
 
-    def learn(block: pa.Table) -> pa.Table:
-        block = block.sort_by("gram")
-        learned = _learn_online(block["gram"].to_numpy(), block["n"].to_numpy(), orders, counts.value)
+    def learn(block: pa.Table, table: CountTable) -> pa.Table:
+        learned = _learn_online(block["gram"].to_numpy(), block["n"].to_numpy(), orders, table)
         return pa.table({"index": np.arange(len(learned)), "value": learned})
 
-    mixers = blocked.groupBy("block").applyInArrow(learn, "index long, value float")
+    mixers = counts.map_blocks(grams, learn, "index long, value float")
     mean = mixers.groupBy("index").agg(F.avg("value").alias("value")).toArrow()
     parameters = Mixer.initial_parameters(len(orders))
     parameters[mean["index"].to_numpy()] = mean["value"].to_numpy()
-    return ContextMixingModel(orders, counts, Mixer.viewing(parameters))
+    return ContextMixingModel(counts, Mixer.viewing(parameters))
 
 
 def with_code_length(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
     """Add ``bits``, the code length of the whole ``text``, and ``bits_per_byte``, which counts its end as a byte.
 
-    Nothing is shuffled. A null text is scored as an empty one, which costs its end. Repeated rows score alike, and
-    other columns stay unless they have the name of an added one.
+    The cost of each distinct gram is computed once. Those of the frequent grams are broadcast and summed in place; all
+    others are looked up by a join, which thus has no frequent keys.
+
+    A null text is scored as an empty one, which costs its end. Repeated rows score alike, and other columns stay unless
+    they have the name of an added one.
     """
-    scored = docs.withColumn("bits", map_texts(model.bits, "double"))
+    orders, mixer = model.orders, model.mixer
+
+    def price(block: pa.Table, table: CountTable) -> pa.Table:
+        cost = _symbol_bits(block["gram"].to_numpy(), orders, table, mixer)
+        return pa.table({"gram": block["gram"], "n": block["n"], "cost": cost})
+
+    grams = materialize(_count_grams(docs, orders[-1]))
+    costs = materialize(model.counts.map_blocks(grams, price, "gram long, n long, cost double"))
+    least = _least_common_count(costs, F.lit(1), model.counts.limit)
+    frequent = costs.where(F.col("n") >= least).select("gram", "cost").toArrow().sort_by("gram")
+    common = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
+    tally = map_texts(lambda texts: _tally(texts, orders[-1], *common.value), "struct<cost: double, rare: array<long>>")
+    if least:
+        scored = _with_joined_bits(docs, tally, costs.where(F.col("n") < least))
+    else:
+        scored = docs.withColumn("bits", tally["cost"])
     return scored.withColumn("bits_per_byte", F.col("bits") / (F.octet_length(whole_text()) + 1))
 
 
@@ -141,7 +226,7 @@ def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     framed = np.concatenate([separator[1:], np.insert(data, np.repeat(offsets[1:], 8), np.tile(separator, len(texts)))])
     windows = np.ndarray(len(framed) - 7, ">i8", framed, strides=(1,))
     grams = windows[framed[7:] != _BEFORE].astype(np.int64)
-    grams &= (1 << 8 * (order + 1)) - 1
+    grams &= _mask(order)
     return grams, offsets + np.arange(len(offsets))
 
 
@@ -160,36 +245,64 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("gram").agg(F.sum("n_sum").alias("n"))
 
 
-def _count_bits(blocked: DataFrame, orders: tuple[int, ...], size: int) -> np.ndarray:
-    """The table of zeros and ones per slot. Shards are summed by tasks, so the table is collected only once."""
-    shard_cells = min(2 * size, 1 << _SHARD_BITS)
-
-    def scatter(block: pa.Table) -> pa.Table:
-        cells = np.zeros(2 * size, np.int64)
-        for slab in block.to_batches(_SLAB_GRAMS):
-            grams = slab["gram"].to_numpy()
-            bit, partial = _bits_of(grams)
-            hit = 2 * _slots(grams, partial, orders, size) + bit[:, None]
-            np.add.at(cells, hit.ravel(), np.repeat(slab["n"].to_numpy(), 8 * len(orders)))
-        shards = cells.reshape(-1, shard_cells)
-        sparse = [pack_arrays(np.packbits(shard > 0), shard[shard > 0]) for shard in shards]
-        return pa.table({"shard": np.arange(len(shards)), "cells": sparse})
-
-    def add(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(shard_cells, np.int64)
-        for filled, values in (unpack_arrays(part.as_py()) for batch in parts for part in batch["cells"]):
-            cells[np.flatnonzero(np.unpackbits(filled))] += values
-        yield pa.record_batch({"shard": [key[0].as_py()], "cells": [cells.astype(np.float32).tobytes()]})
-
-    schema = "shard long, cells binary"
-    summed = blocked.groupBy("block").applyInArrow(scatter, schema).groupBy("shard").applyInArrow(add, schema)
-    table = np.zeros((2 * size // shard_cells, shard_cells), np.float32)
-    for shard, cells in summed.collect():
-        table[shard] = np.frombuffer(cells, np.float32)
-    return table.reshape(size, 2)
-
-
-def _learn_online(grams: np.ndarray, n: np.ndarray, orders: tuple[int, ...], counts: np.ndarray) -> np.ndarray:
+def _count_contexts(grams: DataFrame, orders: tuple[int, ...], limit: int, block_grams: int) -> ContextCounts:
+    keys = grams.select(F.explode(F.array(*_keys(orders))).alias("key"), "n").groupBy("key").agg(F.sum("n").alias("n"))
+    by_context = keys.groupBy(F.shiftright("key", 8).alias("context"))
+    contexts = materialize(by_context.agg(F.collect_list(F.struct("key", "n")).alias("symbols"), F.sum("n").alias("n")))
+    least = _least_common_count(contexts, F.size("symbols"), limit)
+    is_common = F.col("n") >= least if least else F.lit(True)
+    table = CountTable.of(contexts.where(is_common).select(F.inline("symbols")).toArrow())
+    common = grams.sparkSession.sparkContext.broadcast(table)
+    return ContextCounts(orders, common, contexts.where(~is_common).drop("n"), limit, block_grams)
+
+
+def _least_common_count(rows: DataFrame, entries: Column, limit: int) -> int:
+    """The least power of two such that the rows with that ``n`` or more fit ``limit`` entries, or 0 if all rows do."""
+    tiers = rows.groupBy(F.length(F.bin("n"))).agg(F.sum(entries))
+    for digits, size in sorted(tiers.collect(), reverse=True):
+        limit -= size
+        if limit < 0:
+            return 1 << digits
+    return 0
+
+
+def _tally(texts: pa.Array, order: int, common: np.ndarray, costs: np.ndarray) -> pa.StructArray:
+    """Per text: the summed cost of its grams that are among the sorted ``common`` ones, and its other grams."""
+    grams, offsets = text_grams(texts, order)
+    coded = pa.array(grams).dictionary_encode()
+    distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    at = np.searchsorted(common, distinct)
+    known = at < len(common)
+    known[known] = common[at[known]] == distinct[known]
+    cost = np.zeros(len(distinct))
+    cost[known] = costs[at[known]]
+    rare = np.flatnonzero(~known[codes])
+    columns = {"cost": list_sums(cost[codes], offsets), "rare": as_lists(grams[rare], np.searchsorted(rare, offsets))}
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _with_joined_bits(docs: DataFrame, tally: Column, rare_costs: DataFrame) -> DataFrame:
+    """Add ``bits``, summed once per distinct text. Few sums are broadcast, so that the texts stay where they are."""
+    digest = F.unhex(F.sha2(whole_text(), 256))
+    tallied = docs.select(digest.alias("digest"), tally.alias("tally")).select("digest", "tally.*")
+    texts = materialize(tallied.dropDuplicates(["digest"]))
+    rare = texts.select("digest", F.explode("rare").alias("gram")).join(rare_costs, "gram")
+    sums = texts.select("digest", "cost").union(rare.select("digest", "cost")).groupBy("digest").agg(F.sum("cost"))
+    key, bits = unused_name(docs, "digest"), unused_name(docs, "cost")
+    joined = docs.join(join_side(sums.toDF(key, bits)), digest == F.col(key), "left")
+    return joined.withColumn("bits", F.col(bits)).drop(key, bits)
+
+
+def _symbol_bits(grams: np.ndarray, orders: tuple[int, ...], counts: CountTable, mixer: Mixer) -> np.ndarray:
+    def cost(slab: np.ndarray) -> np.ndarray:
+        bit, partial = _bits_of(slab)
+        odds = _Prediction(mixer, *counts.seen(slab, orders), partial).refined
+        return np.log2(1 + np.exp(np.where(bit, -odds, odds))).reshape(-1, 8).sum(axis=1, dtype=np.float64)
+
+    return np.concatenate([cost(slab) for slab in _slabs(grams, _SLAB_GRAMS)])
+
+
+def _learn_online(grams: np.ndarray, n: np.ndarray, orders: tuple[int, ...], counts: CountTable) -> np.ndarray:
     """Mixer parameters after one shuffled pass over symbols that occurred ``n`` times, by fading AdaGrad steps.
 
     A symbol is predicted without its own occurrence in the counts, as a symbol of a new text would be. Common symbols
@@ -204,9 +317,9 @@ def _learn_online(grams: np.ndarray, n: np.ndarray, orders: tuple[int, ...], cou
     steps = list(_slabs(stream, int(np.clip(len(stream) // 512, 4, 512))))
     for step, rate in zip(steps, np.linspace(_FIRST_RATE, 0, len(steps), endpoint=False), strict=True):
         bit, partial = _bits_of(grams[step])
-        seen = counts.take(_slots(grams[step], partial, orders, len(counts)), axis=0)
+        zeros, ones = counts.seen(grams[step], orders)
         outcome, weight = bit.astype(np.float32), np.repeat(importance[step], 8)
-        guess = _Prediction(mixer, seen[..., 0] - (1 - outcome[:, None]), seen[..., 1] - outcome[:, None], partial)
+        guess = _Prediction(mixer, zeros - (1 - outcome[:, None]), ones - outcome[:, None], partial)
         mixer_error, map_error = weight * (outcome - squash(guess.mixed)), weight * (outcome - squash(guess.refined))
 
         at = [places.weights[guess.gate].ravel(), places.corrections[guess.knot], places.corrections[guess.knot + 1]]
@@ -224,11 +337,12 @@ def _bits_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return so_far & 1, so_far >> 1
 
 
-def _slots(grams: np.ndarray, partial: np.ndarray, orders: tuple[int, ...], size: int) -> np.ndarray:
-    """For every bit and predictor, the slot of its context. The bits of one symbol lie close together."""
-    lengths = np.array(orders)
-    contexts = (grams[:, None] >> 8) & ((1 << 8 * lengths) - 1) | lengths << 56
-    return (np.repeat(mix(contexts).view(np.int64), 8, axis=0) + partial[:, None]) & (size - 1)
+def _mask(order: int) -> int:
+    return (1 << 8 * (order + 1)) - 1
+
+
+def _keys(orders: tuple[int, ...]) -> list[Column]:
+    return [F.col("gram").bitwiseAND(_mask(order)).bitwiseOR(order << 56) for order in orders]
 
 
 def _slabs(values: np.ndarray, size: int) -> Iterator[np.ndarray]:

@@ -38,6 +38,15 @@ def test_held_out_text_costs_little_more_than_its_entropy(model):
     assert reversed_bits > 1.5 * bits
 
 
+def test_learning_closes_most_of_the_gap_to_the_entropy(model):
+    text = prose(1000, 3000)
+    entropy = 3000 * (math.log2(3) + 2 * math.log2(65))
+    untrained = replace(model, mixer=Mixer.viewing(Mixer.initial_parameters(len(model.orders))))
+    bits, reversed_bits = model.bits(pa.array([text, text[::-1]])).to_pylist()
+    assert bits - entropy < (untrained.bits(pa.array([text]))[0].as_py() - entropy) / 2
+    assert reversed_bits > 1.5 * bits
+
+
 def test_the_model_does_not_depend_on_partitioning(spark, model):
     again = train_context_mixer(frame(spark, TEXTS, TRAINING[::-1]).repartition(7), table_bits=18, block_grams=10_000)
     texts = pa.array([prose(1001, 100)])
@@ -53,6 +62,40 @@ def test_whole_texts_are_scored_whatever_their_neighbours(spark, model):
     assert longer > whole + 20
 
 
+@pytest.mark.parametrize("table_bits", [0, 10, 22])
+def test_every_context_has_its_own_counts_however_few_are_broadcast(spark, table_bits):
+    orders = (0, 2, 6)
+
+    def events(text: str | None) -> list[tuple[list[tuple[bytes, str]], str]]:
+        data = b"\xff" * 6 + (text or "").encode() + b"\xfe"
+        return [
+            ([(data[at - order : at], f"{data[at]:08b}"[:place]) for order in orders], bit)
+            for at in range(6, len(data))
+            for place, bit in enumerate(f"{data[at]:08b}")
+        ]
+
+    training = [*TRAINING[-8:], (62, "é中\x00")]
+    seen = Counter((context, bit) for _, text in training for contexts, bit in events(text) for context in contexts)
+
+    def cost(contexts: list[tuple[bytes, str]], bit: str) -> float:
+        odds = np.mean([math.log((seen[context, "1"] + 0.3) / (seen[context, "0"] + 0.3)) for context in contexts])
+        return math.log2(1 + math.exp(-odds if bit == "1" else odds))
+
+    trained = train_context_mixer(frame(spark, TEXTS, training), orders, table_bits, block_grams=2000)
+    averaging = replace(trained, mixer=Mixer.viewing(Mixer.initial_parameters(len(orders))))
+    rows = [*training[-4:], training[-4], (None, prose(1002, 100)), (None, "QXJ 😀 QXJ 😀 QXJ 😀")]
+    scored = with_code_length(frame(spark, "cost long, text string", rows), averaging).collect()
+    assert Counter((row.cost, row.text) for row in scored) == Counter(rows)
+    expected = pytest.approx([sum(cost(*event) for event in events(row.text)) for row in scored], rel=1e-5)
+    assert [row.bits for row in scored] == expected
+    assert averaging.bits(pa.array([row.text or "" for row in scored])).to_pylist() == expected
+
+
+def test_the_mixer_does_not_depend_on_the_broadcast_bound(spark, model):
+    bounded = train_context_mixer(frame(spark, TEXTS, TRAINING), table_bits=8, block_grams=10_000)
+    assert bounded.mixer.weights == pytest.approx(model.mixer.weights, abs=1e-6)
+
+
 def test_without_training_text_a_byte_costs_eight_bits(spark):
     model = train_context_mixer(frame(spark, TEXTS, []), table_bits=10)
     assert model.bits(pa.array(["abc"])).to_pylist() == [32]
