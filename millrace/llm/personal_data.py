@@ -75,7 +75,6 @@ def find_personal_data(
     docs: DataFrame,
     max_disclosure: float = 0.9,
     min_contexts: int = 3,
-    window: int = 30,
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
     """Add ``spans``: where ``text`` holds an entity of :data:`KINDS`, or a term that reveals one of its entities.
@@ -90,13 +89,13 @@ def find_personal_data(
     Args:
         docs: ``doc_id`` and ``text``.
         max_disclosure: The greatest share of an entity's information content that a kept term may tell.
-        min_contexts: A term must stand near the entity in so many different contexts. Copies are no new evidence, and
-            without this every rare word beside a rare entity would seem to reveal it.
-        window: A term is near a mention within so many words on either side, up to the next match of the same kind.
+        min_contexts: A term must occur with the entity, at any distance, in so many documents that differ in their
+            words. Copies are no new evidence, and without this every rare word in a text with a rare entity would seem
+            to reveal it.
         generalise: Maps a lower-cased term to a broader one that is not itself a plain word.
     """
     texts = docs.select(row_key("text").alias("key"), whole_text().alias("text"))
-    mentions = summary(_mentions(texts, window))
+    mentions = summary(_mentions(texts))
     disclosures = term_disclosure(texts, mentions, min_contexts, generalise)
     revealing = summary(disclosures.where(F.col("disclosure") > max_disclosure).select("entity", "term"))
 
@@ -135,14 +134,23 @@ def sanitise(found: DataFrame) -> DataFrame:
 def term_disclosure(
     texts: DataFrame, mentions: DataFrame, min_contexts: int, generalise: Callable[[Column], Column]
 ) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` for the words and generalisations that recur near an entity."""
+    """``entity``, ``term`` and ``disclosure`` for the words and generalisations that recur in an entity's documents.
+
+    Entities, terms and their pairs are all counted in whole documents. A document gives one pair for each of its
+    distinct terms and each of its entities that are in ``min_contexts`` documents or more.
+    """
 
     def terms_of(words: str) -> Column:
         return F.array_union(words, F.transform(words, lambda word: generalise(word)))
 
-    near = F.sort_array(F.array_distinct(F.flatten(F.collect_list("context")))).alias("words")
-    per_document = mentions.groupBy("key", "entity", "copies").agg(near)
-    contexts = per_document.groupBy("entity", "words").agg(F.sum("copies").alias("documents"))
+    held = mentions.select("key", "entity").distinct()
+    recurring = join_side(held.groupBy("entity").count().where(F.col("count") >= min_contexts).select("entity"))
+    holders = held.join(recurring, "entity").groupBy("key").agg(F.collect_list("entity").alias("entities"))
+    lowered = _lowered(F.array_distinct(_words(F.col("text"))))
+    vocabulary = F.sort_array(F.array_distinct(lowered)).alias("words")
+    per_document = texts.join(join_side(holders), "key").select("entities", vocabulary)
+    per_entity = per_document.select(F.explode("entities").alias("entity"), "words")
+    contexts = per_entity.groupBy("entity", "words").agg(F.count("*").alias("documents"))
     # The null term stands for the entity alone.
     beside = contexts.select("entity", "documents", F.explode(F.array_append(terms_of("words"), None)).alias("term"))
     counts = F.sum("documents").alias("with_both"), F.count("*").alias("contexts")
@@ -150,7 +158,7 @@ def term_disclosure(
     pairs = summary(counted.where(F.col("contexts") >= min_contexts))
     entities = pairs.where(F.isnull("term")).select("entity", F.col("with_both").alias("with_entity"))
 
-    words = texts.select(_lowered(F.array_distinct(_words(F.col("text")))).alias("words"))
+    words = texts.select(lowered.alias("words"))
     every_term = words.select(F.explode(terms_of("words")).alias("term"))
     frequencies = every_term.groupBy("term").agg(F.count("*").alias("with_term"))
     terms = frequencies.join(pairs.select("term").distinct(), "term")
@@ -161,15 +169,13 @@ def term_disclosure(
     return joined.select("entity", "term", F.try_divide(told, information).alias("disclosure"))
 
 
-def _mentions(texts: DataFrame, window: int) -> DataFrame:
+def _mentions(texts: DataFrame) -> DataFrame:
     kinds = [F.when(F.col("text").rlike(kind.clue), F.lit([kind.name, kind.pattern])) for kind in KINDS]
     searches = texts.select("key", "text", F.explode(F.array_compact(F.array(*kinds))).alias("search"))
     searches = searches.select("key", "text", F.col("search")[0].alias("kind"), F.col("search")[1].alias("pattern"))
 
     is_valid = F.coalesce(*[F.when(F.col("kind") == kind.name, kind.is_valid(F.col("value"))) for kind in KINDS])
-    before, after = F.reverse(_words(F.col("before"))), _words(F.col("after"))
-    context = _lowered(F.concat(F.slice(before, 1, window), F.slice(after, 1, window)))
-    matches = _locate(searches, F.when(is_valid, context)).where(F.isnotnull("context"))
+    matches = _locate(searches).where(is_valid)
     spelling = F.when(F.col("kind").isin("card", "phone"), _digits(F.col("value"))).otherwise(F.lower("value"))
     return matches.withColumn("entity", F.xxhash64("kind", spelling)).drop("value")
 
@@ -193,24 +199,23 @@ def _term_spans(
     choice = F.array_join(F.collect_list("value"), "|")
     pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), choice, F.lit(f")(?!{_LETTER})")).alias("pattern")
     searches = suspects.join(join_side(replacements.groupBy("key").agg(pattern)), "key")
-    located = _locate(searches.withColumn("kind", F.lit(TERM)), F.lit(None))
+    located = _locate(searches.withColumn("kind", F.lit(TERM)))
     return located.join(replacements, ["key", "value"]).select("key", "kind", "start", "end", "replacement")
 
 
-def _locate(searches: DataFrame, context: Column) -> DataFrame:
-    """The matches of each row's ``pattern`` in its ``text``, with their offsets and the ``copies`` of their row.
+def _locate(searches: DataFrame) -> DataFrame:
+    """The matches of each row's ``pattern`` in its ``text``, with their offsets. Repeated rows give them once.
 
-    Offsets are running sums over the lengths of the matches and of the gaps between them. ``context`` is computed from
-    a match's ``value`` and the gaps ``before`` and ``after`` it, which are not shuffled.
+    Offsets are running sums over the lengths of the matches and of the gaps between them, which are not shuffled.
     """
     values = F.regexp_extract_all("text", F.col("pattern"), 0).alias("value")
     cut = searches.select("key", "kind", values, F.split("text", F.col("pattern")).alias("before"))
-    matches = F.arrays_zip("value", "before", F.slice("before", 2, F.size("before")).alias("after"))
+    matches = F.arrays_zip("value", "before")
     each = cut.select("key", "kind", F.posexplode(matches).alias("number", "match")).select("*", "match.*")
     advance = (F.length("before") + F.length("value")).alias("advance")
-    once = each.where(F.isnotnull("value")).groupBy("key", "kind", "number", "value", advance, context.alias("context"))
+    once = each.where(F.isnotnull("value")).select("key", "kind", "number", "value", advance).distinct()
     end = F.sum("advance").over(Window.partitionBy("key", "kind").orderBy("number"))
-    placed = once.agg(F.count("*").alias("copies")).withColumn("end", end)
+    placed = once.withColumn("end", end)
     return placed.withColumn("start", F.col("end") - F.length("value")).drop("number", "advance")
 
 

@@ -10,7 +10,7 @@ from millrace.llm.personal_data import find_personal_data, sanitise
 from millrace.llm.queries import personal_data_spans
 from millrace.session import BROADCAST_LIMIT_SETTING
 from tests.llm.support import TEXTS, prose, write_corpus
-from tests.support import frame
+from tests.support import frame, rows_of
 
 
 def digits(value: str) -> list[int]:
@@ -76,6 +76,15 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, set_conf,
     assert [row.text for row in result] == [row.found for row in result]
 
 
+@pytest.mark.parametrize(("n_near", "gap"), [(0, "the " * 50), (3, "the " * 50), (0, "999.1.1.1 ")])
+def test_a_term_reveals_an_entity_from_anywhere_in_its_documents(spark, n_near, gap):
+    clean = [f"{gap}{prose(n, 5)}" for n in range(200)]
+    exposed = [f"n{n}x 10.0.0.7 {gap if n >= n_near else ''}Zyxquist" for n in range(10)]
+    result = sanitise(find_personal_data(frame(spark, TEXTS, list(enumerate(clean + exposed)))))
+    hidden = [text.replace("10.0.0.7", "[IP]").replace("Zyxquist", "") for text in exposed]
+    assert rows_of(result, "doc_id", "text") == list(enumerate(clean + hidden))
+
+
 def test_long_and_hostile_texts_are_searched_to_their_end(spark):
     starts = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "+1" + " " * 300_000, "@" + "b." * 100_000]
     rows = [(n, f"{start} x jo@mail.example", f"{start} x [EMAIL]") for n, start in enumerate(starts)]
