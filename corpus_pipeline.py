@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from millrace.llm.line_dedup import drop_boilerplate_lines
 from millrace.llm.near_dedup import keep_one_of_each, near_duplicate_classes
+from millrace.llm.packing import cut_pieces, pack_pieces
 from millrace.llm.personal_data import find_personal_data, sanitise
-from millrace.llm.queries import corpus_table, packing_layout
+from millrace.llm.queries import WORD_TOKENIZER, corpus_table, tokenizer_path
 from millrace.llm.toxicity import train_toxicity_model, with_toxicity
 from millrace.session import scratch_folder
 from millrace.sinks.folders import HadoopPath, write_once
@@ -48,9 +49,13 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A null or empty text is one end token."""
+    """Every piece of every row, with its token ``ids``, their checksum and its place in a sequence.
+
+    A null or empty text is one end token. ``assemble_sequences`` turns the result into one row per sequence.
+    """
     _limit_batches(spark)
-    return packing_layout(docs)
+    pieces = cut_pieces(docs, tokenizer_path(WORD_TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

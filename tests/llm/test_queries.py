@@ -2,11 +2,14 @@
 
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from millrace.llm import queries, queries_sql
+from millrace.llm.packing import ID_TYPE, assemble_sequences
 from tests.llm.support import prose, run_sql, write_corpus
 from tests.support import assert_same_rows, data_dir, rows_of
 
@@ -75,6 +78,20 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert rows_of(packed, "doc_id") == [(n,) for n in kept]
 
 
+def test_the_pipeline_stores_every_token_at_its_place(spark, tmp_path, target):
+    texts = {0: prose(0, 3000), 1: prose(1, 200), 2: prose(2, 50), 3: None}
+    folder = write_corpus(tmp_path, documents=[{"doc_id": n, "text": text} for n, text in texts.items()])
+    packed = corpus_pipeline.run(spark, folder, target)
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed).collect()}
+    stored = {n: [] for n in texts}
+    for piece in packed.orderBy("piece").collect():
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(ids.tobytes()) == piece.ids_crc32
+        stored[piece.doc_id] += ids.tolist()
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path(queries.WORD_TOKENIZER))
+    assert stored == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for n, text in texts.items()}
+
+
 def test_an_interrupted_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, target, monkeypatch):
     folder = write_corpus(tmp_path, documents=[{"doc_id": n} for n in range(6)])
 
