@@ -8,8 +8,9 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -44,6 +45,8 @@ LOCAL_DEFAULTS = {
 BROADCAST_LIMIT_SETTING = "spark.millrace.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
+_WORD_BYTES = 8
+
 
 def build_session(
     app_name: str = "millrace", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -99,12 +102,29 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Materialize a join side that grows with the data, and broadcast it only if it measures under the limit.
 
     Spark overestimates aggregates of large inputs and would shuffle the other side before noticing. Above the limit
-    the join is an ordinary shuffle join, whose hot keys adaptive execution splits.
+    the join is an ordinary shuffle join, whose hot keys adaptive execution splits. The rows are measured while they
+    are written, which takes no job of its own.
     """
-    df = materialize(df)
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0] or 0
+    measured = Observation()
+    df = materialize(df.observe(measured, F.sum(_bytes_of(F.struct("*"), df.schema)).alias("size")))
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(df) if size <= limit else df
+    return F.broadcast(df) if (measured.get["size"] or 0) <= limit else df
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows: a word, and its content if that varies in length."""
+    match data_type:
+        case StructType(fields=fields):
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in fields), F.lit(0))
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, F.lit(0), lambda total, each: total + _bytes_of(each, element))
+        case MapType():
+            content = F.octet_length(F.to_json(value))
+        case _:
+            return F.lit(_WORD_BYTES)
+    return F.coalesce(content, F.lit(0)) + _WORD_BYTES
 
 
 def _is_local(master: str) -> bool:
