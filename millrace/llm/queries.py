@@ -1,9 +1,11 @@
 """The corpus operators with production parameters, each on a whole standard table of a data folder.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``pages`` (page_id, url)
-and ``embeddings`` (vec_id, embedding). Tokenizer files lie in the folder that TOKENIZER_DIR names, unless one is given.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``pages``
+(page_id, url) and ``embeddings`` (vec_id, embedding). Tokenizer files lie in the folder that TOKENIZER_DIR names,
+unless one is given.
 """
 
+import json
 import math
 import os
 
@@ -13,14 +15,17 @@ from pyspark.sql import functions as F
 from millrace.llm.byte_bpe import decode_ids, encode_texts, read_vocabulary
 from millrace.llm.context_mixing import train_context_mixer, with_code_length
 from millrace.llm.embedding_dedup import link_embeddings
+from millrace.llm.frames import is_finite_vector
 from millrace.llm.line_dedup import drop_boilerplate_lines
 from millrace.llm.near_dedup import near_duplicate_classes
 from millrace.llm.packing import cut_pieces, pack_pieces
 from millrace.llm.personal_data import KINDS, TERM, find_personal_data
+from millrace.llm.quality import train_quality_model, with_quality
 from millrace.llm.top_k import quantise, top_inner_products
 from millrace.llm.toxicity import train_toxicity_model, with_toxicity
 from millrace.llm.unigram import count_tokens, with_unigram_score
 from millrace.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, judge_urls, train_url_model
+from millrace.llm.whitening import distinct_vectors, fit_whitening, whiten
 from millrace.sources.tables import table_path
 
 WORD_TOKENIZER, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
@@ -131,6 +136,51 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(0).alias("held_out"), "score", "predicted")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's quality, learned without the labels of one fifth of the documents. From 0.3 up a text passes."""
+    docs, labels = corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels")
+    scored = with_quality(docs, train_quality_model(docs, labels.where(~_in_fold(0))), threshold=0.3)
+    return scored.select("doc_id", _in_fold(0).alias("held_out"), "score", "predicted")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite vector, scaled by 256 and floored, whitened along the four main components of the distinct ones.
+
+    ``deviation`` is a vector's squared distance from the mean times ``n`` squared, exactly, or null beyond 64 bits.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    finite = corpus_table(spark, data_dir, "embeddings").where(is_finite_vector(vector))
+    vectors = finite.select("vec_id", F.transform(vector, lambda x: F.floor(256 * x)).alias("embedding"))
+    fit_list = distinct_vectors(vectors)
+    model = fit_whitening(fit_list, components=4)
+    rows = whiten(vectors, model).select("vec_id", _deviation(fit_list, model.count).alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def _deviation(fit_list: DataFrame, count: int) -> Column:
+    """The sum over all dimensions of ``(count * x - S) ** 2``, where S is the dimension's sum over integer vectors."""
+    entries = fit_list.select(F.posexplode("embedding").alias("place", "x"))
+    sums = sorted(entries.groupBy("place").agg(F.sum(F.col("x").cast("decimal(20,0)"))).collect())
+    # With S taken apart as count * whole + rest, no step overflows unless the result does.
+    split = json.dumps([dict(zip(("whole", "rest"), divmod(int(total), count))) for _, total in sums])
+
+    def square(x: Column, mean: Column) -> Column:
+        centred = F.try_subtract(F.coalesce(x, F.lit(0)), F.coalesce(mean["whole"], F.lit(0)))
+        scaled = F.try_subtract(F.try_multiply(centred, F.lit(count)), F.coalesce(mean["rest"], F.lit(0)))
+        return F.try_multiply(scaled, scaled)
+
+    squares = F.zip_with("embedding", F.from_json(F.lit(split), "array<struct<whole: long, rest: long>>"), square)
+    return F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+
+
 def _in_fold(remainder: int) -> Column:
     """Whether a document is in one of five folds that depend on nothing but its id. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(remainder)
