@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import any_present, floor_div, to_number
 from millrace.functions.times import parse_epoch_seconds
 from millrace.operators.columns import evaluate_once
-from millrace.operators.running import BLOCK_ROWS, number_rows
+from millrace.operators.running import BLOCK_ROWS, running_sum, with_running
 from millrace.operators.sampling import exact_sample
 from millrace.session import broadcast_if_small, cached, materialize, scratch_folder
 from millrace.sinks.folders import Versions
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sinks.quarantine import quarantine_cells
-from millrace.sources.lines import FILE_KEYS, load_lines
-from millrace.sources.sheets import heading_cell, read_rows, with_header
+from millrace.sources.lines import FILE_KEYS, Outlined, load_lines
+from millrace.sources.sheets import SheetLayout, heading_cell, read_rows, read_sheets, with_header
 from millrace.sources.tables import Source
 
 DATASETS = tuple(f"dataSet_{number}" for number in range(10))
@@ -23,6 +23,7 @@ DATASETS = tuple(f"dataSet_{number}" for number in range(10))
 # The declared columns of a headerless file. They are read as text, so that one bad cell spoils no other.
 DATASET_FILE_COLUMNS = ("time_text", *DATASETS)
 
+ANALYSIS_LAYOUT = SheetLayout(header_line=0)
 ANALYSIS_FIELDS = ("A1", "B1", "C1")
 FILE_ORDER = (*FILE_KEYS, "line_no")
 
@@ -57,12 +58,12 @@ def load_datasets(spark: SparkSession, source: Source, target: str) -> DataFrame
     return table.read().drop(*DATASET_POINTS.precedence)
 
 
-def analysis_rows(rows: DataFrame) -> DataFrame:
+def analysis_rows(sheets: Outlined) -> DataFrame:
     """Every row below a sheet's header, with its ``table_name`` and ``columns``, the first cell of each heading."""
     headings = F.array_distinct(F.array_remove("header", ""))
     columns = F.map_from_arrays(headings, F.transform(headings, heading_cell))
     table_name = F.substring_index("file_name", ".", 1)
-    return with_header(rows, header_line=0, columns=columns, table_name=table_name).drop("header")
+    return with_header(sheets, header_line=0, columns=columns, table_name=table_name).drop("header")
 
 
 def field_value(heading: str) -> Column:
@@ -87,12 +88,17 @@ def load_analysis_tables(
     """Load untimed CSV files or workbook sheets, one second a row across all files, and return the standard fields.
 
     The stored ``fields`` map holds every column that a sheet names. A new file shifts the times of those after it,
-    so every run replaces the table.
+    so every run replaces the table. A row's second follows from its line and the lengths of the earlier files, so the
+    rows are not sorted.
     """
-    rows = number_rows(analysis_rows(read_rows(spark, source, sheet)), [], FILE_ORDER)
+    sheets = read_sheets(spark, source, ANALYSIS_LAYOUT, sheet)
+    lengths = sheets.outline.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("earlier"))
+    starts = with_running(lengths, [], FILE_KEYS, {"earlier": running_sum("earlier", inclusive=False)})
+    rows = analysis_rows(sheets).join(broadcast_if_small(starts), list(FILE_KEYS))
+    ts = F.timestamp_seconds(first_second + F.col("earlier") + F.col("line_no") - 1)
     fields = F.transform_values("columns", lambda _, cell_no: to_number(F.get("cells", cell_no)))
     table = PointTable(spark, target, ANALYSIS_TABLES)
-    table.replace(rows.withColumns({"ts": F.timestamp_seconds(F.col("row_no") + first_second), "fields": fields}))
+    table.replace(rows.withColumns({"ts": ts, "fields": fields}))
     standard = {name.lower(): F.col("fields")[name] for name in ANALYSIS_FIELDS}
     return table.read().withColumns(standard).drop("fields")
 
@@ -100,7 +106,8 @@ def load_analysis_tables(
 def table_means(spark: SparkSession, source: Source, fields: Sequence[str] = ANALYSIS_FIELDS) -> DataFrame:
     """The number of rows of every analysis table and the means of the given fields."""
     means = [F.avg(field_value(name)).alias(f"{name.lower()}_avg") for name in fields]
-    return analysis_rows(read_rows(spark, source)).groupBy("table_name").agg(F.count("*").alias("n_rows"), *means)
+    rows = analysis_rows(read_sheets(spark, source, ANALYSIS_LAYOUT))
+    return rows.groupBy("table_name").agg(F.count("*").alias("n_rows"), *means)
 
 
 def sample_sums(
@@ -117,7 +124,8 @@ def sample_sums(
     A run replaces the ``sample`` and ``too_small`` tables at ``target``; the second lists the tables that have too
     few points to draw from.
     """
-    rows = analysis_rows(read_rows(spark, source)).withColumn("block", floor_div("line_no", BLOCK_ROWS))
+    rows = analysis_rows(read_sheets(spark, source, ANALYSIS_LAYOUT))
+    rows = rows.withColumn("block", floor_div("line_no", BLOCK_ROWS))
     block = ["table_name", *FILE_KEYS, "block"]
     sizes = materialize(with_sum(rows, fields).groupBy(*block).agg(F.count("calc").alias("n_points")))
 

@@ -14,8 +14,8 @@ from millrace.session import cached, materialize, scratch_folder
 from millrace.sinks.exports import export_csv
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sinks.quarantine import quarantine_cells
-from millrace.sources.lines import FILE_KEYS
-from millrace.sources.sheets import read_rows, with_header
+from millrace.sources.lines import FILE_KEYS, Outlined
+from millrace.sources.sheets import SheetLayout, read_sheets, with_header
 from millrace.sources.tables import Source, load_table, read_csv, read_table, table_path
 
 # Below these values of press inflow and disperser power the line stands still.
@@ -113,28 +113,28 @@ def load_raw_dumps(
     ``mill`` overrides the mill that a file's path tells. Of the rows for one time, the last file name and line win.
     Bad times and text in place of a value are quarantined. Downsampling, correlation and forecasts accept ``target``.
     """
-    rows = read_rows(spark, source, strip_return=True)
+    sheets = read_sheets(spark, source, SheetLayout(header_line=0, strip_return=True))
     missing = F.array_except(F.lit(RAW_HEADINGS), "cells").alias("missing")
-    headers = rows.where(F.col("line_no") == 0).select(*FILE_KEYS, missing)
+    headers = sheets.outline.where(F.col("line_no") == 0).select(*FILE_KEYS, missing)
     if bad := headers.where(F.size("missing") > 0).orderBy(*FILE_KEYS).first():
         raise IncompleteHeaderError(f"{bad.file_name} of mill {bad.mill_id} lacks {', '.join(bad.missing)}")
 
     table, mill_id = PointTable(spark, target, RAW_DUMP_POINTS), F.coalesce(F.lit(mill), "mill_id")
-    with cached(_parse_raw(rows, zone).withColumn("mill_id", mill_id)) as parsed:
+    with cached(_parse_raw(sheets, zone).withColumn("mill_id", mill_id)) as parsed:
         cells = parsed.select(*FILE_KEYS, "line_no", "ts", F.inline("unread"))
         quarantine_cells(target, "dump", cells.where(~F.col("text").rlike(_NO_VALUE)), F.lit(True))
         table.upsert(parsed.where(F.col("is_filled") & is_running()).withColumnRenamed("line_no", "row_id"))
     return table.read().drop("file_name").withColumnRenamed("row_id", "line_no")
 
 
-def _parse_raw(rows: DataFrame, zone: str) -> DataFrame:
+def _parse_raw(sheets: Outlined, zone: str) -> DataFrame:
     """Each data row's ``ts`` and signals, whether it ``is_filled``, and the cells that stayed ``unread``."""
     names = ["ts", *DCS_SIGNALS]
     positions = F.transform(F.lit(RAW_HEADINGS), lambda heading: (F.array_position("header", heading) - 1).cast("int"))
     cell_nos = [F.col("positions")[number] for number in range(len(names))]
     texts = [F.get("cells", cell_no) for cell_no in cell_nos]
     values = [parse_time(texts[0], zone, fraction=True), *map(to_number, texts[1:])]
-    parsed = evaluate_once(with_header(rows, 0, positions=positions), **dict(zip(names, values, strict=True)))
+    parsed = evaluate_once(with_header(sheets, 0, positions=positions), **dict(zip(names, values, strict=True)))
     is_filled = F.size(F.array_remove(F.slice("cells", 1, F.size("header")), "")) == F.size("header")
     unread = [
         F.when(F.isnull(name), F.struct(cell_no.alias("cell_no"), text.alias("text")))

@@ -18,8 +18,9 @@ from millrace.schemas import STATUS_CODES
 from millrace.session import cached, materialize
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sinks.quarantine import quarantine_cells, quarantine_files
+from millrace.sources.files import Files
 from millrace.sources.lines import FILE_KEYS, load_lines
-from millrace.sources.sheets import SheetLayout, parsed_cells, read_timed_rows, tag_cells
+from millrace.sources.sheets import DamageReport, SheetLayout, parsed_cells, read_timed_rows, tag_cells
 from millrace.sources.tables import Source
 
 ExportKind = Literal["refiner", "line", "plain"]
@@ -63,11 +64,22 @@ def cell_outcome(layout: SheetLayout) -> Column:
 
 @contextmanager
 def export_points(
-    spark: SparkSession, source: Source, target: str, kind: ExportKind, zone: str, sheet: int | str | None
+    spark: SparkSession,
+    source: Files | DataFrame,
+    target: str,
+    kind: ExportKind,
+    zone: str,
+    sheet: int | str | None,
+    report_damage: DamageReport = lambda damaged: None,
 ) -> Iterator[DataFrame]:
     """Parse exports once, quarantine what is unreadable at ``target``, and lend out the cells that are points."""
+
+    def set_aside(damaged: DataFrame) -> None:
+        quarantine_files(target, kind, damaged)
+        report_damage(damaged)
+
     layout = LAYOUTS[kind]
-    rows = read_timed_rows(spark, source, layout, zone, sheet, partial(quarantine_files, target, kind))
+    rows = read_timed_rows(spark, source, layout, zone, sheet, set_aside)
     with cached(parsed_cells(rows, layout)) as cells:
         quarantine_cells(target, kind, cells, cell_outcome(layout) == "rejected")
         yield cells.where(F.isnotnull("reading"))
@@ -86,11 +98,15 @@ def ingest_exports(
     The exports are CSV files or, given the position or name of a ``sheet``, workbooks. A workbook that cannot be read
     gives no point and is quarantined by name.
     """
-    rank = WORKBOOK_RANK if sheet is not None else PLAIN_RANK if kind == "plain" else BANNER_RANK
-    table = point_store(spark, target)
     with export_points(spark, source, target, kind, zone, sheet) as points:
-        table.upsert(points.withColumn("source_rank", F.lit(rank)))
-    return table.read().drop(*POINT_STORE.precedence)
+        store_points(points, target, kind, sheet)
+    return point_store(spark, target).read().drop(*POINT_STORE.precedence)
+
+
+def store_points(points: DataFrame, target: str, kind: ExportKind, sheet: int | str | None) -> None:
+    """Upsert the points of exports with the rank of their kind."""
+    rank = WORKBOOK_RANK if sheet is not None else PLAIN_RANK if kind == "plain" else BANNER_RANK
+    point_store(points.sparkSession, target).upsert(points.withColumn("source_rank", F.lit(rank)))
 
 
 def point_store(spark: SparkSession, path: str) -> PointTable:

@@ -41,14 +41,14 @@ REFINER_EXPORT_CELLS = export_cells("refiner", header_line=3, time_cell="3", tag
 
 REFINER_EXPORT_POINTS = winning_points(REFINER_EXPORT_CELLS)
 
-_FILLED_BLOCK = "array_to_string(cells[3:6], '') <> ''"
-LINE_EXPORT_POINTS = winning_points(
-    export_cells("line", 3, time_cell="3", tags="cell BETWEEN 4 AND 6", kept=_FILLED_BLOCK, last="false")
-)
-
-PLAIN_EXPORT_POINTS = winning_points(
-    export_cells("plain", 0, time_cell="list_position(cells, 'time')", tags="cell <> time_cell")
-)
+_HAS_DATA = "array_to_string(cells[3:6], '') <> ''"
+LINE_EXPORT_CELLS = export_cells("line", 3, time_cell="3", tags="cell BETWEEN 4 AND 6", kept=_HAS_DATA, last="false")
+
+LINE_EXPORT_POINTS = winning_points(LINE_EXPORT_CELLS)
+
+PLAIN_EXPORT_CELLS = export_cells("plain", 0, time_cell="list_position(cells, 'time')", tags="cell <> time_cell")
+
+PLAIN_EXPORT_POINTS = winning_points(PLAIN_EXPORT_CELLS)
 
 HISTORIAN_CELL_AUDIT = f"""
     SELECT mill_id, tag_id,

@@ -1,4 +1,4 @@
-"""The Spark session, its shared working folder, and the two ways jobs use that folder."""
+"""The Spark session, its shared working folder, and the ways in which jobs hold on to a result."""
 
 import atexit
 import os
@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Stored series are sorted within their buckets, and need not be sorted again to be aligned.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Jobs over dozens of signals build thousands of expressions and reuse many generated classes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -88,6 +91,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``df``, and compute aggregates of its rows while they are written, without a job of their own."""
+    observation = Observation()
+    df = materialize(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return df, observation.get
+
+
+def pinned(scan: DataFrame) -> DataFrame:
+    """Fix which task reads which part of which file, so that every pass over ``scan`` sees the same rows in each task.
+
+    Spark would otherwise cut the files anew for every query, by the cores that it has just then. Nothing is stored.
+    """
+    spark, planned = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, scan._jdf.schema(), False), spark)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several outputs are written from it. Lost parts are computed again."""
@@ -102,13 +121,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Materialize a join side that grows with the data, and broadcast it only if it measures under the limit.
 
     Spark overestimates aggregates of large inputs and would shuffle the other side before noticing. Above the limit
-    the join is an ordinary shuffle join, whose hot keys adaptive execution splits. The rows are measured while they
-    are written, which takes no job of its own.
+    the join is an ordinary shuffle join, whose hot keys adaptive execution splits.
     """
-    measured = Observation()
-    df = materialize(df.observe(measured, F.sum(_bytes_of(F.struct("*"), df.schema)).alias("size")))
+    df, facts = measured(df, size=F.sum(_bytes_of(F.struct("*"), df.schema)))
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(df) if (measured.get["size"] or 0) <= limit else df
+    return F.broadcast(df) if (facts["size"] or 0) <= limit else df
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:

@@ -66,20 +66,15 @@ class HadoopPath:
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern below this folder, names that Spark would hide included."""
-        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path.toString())
-        matches = self._fs.globStatus(self._path_class(f"{literal}/{pattern}"))
+        matches = self._fs.globStatus(self._path_class(f"{escape_glob(self._path.toString())}/{pattern}"))
         return [] if matches is None else self._paths_of(matches)
 
-    def files(self) -> Iterator[str]:
-        """The full paths of this file, or of all files at any depth below this folder."""
-        pending = [self._path]
-        while pending:
-            children = self._fs.listStatus(pending.pop())
-            for path, status in zip(self._paths_of(children), self._as_texts(children), strict=True):
-                if "; isDirectory=true;" in status:
-                    pending.append(self._path_class(path))
-                else:
-                    yield path
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The path from here and the size of this file, or of all files at any depth below this folder."""
+        own, statuses = self._fs.makeQualified(self._path).toString().rstrip("/"), self._fs.listFiles(self._path, True)
+        while statuses.hasNext():
+            status = statuses.next()
+            yield status.getPath().toString()[len(own) :], status.getLen()
 
     def move_to(self, path: str) -> None:
         destination = self._path_class(path)
@@ -117,6 +112,11 @@ class HadoopPath:
         return joined.split("\0") if joined else []
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def write_once(rows: DataFrame, folder: str, compression: str | None = None) -> None:
     """Make a folder of Parquet files appear all at once, unless an earlier attempt already did."""
     spark, (parent, _, _) = rows.sparkSession, folder.rpartition("/")

@@ -1,4 +1,4 @@
-"""Find the files below a folder by their ending alone, and tell whose they are.
+"""Read the files below a folder by their ending alone, and tell whose they are.
 
 A ``mill_id=<n>`` folder on the way to a file says which mill it comes from; without one it belongs to mill 0.
 ``file_name`` is the rest of its path below the source folder. A name that the file system cannot hold may be spelled
@@ -9,58 +9,74 @@ import posixpath
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote, urlsplit
+from functools import reduce
+from typing import Any, NamedTuple
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sinks.folders import HadoopPath
+from millrace.sinks.folders import HadoopPath, escape_glob
+from millrace.sources.listing import list_files
 
 DEFAULT_MILL = 0
 ENCODED_NAME = "file_name="
 
 _SCHEME_AND_HOST = r"\A[^/]+:(//[^/]*)?"
 _MILL_FOLDER = r"(?<![^/])mill_id=(-?[0-9]+)/"
-# What Hadoop's writers leave beside the data: checksums, the success marker and unfinished output.
-_BOOKKEEPING = re.compile(r"/(\.[^/]*\.crc|_SUCCESS|_temporary/.*|[^/]*\._COPYING_)\Z")
+# A name in a URI that Spark's readers pass over. They spare partition folders and Parquet summaries.
+_HIDDEN_NAME = r"/(\.|_(?!metadata|common_metadata|[^/]*(=|%3D)))"
 _ALIAS = r"\Aviewfs://hidden-[0-9a-f]+/([0-9a-f]+)"
 
 
-def read_files(spark: SparkSession, folder: str, suffix: str, file_format: Mapping[str, str]) -> DataFrame:
-    """The rows of all files that end in ``suffix``, each with its file's URI as ``path`` and its ``split_start``."""
-    rows = with_origin(spark.read.load(folder, **file_format, **file_options(suffix)))
-    hidden = hidden_files(spark, folder, suffix)
-    return rows.union(read_hidden(spark, hidden, file_format)) if hidden else rows
+class Selection(NamedTuple):
+    """Some files below a folder, by their URIs. A job that is given these opens no other."""
+
+    folder: str
+    uris: Sequence[str]
+
+
+Files = str | Selection
+
+
+def read_files(spark: SparkSession, files: Files, suffix: str, file_format: Mapping[str, str]) -> DataFrame:
+    """The rows of the selected files, or of all in a folder that end in ``suffix``.
+
+    Each row has its file's URI as ``path``, and its ``split_start``.
+    """
+    options = {**file_format, "recursiveFileLookup": "true"}
+    if isinstance(files, Selection):
+        hidden = {uri for uri in files.uris if re.search(rf"{_HIDDEN_NAME}[^/]*\Z", uri)}
+        visible = [escape_glob(unquote(uri)) for uri in files.uris if uri not in hidden]
+    else:
+        hidden, visible, options["pathGlobFilter"] = hidden_files(spark, files, suffix), files, f"*{suffix}"
+    parts = [_with_origin(spark.read.load(visible, **options))]
+    if hidden:
+        real_uri = F.unhex(F.regexp_extract("path", _ALIAS, 1)).cast("string")
+        parts.append(_with_origin(read_hidden(spark, sorted(hidden), file_format)).withColumn("path", real_uri))
+    return reduce(DataFrame.union, parts)
 
 
 def hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """The URIs of the files that Spark's readers pass over, because they or a folder begin with ``_`` or ``.``."""
-    root = HadoopPath(spark, folder)
-    depth = _base_of(root).count("/")
-    return [
-        HadoopPath(spark, path).uri()
-        for path in root.files()
-        if path.endswith(suffix)
-        and any(map(_is_hidden, re.sub(_SCHEME_AND_HOST, "", path).split("/")[depth + 1 :]))
-        and not _BOOKKEEPING.search(path)
-    ]
-
-
-def read_hidden(spark: SparkSession, uris: Sequence[str], file_format: Mapping[str, str]) -> DataFrame:
+    # A source that is a single file has no place below itself, and is judged by its own name.
+    place = F.when(F.col("place") != "", F.col("place")).otherwise(F.regexp_extract("uri", r"/[^/]*\z", 0))
+    is_hidden = place.endswith(quote(suffix)) & place.rlike(_HIDDEN_NAME) & (F.col("size") > 0)
+    return [uri for (uri,) in list_files(spark, folder).where(is_hidden).select("uri").collect()]
+
+
+def read_hidden(spark: SparkSession, uris: Sequence[str], file_format: Mapping[str, Any]) -> DataFrame:
     """Read files in place under names that Spark accepts, through a Hadoop mount table that exists for this read."""
     mounts = f"hidden-{uuid.uuid4().hex}"
     aliases = {f"/{uri.encode().hex()}{re.sub(r'[^.a-z0-9]', '', posixpath.splitext(uri)[1])}": uri for uri in uris}
     options = {f"fs.viewfs.mounttable.{mounts}.link.{alias}": uri for alias, uri in aliases.items()}
     options["fs.viewfs.impl.disable.cache"] = "true"
-    rows = with_origin(spark.read.load([f"viewfs://{mounts}{alias}" for alias in aliases], **file_format, **options))
-    return rows.withColumn("path", F.unhex(F.regexp_extract("path", _ALIAS, 1)).cast("string"))
+    return spark.read.load([f"viewfs://{mounts}{alias}" for alias in aliases], **file_format, **options)
 
 
-def file_identity(spark: SparkSession, folder: str, uri: Column) -> list[Column]:
-    """``mill_id`` and ``file_name`` of a file found in ``folder``, from its URI."""
-    root = HadoopPath(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(f"{folder} is no folder or file; a pattern would leave the file names ambiguous")
+def file_identity(spark: SparkSession, files: Files, uri: Column) -> list[Column]:
+    """``mill_id`` and ``file_name`` of one of the given files, from its URI."""
+    root = HadoopPath(spark, files.folder if isinstance(files, Selection) else files)
     path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
     mill = F.regexp_extract(path, _MILL_FOLDER, 1).try_cast("bigint")
     name = F.regexp_replace(F.substr(path, F.lit(len(_base_of(root)) + 2)), _MILL_FOLDER, "")
@@ -68,16 +84,11 @@ def file_identity(spark: SparkSession, folder: str, uri: Column) -> list[Column]
     return [F.coalesce(mill, default_mill()).alias("mill_id"), F.coalesce(decoded, name).alias("file_name")]
 
 
-def file_options(suffix: str) -> dict[str, str]:
-    """Reader options that find files by their ending at any depth."""
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{suffix}"}
-
-
 def default_mill() -> Column:
     return F.lit(DEFAULT_MILL).cast("bigint")
 
 
-def with_origin(rows: DataFrame) -> DataFrame:
+def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"path": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")})
 
 
@@ -85,9 +96,3 @@ def _base_of(root: HadoopPath) -> str:
     """The path that file names are relative to."""
     base = unquote(urlsplit(root.uri()).path)
     return base.rpartition("/")[0] if root.is_file() else base.rstrip("/")
-
-
-def _is_hidden(name: str) -> bool:
-    """Spark's rule, which spares partition folders and Parquet summaries."""
-    is_private = name.startswith("_") and "=" not in name and not name.startswith(("_metadata", "_common_metadata"))
-    return is_private or name.startswith(".")

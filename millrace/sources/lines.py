@@ -1,22 +1,68 @@
-"""Text files as numbered lines: ``mill_id, file_name, line_no, line_text``."""
+"""Text files as numbered lines: ``mill_id, file_name, line_no, line_text``.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Many tasks read parts of one file, so a line's number depends on splits that its own task never sees. A first, light
+pass counts the lines of every split and keeps the few that can be a header or a trailer. The pass that parses the text
+then numbers it on the way. The text itself is neither stored nor shuffled.
+"""
+
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.session import broadcast_if_small, materialize
-from millrace.sources.files import default_mill, file_identity, file_options, read_files, with_origin
-from millrace.sources.tables import Source, load_table
+from millrace.session import broadcast_if_small, materialize, pinned
+from millrace.sources.files import Files, default_mill, file_identity, read_files
+from millrace.sources.tables import load_table
 
 FILE_KEYS = ("mill_id", "file_name")
 TEXT_FORMAT = {"format": "text", "lineSep": "\n"}
 
+_SPLIT = ["path", "split_start"]
+
+
+class Outlined(NamedTuple):
+    """All ``rows`` of some files, and an ``outline``: enough of them to find each file's header and its last row."""
+
+    rows: DataFrame
+    outline: DataFrame
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Outlined":
+        return Outlined(step(self.rows), step(self.outline))
+
 
-def read_lines(spark: SparkSession, source: Source, suffix: str = "") -> DataFrame:
+def read_lines(spark: SparkSession, source: Files | DataFrame, suffix: str = "") -> DataFrame:
     """The lines of the files whose name ends in ``suffix``, from a folder or from a DataFrame of lines."""
+    return read_outlined(spark, source, suffix).rows
+
+
+def read_outlined(
+    spark: SparkSession,
+    source: Files | DataFrame,
+    suffix: str = "",
+    head_lines: int = 0,
+    is_filled: Column | None = None,
+) -> Outlined:
+    """The lines, outlined by at least each file's first ``head_lines``, its last, and its last that ``is_filled``."""
     if isinstance(source, DataFrame):
         lines = source if "mill_id" in source.columns else source.withColumn("mill_id", default_mill())
-        return lines.where(F.col("file_name").endswith(suffix)).select(*FILE_KEYS, "line_no", "line_text")
-    return number_lines(read_files(spark, source, suffix, TEXT_FORMAT), source)
+        lines = lines.where(F.col("file_name").endswith(suffix)).select(*FILE_KEYS, "line_no", "line_text")
+        return Outlined(lines, lines)
+
+    # Spark hands out consecutive ids within a split, and the same ones in every pass over a pinned scan.
+    text = read_files(spark, source, suffix, TEXT_FORMAT).withColumnRenamed("value", "line_text")
+    text = pinned(text.withColumn("id", F.monotonically_increasing_id()))
+    outline = materialize(_outline(text, head_lines, is_filled)) if head_lines else text
+    ends = outline.groupBy(*_SPLIT).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    lines_before = F.coalesce(F.sum(F.col("last_id") - F.col("first_id") + 1).over(earlier), F.lit(0))
+    shift = (lines_before - F.col("first_id")).alias("shift")
+    splits = broadcast_if_small(ends.select(*_SPLIT, shift, *file_identity(spark, source, F.col("path"))))
+    columns = [*FILE_KEYS, (F.col("id") + F.col("shift")).alias("line_no"), "line_text"]
+    return Outlined(text, outline).transform(lambda lines: lines.join(splits, _SPLIT).select(*columns))
 
 
 def load_lines(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
@@ -24,25 +70,17 @@ def load_lines(spark: SparkSession, data_dir: str, table: str, folder: str) -> D
     return load_table(spark, data_dir, table).where(F.col("folder") == folder).drop("folder")
 
 
-def stream_text(spark: SparkSession, folder: str, suffix: str = "", max_files: int | None = None) -> DataFrame:
-    """The text of the files that appear in a folder. Pass each micro-batch to :func:`number_lines`."""
-    # Old exports are often copied in with their original dates; no file is too old to be picked up.
-    options = {"maxFileAge": "36500d", **({"maxFilesPerTrigger": max_files} if max_files else {})}
-    return with_origin(spark.readStream.load(folder, **TEXT_FORMAT, **file_options(suffix), **options))
-
+def _outline(text: DataFrame, head_lines: int, is_filled: Column | None) -> DataFrame:
+    """Of every run of a split's lines within a batch: the first ones, the last, and the last that is filled."""
 
-def number_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Number the lines of every file from 0 without shuffling them, though many tasks read parts of one file.
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _SPLIT]
+            borders = np.flatnonzero(pc.or_(*changes).to_numpy(zero_copy_only=False)) + 1
+            firsts, lasts = np.append(0, borders), np.append(borders, len(batch)) - 1
+            heads = np.minimum(firsts[:, None] + np.arange(head_lines), lasts[:, None])
+            filled = np.maximum.accumulate(np.arange(len(batch)) * batch["is_filled"].to_numpy(zero_copy_only=False))
+            yield batch.take(np.unique(np.concatenate([heads.ravel(), lasts, filled[lasts]])))
 
-    Spark hands out consecutive ids within a split, so the line number is the id, less the split's first id, plus
-    the lines in the file's earlier splits.
-    """
-    text = materialize(text.withColumn("id", F.monotonically_increasing_id()))
-    splits = text.groupBy("path", "split_start").agg(F.min("id").alias("first_id"), F.count("*").alias("n_lines"))
-    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) - F.col("first_id")
-    origin = file_identity(text.sparkSession, folder, F.col("path"))
-    splits = broadcast_if_small(splits.select("path", "split_start", shift.alias("shift"), *origin))
-    numbered = text.join(splits, ["path", "split_start"])
-    line_no = (F.col("id") + F.col("shift")).alias("line_no")
-    return numbered.select(*FILE_KEYS, line_no, F.col("value").alias("line_text"))
+    flagged = text.withColumn("is_filled", F.lit(True) if is_filled is None else is_filled)
+    return flagged.mapInArrow(edges, flagged.schema).drop("is_filled")

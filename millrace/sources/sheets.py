@@ -15,8 +15,8 @@ from millrace.functions.numbers import to_number
 from millrace.functions.times import LAST_SERIAL_DAY, from_serial_day, parse_time
 from millrace.operators.columns import evaluate_once
 from millrace.session import broadcast_if_small, materialize
-from millrace.sources.lines import FILE_KEYS, read_lines
-from millrace.sources.tables import Source
+from millrace.sources.files import Files
+from millrace.sources.lines import FILE_KEYS, Outlined, read_outlined
 from millrace.sources.workbooks import DAYS_1900_TO_1904, read_workbook_rows
 
 TIME_HEADING = "time"
@@ -32,7 +32,7 @@ class SheetLayout:
     """Where a kind of file keeps its header, times and values. Lines and cells count from 0.
 
     Attributes:
-        header_line: The line that names the columns; data follows it.
+        header_line: The line that names the columns, or -1 if none does; data follows it.
         time_cell: The cell with the time; tags are to the right of it. None means the first column headed "time",
             with tags on either side.
         parse_time: Reads a time cell, given its column name and time zone.
@@ -47,7 +47,7 @@ class SheetLayout:
     """
 
     header_line: int
-    time_cell: int | None
+    time_cell: int | None = None
     parse_time: TimeParser = parse_time
     last_cell: int | None = None
     has_trailer: bool = False
@@ -58,20 +58,43 @@ class SheetLayout:
     text_headings: bool = False
 
 
-def read_rows(
+def read_rows(spark: SparkSession, source: Files | DataFrame, sheet: int | str | None = None) -> DataFrame:
+    """The rows of comma-separated files or, given the position or name of a ``sheet``, of workbooks."""
+    return read_sheets(spark, source, SheetLayout(header_line=-1), sheet).rows
+
+
+def read_sheets(
     spark: SparkSession,
-    source: Source,
+    source: Files | DataFrame,
+    layout: SheetLayout,
     sheet: int | str | None = None,
-    suffix: str = "",
-    separator: str = ",",
-    strip_return: bool = False,
     report_damage: DamageReport | None = None,
-) -> DataFrame:
-    """The rows of a folder's text files or, given the position or name of a ``sheet``, of its workbooks."""
+) -> Outlined:
+    """The rows of text files or of a ``sheet`` of workbooks, cut to the layout's data block, with their outline."""
+
+    def has_data(cells: Column) -> Column:
+        first = layout.time_cell or 0
+        return F.array_join(F.slice(cells, first + 1, layout.last_cell + 1 - first), "") != ""
+
     if sheet is None:
-        text = F.regexp_replace("line_text", r"\r\z", "") if strip_return else F.col("line_text")
-        cells = F.split(text, re.escape(separator)).alias("cells")
-        return read_lines(spark, source, suffix).select(*FILE_KEYS, "line_no", cells)
+        text = F.regexp_replace("line_text", r"\r\z", "") if layout.strip_return else F.col("line_text")
+        cells = F.split(text, re.escape(layout.separator))
+        is_filled = None if layout.last_cell is None else has_data(cells)
+        lines = read_outlined(spark, source, layout.suffix, layout.header_line + 1, is_filled)
+        sheets = lines.transform(lambda rows: rows.select(*FILE_KEYS, "line_no", cells.alias("cells")))
+    else:
+        rows = _workbook_rows(spark, source, layout, sheet, report_damage)
+        sheets = Outlined(rows, rows)
+    if layout.last_cell is None:
+        return sheets
+    block = F.slice("cells", 1, layout.last_cell + 1)
+    return sheets.transform(lambda rows: rows.where(has_data(F.col("cells"))).withColumn("cells", block))
+
+
+def _workbook_rows(
+    spark: SparkSession, source: Files, layout: SheetLayout, sheet: int | str, report_damage: DamageReport | None
+) -> DataFrame:
+    """Decoding is the costly step, so its rows are checkpointed."""
     rows = materialize(read_workbook_rows(spark, source, sheet, strict=report_damage is None))
     if report_damage:
         damaged = broadcast_if_small(rows.where(F.isnotnull("error")).select(*FILE_KEYS, "error"))
@@ -79,27 +102,24 @@ def read_rows(
         rows = rows.join(damaged, list(FILE_KEYS), "left_anti")
     cells = F.transform("values", lambda v: F.coalesce(v["text"], v["number"].cast("string"), v["other"], F.lit("")))
     rows = rows.select(*FILE_KEYS, F.col("row_no").alias("line_no"), cells.alias("cells"), "values", "serial_shift")
-    return rows.where(F.array_join("cells", "") != "")
+    rows = rows.where(F.array_join("cells", "") != "")
+    if not layout.text_headings:
+        return rows
+    texts = F.transform("values", lambda value: F.coalesce(value["text"], F.lit("")))
+    return rows.withColumn("cells", F.when(F.col("line_no") == layout.header_line, texts).otherwise(F.col("cells")))
 
 
 def read_timed_rows(
     spark: SparkSession,
-    source: Source,
+    source: Files | DataFrame,
     layout: SheetLayout,
     zone: str = "UTC",
     sheet: int | str | None = None,
     report_damage: DamageReport | None = None,
 ) -> DataFrame:
     """The data rows of files with a layout, adding ``header, time_cell, time_text`` and ``ts`` (null if bad)."""
-    rows = read_rows(spark, source, sheet, layout.suffix, layout.separator, layout.strip_return, report_damage)
-    if sheet is not None and layout.text_headings:
-        texts = F.transform("values", lambda value: F.coalesce(value["text"], F.lit("")))
-        rows = rows.withColumn("cells", F.when(F.col("line_no") == layout.header_line, texts).otherwise(F.col("cells")))
-    if layout.last_cell is not None:
-        rows = rows.withColumn("cells", F.slice("cells", 1, layout.last_cell + 1))
-        block = F.slice("cells", (layout.time_cell or 0) + 1, layout.last_cell + 1)
-        rows = rows.where(F.array_join(block, "") != "")
-    rows = with_header(rows, layout.header_line, drop_last=layout.has_trailer)
+    sheets = read_sheets(spark, source, layout, sheet, report_damage)
+    rows = with_header(sheets, layout.header_line, drop_last=layout.has_trailer)
     if layout.time_cell is None:
         rows = rows.withColumn("time_cell", heading_cell(TIME_HEADING)).where(F.col("time_cell") >= 0)
     else:
@@ -107,18 +127,18 @@ def read_timed_rows(
     return with_time(rows, layout.parse_time, zone).drop("values")
 
 
-def with_header(rows: DataFrame, header_line: int, drop_last: bool = False, **per_file: Column) -> DataFrame:
+def with_header(sheets: Outlined, header_line: int, drop_last: bool = False, **per_file: Column) -> DataFrame:
     """The rows below the header line, with their file's ``header`` and any ``per_file`` columns computed from it.
 
     Files without that line give nothing.
     """
-    body, is_header = rows.where(F.col("line_no") > header_line), F.col("line_no") == header_line
+    body, is_header = sheets.rows.where(F.col("line_no") > header_line), F.col("line_no") == header_line
     if not drop_last:
-        files = rows.where(is_header).select(*FILE_KEYS, F.col("cells").alias("header"))
+        files = sheets.outline.where(is_header).select(*FILE_KEYS, F.col("cells").alias("header"))
         return body.join(broadcast_if_small(files.withColumns(per_file)), list(FILE_KEYS))
     # Grouping by the header first leaves two rows per file, without sorting or even splitting the other lines.
     header = F.when(is_header, F.col("cells")).alias("header")
-    ends = rows.groupBy(*FILE_KEYS, header).agg(F.max("line_no").alias("end"))
+    ends = sheets.outline.groupBy(*FILE_KEYS, header).agg(F.max("line_no").alias("end"))
     files = ends.groupBy(*FILE_KEYS).agg(F.max("header").alias("header"), F.max("end").alias("last_line"))
     body = body.join(broadcast_if_small(files.where(F.isnotnull("header")).withColumns(per_file)), list(FILE_KEYS))
     return body.where(F.col("line_no") < F.col("last_line")).drop("last_line")

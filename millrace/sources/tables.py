@@ -1,6 +1,7 @@
 """Parquet and CSV inputs, always read with a declared schema."""
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -8,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from millrace.schemas import TABLE_SCHEMAS
 from millrace.sinks.folders import HadoopPath, Versions
 from millrace.sinks.point_table import PointTable
+from millrace.sources.files import hidden_files, read_hidden
 
 # Jobs take their input as a path, or as a DataFrame that the caller read from anywhere else.
 Source = str | DataFrame
@@ -45,15 +47,22 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
 def read_csv(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     """The declared columns of CSV files that share a header, found by name in any order and case.
 
-    Other columns are skipped. Times may have any ISO form, and are UTC unless they have an offset.
+    Other columns are skipped. Times may have any ISO form, and are UTC unless they have an offset. Files that end in
+    ``.csv`` are read even if they begin with ``_`` or ``.``.
     """
     if isinstance(source, DataFrame):
         return source
     declared = {field.name.lower(): field for field in StructType.fromDDL(schema)}
-    headings = spark.read.options(**_CSV_DIALECT).csv(source).columns
-    in_file = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in headings])
-    rows = spark.read.schema(in_file).options(**CSV_READ_OPTIONS).csv(source)
-    return rows.select(*[field.name for field in declared.values()])
+    hidden = hidden_files(spark, source, ".csv") if HadoopPath(spark, source).exists() else []
+
+    def read(**options: object) -> list[DataFrame]:
+        visible = spark.read.load(source, format="csv", **options)
+        return [visible, read_hidden(spark, hidden, {"format": "csv", **options})] if hidden else [visible]
+
+    sample = read_hidden(spark, hidden[:1], {"format": "csv", **_CSV_DIALECT}) if hidden else read(**_CSV_DIALECT)[0]
+    in_file = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in sample.columns])
+    names = [field.name for field in declared.values()]
+    return reduce(DataFrame.union, [rows.select(*names) for rows in read(schema=in_file, **CSV_READ_OPTIONS)])
 
 
 def stream_table(spark: SparkSession, source: Source, table: str, max_files: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.sources.files import file_identity, read_files
+from millrace.sources.files import Files, file_identity, read_files
 from millrace.sources.lines import FILE_KEYS
 
 WORKBOOK_SUFFIX = ".xlsx"
@@ -39,7 +39,7 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, Loo
 CellValue = tuple[float | None, str | None, str | None]
 
 
-def read_workbook_rows(spark: SparkSession, folder: str, sheet: int | str, strict: bool = True) -> DataFrame:
+def read_workbook_rows(spark: SparkSession, folder: Files, sheet: int | str, strict: bool = True) -> DataFrame:
     """One row per row of a sheet, chosen by position (from 0) or name.
 
     ``values`` is indexed by column. A cell is a ``number``, a ``text`` or an ``other``, such as an error or a truth

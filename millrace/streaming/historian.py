@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.plans.historian import LAYOUTS, ExportKind, ingest_exports
-from millrace.sources.files import hidden_files, read_hidden
-from millrace.sources.lines import TEXT_FORMAT, number_lines, stream_text
+from millrace.plans.historian import ExportKind
+from millrace.plans.inbox import FILES_PER_LOAD, Inbox, Tray
 from millrace.streaming.runner import start
 
 
@@ -16,26 +15,18 @@ def start_folder_watch(
     kind: ExportKind = "plain",
     zone: str = "UTC",
     poll_seconds: float | None = 15,
-    max_files: int | None = None,
+    max_files: int = FILES_PER_LOAD,
+    sheet: int | str | None = None,
 ) -> StreamingQuery:
     """Keep the point store current with the exports in a folder, reading each file once.
 
     Files must be moved in whole. They may come in any order: a late file with an earlier name overwrites nothing.
-    Spark does not watch names that begin with ``_`` or ``.``, so those are loaded at the start and with each batch.
+    Every trigger sweeps the folder against the ledger in ``<target>/ledger``. Spark's file stream would not see names
+    that begin with ``_`` or ``.``, and would hold all others in the driver's memory for good.
     """
-    suffix, loaded = LAYOUTS[kind].suffix, set()
 
-    def load(text: DataFrame) -> None:
-        ingest_exports(text.sparkSession, number_lines(text, source), target, kind, zone)
+    def sweep(tick: DataFrame, _: int) -> None:
+        Inbox(tick.sparkSession, source, target, f"{target}/ledger", {"": Tray(kind, sheet)}, zone).sweep(max_files)
 
-    def load_hidden(session: SparkSession) -> None:
-        if new := sorted(set(hidden_files(session, source, suffix)) - loaded):
-            load(read_hidden(session, new, TEXT_FORMAT))
-            loaded.update(new)
-
-    def handle(batch: DataFrame, _: int) -> None:
-        load(batch)
-        load_hidden(batch.sparkSession)
-
-    load_hidden(spark)
-    return start(stream_text(spark, source, suffix, max_files), handle, target, poll_seconds)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start(ticks, sweep, f"{target}/ledger", poll_seconds)

@@ -1,13 +1,20 @@
 """One small local session for all tests, set up to expose what could go wrong on a cluster."""
 
+import random
 from collections.abc import Callable, Iterator
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.session import LOCAL_DEFAULTS, build_session
+from millrace.sources.tables import table_path
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import deliver, write_tables
 
 TEST_SETTINGS = {
     "spark.driver.memory": "4g",
@@ -54,3 +61,46 @@ def target(tmp_path) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(spark: SparkSession, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(df) -> str:
+        capsys.readouterr()
+        df.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
+@pytest.fixture
+def run_with_interruptions(spark, odd_dir, inbox, target, monkeypatch):
+    """Run a stream on an awkward table in three files, with a crash after the second batch and a restart."""
+
+    def run(start: Callable, table: str, order: tuple[str, ...] = ()) -> None:
+        rows = pq.read_table(table_path(odd_dir, table))
+        rows = rows.take(random.Random(5).sample(range(len(rows)), len(rows)))
+        rows = rows.sort_by([(name, "ascending") for name in order]) if order else rows
+        third = len(rows) // 3
+        resume = partial(start, spark, str(inbox), target=target, poll_seconds=None, max_files=1)
+
+        deliver(inbox, rows[:third])
+        deliver(inbox, rows[third : 2 * third])
+        for_each_batch = DataStreamWriter.foreachBatch
+
+        def crash_after_second_batch(writer, handle):
+            return for_each_batch(writer, lambda batch, batch_id: (handle(batch, batch_id), 1 / (batch_id - 1)))
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+            patch.setattr(DataStreamWriter, "foreachBatch", crash_after_second_batch)
+            resume().awaitTermination()
+        deliver(inbox, rows[2 * third :])
+        resume().awaitTermination()
+
+    return run

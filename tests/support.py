@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import os
+import time
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.schemas import TABLE_SCHEMAS
@@ -53,6 +55,32 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
+def deliver(inbox: Path, rows: pa.Table) -> None:
+    """Add a file that is clearly newer than those before it."""
+    number = len(list(inbox.iterdir()))
+    pq.write_table(rows, inbox / f"{number}.parquet")
+    os.utime(inbox / f"{number}.parquet", (1e9 + number, 1e9 + number))
+
+
+def await_next_batch(query: StreamingQuery) -> None:
+    """Wait until a micro-batch that began after this call has ended."""
+    began, deadline = datetime.now(UTC), time.monotonic() + 180
+    while not query.lastProgress or datetime.fromisoformat(query.lastProgress.timestamp) < began:
+        assert not query.awaitTermination(0.1) and time.monotonic() < deadline
+
+
+def counting_reads(df):
+    """The same rows, and an accumulator that counts every time one of them is read."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows_read
+
+
 def run_sql(sql: str, folder: str, **frames: DataFrame) -> pa.Table:
     """Run DuckDB SQL on the standard tables of a folder, and on the given DataFrames under their names."""
     with duckdb.connect() as database:

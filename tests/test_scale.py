@@ -16,29 +16,7 @@ from millrace.session import BROADCAST_LIMIT_SETTING, broadcast_if_small, materi
 from millrace.sources.lines import load_lines
 from millrace.sources.tables import load_table, stream_table, table_path
 from millrace.streaming.tags import start_tag_merge
-from tests.support import assert_same_rows, at, data_dir, frame
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(df) -> str:
-        capsys.readouterr()
-        df.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-def counting_reads(df):
-    """The same rows, and an accumulator that counts every time one of them is read."""
-    rows_read = df.sparkSession.sparkContext.accumulator(0)
-
-    def count(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
-    return df.mapInArrow(count, df.schema), rows_read
+from tests.support import assert_same_rows, at, counting_reads, data_dir, frame
 
 
 def largest_task_share(df) -> float:
