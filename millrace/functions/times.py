@@ -47,6 +47,15 @@ class Period:
             inside &= ts < instant(self.end) if self.closed == "start" else ts <= instant(self.end)
         return inside
 
+    def whole_seconds(self) -> "Period":
+        """The times of all seconds that start within this range."""
+
+        def second_from(bound: Instant, inclusive: bool) -> datetime:
+            return (as_utc(bound) + timedelta(seconds=1, microseconds=-inclusive)).replace(microsecond=0)
+
+        start = self.start and second_from(self.start, self.closed != "end")
+        return Period(start, self.end and second_from(self.end, self.closed == "start"), closed="start")
+
     def whole_months(self) -> "Period":
         """The calendar months that this range reaches into."""
 

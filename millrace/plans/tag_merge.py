@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import to_number, to_whole
 from millrace.functions.times import SECOND, Instant, Period, bucket_start, instant
 from millrace.operators.columns import evaluate_once, to_wide
-from millrace.operators.series import stack
+from millrace.operators.ranges import within_ranges
+from millrace.operators.series import MILL, stack
 from millrace.plans.dump import downsample, is_running
 from millrace.schemas import DCS_SIGNALS, TABLE_SCHEMAS, typed
 from millrace.session import broadcast_if_small, cached, materialize, scratch_folder
@@ -23,7 +24,10 @@ from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sinks.quarantine import quarantine_table
 from millrace.sources.tables import Source, load_table, read_table
 
-DICTIONARY_FEED = "ONP"
+DICTIONARY_FEED, RAW_FEEDS = "ONP", ("OMG", "OCC", "LB")
+
+# How often the feeds are polled.
+DICTIONARY_POLL_SECONDS, RAW_POLL_SECONDS = 3, 10
 
 ARCHIVE = TableSpec(f"mill_id bigint, ts timestamp, {typed(DCS_SIGNALS, 'bigint')}", ["mill_id", "ts"], period="day")
 
@@ -121,8 +125,8 @@ def merge_increment(
 
     Stored rows never change, so a reading that comes late for a stored second is lost; ``late_readings`` lists those
     at risk and the streaming merge takes them in. A run's rows appear all at once or not at all, together with each
-    mill's latest stored second. Readings before the earliest of those are only looked at to find new mills, and those
-    before ``start`` not at all.
+    mill's latest stored second. Of the readings up to that, only mill and feed are read, to find new mills, and those
+    before ``start`` are not read at all.
     """
     runs = Versions(spark, target)
     previous = runs.latest()
@@ -142,20 +146,11 @@ def merge_increment(
     return runs.read_all("rows", INCREMENT_SCHEMA)
 
 
-def after_marks(readings: DataFrame, marks: DataFrame) -> DataFrame:
-    """The readings after each mill's marked second (``ts``), and all of a mill without a mark.
-
-    A join alone would not reach the scan, so the earliest mark and the range of the new mills' ids also become a
-    literal filter. It has three values, however many mills there are.
-    """
-    if (earliest := marks.agg(F.min(F.unix_seconds("ts"))).first()[0]) is None:
-        return readings
-    is_recent = F.col("ts") >= F.timestamp_seconds(F.lit(earliest + 1))
-    new_mills = readings.where(~is_recent).select("mill_id").distinct().join(marks, "mill_id", "left_anti")
-    least, greatest = new_mills.agg(F.min("mill_id"), F.max("mill_id")).first()
-    readings = readings.where(is_recent if least is None else is_recent | F.col("mill_id").between(least, greatest))
-    readings = readings.join(broadcast_if_small(marks.withColumnRenamed("ts", "stored_until")), "mill_id", "left")
-    return readings.where(F.isnull("stored_until") | (bucket_start("ts", SECOND) > F.col("stored_until")))
+def after_marks(readings: DataFrame, marks: DataFrame, keys: Sequence[str] = MILL) -> DataFrame:
+    """The readings after each series' marked second (``ts``), and all of a series without a mark."""
+    ranges = readings.select(*keys).distinct().join(marks, list(keys), "left")
+    ends = {"after": F.unix_seconds("ts"), "until": F.lit(None).cast("bigint")}
+    return within_ranges(readings, ranges.withColumns(ends), keys)
 
 
 def backfill_archive(

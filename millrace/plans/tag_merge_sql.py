@@ -29,7 +29,9 @@ def _without_newest(rows: str) -> str:
     return f"SELECT * FROM ({rows}) QUALIFY ts < max(ts) OVER (PARTITION BY mill_id)"
 
 
-COMPLETE_SECONDS = _without_newest(_merged_seconds())
+ALL_SECONDS = _merged_seconds()
+
+COMPLETE_SECONDS = _without_newest(ALL_SECONDS)
 
 TWO_INCREMENTAL_RUNS = f"""
     WITH first_run AS ({_without_newest(_merged_seconds("arrived_at < '2024-03-11'"))})
