@@ -5,6 +5,7 @@ of sums, and Spark adds the vectors up. Blocks depend only on the data, so the r
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import floor_div
 from millrace.learning.linear import LinearModel
 from millrace.operators.windows import is_training
-from millrace.session import materialize
+from millrace.session import materialize, scratch_folder
+from millrace.sinks.folders import HadoopPath
 
 SAMPLES_PER_BLOCK = 2_048
 SAMPLES_PER_STEP = 16
@@ -69,11 +71,6 @@ def fit_in_time_order(samples: DataFrame, passes: int) -> tuple[LinearModel, lis
     parallel, each from the model that the turn before left, and their results are averaged by size.
     """
     blocks = _pack(samples)
-    training = blocks.where("training")
-    numbers = sorted(number for (number,) in training.select("block_no").distinct().collect())
-    turns = [materialize(training.where(F.col("block_no") == number)) for number in numbers]
-    if not turns or not passes:
-        return LinearModel(), [PassLoss(number, 0, 0, None, None) for number in range(1, passes + 1)]
     weights, rate, after_pass = None, FIRST_LEARNING_RATE, []
 
     def walk(x: np.ndarray, y: np.ndarray, _: bool) -> list:
@@ -85,15 +82,32 @@ def fit_in_time_order(samples: DataFrame, passes: int) -> tuple[LinearModel, lis
             learned += rate * (labels - inputs @ learned) @ inputs / np.square(inputs).sum()
         return [len(y), len(y) * learned]
 
-    for number in range(1, passes + 1):
-        rate = FIRST_LEARNING_RATE / np.sqrt(number)
-        for turn in turns:
-            sums = _add_up(turn, walk)
-            weights = sums[1:] / sums[0]
-        after_pass.append(weights)
+    with _in_turns(blocks.where("training")) as turns:
+        if not turns or not passes:
+            return LinearModel(), [PassLoss(number, 0, 0, None, None) for number in range(1, passes + 1)]
+        for number in range(1, passes + 1):
+            rate = FIRST_LEARNING_RATE / np.sqrt(number)
+            for turn in turns:
+                sums = _add_up(turn, walk)
+                weights = sums[1:] / sums[0]
+            after_pass.append(weights)
     return LinearModel(weights[:-1].tolist(), float(weights[-1])), _losses_of(np.array(after_pass), blocks)
 
 
+@contextmanager
+def _in_turns(blocks: DataFrame) -> Iterator[list[DataFrame]]:
+    """The blocks of each number, in order. They are written once, a folder per number, so a pass reads each once."""
+    spark = blocks.sparkSession
+    folder = scratch_folder(spark, "training-blocks")
+    blocks.write.partitionBy("block_no").parquet(folder)
+    written, reader = HadoopPath(spark, folder), spark.read.schema(blocks.drop("block_no").schema)
+    try:
+        numbers = sorted(map(int, written.partition_values("block_no")))
+        yield [reader.parquet(f"{folder}/block_no={number}") for number in numbers]
+    finally:
+        written.remove()
+
+
 def _losses_of(models: np.ndarray, blocks: DataFrame) -> list[PassLoss]:
     """The losses of several models, each a row of weights and an intercept, from one pass over the blocks."""
 

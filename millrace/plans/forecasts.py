@@ -87,18 +87,13 @@ class Forecast:
     def test_predictions(self, *extra_columns: str | Column) -> DataFrame:
         return self.scored.where(~is_training()).select("mill_id", "ts", *extra_columns, "actual", "predicted")
 
-    def losses(self) -> DataFrame:
-        """Per subset, the mean squared error on the scaled target and the RMSE in original units."""
-        loss = F.avg(F.col("scaled_error") ** 2).alias("loss")
-        return self.scored.groupBy("subset").agg(F.count("*").alias("n_samples"), loss, rmse().alias("rmse"))
-
     def store(self, target: str) -> DataFrame:
         """Publish the model with the tables ``extremes``, ``losses`` and ``predictions``, and return the last.
 
         A model that was trained in passes also gets ``loss_curve``, its losses after each.
         """
-        spark = self.scored.sparkSession
-        tables = {"extremes": self.scale.extremes, "losses": self.losses(), "predictions": self.test_predictions()}
+        spark, losses = self.scored.sparkSession, subset_losses(self.scored)
+        tables = {"extremes": self.scale.extremes, "losses": losses, "predictions": self.test_predictions()}
         if self.history:
             tables["loss_curve"] = spark.createDataFrame(self.history, LOSS_CURVE_SCHEMA).coalesce(1)
         return Versions(spark, target).publish_tables({"model": asdict(self.model)}, **tables)["predictions"]
@@ -110,6 +105,12 @@ def rmse(only: Column | None = None) -> Column:
     return F.sqrt(F.avg(square if only is None else F.when(only, square)))
 
 
+def subset_losses(scored: DataFrame) -> DataFrame:
+    """Per subset, the mean squared error on the scaled target and the RMSE in original units."""
+    loss = F.avg(F.col("scaled_error") ** 2).alias("loss")
+    return scored.groupBy("subset").agg(F.count("*").alias("n_samples"), loss, rmse().alias("rmse"))
+
+
 def scaled_by_training(rows: DataFrame, signals: Sequence[str], target_signal: str) -> tuple[DataFrame, MinMaxScale]:
     """Scale the signals by the training rows' extremes, keeping the unscaled target as ``actual``."""
     scale = MinMaxScale.fit(rows.where(is_training()), signals)

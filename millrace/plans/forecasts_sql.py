@@ -17,6 +17,10 @@ def _test_rows(rows: str, target: str, condition: str, extra: str = "") -> str:
 
 STEAM_TEST_ROWS = _test_rows(MINUTE_ROWS, "hs_stm", "earlier >= 300")
 
+NUMBERED_STEAM_ROWS = f"""
+    SELECT *, row_number() OVER (PARTITION BY mill_id ORDER BY ts) - 1 AS sample_no FROM ({STEAM_TEST_ROWS})
+"""
+
 POWER_TEST_ROWS = _test_rows(HOUR_ROWS, "power_m", "earlier >= 300")
 
 STATEFUL_TEST_ROWS = _test_rows(HOUR_ROWS, "power_m", "earlier >= 60")
