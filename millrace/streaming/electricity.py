@@ -1,4 +1,7 @@
-"""Live jobs on the power gateways' notifications and on the power meters' reports."""
+"""Live jobs on the power gateways' notifications and on the power meters' reports.
+
+Given a ``topic_filter``, a notification job reads that subscription of :mod:`millrace.streaming.subscriptions`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +15,6 @@ from millrace.operators.running import BLOCK_ROWS, last_known, number_rows, with
 from millrace.operators.series import stack
 from millrace.schemas import METER_FIELDS, TABLE_SCHEMAS, typed
 from millrace.session import broadcast_if_small, materialize, scratch_folder
-from millrace.sinks.folders import HadoopPath, write_once
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sinks.quarantine import quarantine_table
 from millrace.sources.notifications import (
@@ -23,7 +25,8 @@ from millrace.sources.notifications import (
     valid_notifications,
 )
 from millrace.sources.tables import Source, stream_table, table_path
-from millrace.streaming.runner import CarryOver, start, stream_id
+from millrace.streaming.runner import CarryOver, append_batch, read_batches, start
+from millrace.streaming.subscriptions import stream_messages
 
 LOAD = ("gateway", "load_name")
 RECEIPT_ORDER = ("received_at", "message_id")
@@ -113,6 +116,7 @@ def start_notification_ingest(
     outbox: str | None = None,
     poll_seconds: float | None = 1,
     max_files: int | None = None,
+    topic_filter: str | None = None,
 ) -> StreamingQuery:
     """Store the notifications' points and, given an ``outbox``, acknowledge each after its point is stored.
 
@@ -123,19 +127,23 @@ def start_notification_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = store_notifications(batch, target)
         if outbox is not None:
-            stream = stream_id(batch.sparkSession, target)
-            write_once(acknowledgements(stored), f"{outbox}/stream={stream}/batch={batch_id}")
+            append_batch(acknowledgements(stored), outbox, target, batch_id)
 
-    return start(stream_table(spark, source, "bus_messages", max_files), handle, target, poll_seconds)
+    return start(stream_messages(spark, source, topic_filter, max_files), handle, target, poll_seconds)
 
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     """All acknowledgements written so far."""
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(*HadoopPath(spark, outbox).glob("stream=*/batch=*"))
+    return read_batches(spark, outbox, OUTBOX_SCHEMA)
 
 
 def start_load_hourly_means(
-    spark: SparkSession, source: Source, target: str, poll_seconds: float | None = 10, max_files: int | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    poll_seconds: float | None = 10,
+    max_files: int | None = None,
+    topic_filter: str | None = None,
 ) -> StreamingQuery:
     """Keep every load's hourly mean current and power current. A redelivery adds no weight; a correction replaces."""
 
@@ -148,7 +156,7 @@ def start_load_hourly_means(
         )
         PointTable(batch.sparkSession, target, LOAD_HOURS).put(means)
 
-    return start(stream_table(spark, source, "bus_messages", max_files), handle, target, poll_seconds)
+    return start(stream_messages(spark, source, topic_filter, max_files), handle, target, poll_seconds)
 
 
 def start_cycle_latency(
@@ -158,6 +166,7 @@ def start_cycle_latency(
     poll_seconds: float | None = 1,
     max_files: int | None = None,
     loads: int = LOADS_PER_CYCLE,
+    topic_filter: str | None = None,
 ) -> StreamingQuery:
     """Measure how long each gateway takes from its main load to its last load. Files must come in order of receipt."""
 
@@ -167,7 +176,7 @@ def start_cycle_latency(
         PointTable(batch.sparkSession, target, CYCLES).put(cycles)
         carried.save(unsettled)
 
-    return start(stream_table(spark, source, "bus_messages", max_files), handle, target, poll_seconds)
+    return start(stream_messages(spark, source, topic_filter, max_files), handle, target, poll_seconds)
 
 
 def start_meter_store(

@@ -1,7 +1,7 @@
 """What the streaming jobs share: starting a micro-batch loop, and state that outlives a micro-batch.
 
 Sensor data may be days late and must still count, so no watermark could ever close a window, and Spark's state
-store would grow without end. The jobs therefore upsert each micro-batch into tables. A micro-batch that is replayed
+store would grow without end. Most jobs therefore upsert each micro-batch into tables. A micro-batch that is replayed
 after a failure writes the same rows again, which changes nothing.
 """
 
@@ -9,10 +9,10 @@ from collections.abc import Callable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from millrace.sinks.folders import HadoopPath, Version, Versions
+from millrace.sinks.folders import HadoopPath, Version, Versions, write_once
 
 
 def checkpoint_path(target: str) -> str:
@@ -24,17 +24,29 @@ def stream_id(spark: SparkSession, target: str) -> str:
     return HadoopPath(spark, f"{checkpoint_path(target)}/metadata").read_json()["id"]
 
 
+def resumable(writer: DataStreamWriter, target: str, poll_seconds: float | None) -> DataStreamWriter:
+    """Resume from the target's checkpoint, and poll at the given interval or, with None, stop after catching up."""
+    writer = writer.option("checkpointLocation", checkpoint_path(target))
+    if poll_seconds is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{poll_seconds} seconds")
+
+
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], target: str, poll_seconds: float | None
 ) -> StreamingQuery:
-    """Call ``handle(batch, batch_id)`` for every micro-batch, resuming from the target's checkpoint.
+    """Call ``handle(batch, batch_id)`` for every micro-batch of a :func:`resumable` stream."""
+    return resumable(stream.writeStream.foreachBatch(handle), target, poll_seconds).start()
 
-    The stream polls at the given interval or, with None, stops when it has caught up.
-    """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_path(target)).foreachBatch(handle)
-    if poll_seconds is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{poll_seconds} seconds").start()
+
+def append_batch(rows: DataFrame, table: str, target: str, batch_id: int) -> None:
+    """Add the folder ``stream=<id>/batch=<n>`` to an append-only table; a replayed micro-batch adds no second one."""
+    write_once(rows, f"{table}/stream={stream_id(rows.sparkSession, target)}/batch={batch_id}")
+
+
+def read_batches(session: SparkSession, table: str, schema: str) -> DataFrame:
+    """All rows that :func:`append_batch` has added to a table."""
+    return session.read.schema(schema).parquet(*[table] * HadoopPath(session, table).exists(), recursiveFileLookup=True)
 
 
 class CarryOver:

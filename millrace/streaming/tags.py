@@ -12,10 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.numbers import rounded, to_number
 from millrace.functions.times import DAY, HOUR, MINUTE, SECOND, Period, bucket_start
 from millrace.operators.latest import latest_rows
+from millrace.operators.ranges import within_ranges
 from millrace.operators.running import BLOCK, in_range_blocks, last_known, with_running
 from millrace.operators.series import stack
 from millrace.plans.tag_merge import (
     DICTIONARY_FEED,
+    DICTIONARY_POLL_SECONDS,
+    RAW_FEEDS,
+    RAW_POLL_SECONDS,
     classify_readings,
     feed_entries,
     newest_times,
@@ -24,14 +28,13 @@ from millrace.plans.tag_merge import (
     widen,
 )
 from millrace.schemas import DCS_SIGNALS, typed
-from millrace.session import cached, scratch_folder
-from millrace.sinks.folders import HadoopPath, write_once
+from millrace.session import broadcast_if_small, cached, measured, scratch_folder
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sources.tables import Source, read_table, stream_table, table_path
-from millrace.streaming.runner import CarryOver, start
+from millrace.streaming.runner import CarryOver, append_batch, read_batches, start
 
-RAW_FEEDS = ("OMG", "OCC", "LB")
-SERIES = ("mill_id", "feed", "tag_id")
+FEED = ("mill_id", "feed")
+SERIES = (*FEED, "tag_id")
 ARRIVAL_ORDER = ("arrived_at", "reading_id")
 
 TAG_COLUMN_PREFIX = "tag_"
@@ -85,7 +88,7 @@ def start_tag_merge(
     source: Source,
     dictionary: Source,
     target: str,
-    poll_seconds: float | None = 3,
+    poll_seconds: float | None = DICTIONARY_POLL_SECONDS,
     max_files: int | None = None,
     feed: str = DICTIONARY_FEED,
 ) -> StreamingQuery:
@@ -104,7 +107,7 @@ def start_raw_tag_merge(
     spark: SparkSession,
     source: Source,
     target: str,
-    poll_seconds: float | None = 10,
+    poll_seconds: float | None = RAW_POLL_SECONDS,
     max_files: int | None = None,
     feeds: Sequence[str] = RAW_FEEDS,
 ) -> StreamingQuery:
@@ -171,36 +174,40 @@ def start_settled_means(
 ) -> StreamingQuery:
     """Append every tag's bucket means to plain Parquet in ``<target>/means``, each once, when it can no longer change.
 
-    This is for consumers that cannot handle revised rows. A bucket settles once a reading ``max_delay`` seconds past
-    its end has come in. Readings for a settled bucket are quarantined as ``too_late``. Those dated over ``max_lead``
-    seconds after their own arrival are quarantined as ``future_dated``, so that a wrong clock settles nothing.
+    This is for consumers that cannot handle revised rows. A bucket settles once its own mill and feed have sent a
+    reading ``max_delay`` seconds past its end, so a mill that lags behind the others loses nothing. Readings for a
+    settled bucket are quarantined as ``too_late``. Those dated over ``max_lead`` seconds after their own arrival are
+    quarantined as ``future_dated``, so that a wrong clock settles nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session, second = batch.sparkSession, F.unix_seconds("ts")
         stored = PointTable(session, f"{target}/readings", DISTINCT_READINGS)
         progress = CarryOver(session, target, batch_id)
-        settled = progress.load("second bigint").agg(F.max("second")).first()[0]
+        horizons = broadcast_if_small(progress.load("mill_id bigint, feed string, settled bigint"))
         untimely = F.when(second > F.unix_seconds("arrived_at") + max_lead, "future_dated")
-        reason = F.coalesce("reason", untimely.when(second < F.lit(settled), "too_late"))
-        with cached(classify_readings(batch).withColumn("reason", reason)) as classified:
+        reason = F.coalesce("reason", untimely.when(second <= F.col("settled"), "too_late"))
+        readings = classify_readings(batch).join(horizons, list(FEED), "left").withColumn("reason", reason)
+        with cached(readings) as classified:
             accepted = stored.upsert(quarantine_readings(classified, target))
 
-        horizon = F.unix_seconds(bucket_start(F.timestamp_seconds(F.max(second) - max_delay), seconds))
-        until = accepted.agg(F.greatest(horizon, F.lit(settled))).first()[0]
-        if until != settled:
-            ends = [None if end is None else datetime.fromtimestamp(end, UTC) for end in (settled, until)]
-            means = _tag_means(stored.read(Period(*ends, closed="start")), seconds, "bucket_start")
-            write_once(means, f"{target}/means/until={until}")
-        progress.save(session.range(1).select(F.lit(until).cast("bigint").alias("second")))
+        until = F.unix_seconds(bucket_start(F.timestamp_seconds(F.max(second) - max_delay), seconds)) - 1
+        reached = accepted.groupBy(*FEED).agg(until.alias("until"), (F.min(second) - 1).alias("after"))
+        ranges = reached.join(horizons, list(FEED), "left").withColumn("after", F.coalesce("settled", "after"))
+        due, ends = measured(ranges.where("until > after"), first=F.min("after"), last=F.max("until"))
+        if ends["first"] is not None:
+            period = Period(*[datetime.fromtimestamp(ends[name] + 1, UTC) for name in ("first", "last")], "start")
+            means = _tag_means(within_ranges(stored.read(period), due, FEED), seconds, "bucket_start")
+            append_batch(means, f"{target}/means", target, batch_id)
+        known = stack(horizons, reached.select(*FEED, F.col("until").alias("settled")))
+        progress.save(known.groupBy(*FEED).agg(F.max("settled").alias("settled")))
 
     return start(stream_table(spark, source, "tag_readings", max_files), handle, target, poll_seconds)
 
 
 def read_settled_means(spark: SparkSession, target: str) -> DataFrame:
     """All means that have settled so far."""
-    folders = HadoopPath(spark, f"{target}/means").glob("until=*")
-    return spark.read.schema(SETTLED_MEANS_SCHEMA).parquet(*folders)
+    return read_batches(spark, f"{target}/means", SETTLED_MEANS_SCHEMA)
 
 
 def _tag_means(readings: DataFrame, seconds: int, start_name: str) -> DataFrame:

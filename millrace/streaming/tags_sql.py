@@ -19,9 +19,12 @@ TAG_MINUTE_MEANS = f"""
 """
 
 SETTLED_MINUTE_MEANS = f"""
-    WITH timely AS (SELECT * FROM ({USABLE_READINGS}) WHERE sec <= arrived_at + INTERVAL 1 HOUR)
+    WITH timely AS (
+        SELECT *, max(ts) OVER (PARTITION BY mill_id, feed) AS newest
+        FROM ({USABLE_READINGS}) WHERE sec <= arrived_at + INTERVAL 1 HOUR
+    )
     SELECT mill_id, feed, tag_id, date_trunc('minute', ts) AS bucket_start, {_MEANS} FROM timely
-    WHERE bucket_start + INTERVAL 1 MINUTE <= (SELECT max(ts) - INTERVAL 2 DAY FROM timely) GROUP BY ALL
+    WHERE bucket_start + INTERVAL 1 MINUTE <= newest - INTERVAL 2 DAY GROUP BY ALL
 """
 
 CARRIED_READINGS = f"""

@@ -6,16 +6,10 @@ after a crash.
 
 import json
 import os
-import random
-from collections.abc import Callable
 from functools import partial
-from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.functions.times import DAY
 from millrace.plans import electricity_sql as messages_sql
@@ -26,7 +20,17 @@ from millrace.sources.tables import load_table, table_path
 from millrace.streaming import electricity, electricity_sql, forecasts, refiners, refiners_sql, tags, tags_sql
 from millrace.streaming.historian import start_folder_watch
 from tests.odd_tables import notification
-from tests.support import arrow_table, assert_same_rows, at, data_dir, rows_of, run_sql, write_files
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    await_next_batch,
+    data_dir,
+    deliver,
+    rows_of,
+    run_sql,
+    write_files,
+)
 
 RESTATEMENTS = {
     tags.tag_merge_stream: tags_sql.MERGED_SECONDS,
@@ -42,44 +46,6 @@ RESTATEMENTS = {
 }
 
 
-@pytest.fixture
-def inbox(tmp_path) -> Path:
-    (tmp_path / "inbox").mkdir()
-    return tmp_path / "inbox"
-
-
-def deliver(inbox: Path, rows: pa.Table) -> None:
-    """Add a file that is clearly newer than those before it."""
-    number = len(list(inbox.iterdir()))
-    pq.write_table(rows, inbox / f"{number}.parquet")
-    os.utime(inbox / f"{number}.parquet", (1e9 + number, 1e9 + number))
-
-
-@pytest.fixture
-def run_with_interruptions(spark, odd_dir, inbox, target, monkeypatch):
-    def run(start: Callable, table: str, order: tuple[str, ...] = ()) -> None:
-        rows = pq.read_table(table_path(odd_dir, table))
-        rows = rows.take(random.Random(5).sample(range(len(rows)), len(rows)))
-        rows = rows.sort_by([(name, "ascending") for name in order]) if order else rows
-        third = len(rows) // 3
-        resume = partial(start, spark, str(inbox), target=target, poll_seconds=None, max_files=1)
-
-        deliver(inbox, rows[:third])
-        deliver(inbox, rows[third : 2 * third])
-        for_each_batch = DataStreamWriter.foreachBatch
-
-        def crash_after_second_batch(writer, handle):
-            return for_each_batch(writer, lambda batch, batch_id: (handle(batch, batch_id), 1 / (batch_id - 1)))
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-            patch.setattr(DataStreamWriter, "foreachBatch", crash_after_second_batch)
-            resume().awaitTermination()
-        deliver(inbox, rows[2 * third :])
-        resume().awaitTermination()
-
-    return run
-
-
 def assert_stored(spark, target: str, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert expected.num_rows > 0
@@ -179,6 +145,17 @@ def test_settled_means_are_written_once_and_untimely_readings_are_quarantined(sp
     assert rows_of(read_quarantine(spark, target), "reading_id", "reason") == [(4, "too_late"), (9, "future_dated")]
 
 
+def test_a_mill_that_lags_behind_the_others_still_gets_its_means(spark, inbox, target):
+    batches = [[(1, 0), (1, 20 * DAY)], [(2, 0), (2, 30)], [(2, 3 * DAY), (1, 30)], [(2, 59)]]
+    for number, readings in enumerate(batches):
+        rows = [(10 * number + n, mill, "LB", at(ts), "a", "1", at(20 * DAY)) for n, (mill, ts) in enumerate(readings)]
+        deliver(inbox, arrow_table("tag_readings", rows))
+    tags.start_settled_means(spark, str(inbox), target, poll_seconds=None, max_files=1).awaitTermination()
+    means = rows_of(tags.read_settled_means(spark, target), "mill_id", "bucket_start", "n_readings")
+    assert means == [(1, at(0), 1), (2, at(0), 2)]
+    assert rows_of(read_quarantine(spark, target), "mill_id", "ts") == [(1, at(30)), (2, at(59))]
+
+
 def test_a_cut_between_messages_of_one_time_changes_no_cycle(spark, inbox, target):
     main, other = notification(load="31HT-MAIN"), notification()
     for messages in ([(1, 0, main), (2, 1, other), (4, 2, main)], [(5, 2, other)], [(3, 2, other)], [(6, 7, other)]):
@@ -200,7 +177,7 @@ def test_live_predictions_equal_those_for_complete_hours(spark, odd_dir, target,
 def test_a_polling_folder_watch_loads_each_file_once_and_in_any_order(spark, inbox, target):
     write_files(inbox, {"mill_id=1/b.csv": "time,x\n2024-03-12 00:00:00,1\n", "mill_id=1/c.txt": "time,z\n"})
     query = start_folder_watch(spark, str(inbox), target, poll_seconds=0.2)
-    query.processAllAvailable()
+    await_next_batch(query)
     query.stop()
     write_files(inbox, {"mill_id=1/b.csv": "time,x\n2024-03-12 00:00:00,7\n"})
     write_files(inbox, {"mill_id=1/a.csv": "y,time,x,z\n2,2024-03-12 00:00:00,3,?\n"})
