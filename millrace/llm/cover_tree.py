@@ -1,4 +1,4 @@
-"""Cover trees over one block of integer vectors, and the dual-tree search for greatest inner products.
+"""Cover trees over one block of whole-numbered vectors, and the dual-tree search for greatest inner products.
 
 The bound for a pair of nodes is that of Curtin and Ram, "Dual-tree fast exact max-kernel search" (2014).
 """
@@ -13,7 +13,10 @@ from millrace.llm.arrays import offsets_of
 # Children cover their points within this share of their parent's radius, unless that takes too many children.
 SHRINK, MAX_CHILDREN = 0.5, 32
 
-_NO_SCORE = np.iinfo(np.int64).min + 1
+# A score beyond this, either way, is reported as this.
+SCORE_LIMIT = 2**63 - 1
+
+_NO_SCORE = -SCORE_LIMIT - 1
 _ROUNDING = 1e-9
 _SLAB_ROWS = 512
 
@@ -54,6 +57,37 @@ def build_tree(ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> CoverTree
     return CoverTree(ids[order], points[order], coordinates[centre], np.array(radii), start, end, child_offsets)
 
 
+def spread_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` different points, each the farthest from those before it. Without points, the origin."""
+    centres, nearest = [], np.full(len(points), np.inf)
+    while len(centres) < count and nearest.any():
+        centres.append(points[nearest.argmax()].astype(np.float64))
+        nearest = np.minimum(nearest, np.square(points - centres[-1]).sum(axis=1))
+    return np.array(centres or [np.zeros(points.shape[1])])
+
+
+def ball_bounds(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For every point and ball, the greatest score that the point can have with anything in the ball."""
+    reach = radii + _ROUNDING * (radii + np.linalg.norm(centres, axis=1))
+    return np.maximum(points @ centres.T + np.outer(np.linalg.norm(points, axis=1), reach), _NO_SCORE)
+
+
+def exact_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All inner products of the rows, each in the fastest arithmetic that no partial sum can overflow."""
+    left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
+    scores = left.astype(np.float64) @ right.astype(np.float64).T
+    if left_norms.max() * right_norms.max() < 2**52:
+        return scores.astype(np.int64)
+    if left_norms.max() * right_norms.max() < 2**62:
+        return left.astype(np.int64) @ right.astype(np.int64).T
+    is_exact = np.outer(left_norms, right_norms) < 2**52
+    scores = np.where(is_exact, scores, 0).astype(np.int64)
+    for row, column in np.argwhere(~is_exact):
+        score = sum(int(a) * int(b) for a, b in zip(left[row].tolist(), right[column].tolist(), strict=True))
+        scores[row, column] = max(-SCORE_LIMIT, min(score, SCORE_LIMIT))
+    return scores
+
+
 def _cover(around: np.ndarray, leaf_rows: int) -> tuple[list[int], np.ndarray]:
     """The centres of a node's children (none for a leaf) and each point's child, from offsets to the node's centre.
 
@@ -75,17 +109,18 @@ def _cover(around: np.ndarray, leaf_rows: int) -> tuple[list[int], np.ndarray]:
 
 
 class DualTreeSearch:
-    """The ``k`` greatest inner products of every query with data points of another id, ties to the smaller id."""
+    """The ``k`` greatest inner products of every query with data points of another id, ties to the smaller id.
+
+    ``floors`` are the queries' k-th scores so far, in tree order. They may come from an earlier search.
+    """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None) -> None:
         self.compared = 0
+        self.floors = np.full(len(queries.ids), _NO_SCORE) if floors is None else floors
         self._queries, self._data, self._k = queries, data, k
         self._pending = [(-np.inf, 0, 0)]
         self._scores = np.full((len(queries.ids), k), _NO_SCORE)
         self._ids = np.zeros((len(queries.ids), k), np.int64)
-        # Doubles multiply much faster than integers, and are exact while no sum can pass 2 ** 53.
-        greatest = np.prod([np.linalg.norm(tree.centre[0]) + tree.radius[0] for tree in (queries, data)])
-        self._number = np.float64 if greatest < 2**52 else np.int64
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, data ids and scores. The most promising pair of nodes always comes next."""
@@ -93,7 +128,7 @@ class DualTreeSearch:
         while self._pending:
             negated_bound, query, node = heapq.heappop(self._pending)
             group = slice(queries.start[query], queries.end[query])
-            if -negated_bound < self._scores[group, -1].min():
+            if max(-negated_bound, _NO_SCORE) < self.floors[group].min():
                 continue
             query_children, data_children = queries.children(query), data.children(node)
             if len(query_children) and (not len(data_children) or queries.radius[query] >= data.radius[node]):
@@ -117,16 +152,16 @@ class DualTreeSearch:
             heapq.heappush(self._pending, pair)
 
     def _compare(self, group: slice, slab: slice) -> None:
-        left, right = self._queries.points[group].astype(self._number), self._data.points[slab].astype(self._number)
-        scores, slab_ids = (left @ right.T).astype(np.int64), self._data.ids[slab]
+        scores, slab_ids = exact_scores(self._queries.points[group], self._data.points[slab]), self._data.ids[slab]
         self.compared += scores.size
-        best_scores, best_ids = self._scores[group], self._ids[group]
-        rows, columns = np.nonzero((scores >= best_scores[:, -1:]) & (self._queries.ids[group, None] != slab_ids))
+        best_scores, best_ids, floors = self._scores[group], self._ids[group], self.floors[group]
+        rows, columns = np.nonzero((scores >= floors[:, None]) & (self._queries.ids[group, None] != slab_ids))
 
         touched = np.unique(rows)
         owner = np.concatenate([np.repeat(touched, self._k), rows])
         all_scores = np.concatenate([best_scores[touched].ravel(), scores[rows, columns]])
         all_ids = np.concatenate([best_ids[touched].ravel(), slab_ids[columns]])
-        order = np.lexsort((all_ids, -all_scores, owner))
+        order = np.lexsort((all_ids, ~all_scores, owner))
         winners = order[np.searchsorted(owner[order], touched)[:, None] + np.arange(self._k)]
         best_scores[touched], best_ids[touched] = all_scores[winners], all_ids[winners]
+        np.maximum(floors, best_scores[:, -1], out=floors)

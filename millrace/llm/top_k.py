@@ -1,24 +1,56 @@
-"""Exact search for the greatest inner products of a query set, by cover trees over blocks of queries and of data."""
+"""Exact search for the greatest inner products of a query set, by cover trees over blocks of queries and of data.
 
+Queries and data share the top level of their trees: each vector goes to the *cell* of its nearest centre, and a full
+cell is dealt into several blocks. A block of queries first searches its most promising block of data, which gives every
+query a k-th score. It is then sent only to the cells whose covering radius lets one of its queries do better.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import as_matrix, pack_arrays, unpack_arrays
-from millrace.llm.cover_tree import CoverTree, DualTreeSearch, build_tree
+from millrace.llm.arrays import as_matrix, offsets_of, pack_arrays, ranges, unpack_arrays
+from millrace.llm.cover_tree import SCORE_LIMIT, CoverTree, DualTreeSearch, ball_bounds, build_tree, spread_centres
 from millrace.llm.frames import block_count, block_of, is_finite_vector
+from millrace.session import materialize, measured
+
+MAX_CELLS = 1024
+
+_SAMPLE_PER_CELL = 32
+_FOUND = "query_id long, vec_id long, score long"
+
+
+class _Cells(NamedTuple):
+    """Per cell its centre and covering radius. Its blocks are numbered from its offset up to the next."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    offsets: np.ndarray
+
+    def best_block(self, queries: CoverTree, salt: int) -> int:
+        sizes = np.diff(self.offsets)
+        cell = np.where(sizes > 0, (queries.points @ self.centres.T).mean(axis=0), -np.inf).argmax()
+        return int(self.offsets[cell] + salt % sizes[cell])
+
+    def blocks_within_reach(self, queries: CoverTree, floors: np.ndarray) -> np.ndarray:
+        is_pruned = (ball_bounds(queries.points, self.centres, self.radii) < floors[:, None]).all(axis=0)
+        return ranges(self.offsets[:-1][~is_pruned], np.diff(self.offsets)[~is_pruned])
 
 
 def quantise(vectors: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` and ``embedding``, with every component ``x`` turned into the integer ``floor(scale * x)``.
+    """``vec_id`` and ``embedding``, with every component ``x`` turned into the whole number ``floor(scale * x)``.
 
-    Left out are rows whose id or vector is null, vectors with a null or non-finite component, and those so large
-    that their inner products could overflow 64 bits.
+    The numbers are doubles, which hold them exactly at any size. Left out are rows whose id or vector is null, and
+    vectors with a null or non-finite component.
     """
-    scaled = vectors.select("vec_id", F.transform("embedding", lambda x: x.cast("double") * scale).alias("scaled"))
-    square = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
-    usable = scaled.where(F.isnotnull("vec_id") & is_finite_vector(F.col("scaled")) & (square < 2.0**62))
-    return usable.select("vec_id", F.transform("scaled", lambda x: F.floor(x)).alias("embedding"))
+    vector = F.col("embedding").cast("array<double>")
+    scaled = F.transform(vector, lambda x: x * scale)
+    floored = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x)).otherwise(x))
+    return vectors.where(F.isnotnull("vec_id") & is_finite_vector(vector)).select("vec_id", floored.alias("embedding"))
 
 
 def top_inner_products(
@@ -26,48 +58,111 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best candidates as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
-    Both sides are dealt into blocks by a hash of the id, so copies of one vector are no hot key, and every block is
-    indexed once. Each query tree is searched against each data tree, and the short lists are merged.
-
     A query is not its own candidate, and ties go to the smaller ``vec_id``. A query with fewer than ``k`` candidates
-    gets them all. Shorter vectors are padded with zeros. Of rows that share an id, the one with the least vector
-    counts. Other columns are ignored.
+    gets them all, and an empty table on either side gives no rows. Scores are exact; one that belongs in a list but
+    does not fit 64 bits fails the job with the two ids. Shorter vectors are padded with zeros to the longest, which
+    makes blocks shorter, not larger. Of rows that share an id, the one with the least vector counts. Copies of one
+    vector are dealt over several blocks. Other columns are ignored.
 
     Args:
-        queries: ``vec_id`` and an integer ``embedding``, as :func:`quantise` gives them.
+        queries: ``vec_id`` and an ``embedding`` of whole numbers, as :func:`quantise` gives them.
         data: The candidates, likewise.
         k: The length of each query's list.
         block_values: About so many vector components make a block of data; a block of queries has a quarter.
         leaf_rows: Nodes with at most so many points are compared by one matrix product.
     """
-    queries, data = (
-        side.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
-        for side in (queries, data)
-    )
-    shape = [F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(0))]
-    (query_rows, query_width), (data_rows, data_width) = queries.agg(*shape).first(), data.agg(*shape).first()
-    width = max(query_width, data_width, 1)
+    data_trees, started = start_search(queries, data, k, block_values, leaf_rows)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in _one_by_one(batches):
+            yield _as_batch(DualTreeSearch(*_trees_of(pair), k, np.array(pair["floors"], np.int64)).run())
+
+    meetings = started.select("queries", "floors", F.explode("partners").alias("block")).join(data_trees, "block")
+    found = started.select(F.inline("found")).union(meetings.mapInArrow(search, _FOUND))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    overflow = F.format_string("the score of query %d and vector %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.abs("score") < SCORE_LIMIT, F.col("score")).otherwise(F.raise_error(overflow)).alias("score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)
+
+
+def start_search(
+    queries: DataFrame, data: DataFrame, k: int, block_values: int, leaf_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The tree of every ``block`` of data, and every block of queries after its first search.
+
+    The latter has its tree, what it ``found``, its k-th scores as ``floors``, and the ``partners`` left to search.
+    """
+    (queries, query_shape), (data, data_shape) = _distinct(queries), _distinct(data)
+    width = max(query_shape["width"] or 1, data_shape["width"] or 1)
     block_rows = max(4, block_values // max(width, 64))
-    query_blocks, data_blocks = block_count(query_rows, block_rows // 4), block_count(data_rows, block_rows)
+    # Few enough cells that the blocks of queries are full, and that the centres are no larger than a block.
+    wanted = max(1, min(query_shape["rows"] // (block_rows // 2), MAX_CELLS, block_rows))
+    sample = data.orderBy(F.xxhash64("vec_id")).limit(min(_SAMPLE_PER_CELL * wanted, block_rows)).toArrow()
+    centres = spread_centres(as_matrix(sample["embedding"].combine_chunks(), width), wanted)
+    dealt_data, cells = _deal(data, centres, block_rows)
+    shared = data.sparkSession.sparkContext.broadcast(tuple(cells))
+
+    def tree_of(block: pa.Table) -> CoverTree:
+        return build_tree(block["vec_id"].to_numpy(), as_matrix(block["embedding"].combine_chunks(), width), leaf_rows)
 
     def index(block: pa.Table) -> pa.Table:
-        points = as_matrix(block["embedding"].combine_chunks(), width)
-        tree = build_tree(block["vec_id"].to_numpy(), points, leaf_rows)
-        return pa.table({"block": block["block"][:1], "tree": [pack_arrays(*tree)]})
-
-    def trees(side: DataFrame, blocks: int, partners: int) -> DataFrame:
-        blocked = side.withColumn("block", block_of("vec_id", blocks))
-        built = blocked.groupBy("block").applyInArrow(index, "block long, tree binary")
-        return built.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(partners - 1))))
-
-    def search(pair: pa.Table) -> pa.Table:
-        sides = [CoverTree(*unpack_arrays(tree)) for tree in pair.sort_by("is_data")["tree"].to_pylist()]
-        found = DualTreeSearch(*sides, k).run() if len(sides) == 2 else [[], [], []]
-        return pa.table([pa.array(column, pa.int64()) for column in found], names=["query_id", "vec_id", "score"])
-
-    query_trees = trees(queries, query_blocks, data_blocks).select("block", "partner", F.lit(False), "tree")
-    data_trees = trees(data, data_blocks, query_blocks).select("partner", "block", F.lit(True), "tree")
-    pairs = query_trees.union(data_trees).toDF("query_block", "data_block", "is_data", "tree")
-    found = pairs.groupBy("query_block", "data_block").applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return pa.table({"block": block["block"][:1], "data": [pack_arrays(*tree_of(block))]})
+
+    def aim(block: pa.Table) -> pa.Table:
+        tree = tree_of(block)
+        best = _Cells(*shared.value).best_block(tree, block["block"][0].as_py())
+        return pa.table({"block": [best], "queries": [pack_arrays(*tree)]})
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in _one_by_one(batches):
+            own, other = _trees_of(pair)
+            search = DualTreeSearch(own, other, k)
+            found = _as_batch(search.run()).to_struct_array()
+            partners = _Cells(*shared.value).blocks_within_reach(own, search.floors)
+            lists = {"floors": search.floors, "partners": partners[partners != pair["block"]], "found": found}
+            row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+            yield pa.record_batch({"queries": [pair["queries"]], **row})
+
+    data_trees = materialize(dealt_data.groupBy("block").applyInArrow(index, "block long, data binary")).hint("merge")
+    dealt_queries, _ = _deal(queries.where(F.lit(data_shape["rows"] > 0)), centres, block_rows // 4)
+    aimed = dealt_queries.groupBy("block").applyInArrow(aim, "block long, queries binary").join(data_trees, "block")
+    schema = f"queries binary, floors array<long>, partners array<long>, found array<struct<{_FOUND}>>"
+    return data_trees, materialize(aimed.mapInArrow(begin, schema))
+
+
+def _distinct(vectors: DataFrame) -> tuple[DataFrame, dict]:
+    once = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    return measured(once, rows=F.count("*"), width=F.max(F.size("embedding")))
+
+
+def _deal(vectors: DataFrame, centres: np.ndarray, block_rows: int) -> tuple[DataFrame, _Cells]:
+    """Add the ``block`` of each vector, and measure the cells."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("struct<cell: int, distance: double>")
+    def nearest(batch: pa.Array) -> pa.Array:
+        known, cells, distances = shared.value, [], []
+        for start in range(0, len(batch), block_rows):
+            points = as_matrix(batch[start : start + block_rows], known.shape[1])
+            cells.append((np.square(known).sum(axis=1) - 2 * points @ known.T).argmin(axis=1).astype(np.int32))
+            distances.append(np.linalg.norm(points - known[cells[-1]], axis=1))
+        return pa.record_batch({"cell": np.concatenate(cells), "distance": np.concatenate(distances)}).to_struct_array()
+
+    placed = vectors.withColumn("nearest", nearest("embedding")).select("vec_id", "embedding", "nearest.*")
+    blocks, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    for cell, rows, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+        blocks[cell], radii[cell] = block_count(rows, block_rows), radius
+    first, count = (F.lit(values)[F.col("cell")] for values in (offsets_of(blocks), blocks))
+    return placed.withColumn("block", first + block_of("vec_id", count)), _Cells(centres, radii, offsets_of(blocks))
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
+def _trees_of(pair: dict) -> list[CoverTree]:
+    return [CoverTree(*unpack_arrays(pair[side])) for side in ("queries", "data")]
+
+
+def _as_batch(found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    return pa.record_batch(list(found), names=["query_id", "vec_id", "score"])

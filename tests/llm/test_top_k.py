@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from millrace.llm.cover_tree import DualTreeSearch, build_tree
-from millrace.llm.top_k import quantise, top_inner_products
+from millrace.llm.top_k import quantise, start_search, top_inner_products
 from tests.support import frame, rows_of
 
+VECTORS = "vec_id long, embedding array<double>"
 RANDOM = np.random.default_rng(0)
 POINTS = {
     "spread": RANDOM.integers(-20, 20, (400, 32)),
@@ -46,9 +48,33 @@ def test_most_pairs_of_clustered_vectors_are_pruned():
 def test_blocks_and_odd_vectors_give_the_exact_lists(spark):
     usable = {n: RANDOM.normal(size=6).tolist() for n in range(90)}
     usable |= {n: usable[0] for n in range(90, 130)} | {130: [0.0] * 6, 131: [-0.01, 2.0], -20: []}
-    unusable = [None, [1.0, None], [float("nan")], [float("inf")], [1e30]]
+    usable |= {132: [4e7], 133: [0.0] * 6 + [1e30]}
+    unusable = [None, [1.0, None], [float("nan")], [float("inf")]]
     rows = [*usable.items(), (3, usable[3]), (None, [1.0]), *enumerate(unusable, 200)]
     vectors = quantise(frame(spark, "vec_id long, embedding array<double>, score int", [(*r, 0) for r in rows]), 64)
     found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, 7, block_values=64 * 40, leaf_rows=4)
     whole = {key: [int(np.floor(64 * x)) for x in vector] for key, vector in usable.items()}
     assert rows_of(found) == brute_force(whole, [key for key in whole if key % 5 == 0], 7)
+
+
+def test_huge_vectors_take_part_and_only_a_listed_score_beyond_64_bits_fails(spark):
+    rows = [(0, [1.0, 1.0, 1.0]), (1, [4e7]), (2, [1e30, 1.0, -1e30]), (3, [-1e30]), (4, [0.5])]
+    vectors = quantise(frame(spark, VECTORS, rows), 64)
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors, 3)
+    assert rows_of(found, "rank", "vec_id", "score") == [(1, 1, 163_840_000_000), (2, 2, 4096), (3, 4, 2048)]
+    with pytest.raises(SparkRuntimeException, match="query 0 and vector 3 does not fit"):
+        top_inner_products(vectors.where("vec_id = 0"), vectors, 4).collect()
+
+
+def test_most_blocks_of_clustered_vectors_never_meet(spark):
+    points = np.repeat(RANDOM.integers(-100, 100, (10, 16)), 80, axis=0) + RANDOM.integers(-3, 4, (800, 16))
+    data = frame(spark, "vec_id long, embedding array<long>", enumerate(points.tolist()))
+    arguments = data.where("vec_id % 4 = 0"), data, 5, 64 * 40, 8
+    trees, started = start_search(*arguments)
+    assert started.selectExpr("sum(size(partners) + 1)").first()[0] < 0.2 * trees.count() * started.count()
+    expected = brute_force(dict(enumerate(points.tolist())), list(range(0, 800, 4)), 5)
+    assert rows_of(top_inner_products(*arguments)) == expected
+
+
+def test_queries_without_data_find_nothing(spark):
+    assert top_inner_products(frame(spark, VECTORS, [(1, [1.0])]), frame(spark, VECTORS, []), 3).collect() == []
