@@ -27,7 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A boundary this close to the end of a chunk may be an effect of the cut.
 _CUT_MARGIN = 3
 # The tokenizer library's matcher overflows its stack on about a million characters of white space.
-_LONGEST_NATIVE_MATCH = 200_000
+_LONG_BLANK_CHARS = 100_000
+_LONG_BLANK = rf"(?<!\p{{White_Space}})\p{{White_Space}}{{{_LONG_BLANK_CHARS},}}+"
 _DECODED_AT_ONCE = 1024
 
 
@@ -44,7 +45,8 @@ def encode_texts(
     """Add ``ids``, the tokens of the whole ``text``. The strings of special tokens are ordinary text.
 
     A text of one chunk needs no seam and is encoded where it is; only longer ones are shuffled, equal ones once.
-    Null and empty texts have no ids. Repeated rows stay, as do other columns unless one is called ``ids``.
+    Null and empty texts have no ids. Repeated rows stay, as do other columns unless one is called ``ids``. An empty
+    table stays empty.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
@@ -95,10 +97,15 @@ class _SegmentEncoder:
         self._splitting = self._encoding(SPLIT_PATTERN)
 
     def encode(self, segment: str) -> np.ndarray:
-        if len(segment) <= _LONGEST_NATIVE_MATCH:
-            return self._splitting.encode_to_numpy(segment, disallowed_special=())
-        whole = self._encoding("(?s).+")
-        return np.concatenate([whole.encode_ordinary(piece) for piece in regex.findall(SPLIT_PATTERN, segment)])
+        """The library splits everything but very long white space, whose pre-token is known without it."""
+        parts, start = [], 0
+        for blank in regex.finditer(_LONG_BLANK, segment) if len(segment) >= _LONG_BLANK_CHARS else ():
+            # The last character before a word belongs to another pre-token.
+            end = blank.end() - (blank.end() < len(segment))
+            parts += [(self._splitting, start, blank.start()), (self._encoding("(?s).+"), blank.start(), end)]
+            start = end
+        parts.append((self._splitting, start, len(segment)))
+        return np.concatenate([by.encode_to_numpy(segment[a:b], disallowed_special=()) for by, a, b in parts])
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})

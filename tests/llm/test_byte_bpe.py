@@ -36,6 +36,18 @@ def test_millions_of_spaces_survive_the_round_trip(spark):
     assert result.where("decoded = CAST(text AS BINARY)").count() == 1
 
 
+def test_long_runs_are_split_as_the_library_splits_them(spark):
+    # Regular-expression engines of different age disagree on whether U+0558 is a letter.
+    texts = ["-" * 201_000 + " a\u0558's", "a" + " " * 150_000 + "\u0558's" + "\n" * 150_000 + "b" + "\xa0" * 100_000]
+    found = rows_of(encode_texts(frame(spark, TEXTS, enumerate(texts)), VOCABULARY), "doc_id", "ids")
+    assert [ids for _, ids in found] == list(map(WHOLE.encode_ordinary, texts))
+
+
+def test_millions_of_letters_digits_or_signs_survive_the_round_trip(spark):
+    docs = frame(spark, TEXTS, enumerate(sign * 1_500_000 for sign in "a1-"))
+    assert decode_ids(encode_texts(docs, VOCABULARY), VOCABULARY).where("decoded = CAST(text AS BINARY)").count() == 3
+
+
 def test_unknown_ids_decode_to_nothing(spark):
     lists = frame(spark, "ids array<int>", [(None,), ([],), ([RANKS[b"\xc3"], -1, None, 10**6],)])
     assert rows_of(decode_ids(lists, VOCABULARY), "decoded") == [(b"",), (b"",), (b"\xc3",)]
