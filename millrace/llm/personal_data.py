@@ -83,8 +83,9 @@ def find_personal_data(
     greatest end before it. Spans are ordered by start, then by kind as listed, terms last. A revealing term is replaced
     by its generalisation, or removed if that reveals the entity too. A text without an entity has no span.
 
-    Null and empty texts have no spans, and long ones are searched in full, in linear time. Repeated rows count as
-    documents and get the same spans. Other columns stay unless one is called ``spans``.
+    Null and empty texts have no spans, and long ones are searched in full; see :func:`term_disclosure` for their cost.
+    Repeated rows count as documents and get the same spans. An empty table stays empty, and other columns stay unless
+    one is called ``spans``.
 
     Args:
         docs: ``doc_id`` and ``text``.
@@ -96,12 +97,13 @@ def find_personal_data(
     """
     texts = docs.select(row_key("text").alias("key"), whole_text().alias("text"))
     mentions = summary(_mentions(texts))
-    disclosures = term_disclosure(texts, mentions, min_contexts, generalise)
+    held = summary(_recurring_entities(mentions, min_contexts))
+    disclosures = term_disclosure(texts, held, min_contexts, generalise)
     revealing = summary(disclosures.where(F.col("disclosure") > max_disclosure).select("entity", "term"))
 
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
     found = mentions.select("key", "kind", "start", "end", label).unionByName(
-        _term_spans(texts, mentions, revealing, generalise)
+        _term_spans(texts, held, revealing, generalise)
     )
     rank = F.array_position(F.lit([*(kind.name for kind in KINDS), TERM]), F.col("kind"))
     earlier = Window.partitionBy("key").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
@@ -132,20 +134,18 @@ def sanitise(found: DataFrame) -> DataFrame:
 
 
 def term_disclosure(
-    texts: DataFrame, mentions: DataFrame, min_contexts: int, generalise: Callable[[Column], Column]
+    texts: DataFrame, held: DataFrame, min_contexts: int, generalise: Callable[[Column], Column]
 ) -> DataFrame:
     """``entity``, ``term`` and ``disclosure`` for the words and generalisations that recur in an entity's documents.
 
     Entities, terms and their pairs are all counted in whole documents. A document gives one pair for each of its
-    distinct terms and each of its entities that are in ``min_contexts`` documents or more.
+    distinct terms and each ``entity`` that ``held`` lists for its ``key``.
     """
 
     def terms_of(words: str) -> Column:
         return F.array_union(words, F.transform(words, lambda word: generalise(word)))
 
-    held = mentions.select("key", "entity").distinct()
-    recurring = join_side(held.groupBy("entity").count().where(F.col("count") >= min_contexts).select("entity"))
-    holders = held.join(recurring, "entity").groupBy("key").agg(F.collect_list("entity").alias("entities"))
+    holders = held.groupBy("key").agg(F.collect_list("entity").alias("entities"))
     lowered = _lowered(F.array_distinct(_words(F.col("text"))))
     vocabulary = F.sort_array(F.array_distinct(lowered)).alias("words")
     per_document = texts.join(join_side(holders), "key").select("entities", vocabulary)
@@ -180,12 +180,24 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return matches.withColumn("entity", F.xxhash64("kind", spelling)).drop("value")
 
 
+def _recurring_entities(mentions: DataFrame, min_contexts: int) -> DataFrame:
+    """``key`` and ``entity`` for the entities of ``min_contexts`` documents or more.
+
+    Entities of the very same documents are revealed by the same terms, and count as one. A list of thousands of
+    addresses that exists in a few versions therefore costs no more than a single address.
+    """
+    held = mentions.select("key", "entity").distinct()
+    documents = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("key"))).alias("documents")
+    recurring = held.groupBy("entity").agg(documents, F.count("*").alias("count")).where(F.col("count") >= min_contexts)
+    return held.join(join_side(recurring), "entity").select("key", F.col("documents").alias("entity")).distinct()
+
+
 def _term_spans(
-    texts: DataFrame, mentions: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]
+    texts: DataFrame, held: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]
 ) -> DataFrame:
     """Every occurrence of a revealing term, anywhere in a text that mentions the entity that it reveals."""
     at_risk = join_side(revealing.select("entity").distinct())
-    exposed = join_side(mentions.join(at_risk, "entity").select("key", "entity").distinct())
+    exposed = join_side(held.join(at_risk, "entity"))
     suspects = materialize(texts.join(exposed, "key", "left_semi"))
 
     words = suspects.select("key", F.explode(F.array_distinct(_words(F.col("text")))).alias("value"))

@@ -1,12 +1,14 @@
 """Entity spans against plain regular expressions, and revealing terms. All personal data is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
 import pytest
 
-from millrace.llm.personal_data import find_personal_data, sanitise
+from millrace.llm import personal_data
+from millrace.llm.personal_data import find_personal_data, first_letters, sanitise, term_disclosure
 from millrace.llm.queries import personal_data_spans
 from millrace.session import BROADCAST_LIMIT_SETTING
 from tests.llm.support import TEXTS, prose, write_corpus
@@ -91,3 +93,34 @@ def test_long_and_hostile_texts_are_searched_to_their_end(spark):
     rows += [(8, "u@" + "b." * 100_000, "[EMAIL]."), (9, "é 10.0.0.1, " * 10_000, "é [IP], " * 10_000)]
     result = sanitise(find_personal_data(frame(spark, f"{TEXTS}, expected string", rows), max_disclosure=1))
     assert [row.doc_id for row in result.collect() if row.text != row.expected] == []
+
+
+def test_disclosure_equals_its_definition(spark):
+    draw = random.Random(1)
+    texts = [" ".join(draw.sample(["ada", "adam", "bo", "cyril", "dora", "eve", "fay"], 3)) for _ in range(60)]
+    holders = {entity: draw.sample(range(60), 4 * entity) for entity in (1, 2, 5)}
+    terms = [{form for word in text.split() for form in (word, word[: len(word) // 2] + "*")} for text in texts]
+    expected = {}
+    for entity, keys in holders.items():
+        for term in set().union(*terms):
+            both = [frozenset(terms[key]) for key in keys if term in terms[key]]
+            if len(set(both)) >= 3:
+                lift = len(both) * 60 / (len(keys) * sum(term in own for own in terms))
+                expected[entity, term] = math.log(lift) / math.log(60 / len(keys))
+    held = frame(spark, "key int, entity int", [(key, entity) for entity, keys in holders.items() for key in keys])
+    found = term_disclosure(frame(spark, "key int, text string", enumerate(texts)), held, 3, first_letters)
+    assert {(entity, term): value for entity, term, value in found.collect()} == pytest.approx(expected)
+
+
+def test_the_addresses_of_a_recurring_list_are_paired_with_its_terms_once(spark, monkeypatch):
+    pairings = []
+
+    def counting(texts, held, *arguments):
+        pairings.append(held.count())
+        return term_disclosure(texts, held, *arguments)
+
+    monkeypatch.setattr(personal_data, "term_disclosure", counting)
+    lists = [f"n{n}x Zyxquist " + " ".join(f"user{k}@mail.example" for k in range(500)) for n in range(3)]
+    docs = frame(spark, TEXTS, enumerate([*lists, *[prose(n, 5) for n in range(100)]]))
+    hidden = rows_of(sanitise(find_personal_data(docs)).where("doc_id < 3"), "text")
+    assert hidden == [(f"n{n}x " + " [EMAIL]" * 500,) for n in range(3)] and pairings == [3]
