@@ -2,8 +2,13 @@
 
 Each stage takes the documents that the one before it kept, and the folder of the standard tables. Its result is written
 as Parquet and read again, so a lost executor never sends the job back past the start of its stage.
+
+Every stage reads texts of any length in full and turns an empty table into an empty one. All but the last return just
+the five document columns; further columns, whatever their names, are ignored and not passed on.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +24,14 @@ from millrace.sinks.folders import HadoopPath, write_once
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # The stages share their executors and Python workers, which keep the memory of the largest batch that they ever saw.
-BATCH_BYTES = 8 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not. Null texts score as empty; without labels all stay."""
+    """Drop the documents that are likelier toxic than not, each judged by its whole text.
+
+    Null texts score as empty, repeated rows alike, and without labels all stay. Extra columns are left out.
+    """
     _limit_batches(spark)
     model = train_toxicity_model(docs, corpus_table(spark, sf_dir, "labels"))
     return with_toxicity(docs, model).where(F.col("score") <= 0.5).select(*DOCUMENT_COLUMNS)
@@ -32,26 +40,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each source's boilerplate lines. Every row stays, even if its text is null or becomes empty.
 
-    Copies count as one page, or a much-copied article would be emptied before the next stage could keep one of them.
+    Copies count as one page and near copies as none, or a much-copied article would be emptied before the next stage
+    could keep one of them. All lines of a long page are looked at. Extra columns are left out.
     """
     return _remeasured(drop_boilerplate_lines(docs, count_copies=False))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each class of near copies, once. Null and empty texts are one class; null ids stay."""
+    """Keep the least id of each class of near copies, once. Texts of any length are compared whole.
+
+    Null and empty texts are one class, and rows with a null id stay. Extra columns are left out.
+    """
     _limit_batches(spark)
     return keep_one_of_each(docs, near_duplicate_classes(docs)).select(*DOCUMENT_COLUMNS)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it. Every row stays, and other texts are unchanged."""
+    """Replace personal data and the terms that reveal it, up to the end of the longest text.
+
+    Every row stays, and other texts are unchanged, null and empty ones too. Extra columns are left out.
+    """
     return _remeasured(sanitise(find_personal_data(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every row, with its token ``ids``, their checksum and its place in a sequence.
 
-    A null or empty text is one end token. ``assemble_sequences`` turns the result into one row per sequence.
+    A null or empty text is one end token, a long one several pieces, and a repeated row is packed again. Extra columns
+    are left out. ``assemble_sequences`` turns the result into one row per sequence.
     """
     _limit_batches(spark)
     pieces = cut_pieces(docs, tokenizer_path(WORD_TOKENIZER))
@@ -79,7 +95,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None, resume: boo
     for name, stage in STAGES:
         folder = f"{target}/{name}"
         if not HadoopPath(spark, folder).exists():
-            write_once(stage(spark, docs, sf_dir), folder, compression="zstd")
+            _write_stage(stage, docs, sf_dir, folder)
             # Whatever later stages left was made from another result of this one.
             resume = False
         elif not resume:
@@ -88,8 +104,18 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None, resume: boo
     return docs
 
 
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, folder: str) -> None:
+    """A stage's batch size has to hold until its result is written, and is then put back."""
+    spark = docs.sparkSession
+    batch_size = spark.conf.get(BATCH_SETTING)
+    try:
+        write_once(stage(spark, docs, sf_dir), folder, compression="zstd")
+    finally:
+        spark.conf.set(BATCH_SETTING, batch_size)
+
+
 def _limit_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
