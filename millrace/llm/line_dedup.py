@@ -8,6 +8,10 @@ from millrace.session import materialize
 
 MAX_RATIO, MIN_PAGES = 0.02, 5
 
+_SHINGLE_WORDS, _SKETCH_SHINGLES = 5, 32
+# Two pages that have 8/9 of their shingles in common have a Jaccard similarity of 0.8. This allows for sampling.
+_COPIED_SHARE = 0.85
+
 
 def drop_boilerplate_lines(
     docs: DataFrame,
@@ -24,20 +28,23 @@ def drop_boilerplate_lines(
     Every row stays and gains ``n_lines`` and ``n_dropped``; other columns stay unless they have these names. Blank
     lines and lines exactly at the ratio are kept. A null text stays null, has no lines and counts as a page; a page of
     nothing but boilerplate becomes empty. Pages with a null host form one site, and repeated rows count as pages.
+    Long pages take linear time, and an empty table stays empty.
 
     Args:
         docs: ``doc_id``, ``text`` and the host column.
         host: The column that names a page's site.
         max_ratio: The greatest share of a site's pages that a kept line may stand on.
         min_pages: A line on fewer pages is always kept. Without this, small sites would lose all their text.
-        count_copies: If false, the pages of a site that have the same lines count as one. An article that a site
-            repeats very often then keeps its text, for a later deduplication to choose one copy.
+        count_copies: If false, the pages of a site that have the same lines count as one, and near copies, which have
+            hardly any words of their own, not at all. An article that a site repeats very often then keeps its text,
+            for a later deduplication to choose one copy, and loses only the lines that other pages have too.
     """
     key, lines = row_key(host, "text"), F.split("text", "\n")
     hashes = F.transform(lines, _line_hash)
-    pages = materialize(docs.select(key.alias("key"), F.xxhash64(host).alias("site"), hashes.alias("hashes")))
+    columns = [key.alias("key"), F.xxhash64(host).alias("site"), hashes.alias("hashes")]
+    pages = materialize(docs.select(columns if count_copies else [*columns, _sketch(F.col("text")).alias("sketch")]))
 
-    counted = pages if count_copies else pages.select("site", F.array_compact("hashes").alias("hashes")).distinct()
+    counted = pages if count_copies else _original_pages(pages, min_pages)
     site_pages = counted.groupBy("site").agg(F.count("*").alias("site_pages"))
     on_pages = counted.select("site", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"))
     repeated = on_pages.groupBy("site", "line").count().where(F.col("count") >= min_pages)
@@ -57,6 +64,29 @@ def drop_boilerplate_lines(
     ).drop(dropped)
 
 
+def _original_pages(pages: DataFrame, min_pages: int) -> DataFrame:
+    """The different pages of every site, without those whose sampled shingles nearly all stand on ``min_pages``."""
+    lines = pages.select("site", F.array_compact("hashes").alias("hashes"), "sketch")
+    different = materialize(lines.distinct().withColumn("page", F.xxhash64("site", "hashes")))
+    shingles = different.select("page", "site", F.size("sketch").alias("sampled"), F.explode("sketch").alias("shingle"))
+    shingles = shingles.withColumn("shingle", F.xxhash64("site", "shingle"))
+    common = shingles.groupBy("shingle").count().where(F.col("count") >= min_pages).select("shingle")
+    borrowed = shingles.join(join_side(common), "shingle").groupBy("page", "sampled").count()
+    copies = borrowed.where(F.col("count") >= _COPIED_SHARE * F.col("sampled")).select("page")
+    return different.join(join_side(copies), "page", "left_anti")
+
+
+def _sketch(text: Column) -> Column:
+    """The least hashes of a text's word shingles; similar texts choose the same. The lambda binds the words once."""
+
+    def least(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        shingles = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
+        return F.slice(F.sort_array(F.array_distinct(shingles)), 1, _SKETCH_SHINGLES)
+
+    return F.transform(F.array(F.array_remove(F.split(text, r"\s"), "")), least)[0]
+
+
 def _line_hash(line: Column) -> Column:
     content = F.btrim(line, F.lit(" \t\r"))
     return F.when(content != "", F.xxhash64(content))

@@ -1,10 +1,15 @@
 """Site-relative boilerplate removal."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
 from millrace.llm.line_dedup import drop_boilerplate_lines
+from millrace.llm.queries import line_dedup
 from millrace.session import BROADCAST_LIMIT_SETTING
-from tests.support import frame
+from tests.llm.support import prose
+from tests.support import data_dir, frame, rows_of
 
 PAGES = "doc_id long, source string, text string, dropped string"
 
@@ -44,3 +49,28 @@ def test_a_much_copied_article_keeps_its_text_if_copies_count_once(spark, count_
     rows += [(30, "a", None, None), (31, None, "", "")]
     cleaned = drop_boilerplate_lines(frame(spark, PAGES, rows), count_copies=count_copies).collect()
     assert sorted((row.doc_id, row.text) for row in cleaned) == [(row[0], row[3]) for row in rows]
+
+
+def test_near_copies_keep_their_article_while_templated_pages_lose_their_template(spark):
+    article, template = [prose(n, 50) for n in range(6)], prose(99, 30)
+    copies = ["\n".join(line + f" edit{n}" * (n % 6 == at) for at, line in enumerate(article)) for n in range(200)]
+    rows = [(n, "a", f"{template}\n{text}", text) for n, text in enumerate(copies)]
+    rows += [(n, "a", f"{template}\nthis is page {n} of ours", f"this is page {n} of ours") for n in range(200, 210)]
+    rows += [(n, "a", f"{template}\n{prose(n, 10)}", prose(n, 10)) for n in range(210, 230)]
+    cleaned = drop_boilerplate_lines(frame(spark, PAGES, rows), count_copies=False)
+    assert rows_of(cleaned, "doc_id", "text") == [(row[0], row[3]) for row in rows]
+
+
+def test_the_query_equals_plain_counting(spark):
+    docs = pq.read_table(f"{data_dir('sf0.01')}/documents.parquet").to_pylist()
+    pages = Counter(doc["source"] for doc in docs)
+    contents = [{(doc["source"], line.strip(" \t\r")) for line in doc["text"].split("\n")} for doc in docs]
+    counts = Counter(line for lines in contents for line in lines)
+    boilerplate = {(site, line) for (site, line), n in counts.items() if line and n >= 5 and n / pages[site] > 0.02}
+
+    def kept(doc: dict) -> str:
+        lines = doc["text"].split("\n")
+        return "\n".join(line for line in lines if (doc["source"], line.strip(" \t\r")) not in boilerplate)
+
+    expected = sorted((doc["doc_id"], kept(doc)) for doc in docs)
+    assert boilerplate and rows_of(line_dedup(spark, data_dir("sf0.01")), "doc_id", "text") == expected

@@ -1,5 +1,6 @@
 """The corpus queries and the pipeline on the sample tables, on odd rows and on empty tables."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -10,8 +11,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from millrace.llm import queries, queries_sql
 from millrace.llm.packing import ID_TYPE, assemble_sequences
-from tests.llm.support import prose, run_sql, write_corpus
-from tests.support import assert_same_rows, data_dir, rows_of
+from tests.llm.support import SCHEMAS, prose, run_sql, write_corpus
+from tests.llm.test_byte_bpe import WHOLE
+from tests.support import assert_same_rows, data_dir, frame, rows_of
 
 ALL_QUERIES = [
     queries.url_verdicts,
@@ -24,6 +26,8 @@ ALL_QUERIES = [
     queries.minhash_near_dedup,
     queries.byte_bpe_round_trip,
     queries.toxicity_scores,
+    queries.quality_scores,
+    queries.embedding_whitening,
     corpus_pipeline.run,
 ]
 RESTATED = {
@@ -59,6 +63,52 @@ def test_toxicity_is_right_on_held_out_documents(spark):
     assert flagged[1] > 0.9 and flagged[0] < 0.005
 
 
+def test_toxicity_never_learns_from_held_out_labels(spark, tmp_path):
+    # The insult is made up for the test.
+    documents, results = [{"doc_id": n, "text": prose(n, 30) + " grumblewort" * (n % 2)} for n in range(60)], []
+    for flip in (False, True):
+        (folder := tmp_path / str(flip)).mkdir()
+        labels = [(n, 1, n % 2 ^ (flip and zlib.crc32(str(n).encode()) % 5 == 0)) for n in range(60)]
+        corpus = write_corpus(folder, documents=documents, labels=labels)
+        results.append(rows_of(queries.toxicity_scores(spark, corpus)))
+    assert results[0] == results[1]
+
+
+def test_the_round_trip_has_the_digests_of_the_tokenizer_library(spark):
+    expected = []
+    for doc in pq.read_table(f"{data_dir('sf0.01')}/documents.parquet").to_pylist():
+        ids = WHOLE.encode_ordinary(doc["text"])
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"])]
+        expected.append((doc["doc_id"], len(ids), *digests))
+    assert rows_of(queries.byte_bpe_round_trip(spark, data_dir("sf0.01"))) == sorted(expected)
+
+
+def test_one_of_an_articles_near_copies_survives_the_pipeline_with_its_text(spark, tmp_path, target):
+    copies = {n: f"{prose(0, 300)}\nviewed {n} times" for n in range(6)}
+    texts = copies | {n: prose(n, 80) for n in range(6, 106)}
+    rows = [{"doc_id": n, "text": f"Home | About\n{text}", "source": "site"} for n, text in texts.items()]
+    before = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows), target)
+    kept = rows_of(spark.read.parquet(f"{target}/personal_data"), "doc_id", "text")
+    assert kept == [(n, text) for n, text in texts.items() if not 0 < n < 6]
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == before
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_a_very_long_text_whole_and_ignores_clashing_columns(spark, tmp_path, name, stage):
+    clashing = ["score", "key", "row", "spans", "found", "dropped", "sketch", "kept", "ids", "length", "offset", "id"]
+    texts = {1: prose(1, 200_000), 2: None}
+    docs = frame(spark, SCHEMAS["documents"], [{"doc_id": n, "text": text} for n, text in texts.items()])
+    result = stage(spark, docs.selectExpr("*", *[f"'x' AS `{column}`" for column in clashing]), write_corpus(tmp_path))
+    if stage is corpus_pipeline.pack:
+        tokenizer = Tokenizer.from_file(queries.tokenizer_path(queries.WORD_TOKENIZER))
+        tokens = len(tokenizer.encode(texts[1], add_special_tokens=False))
+        assert result.groupBy().sum("length").first()[0] == tokens + len(texts)
+    else:
+        assert tuple(result.columns) == corpus_pipeline.DOCUMENT_COLUMNS
+        assert dict(rows_of(result, "doc_id", "text")) == texts
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The insult and the address are made up for the test.
     clean = {n: prose(n, 120) for n in range(100)}
