@@ -13,7 +13,7 @@ from millrace.llm.frames import block_count, block_of
 from millrace.llm.packing_plan import Slot, plan_packing
 from millrace.llm.word_tokens import WordEncoder
 from millrace.operators.running import running_sum, with_running
-from millrace.session import materialize
+from millrace.session import broadcast_if_small, materialize
 
 CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
@@ -60,8 +60,10 @@ def pack_pieces(
 
     Only the histogram of ``length`` reaches the planner, and its plan has a size that the capacity bounds. Each piece
     finds its place in the plan by its rank among the pieces of its length, which is counted in blocks, so a very
-    common length is no hot key. Pieces of equal length are ordered by a hash of ``doc_id`` and ``piece``; repeated rows
-    get a place each. Other columns stay unless they have the name of an added one.
+    common length is no hot key. Only keys and lengths are ranked; the token ids wait for their places in a checkpoint.
+
+    Pieces of equal length are ordered by a hash of ``doc_id`` and ``piece``; repeated rows get a place each. An empty
+    table stays empty, and other columns stay unless they have the name of an added one.
 
     Args:
         pieces: ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``.
@@ -70,7 +72,9 @@ def pack_pieces(
         small_share: Pieces up to this share of the capacity are left to fill the gaps by best fit.
     """
     order = F.xxhash64("doc_id", "piece").alias("order")
-    rows = materialize(pieces.select("length", order, F.struct("*").alias("row")))
+    key = F.monotonically_increasing_id().alias("key")
+    stored = materialize(pieces.select(key, "length", order, F.struct("*").alias("row")))
+    rows = materialize(stored.drop("row").hint("rebalance"))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -87,8 +91,9 @@ def pack_pieces(
     placed = ranked.join(F.broadcast(slots), "length").where((in_slot >= 0) & (F.col("rank") < F.col("end_rank")))
     sequence_id = F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence")
     offset = F.col("first_offset") + in_slot % F.col("per_sequence") * F.col("length")
-    row = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
-    return placed.select(row.alias("row")).select("row.*")
+    places = placed.select("key", sequence_id.alias("sequence_id"), offset.alias("offset")).hint("rebalance")
+    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return stored.join(broadcast_if_small(places), "key").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
