@@ -106,6 +106,8 @@ def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 def text_runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[pa.Array]:
     """The texts in order, null as empty, in runs of about ``size`` bytes. No text is cut."""
+    # With an allocator of its own, Arrow could not reuse what NumPy has freed, and a worker would hold both peaks.
+    pa.set_memory_pool(pa.system_memory_pool())
     texts = texts.fill_null("")
     run_of = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // size
     edges = [0, *(np.flatnonzero(np.diff(run_of)) + 1), len(texts)]

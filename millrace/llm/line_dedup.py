@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import join_side, row_key, unused_name, with_findings
+from millrace.llm.frames import join_side, row_key, summary, unused_name, with_findings
 from millrace.session import materialize
 
 MAX_RATIO, MIN_PAGES = 0.02, 5
@@ -67,7 +67,7 @@ def drop_boilerplate_lines(
 def _original_pages(pages: DataFrame, min_pages: int) -> DataFrame:
     """The different pages of every site, without those whose sampled shingles nearly all stand on ``min_pages``."""
     lines = pages.select("site", F.array_compact("hashes").alias("hashes"), "sketch")
-    different = materialize(lines.distinct().withColumn("page", F.xxhash64("site", "hashes")))
+    different = summary(lines.distinct().withColumn("page", F.xxhash64("site", "hashes")))
     shingles = different.select("page", "site", F.size("sketch").alias("sampled"), F.explode("sketch").alias("shingle"))
     shingles = shingles.withColumn("shingle", F.xxhash64("site", "shingle"))
     common = shingles.groupBy("shingle").count().where(F.col("count") >= min_pages).select("shingle")

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_binaries, as_lists, flat_lists, offsets_of, ranges, text_runs
-from millrace.llm.frames import block_count, block_of
+from millrace.llm.frames import block_count, block_of, join_side, summary
 from millrace.llm.packing_plan import Slot, plan_packing
 from millrace.llm.word_tokens import WordEncoder
 from millrace.operators.running import running_sum, with_running
-from millrace.session import broadcast_if_small, materialize
+from millrace.session import materialize
 
 CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
 
 _RANK_BLOCK_ROWS = 8192
+_RUN_BYTES = 2 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -36,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
     @F.arrow_udf("array<binary>")
     def pieces_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(definition.value)
-        for texts in (run for batch in batches for run in text_runs(batch)):
+        for texts in (run for batch in batches for run in text_runs(batch, _RUN_BYTES)):
             ids, offsets = flat_lists(encoder.encode(texts))
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             counts = -(-np.diff(offsets) // capacity)
@@ -74,7 +75,7 @@ def pack_pieces(
     order = F.xxhash64("doc_id", "piece").alias("order")
     key = F.monotonically_increasing_id().alias("key")
     stored = materialize(pieces.select(key, "length", order, F.struct("*").alias("row")))
-    rows = materialize(stored.drop("row").hint("rebalance"))
+    rows = summary(stored.drop("row"))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -91,9 +92,9 @@ def pack_pieces(
     placed = ranked.join(F.broadcast(slots), "length").where((in_slot >= 0) & (F.col("rank") < F.col("end_rank")))
     sequence_id = F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence")
     offset = F.col("first_offset") + in_slot % F.col("per_sequence") * F.col("length")
-    places = placed.select("key", sequence_id.alias("sequence_id"), offset.alias("offset")).hint("rebalance")
+    places = placed.select("key", sequence_id.alias("sequence_id"), offset.alias("offset"))
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return stored.join(broadcast_if_small(places), "key").select(row.alias("row")).select("row.*")
+    return stored.join(join_side(places), "key").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
