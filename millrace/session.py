@@ -1,6 +1,7 @@
 """The Spark session, its shared working folder, and the ways in which jobs hold on to a result."""
 
 import atexit
+import json
 import os
 import shutil
 import tempfile
@@ -9,7 +10,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -92,10 +93,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``df``, and compute aggregates of its rows while they are written, without a job of their own."""
-    observation = Observation()
-    df = materialize(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return df, observation.get
+    """Materialize ``df``, and compute numbers over its rows while they are written, without a job of their own."""
+    # An Observation would leave the session unserialisable, and with it every MLlib model that has a training summary.
+    observed = df.observe("measured", *[value.alias(name) for name, value in aggregates.items()])
+    stored = materialize(observed)
+    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measured").json())
 
 
 def pinned(scan: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ def listed(spark, folder: str) -> dict[str, int]:
     return {unquote(place): size for place, size in rows_of(list_files(spark, folder), "place", "size")}
 
 
+def checkpoint_files(spark) -> dict[str, int]:
+    """The files of this session's checkpoints with their sizes. Other sessions may use the same shared folder."""
+    shared_folder(spark)
+    return dict(rows_of(list_files(spark, spark.sparkContext.getCheckpointDir()), "place", "size"))
+
+
 def test_the_executors_list_every_name_at_any_depth(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(HadoopPath, "files")
     folder = write_files(tmp_path / "my földer", TREE | LEFTOVERS)
@@ -59,14 +65,13 @@ def test_a_load_passes_over_its_text_twice_and_never_stores_it(spark, tmp_path,
     monkeypatch.setattr(lines, "pinned", counted)
     body = [f"{n},{draw.randbytes(500).hex()},{at(n):%Y-%m-%d %H:%M:%S},{n}" for n in range(3_000)]
     source = write_files(tmp_path / "in", {"a.csv": "\n".join(["", "", "", ",,time,x", *body])})
-    earlier = set(Path(shared_folder(spark)).glob("*/rdd-*"))
+    earlier = checkpoint_files(spark)
     if has_header:
         assert historian.ingest_exports(spark, source, target, "refiner").count() == 2_999
     else:
         assert bulk.load_datasets(spark, source, target).count() == 3_000
     assert [counter.value for counter in counters] == [2 * 3_004]
-    checkpoints = set(Path(shared_folder(spark)).glob("*/rdd-*")) - earlier
-    assert sum(part.stat().st_size for folder in checkpoints for part in folder.glob("part-*")) < 50_000
+    assert sum(size for path, size in checkpoint_files(spark).items() if path not in earlier) < 50_000
 
 
 def test_line_numbers_hold_if_files_would_be_cut_otherwise_between_the_passes(spark, tmp_path, set_conf):

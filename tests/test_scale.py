@@ -4,6 +4,8 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY
@@ -12,7 +14,7 @@ from millrace.operators.running import last_known, number_rows, with_running
 from millrace.operators.sampling import exact_sample
 from millrace.operators.windows import with_lags
 from millrace.plans import bulk, electricity, feeds, historian, line, machine_logs, refiners, tag_merge
-from millrace.session import BROADCAST_LIMIT_SETTING, broadcast_if_small, materialize, shared_folder
+from millrace.session import BROADCAST_LIMIT_SETTING, broadcast_if_small, materialize, measured, shared_folder
 from millrace.sources.lines import load_lines
 from millrace.sources.tables import load_table, stream_table, table_path
 from millrace.streaming.tags import start_tag_merge
@@ -88,6 +90,15 @@ def test_rank_limits_apply_before_the_shuffle(spark, plan_of):
         assert ", Partial" in plan_of(df)
 
 
+def test_measuring_counts_every_row_once_and_leaves_models_usable(spark):
+    totals = {"rows": F.count("*"), "mean": F.avg("id")}
+    assert measured(spark.range(9).where("id < 0").distinct(), **totals)[1] == {"rows": 0, "mean": None}
+    rows, facts = measured(spark.range(100).repartitionByRange(3, "id"), **totals)
+    assert facts == {"rows": 100, "mean": 49.5}
+    samples = rows.select(array_to_vector(F.array("id")).alias("features"), F.col("id").alias("label"))
+    assert len(LinearRegression(regParam=0.1).fit(samples).transform(samples).collect()) == 100
+
+
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, plan_of, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     side = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 100))
