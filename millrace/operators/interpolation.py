@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_div
-from millrace.functions.times import ALL_TIME, Period, bucket_no, instant, is_on_grid
+from millrace.functions.times import ALL_TIME, Period, bucket_no, instant, is_on_grid, month_start
+from millrace.operators.columns import to_long
 from millrace.operators.running import BLOCK_ROWS, last_known, next_known, with_running
 from millrace.session import materialize
 
@@ -65,6 +66,19 @@ def with_anchors(points: DataFrame, keys: Sequence[str], fields: Sequence[str],
     return on_grid.where(period.holds("ts")).union(anchors.select(*keys, F.inline("anchors")))
 
 
+def covered_months(points: DataFrame, keys: Sequence[str], fields: Sequence[str], step: int) -> DataFrame:
+    """The ``month`` and ``signal_name`` of every value of a series that can serve as an anchor."""
+    values = to_long(points.where(is_on_grid("ts", step)), [*keys, "ts"], fields)
+    return values.select(*keys, "signal_name", month_start("ts").alias("month")).distinct()
+
+
+def anchor_months(covered: DataFrame, keys: Sequence[str], months: Period) -> DataFrame:
+    """The ``month`` outside some whole ``months`` in which a series has its nearest value, per field and side."""
+    distance = F.unix_seconds("month") - F.unix_seconds(instant(months.start or months.end))
+    sides = covered.where(~months.holds("month")).groupBy(*keys, "signal_name", distance >= 0)
+    return sides.agg(F.min_by("month", F.abs(distance)).alias("month")).select(*keys, "month").distinct()
+
+
 def grid_coverage(
     points: DataFrame, keys: Sequence[str], fields: Sequence[str], step: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

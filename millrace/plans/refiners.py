@@ -6,20 +6,23 @@ that follow those. Interpolated values never displace a measurement, and any mea
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.energy import production_rate, pulp_consistency, unit_power
 from millrace.functions.numbers import any_present, rounded, to_whole
-from millrace.functions.times import DAY, HOUR, SECOND, Instant, Period, bucket_start
+from millrace.functions.times import ALL_TIME, DAY, HOUR, SECOND, Instant, Period, bucket_start, month_start
 from millrace.operators.columns import drop_empty, to_wide, with_rounded
-from millrace.operators.interpolation import fill_grid, grid_coverage, with_anchors
+from millrace.operators.interpolation import anchor_months, covered_months, fill_grid, grid_coverage, with_anchors
 from millrace.operators.latest import latest_fields, stamp_of
+from millrace.operators.series import stack
 from millrace.plans.historian import TAG_POINTS, export_points, point_store
 from millrace.plans.tag_merge import DICTIONARY_FEED
 from millrace.schemas import REFINER_FIELDS, typed
-from millrace.session import scratch_folder
+from millrace.session import broadcast_if_small, scratch_folder
+from millrace.sinks.folders import Versions
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sources.lines import load_lines
 from millrace.sources.tables import Source, load_table, read_table, table_path
@@ -52,6 +55,11 @@ REFINER_TABLE = TableSpec(
 
 WRITE_LEDGER = TableSpec("mill_id bigint, refiner string, ts timestamp, write_id bigint", keys=[*POINT, "write_id"])
 
+# The months in which each series has a measurement of each field, so that a period's anchors are found without a scan.
+MEASURED_MONTHS = TableSpec(
+    "mill_id bigint, refiner string, signal_name string, month timestamp", [*SERIES, "signal_name", "month"], time=None
+)
+
 
 def merge_writes(writes: DataFrame, fields: Sequence[str] = REFINER_FIELDS) -> DataFrame:
     """The points that have any of the fields, each field taking its last finite write."""
@@ -125,7 +133,7 @@ def load_writes(spark: SparkSession, source: Source, target: str, keep_ledger: b
     writes = drop_empty(read_table(spark, source, "refiner_points"), REFINER_FIELDS)
     if keep_ledger:
         _ledger(spark, target).upsert(writes)
-    refiner_table(spark, target).upsert(writes)
+    _note_months(refiner_table(spark, target).upsert(writes), target)
 
 
 def read_with_write_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -148,7 +156,7 @@ def split_exports(
     """Store the points of refiner exports per refiner, under the common field names, and return what was written."""
     entries = refiner_entries(read_table(spark, dictionary, "tag_dictionary"), refiners)
     with export_points(spark, source, target, "refiner", "UTC", sheet) as cells:
-        return _store_renamed(cells.where(Period(start, end).holds("ts")), entries, target)
+        return _store_renamed(cells.where(Period(start, end).holds("ts")), entries, target, refiners)
 
 
 def split_store(
@@ -168,7 +176,7 @@ def split_store(
     entries = refiner_entries(read_table(spark, dictionary, "tag_dictionary"), refiners)
     tags = [tag for (tag,) in entries.select("raw_tag").distinct().collect()]
     points = point_store(spark, store).read(Period(start, end)).where(F.col("tag_id").isin(tags))
-    return _store_renamed(points, entries, target)
+    return _store_renamed(points, entries, target, refiners)
 
 
 def fill_gaps(
@@ -182,9 +190,12 @@ def fill_gaps(
 
     Only measured values serve as anchors, also those outside the period. So a rerun for any period changes nothing,
     unless a late write has come in, and then corrects the values filled in before.
+
+    A run for a period reads its own months and those of its nearest anchors. It finds these in an index, which the
+    first such run builds from the whole table, and which the loads keep current from then on.
     """
     stored, period = refiner_table(spark, table), Period(start, end)
-    measured = measurements(stored.read(only=refiners, stamps=True))
+    measured = measurements(_read_around(stored, table, period, refiners))
     # A measurement that gets cut is written back under its own precedence, with its former value beside it.
     has_fraction = F.greatest(*[F.col(name) % 1 != 0 for name in WHOLE_FIELDS])
     originals = measured.where(period.holds("ts") & has_fraction).select(
@@ -238,11 +249,45 @@ def energy_from_exports(
     return energy_report(points.where(is_metered()), HOUR, "hour_start")
 
 
-def _store_renamed(cells: DataFrame, entries: DataFrame, target: str) -> DataFrame:
-    written = refiner_table(cells.sparkSession, target).override(_as_job_write(rename_tags(cells, entries)))
+def _store_renamed(
+    cells: DataFrame, entries: DataFrame, target: str, refiners: Sequence[str] | None = None
+) -> DataFrame:
+    written = refiner_table(cells.sparkSession, target).override(_as_job_write(rename_tags(cells, entries)), refiners)
+    _note_months(written, target)
     return written.select(*POINT, *REFINER_FIELDS)
 
 
+def _read_around(stored: PointTable, table: str, period: Period, refiners: Sequence[str] | None) -> DataFrame:
+    """The stamped points of a period's months, and for each series those of the months with its nearest anchors."""
+    months = period.whole_months()
+    inside = stored.read(months, refiners, stamps=True)
+    if period == ALL_TIME:
+        return inside
+    index = PointTable(stored.spark, _months_path(table), MEASURED_MONTHS)
+    if not Versions(stored.spark, _months_path(table)).latest():
+        index.put(covered_months(measurements(stored.read(stamps=True)), SERIES, REFINER_FIELDS, GRID_SECONDS))
+    covered = index.read() if refiners is None else index.read().where(F.col("refiner").isin(*refiners))
+    wanted = broadcast_if_small(anchor_months(covered, SERIES, months))
+
+    def points_of(month: datetime) -> DataFrame:
+        points = stored.read(Period(month, month).whole_months(), refiners, stamps=True)
+        return points.withColumn("month", month_start("ts")).join(wanted, wanted.columns, "left_semi").drop("month")
+
+    starts = wanted.select(F.unix_seconds("month")).distinct().collect()
+    return stack(inside, *[points_of(datetime.fromtimestamp(start, UTC)) for (start,) in starts])
+
+
+def _note_months(written: DataFrame, table: str) -> None:
+    """Add newly loaded measurements to the index of months, if the table has one."""
+    if Versions(written.sparkSession, _months_path(table)).latest():
+        index = PointTable(written.sparkSession, _months_path(table), MEASURED_MONTHS)
+        index.put(covered_months(written, SERIES, REFINER_FIELDS, GRID_SECONDS))
+
+
+def _months_path(table: str) -> str:
+    return f"{table.rstrip('/')}/months"
+
+
 def _as_job_write(points: DataFrame) -> DataFrame:
     return points.withColumn("write_id", F.lit(JOB_WRITE_ID))
 

@@ -112,16 +112,17 @@ class PointTable:
         """
         return self._append(self._as_stored(points, stamps))
 
-    def override(self, points: DataFrame) -> DataFrame:
+    def override(self, points: DataFrame, only: Collection[str] | None = None) -> DataFrame:
         """Like :meth:`put` on a timed per-field table, but the batch also wins over stored writes that rank higher.
 
-        Its values take over their precedence, so a write of still higher precedence replaces them in turn.
+        Its values take over their precedence, so a write of still higher precedence replaces them in turn. If
+        the batch holds ``only`` some values of the ``split_by`` key, no others are read.
         """
         if not self._live():
             return self.put(points)
         points, key, second = materialize(points), F.struct(*self.spec.keys), F.unix_seconds(self.spec.time)
         ends = points.agg(F.min(second), F.max(second) + 1).first()
-        stored = self.read(Period(*[datetime.fromtimestamp(end or 0, UTC) for end in ends]), stamps=True)
+        stored = self.read(Period(*[datetime.fromtimestamp(end or 0, UTC) for end in ends]), only, stamps=True)
         ranks = stored.select(key.alias("_key"), *map(stamp_of, self.fields))
         stamps = {name: F.greatest(stamp_of(name), self._order[0]) for name in self.fields}
         return self.put(points.join(ranks, key == F.col("_key"), "left"), stamps)

@@ -69,6 +69,19 @@ def test_periods_of_gap_filling_add_up_to_one_run_and_a_rerun_changes_nothing(sp
         assert rows_of(read_stored(spark, target), "kw1", "am2") == [(0, None), (10, 0), (20, 2), (30, 3), (40, 5)]
 
 
+def test_filling_a_period_reads_only_the_months_of_its_nearest_anchors(spark, target):
+    values = {-400: {"kw1": 9}, -200: {"kw1": 9, "con": 4}, -40: {"kw1": 0}, 120: {"kw1": 16}, 300: {"kw1": 9}}
+    refiners.load_writes(spark, refiner_writes(spark, *[(n, "LB_A", n * DAY, v) for n, v in values.items()]), target)
+    assert rows_of(refiners.fill_gaps(spark, target, start=at(0), end=at(0)), "kw1", "con") == [(4, 4)]
+
+    # From here on, reading a month beyond the anchors fails the job.
+    for day in (-400, 120, 300):
+        [path] = Path(target).glob(f"version=*/period={at(day * DAY):%Y-%m}/*/*.parquet")
+        path.write_text("damaged on purpose")
+    refiners.load_writes(spark, refiner_writes(spark, (1, "LB_A", 40 * DAY, {"kw1": 2})), target)
+    assert rows_of(refiners.fill_gaps(spark, target, start=at(0), end=at(0)), "kw1", "con") == [(1, 4)]
+
+
 def test_a_load_replaces_logged_writes_and_its_figures_follow_the_stored_point(spark, target):
     refiners.load_writes(spark, refiner_writes(spark, (9, "LB_A", 0, {"flow_m": 1000, "kw1": 480})), target)
     export = ["", "", "", ",,time,flow", ",,2024-03-12 00:00:00,2000", "end"]
