@@ -40,8 +40,9 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, tile_rows: int
     no result, and is by default that of :func:`tile_size`.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. Shorter vectors are
-    padded with zeros. Of rows that share an id, the one with the least ``embedding`` counts; rows with a null id are
-    left out. Other columns are ignored.
+    padded with zeros to the longest, whose length squared is the size of a covariance matrix that every task holds. Of
+    rows that share an id, the one with the least ``embedding`` counts; rows with a null id are left out. An empty table
+    gives no rows, and other columns are ignored.
     """
     ids = vectors.where(F.isnotnull("vec_id")).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     rows = ids.agg(F.min(F.col("embedding").cast("array<double>")).alias("vector"))

@@ -42,7 +42,7 @@ def near_duplicate_classes(
 
     Case and white space do not matter. A text with fewer than ``shingle_words`` words only matches the same words, and
     null and empty texts form one class. Rows that share an id are one document, whose text is the one of least hash;
-    rows with a null id are left out. Other columns are ignored.
+    rows with a null id are left out. An empty table gives no rows, and other columns are ignored.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"), "text"

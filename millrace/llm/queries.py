@@ -47,10 +47,14 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. The URLs that the rules decide are the labelled table for judging the others."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page: by the rules, or else by a model of the ``labelled`` URLs (url, verdict).
+
+    Without such a table, the model learns from the pages that the rules decide.
+    """
     pages = corpus_table(spark, data_dir, "pages")
-    judged = judge_urls(pages, URL_RULES, train_url_model(apply_rules(pages, URL_RULES)))
+    model = train_url_model(apply_rules(pages, URL_RULES) if labelled is None else labelled)
+    judged = judge_urls(pages, URL_RULES, model)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
