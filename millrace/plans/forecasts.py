@@ -40,6 +40,7 @@ from millrace.plans.training_sets import (
     STEAM,
     STEAM_SIGNALS,
     SUBSET,
+    export_power_table,
     hour_rows,
     minute_rows,
     scaled_as_whole,
@@ -290,6 +291,13 @@ def power_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_power(spark, table_path(data_dir, "line_points"), scratch_folder(spark, "power-forecast"))
 
 
+def power_forecast_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forecast as a separate team would make it: trained from nothing but the exported CSV table."""
+    export = scratch_folder(spark, "power-table")
+    export_power_table(spark, table_path(data_dir, "line_points"), export)
+    return forecast_from_csv(spark, export, scratch_folder(spark, "power-forecast"), POWER_SIGNALS, POWER)
+
+
 def power_forecast_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next hour's motor power from a model with running memory, over the test period."""
     target = scratch_folder(spark, "power-forecast")

@@ -19,6 +19,7 @@ from tests.support import assert_same_rows, at, data_dir, frame, rows_of, run_sq
 TEST_ROWS = {
     forecasts.steam_forecast: forecasts_sql.STEAM_TEST_ROWS,
     forecasts.power_forecast: forecasts_sql.POWER_TEST_ROWS,
+    forecasts.power_forecast_from_export: forecasts_sql.POWER_TEST_ROWS,
     forecasts.power_forecast_stateful: forecasts_sql.STATEFUL_TEST_ROWS,
     forecasts.power_forecast_short: forecasts_sql.SHORT_TEST_ROWS,
     forecasts.power_sequence_regression: forecasts_sql.SEQUENCE_TEST_ROWS,
