@@ -94,12 +94,13 @@ def near_pairs(words: DataFrame, parts: int = 4) -> DataFrame:
     if parts <= MAX_HAMMING:
         raise ValueError(f"at least {MAX_HAMMING + 1} parts are needed, not {parts}")
     signed = signatures(words, parts)
-    others = signed.toDF("signature", "other", "other_n", "other_bits")
-    is_close = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= MAX_HAMMING
-    is_long = F.octet_length("word") > _LONG_WORD_BYTES
-    may_be_near = is_close & (F.col("word") < F.col("other")) & (is_long | (F.levenshtein("word", "other", 1) == 1))
-    pairs = signed.join(others.hint("merge"), "signature").where(may_be_near).select("word", "n", "other", "other_n")
-    is_near = F.when(is_long, _agree_after_first_difference(F.col("word"), F.col("other"))).otherwise(True)
+    word, other = F.col("one.word"), F.col("other.word")
+    is_close = F.bit_count(F.col("one.bits").bitwiseXOR(F.col("other.bits"))) <= MAX_HAMMING
+    may_be_near = is_close & (word < other) & (_is_long(word) | (F.levenshtein(word, other, 1) == 1))
+    # With equal column names, both sides read one shuffle.
+    joined = signed.alias("one").join(signed.alias("other").hint("merge"), "signature").where(may_be_near)
+    pairs = joined.select(word, "one.n", other, "other.n").toDF("word", "n", "other", "other_n")
+    is_near = ~_is_long(F.col("word")) | _agree_after_first_difference(F.col("word"), F.col("other"))
     return evaluate_once(pairs.distinct(), is_near=is_near).where("is_near").drop("is_near")
 
 
@@ -142,6 +143,10 @@ def _dimensions(word: Column) -> Column:
     return F.flatten(F.transform(F.array_distinct(F.split(word, "")), numbered))
 
 
+def _is_long(word: Column) -> Column:
+    return F.octet_length(word) > _LONG_WORD_BYTES
+
+
 def _agree_after_first_difference(word: Column, other: Column) -> Column:
     """Whether two different words are one edit apart."""
     place = F.array_position(F.zip_with(F.split(word, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b)), False)
