@@ -80,13 +80,13 @@ class Inbox(NamedTuple):
     trays: Mapping[str, Tray]
     zone: str = "UTC"
 
-    def sweep(self, max_files: int = FILES_PER_LOAD) -> None:
+    def sweep(self, max_files: int | None = None) -> None:
         """Load and enter all new files. Sweeps are numbered from 1, and one that was stopped keeps its number."""
         sweeps = Versions(self.spark, f"{self.ledger.rstrip('/')}/sweeps")
         previous = sweeps.latest()
         sweep_no = previous.manifest["sweep_no"] + 1 if previous else 1
         new, found = measured(self.new_files(), n_files=F.count("*"))
-        loads = math.ceil(found["n_files"] / max_files)
+        loads = math.ceil(found["n_files"] / (max_files or FILES_PER_LOAD))
         for number in range(loads):
             entries = self._load(new.where(F.pmod(F.xxhash64("uri"), F.lit(loads)) == number))
             PointTable(self.spark, self.ledger, LEDGER).upsert(entries.withColumn("sweep_no", F.lit(sweep_no)))
@@ -95,7 +95,7 @@ class Inbox(NamedTuple):
 
     def new_files(self) -> DataFrame:
         """The files of all trays that the ledger lacks, with ``uri``, ``size`` and whether their ending ``fits``."""
-        listed = materialize(list_files(self.spark, self.path))
+        listed = materialize(list_files(self.spark, self.path, spread_levels=2))
         per_tray = [
             listed.where(F.col("place").startswith(f"/{folder}/" if folder else ""))
             .select("uri", "size", *file_identity(self.spark, self._path_of(folder), F.col("uri")))

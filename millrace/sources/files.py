@@ -24,8 +24,8 @@ ENCODED_NAME = "file_name="
 
 _SCHEME_AND_HOST = r"\A[^/]+:(//[^/]*)?"
 _MILL_FOLDER = r"(?<![^/])mill_id=(-?[0-9]+)/"
-# A name in a URI that Spark's readers pass over. They spare partition folders and Parquet summaries.
-_HIDDEN_NAME = r"/(\.|_(?!metadata|common_metadata|[^/]*(=|%3D)))"
+# A name in a URI that Spark's readers pass over. They spare partitions, and folders named like Parquet summaries.
+_HIDDEN_NAME = r"/(\.|_(?!(common_)?metadata[^/]*/|[^/]*(=|%3D)))"
 _ALIAS = r"\Aviewfs://hidden-[0-9a-f]+/([0-9a-f]+)"
 
 

@@ -21,15 +21,14 @@ log = logging.getLogger(__name__)
 # What writers leave beside the data: checksums, the success marker, unfinished output and replaced exports.
 _BOOKKEEPING = r"/(\.[^/]*\.crc|_SUCCESS|(_temporary|_superseded|_draft-[^/]*)/.*|[^/]*\._COPYING_)\z"
 
-# The folders found on so many levels are dealt out again. Below that, a task lists its folders to any depth.
-_SPREAD_LEVELS = 2
 _BATCH_ROWS = 10_000
 _ENTRY_SCHEMA = "place string, size bigint"
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, spread_levels: int = 1) -> DataFrame:
     """Every file at any depth below a folder: its ``uri``, its ``size``, and its ``place``, the URI after the folder's.
 
+    The folders on the first ``spread_levels`` are dealt out to the tasks, which list those of the last to any depth.
     A file system that Arrow cannot open, such as a mount table, is listed by the driver's Hadoop client instead.
     """
     root = HadoopPath(spark, folder)
@@ -37,7 +36,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"{folder} is no folder or file; a pattern would leave the file names ambiguous")
     root_uri = root.uri().rstrip("/")
     try:
-        entries = _on_executors(spark, *FileSystem.from_uri(quote(root_uri, safe="%/:@")))
+        entries = _on_executors(spark, *FileSystem.from_uri(quote(root_uri, safe="%/:@")), spread_levels)
     except (pa.ArrowException, OSError) as error:
         log.info("listing %s on the driver: %s", folder, error)
         entries = spark.createDataFrame([(quote(place), size) for place, size in root.files()], _ENTRY_SCHEMA)
@@ -45,12 +44,13 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumn("uri", F.concat(F.lit(root_uri), "place"))
 
 
-def _on_executors(spark: SparkSession, file_system: FileSystem, root: str) -> DataFrame:
+def _on_executors(spark: SparkSession, file_system: FileSystem, root: str, spread_levels: int) -> DataFrame:
     """Starting from the root, replace each folder, which is an entry without a size, by what it holds."""
     root = root.rstrip("/")
 
     def contents(place: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-        for found in file_system.get_file_info(FileSelector(root + unquote(place), True, recursive)):
+        selector = FileSelector(root + unquote(place), allow_not_found=True, recursive=recursive)
+        for found in file_system.get_file_info(selector):
             if found.is_file or (found.type == FileType.Directory and not recursive):
                 yield quote(found.path[len(root) :]), found.size if found.is_file else None
 
@@ -68,6 +68,6 @@ def _on_executors(spark: SparkSession, file_system: FileSystem, root: str) -> Da
     start = file_system.get_file_info(root)
     size = F.lit(start.size if start.is_file else None).cast("bigint")
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("place"), size.alias("size"))
-    for _ in range(_SPREAD_LEVELS):
+    for _ in range(spread_levels):
         entries = opened(entries, recursive=False).repartition(spark.sparkContext.defaultParallelism, "place")
     return opened(entries, recursive=True)

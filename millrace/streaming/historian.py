@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.historian import ExportKind
-from millrace.plans.inbox import FILES_PER_LOAD, Inbox, Tray
+from millrace.plans.inbox import Inbox, Tray
 from millrace.streaming.runner import start
 
 
@@ -15,7 +15,7 @@ def start_folder_watch(
     kind: ExportKind = "plain",
     zone: str = "UTC",
     poll_seconds: float | None = 15,
-    max_files: int = FILES_PER_LOAD,
+    max_files: int | None = None,
     sheet: int | str | None = None,
 ) -> StreamingQuery:
     """Keep the point store current with the exports in a folder, reading each file once.

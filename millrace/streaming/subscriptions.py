@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from millrace.functions.topics import matches_filter, topic_levels
 from millrace.operators.columns import evaluate_once
@@ -29,7 +30,7 @@ _JSON_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "line", "maxStr
 
 def start_subscriptions(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str,
     filters: Sequence[str] = (REQUESTS,),
     poll_seconds: float | None = 1,
@@ -38,10 +39,10 @@ def start_subscriptions(
     """Append every message once to each subscription whose filter fits its topic, resuming where the job stopped.
 
     Nothing is shuffled. A filter that is added at a restart gets the messages from then on. A line that is not a JSON
-    message with an id and a topic is kept as a payload of the subscription ``#unreadable``.
+    message with an id and a topic is kept as a payload of the subscription ``#unreadable``. Instead of a folder, the
+    source may be any stream of bus messages, such as Kafka's records after ``from_broker_records``.
     """
-    options = {**_JSON_OPTIONS, **({"maxFilesPerTrigger": max_files} if max_files else {})}
-    lines = spark.readStream.schema(f"{_MESSAGE}, line string").options(**options).json(source)
+    lines = _stream_lines(spark, source, max_files)
     fitting = [F.when(matches_filter(F.col("levels"), name), name) for name in dict.fromkeys(filters)]
     is_message = F.isnull("line") & F.isnotnull("message_id") & F.isnotnull("topic")
     subscriptions = F.when(is_message, F.array_compact(F.array(*fitting))).otherwise(F.lit([UNREADABLE]))
@@ -67,6 +68,14 @@ def stream_messages(
     return _load(reader, source).where(F.col("topic_filter") == topic_filter).drop("topic_filter")
 
 
+def _stream_lines(spark: SparkSession, source: Source, max_files: int | None) -> DataFrame:
+    """The messages, each with the text of its ``line`` if that could not be parsed."""
+    if isinstance(source, DataFrame):
+        return source.select(*StructType.fromDDL(_MESSAGE).names, F.lit(None).cast("string").alias("line"))
+    reader = spark.readStream.schema(f"{_MESSAGE}, line string").options(**_JSON_OPTIONS)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).json(source)
+
+
 def _deliveries(target: str) -> str:
     return f"{target.rstrip('/')}/deliveries"
 

@@ -68,3 +68,10 @@ def test_another_target_and_look_back_can_be_chosen(spark, tmp_path, target):
     options = {"target_signal": "disp_gap", "look_back": 2, "signals": ["dc1_lev", "disp_gap"], "trees": 2}
     found = train_boosted_forecast(spark, str(tmp_path / "minutes.csv"), target, **options).toPandas()
     assert len(found) == 58 and rms(found.predicted - found.actual) < 0.05
+
+
+def test_a_single_training_sample_or_constant_signals_give_no_error(spark, target):
+    minutes, options = planted_minutes().assign(mean_hs_stm=7.5), {"look_back": 2, "signals": ["hs_stm"], "trees": 2}
+    assert train_boosted_forecast(spark, spark.createDataFrame(minutes[:5]), target, **options).isEmpty()
+    found = train_boosted_forecast(spark, spark.createDataFrame(minutes[:10]), target, **options)
+    assert rows_of(found, "sample_no", "predicted") == [(0, 7.5)]

@@ -71,7 +71,7 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path,
 
 
 def test_files_are_chosen_by_their_ending_alone(spark, tmp_path):
-    names = ["_a b+%.csv", ".b.csv", "_old/c.csv", "_d=1.csv", "e.csv"]
+    names = ["_a b+%.csv", ".b.csv", "_old/c.csv", "_d=1.csv", "e.csv", "_metadata.csv", "_metadata/k.csv"]
     others = {"_f.txt": "no", "_temporary/0/g.csv": "no", "file_name=h%3A/i.csv": "h:i.csv"}
     source = write_files(tmp_path / "in", {**{f"mill_id=2/{name}": name for name in names}, **others})
     found = rows_of(read_lines(spark, source, ".csv"), "mill_id", "file_name", "line_text")

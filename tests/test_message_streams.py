@@ -11,7 +11,7 @@ from millrace.plans.maintenance import read_stored
 from millrace.streaming.append_once import notification_append_once_stream, read_appended, start_append_once
 from millrace.streaming.append_once_sql import MESSAGE_OUTCOMES
 from millrace.streaming.electricity import RECEIPT_ORDER, start_notification_ingest
-from millrace.streaming.subscriptions import REQUESTS, UNREADABLE, read_deliveries, start_subscriptions
+from millrace.streaming.subscriptions import REQUESTS, UNREADABLE, read_deliveries, start_subscriptions, stream_messages
 from tests.odd_tables import notification
 from tests.support import arrow_table, assert_same_rows, at, data_dir, deliver, frame, rows_of, run_sql, write_files
 
@@ -79,6 +79,12 @@ def test_a_replayed_batch_delivers_nothing_twice_and_a_subscription_is_read_alon
     assert rows_of(read_deliveries(spark, target, UNREADABLE), "payload") == [('{"message_id": 9, "cut off',)]
 
 
+def test_any_stream_of_messages_can_be_subscribed_to(spark, inbox, target):
+    deliver(inbox, arrow_table("bus_messages", [(1, at(0), "/oneM2M/req", "x"), (2, at(0), "/oneM2M/Req", "y")]))
+    start_subscriptions(spark, stream_messages(spark, str(inbox)), target, poll_seconds=None).awaitTermination()
+    assert rows_of(read_deliveries(spark, target)) == [(REQUESTS, 1, at(0), "/oneM2M/req", "x")]
+
+
 def test_a_notification_job_follows_a_subscription(spark, inbox, target, tmp_path):
     store = str(tmp_path / "points")
     for number in (0, 2):
