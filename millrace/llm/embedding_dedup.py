@@ -1,9 +1,9 @@
 """Link embeddings whose cosine reaches a threshold, exactly, by tiled comparison along their principal components.
 
-Unit vectors are rotated so that their leading dimensions hold most of their length, and dealt into tiles along the
-first of them. Tiles that lie too far apart there never meet. Two that do are multiplied a few dimensions at a time:
-what the other dimensions can still add is at most the product of the two suffix norms, and a vector leaves the
-comparison once that cannot lift any of its pairs to the threshold.
+Unit vectors are rotated so that their leading dimensions hold most of their length, and dealt into tiles by the cell
+that they have in those dimensions. Tiles whose cells lie too far apart never meet. Two that do are multiplied a few
+dimensions at a time: what the other dimensions can still add is at most the product of the two suffix norms, and a
+vector leaves the comparison once that cannot lift any of its pairs to the threshold.
 """
 
 from collections.abc import Iterator
@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import as_matrix, mix, offsets_of, pack_arrays, unpack_arrays
+from millrace.llm.arrays import as_lists, as_matrix, mix, offsets_of, pack_arrays, ranges, unpack_arrays
+from millrace.llm.cells import CELLS, Bisection, Boxes
 from millrace.llm.components import connected_components, merge_roots
-from millrace.llm.frames import is_finite_vector, join_side
+from millrace.llm.frames import block_count, block_of, is_finite_vector, join_side
 from millrace.session import materialize
 
 # The shares of the dimensions after which the bound is tested.
@@ -27,7 +28,9 @@ TILE_VALUES = 1 << 21
 
 # Bounds are worked out in single precision and must miss the threshold by this much to end a comparison.
 _SLACK = 1e-3
-_CELLS = 4096
+_BOX_AXES = 16
+# The borders of the cells are drawn from about so many vectors. They decide what is skipped, never what is found.
+_SAMPLE_ROWS = 1 << 14
 _PATCH_ROWS = 512
 _PAIRS_PER_CORE = 6
 
@@ -127,35 +130,28 @@ def close_pairs(
 
 def _compare_all(distinct: DataFrame, threshold: float, tile_rows: int | None) -> DataFrame:
     """``node``, ``links`` and ``root`` from every pair of tiles in which the node has a link."""
-    width = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
-    axes = distinct.sparkSession.sparkContext.broadcast(principal_axes(distinct, width))
-
-    @F.arrow_udf("long")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        lead = _units(as_matrix(vectors, width)) @ axes.value[:, 0]
-        return pa.array(np.clip((lead + 1) / 2 * _CELLS, 0, _CELLS - 1).astype(np.int64))
-
-    in_cells = distinct.withColumn("cell", cell_of("vector"))
-    sizes = np.zeros(_CELLS, np.int64)
-    for cell, size in in_cells.groupBy("cell").count().collect():
-        sizes[cell] = size
-    # Each cell has a spare place, in case rounding puts a vector into its neighbour when it is projected again.
-    before = offsets_of(sizes + 1)
-    tile_rows = tile_rows or tile_size(before[-1], width, distinct.sparkSession.sparkContext.defaultParallelism)
-    reach = int(np.sqrt(max(2 - 2 * threshold, 0)) / 2 * _CELLS) + 2
+    rows, width = (measure or 1 for measure in distinct.agg(F.count("*"), F.max(F.size("vector"))).first())
+    context = distinct.sparkSession.sparkContext
+    axes = context.broadcast(principal_axes(distinct, width))
+    leading = axes.value[:, :_BOX_AXES]
+    in_cells = _in_cells(distinct, leading, rows)
+    sizes, boxes = _measure_cells(in_cells, leading.shape[1])
+    before, boxes = offsets_of(sizes), context.broadcast(boxes)
+    tile_rows = tile_rows or tile_size(rows, width, context.defaultParallelism)
+    reach = np.sqrt(max(2 - 2 * threshold, 0)) + _SLACK
 
     @F.arrow_udf("long")
     def tile_of(nodes: pa.Array, cells: pa.Array) -> pa.Array:
         # Vectors take random places within their cell, so a crowded cell is spread over many tiles.
         cell, draw = cells.to_numpy(), mix(nodes.to_numpy()).view(np.int64)
-        return pa.array((before[cell] + draw % (sizes[cell] + 1)) // tile_rows)
+        return pa.array((before[cell] + draw % sizes[cell]) // tile_rows)
 
     def pack(tile: pa.Table) -> pa.Table:
-        cells, matrix = tile["cell"].to_numpy(), as_matrix(tile["vector"].combine_chunks(), width)
-        first, end = before[max(cells.min() - reach, 0)], before[min(cells.max() + reach + 1, _CELLS)]
+        near = boxes.value.within(np.unique(tile["cell"].to_numpy()), reach)
+        first, last = before[near] // tile_rows, (before[near + 1] - 1) // tile_rows
+        partners, matrix = np.unique(ranges(first, last - first + 1)), as_matrix(tile["vector"].combine_chunks(), width)
         packed = pack_arrays(tile["node"].to_numpy(), tile["copies"].to_numpy(), _narrowest(matrix))
-        span = {"first": [first // tile_rows], "last": [(end - 1) // tile_rows]}
-        return pa.table({"tile": tile["tile"][:1], **span, "packed": [packed]})
+        return pa.table({"tile": tile["tile"][:1], "partners": [partners], "packed": [packed]})
 
     def compare(key: tuple[pa.Scalar, ...], pair: pa.Table) -> pa.Table:
         sides = [unpack_arrays(packed) for packed in pair["packed"].to_pylist()]
@@ -163,13 +159,48 @@ def _compare_all(distinct: DataFrame, threshold: float, tile_rows: int | None) -
         found = _compare_tiles(sides, axes.value, threshold) if complete else [[], [], []]
         return pa.table([pa.array(column, pa.int64()) for column in found], names=["node", "links", "root"])
 
-    in_tiles = in_cells.withColumn("tile", tile_of("node", "cell"))
-    tiles = in_tiles.groupBy("tile").applyInArrow(pack, "tile long, first long, last long, packed binary")
-    sent = tiles.select("tile", "packed", F.explode(F.sequence("first", "last")).alias("partner"))
+    in_tiles = in_cells.drop("lead").withColumn("tile", tile_of("node", "cell"))
+    tiles = in_tiles.groupBy("tile").applyInArrow(pack, "tile long, partners array<long>, packed binary")
+    sent = tiles.select("tile", "packed", F.explode("partners").alias("partner"))
     pairs = sent.select(F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"), "packed")
     return pairs.groupBy("low", "high").applyInArrow(compare, "node long, links long, root long")
 
 
+def _in_cells(distinct: DataFrame, leading: np.ndarray, rows: int) -> DataFrame:
+    """Add ``lead``, the coordinates along the leading axes, and ``cell``. Checkpointed, so no vector changes cell."""
+
+    def lead_of(vectors: pa.Array) -> np.ndarray:
+        return _units(as_matrix(vectors, len(leading))) @ leading
+
+    def as_rows(lead: np.ndarray) -> pa.ListArray:
+        return as_lists(lead.astype(np.float32).ravel(), np.arange(len(lead) + 1) * leading.shape[1])
+
+    @F.arrow_udf("array<float>")
+    def project(vectors: pa.Array) -> pa.Array:
+        return as_rows(lead_of(vectors))
+
+    drawn = distinct.where(block_of("node", block_count(rows, _SAMPLE_ROWS)) == 0).select(project("vector"))
+    sample = as_matrix(drawn.toArrow()[0].combine_chunks(), leading.shape[1])
+    planes = distinct.sparkSession.sparkContext.broadcast(Bisection.of(sample))
+
+    @F.arrow_udf("struct<lead: array<float>, cell: long>")
+    def place(vectors: pa.Array) -> pa.Array:
+        lead = lead_of(vectors)
+        return pa.record_batch({"lead": as_rows(lead), "cell": planes.value.cells_of(lead)}).to_struct_array()
+
+    return materialize(distinct.withColumn("place", place("vector")).select(*distinct.columns, "place.*"))
+
+
+def _measure_cells(in_cells: DataFrame, dimensions: int) -> tuple[np.ndarray, Boxes]:
+    """The number of vectors in every cell, and the boxes around all of them."""
+    low, high = (F.array(*[extreme(F.col("lead")[axis]) for axis in range(dimensions)]) for extreme in (F.min, F.max))
+    filled = in_cells.groupBy("cell").agg(F.count("*"), low, high).toDF("cell", "size", "low", "high").toArrow()
+    filled, sizes = filled.sort_by("cell"), np.zeros(CELLS, np.int64)
+    sizes[filled["cell"].to_numpy()] = filled["size"].to_numpy()
+    corners = (as_matrix(filled[name].combine_chunks(), dimensions) for name in ("low", "high"))
+    return sizes, Boxes(filled["cell"].to_numpy(), *corners)
+
+
 def _compare_tiles(sides: list[list[np.ndarray]], axes: np.ndarray, threshold: float) -> list[np.ndarray]:
     """Nodes, link counts and representatives between two tiles, or within one."""
     nodes, copies = (np.concatenate([side[column] for side in sides]) for column in (0, 1))

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from millrace.llm import embedding_dedup
+from millrace.llm.arrays import unpack_arrays
 from millrace.llm.embedding_dedup import TILE_VALUES, Tile, close_pairs, link_embeddings, tile_size
 from tests.llm.support import least_reachable
 from tests.support import frame, rows_of
@@ -27,6 +29,23 @@ def test_links_and_components_are_exact(spark, width, tile_rows):
     assert rows_of(link_embeddings(vectors, tile_rows=tile_rows)) == sorted(expected)
 
 
+def test_most_tiles_of_clustered_vectors_never_meet(spark, monkeypatch):
+    sent = spark.sparkContext.accumulator(0)
+
+    def counting(packed):
+        sent.add(1)
+        return unpack_arrays(packed)
+
+    monkeypatch.setattr(embedding_dedup, "unpack_arrays", counting)
+    random, tiles = np.random.default_rng(0), 60
+    matrix = random.normal(size=(60, 64))[random.integers(60, size=6000)] + random.normal(0, 0.22, (6000, 64))
+    links = (units(matrix) @ units(matrix).T >= 0.95).sum(axis=1) - 1
+    vectors = frame(spark, VECTORS, [(key, row, 0) for key, row in enumerate(matrix.tolist())])
+    found = link_embeddings(vectors, tile_rows=len(matrix) // tiles)
+    assert links.sum() and rows_of(found, "vec_id", "n_links") == list(enumerate(links))
+    assert tiles <= sent.value < 0.2 * tiles**2
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [float("nan"), 1.0], [float("inf"), 0.0]]
     alike = [[1.0], [1e300, 0.0], [1e-300, 1e-302]]
