@@ -29,6 +29,11 @@ class Bags(NamedTuple):
     def sizes(self) -> np.ndarray:
         return list_sums(self.counts, self.offsets)
 
+    @property
+    def tokens(self) -> np.ndarray:
+        """The bags as sets, laid end to end: the n-th occurrence of a shingle is a token of its own."""
+        return np.repeat(self.shingles, self.counts) ^ mix(ranges(0, self.counts))
+
     def take(self, texts: np.ndarray) -> "Bags":
         lengths = np.diff(self.offsets)[texts]
         chosen = ranges(self.offsets[texts], lengths)
@@ -139,11 +144,9 @@ def _single_levels(bags: Bags, horizon: np.ndarray) -> list[np.ndarray]:
 def weighted_jaccard(bags: Bags) -> np.ndarray:
     """The matrix of sum(min(counts)) / sum(max(counts)) between all bags of one tile.
 
-    The n-th occurrence of a shingle is a token of its own, which turns bags into sets. Tokens that the same texts share
-    are merged into one weighted column, so a passage costs as much as a single shingle.
+    Tokens that the same texts share are merged into one weighted column, so a passage costs as much as one shingle.
     """
-    sizes = bags.sizes
-    tokens = np.repeat(bags.shingles, bags.counts) ^ mix(ranges(0, bags.counts))
+    sizes, tokens = bags.sizes, bags.tokens
     order = np.argsort(tokens)
     holder, edges = owners(sizes)[order], np.append(run_starts(tokens[order]), len(tokens))
     holders = np.diff(edges)

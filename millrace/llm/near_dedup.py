@@ -5,6 +5,8 @@
 3. Within buckets, documents whose whole signatures roughly agree are joined into *families*. This keeps a common
    passage from tying unrelated documents together.
 4. Only the members of families are read again, and their multiset overlap is measured exactly.
+5. A large family of texts that are alike but no copies, such as the pages of one template, is first split by
+   :mod:`millrace.llm.prefix_filter`, which loses no link.
 """
 
 import numpy as np
@@ -16,7 +18,8 @@ from millrace.llm.arrays import SHORT_RUN_BYTES, as_binaries, flat_bytes, list_s
 from millrace.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
 from millrace.llm.components import connected_components
 from millrace.llm.frames import join_side, map_texts, summary, unused_name
-from millrace.llm.tiled_links import link_within_groups
+from millrace.llm.prefix_filter import possible_copies
+from millrace.llm.tiled_links import Crowds, link_within_groups
 from millrace.session import materialize
 
 TILE_SHINGLES = 500_000
@@ -25,6 +28,8 @@ TILE_SHINGLES = 500_000
 _COMPONENT = np.dtype("<u2")
 # A pair joins a family unless its signatures agree so many standard deviations less than the threshold predicts.
 _DEVIATIONS = 5
+# Up to so many tiles of unconnected signatures or texts, comparing them all is cheaper than the prefix filter.
+_CROWDED_BUCKET_TILES, _CROWDED_FAMILY_TILES = 16, 3
 
 
 def near_duplicate_classes(
@@ -56,18 +61,27 @@ def near_duplicate_classes(
     buckets = summary(_shared_buckets(distinct, bands, band_rows)).withColumn("weight", F.lit(1 / tile_rows))
     in_buckets = signed.join(join_side(buckets.select("id").distinct()), "id")
     sketches = in_buckets.select("id", F.col("signature").alias("payload"))
-    related = connected_components(link_within_groups(buckets, sketches, lambda tile: _agree(tile, threshold)))
+    as_families = Crowds(_CROWDED_BUCKET_TILES, _link_all)
+    agreeing = link_within_groups(buckets, sketches, lambda tile: _agree(tile, threshold), as_families)
 
-    heads = related.select("root", "root").distinct()
-    families = related.union(heads).toDF("id", "group").join(in_buckets.select("id", "version", "size"), "id")
+    families = _as_groups(connected_components(agreeing)).join(in_buckets.select("id", "version", "size"), "id")
     weight = F.least(F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / tile_rows)), F.lit(1.0))
-    families = join_side(families.select("group", "id", "version", weight.alias("weight")))
+    families = join_side(families.select("group", "id", "version", "size", weight.alias("weight")))
     reread = texts.join(families, ["id", "version"], "left_semi").groupBy("id").agg(F.first("text").alias("payload"))
+    reread = materialize(reread)
 
     def overlap(tile: pa.Array) -> np.ndarray:
         return weighted_jaccard(shingle_bags(tile.fill_null(""), shingle_words)) >= threshold
 
-    classes = connected_components(link_within_groups(families.drop("version"), materialize(reread), overlap))
+    def link_in_parts(crowd: DataFrame) -> DataFrame:
+        crowd = join_side(crowd.drop("group"))
+        crowd_texts = reread.join(crowd, "id", "left_semi")
+        parts = _as_groups(possible_copies(crowd_texts.toDF("id", "text"), threshold, shingle_words))
+        # Of the pages of a template, the shortest is the most similar to all others.
+        return link_within_groups(summary(parts.join(crowd, "id")), crowd_texts, overlap, least_by=["size"])
+
+    in_parts = Crowds(_CROWDED_FAMILY_TILES, link_in_parts)
+    classes = connected_components(link_within_groups(families.drop("version"), reread, overlap, in_parts))
     class_id = F.coalesce("root", "node")
     return members.join(join_side(classes), "node", "left").select(
         F.col("id").alias("doc_id"), class_id.alias("class_id"), (class_id == F.col("id")).alias("kept")
@@ -117,6 +131,17 @@ def _shared_buckets(signed: DataFrame, bands: int, band_rows: int) -> DataFrame:
     return banded.join(join_side(shared.agg(F.min("group").alias("group")).select("group")), "group")
 
 
+def _link_all(members: DataFrame) -> DataFrame:
+    """Link every member to the least of its group, without comparing them."""
+    least = members.groupBy("group").agg(F.min("id").alias("root"))
+    return members.join(join_side(least), "group").select("id", "root")
+
+
+def _as_groups(components: DataFrame) -> DataFrame:
+    """``id`` and ``group`` for all nodes of some components, their roots included."""
+    return components.union(components.select("root", "root").distinct()).toDF("id", "group")
+
+
 def _agree(tile: pa.Array, threshold: float) -> np.ndarray:
     rows = flat_bytes(tile)[0].view(_COMPONENT).reshape(len(tile), -1)
     components = rows.shape[1]

@@ -4,9 +4,12 @@ A group is dealt into tiles, and one member, the *anchor*, joins every tile. Mem
 their tile are connected to each other and need no more comparing, so a huge group of near copies costs linear time.
 The anchor is the least member; if that proves to be an outlier, the group is dealt again around its best-connected
 member. Only the other, *loose* members then meet all the tiles of their group, and no connection is lost.
+
+Those meetings are quadratic in a *crowd*, a group with many loose members, so a caller can name another way for crowds.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +29,28 @@ _SLAB_ROWS = 64
 _HUB_REACH = 0.25
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, similar: Similarity) -> DataFrame:
+class Crowds(NamedTuple):
+    """Groups with more than ``tiles`` tiles of loose members are left to ``link``, which turns members into links."""
+
+    tiles: int
+    link: Callable[[DataFrame], DataFrame]
+
+
+def link_within_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    similar: Similarity,
+    crowds: Crowds | None = None,
+    least_by: Sequence[str] = (),
+) -> DataFrame:
     """Links (``id``, ``root``) that have the same connected components as all similar pairs within the groups.
 
     Args:
         members: ``group``, ``id`` and ``weight``, the share of a tile that the member fills.
         payloads: One row for each ``id``, with the ``payload`` to compare. Both frames are read up to three times.
         similar: The comparison.
+        crowds: The way for crowds. Without one, their tiles meet like any others.
+        least_by: Columns of ``members`` that come before the id in choosing the first anchor.
     """
 
     def around_anchors(groups: DataFrame) -> DataFrame:
@@ -41,7 +59,8 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, similar: Similar
         dealt = dealt.withColumn("tile", F.explode(F.when(F.col("follows"), own_tile).otherwise(every_tile)))
         return materialize(_with_roots(dealt, ["group", "tile"], "follows", payloads, similar))
 
-    by_least = members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("tiles"), F.min("id").alias("anchor"))
+    least = F.min(F.struct(*least_by, "id"))["id"] if least_by else F.min("id")
+    by_least = members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("tiles"), least.alias("anchor"))
     tiled = around_anchors(join_side(by_least))
     if not tiled.where(_is_loose()).count():
         return tiled.select("id", "root")
@@ -49,8 +68,12 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, similar: Similar
     by_hub = join_side(_better_anchors(tiled))
     if by_hub.count():
         tiled = tiled.join(by_hub, "group", "left_anti").unionByName(around_anchors(by_hub))
-    across = _with_roots(_meetings(tiled), ["group", "low", "high"], "id", payloads, similar)
-    return tiled.select("id", "root").union(across.select("id", "root"))
+    links, sizes = tiled.select("id", "root"), join_side(_unsettled(tiled))
+    if crowds and (crowded := sizes.where(F.col("loose") > crowds.tiles)).count():
+        links = links.union(crowds.link(members.join(crowded, "group", "left_semi")))
+        sizes = sizes.where(F.col("loose") <= crowds.tiles)
+    across = _with_roots(_meetings(tiled, sizes), ["group", "low", "high"], "id", payloads, similar)
+    return links.union(across.select("id", "root"))
 
 
 def _is_loose() -> Column:
@@ -64,19 +87,26 @@ def _better_anchors(tiled: DataFrame) -> DataFrame:
     return hubs.where("hub.is_loose").select("group", "tiles", F.col("hub.id").alias("anchor"))
 
 
-def _meetings(tiled: DataFrame) -> DataFrame:
-    """The members (``group``, ``id``) of every pair of tiles (``low``, ``high``) of which one holds loose members."""
-    split = tiled.where((F.col("tiles") > 1) & F.col("follows"))
-    sizes = split.groupBy("group").agg(
+def _followers(tiled: DataFrame) -> DataFrame:
+    return tiled.where((F.col("tiles") > 1) & F.col("follows"))
+
+
+def _unsettled(tiled: DataFrame) -> DataFrame:
+    """Every ``group`` with loose members, and how many tiles its ``loose`` and its ``anchored`` members fill."""
+    sizes = _followers(tiled).groupBy("group").agg(
         F.ceil(F.sum(F.when(_is_loose(), F.col("weight")).otherwise(0))).alias("loose"),
         F.ceil(F.sum(F.when(_is_loose(), 0).otherwise(F.col("weight")))).alias("anchored"),
     )
+    return sizes.where(F.col("loose") > 0)
+
+
+def _meetings(tiled: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The members (``group``, ``id``) of every pair of tiles (``low``, ``high``) of which one holds loose members."""
     # Tiles are numbered anew, those of the loose members first.
     loose, total = F.col("loose"), F.col("loose") + F.col("anchored")
     own = F.when(_is_loose(), block_of("id", loose)).otherwise(loose + block_of("id", F.col("anchored")))
     partner = F.explode(F.sequence(F.lit(0), F.when(_is_loose(), total).otherwise(loose) - 1))
-    unsettled = split.join(join_side(sizes.where(loose > 0)), "group")
-    meetings = unsettled.withColumn("own", own).withColumn("partner", partner)
+    meetings = _followers(tiled).join(sizes, "group").withColumn("own", own).withColumn("partner", partner)
     return meetings.where((F.col("own") != F.col("partner")) | (total == 1)).select(
         "group", "id", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high")
     )

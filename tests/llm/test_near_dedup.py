@@ -9,9 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from millrace.llm import near_dedup
 from millrace.llm.arrays import mix
 from millrace.llm.bag_minhash import Bags, shingle_bags, signatures, weighted_jaccard
 from millrace.llm.near_dedup import keep_one_of_each, near_duplicate_classes
+from millrace.llm.prefix_filter import possible_copies
 from millrace.llm.queries import minhash_near_dedup
 from millrace.session import BROADCAST_LIMIT_SETTING
 from tests.llm.support import TEXTS, least_reachable, prose, words
@@ -82,6 +84,38 @@ def test_classes_equal_those_of_all_pairs(spark, set_conf, tile_rows, broadcast_
     assert rows_of(keep_one_of_each(docs.select(docs.columns[::-1]), classes), *docs.columns) == kept
 
 
+def similar_pairs(texts: list[str | None]) -> np.ndarray:
+    return np.argwhere(np.triu(weighted_jaccard(shingle_bags(pa.array(texts).fill_null(""), 5)) >= 0.8, 1))
+
+
+def test_the_prefix_filter_parts_templated_pages_but_no_similar_pair(spark):
+    draw, exact = random.Random(2), words(6, 104)
+    texts = [f"{prose(2, 100)} {prose(100 + n, 14)}" for n in range(50)]
+    texts += [edited(7 + n % 5, 100, draw.randint(0, 4), draw) for n in range(100)]
+    texts += [" ".join(draw.choices("ab", k=draw.randint(5, 12))) for _ in range(200)]
+    texts += [" ".join(exact), " ".join(exact[:84]), "spam " * 50, "spam " * 55, None, "", "two words", "Two  WORDS"]
+    parts = dict(possible_copies(frame(spark, "id long, text string", list(enumerate(texts))), 0.8, 5).collect())
+    assert all(parts.get(one, one) == parts.get(other, other) for one, other in similar_pairs(texts))
+    assert not {*parts, *parts.values()} & set(range(50))
+
+
+@pytest.mark.parametrize("own_words", [range(13, 30), range(60, 90)], ids=["one family", "crowded buckets"])
+def test_the_pages_of_a_template_take_linear_work(spark, monkeypatch, own_words):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(bags):
+        compared.add(len(bags.sizes))
+        return weighted_jaccard(bags)
+
+    monkeypatch.setattr(near_dedup, "weighted_jaccard", counting)
+    texts = [f"{prose(2, 104)} {prose(100 + n, own_words[n % len(own_words)])}" for n in range(1_200)]
+    texts += [f"{text} again" for text in texts[:20]] + [f"{prose(2, 104)} {prose(3, 10)}"]
+    classes = near_duplicate_classes(frame(spark, TEXTS, list(enumerate(texts))), tile_rows=8)
+    expected = least_reachable(range(len(texts)), similar_pairs(texts).tolist())
+    assert rows_of(classes, "doc_id", "class_id") == sorted(expected.items())
+    assert len(texts) / 2 < compared.value < 4 * len(texts)
+
+
 def test_the_classes_of_the_sample_corpus_equal_those_of_an_exact_join(spark):
     docs = pq.read_table(f"{data_dir('sf0.1')}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
     bags = {doc["doc_id"]: Counter({hash(shingle): n for shingle, n in bag(doc["text"]).items()}) for doc in docs}
