@@ -110,6 +110,19 @@ def approximate_medians(line: DataFrame, signals: Sequence[str] = LINE_SIGNALS,
     return rows.select("mill_id", "signal_name", "month_start", "n_points", "min_value", "max_value", "median_approx")
 
 
+def count_stops(power: DataFrame, produced: DataFrame) -> DataFrame:
+    """Each mill's first guard period, if any, in which power and production have unequal numbers of points."""
+    mismatches = period_counts(stack(power, produced)).where(~F.col("counts_match"))
+    first = F.min(F.struct("period_start", "n_power", "n_production")).alias("first")
+    return broadcast_if_small(mismatches.groupBy("mill_id").agg(first).select("mill_id", "first.*"))
+
+
+def before_stops(points: DataFrame, stops: DataFrame) -> DataFrame:
+    """The points that precede their mill's period of :func:`count_stops`."""
+    is_valid = F.isnull("period_start") | (F.col("ts") < F.col("period_start"))
+    return points.join(stops, "mill_id", "left").where(is_valid).select(*points.columns)
+
+
 def store_energy_per_ton(spark: SparkSession, line: Source, production: Source, target: str) -> DataFrame:
     """Store kWh per ton for every power point (0 where undefined), and return the table.
 
@@ -117,16 +130,10 @@ def store_energy_per_ton(spark: SparkSession, line: Source, production: Source,
     its first such period, and the export ``<target>/stopped`` says where.
     """
     power, produced = power_and_production(*_read(spark, line, production))
-    mismatches = period_counts(stack(power, produced)).where(~F.col("counts_match"))
-    first = F.min(F.struct("period_start", "n_power", "n_production")).alias("first")
-    stops = broadcast_if_small(mismatches.groupBy("mill_id").agg(first).select("mill_id", "first.*"))
+    stops = count_stops(power, produced)
     export_csv(stops, f"{target.rstrip('/')}/stopped")
 
-    def before_stop(points: DataFrame) -> DataFrame:
-        is_valid = F.isnull("period_start") | (F.col("ts") < F.col("period_start"))
-        return points.join(stops, "mill_id", "left").where(is_valid).select(*points.columns)
-
-    points = align(before_stop(power), before_stop(produced), how="left")
+    points = align(before_stops(power, stops), before_stops(produced, stops), how="left")
     table = PointTable(spark, target, ENERGY_POINTS)
     table.put(points.withColumn("kwh_per_ton", F.coalesce(energy_per_ton("power_m", "production"), F.lit(0.0))))
     return table.read()

@@ -1,29 +1,38 @@
-"""Store the line's signals once as bucketed series, and align them as often as needed without a shuffle."""
+"""Store the line's signals as bucketed series, month after month, and align them without a shuffle."""
 
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.energy import energy_per_ton
 from millrace.functions.times import Instant, Period
-from millrace.operators.series import align, scan_fields
+from millrace.operators.series import align, scan_fields, stack
+from millrace.plans.line import before_stops, count_stops
 from millrace.session import scratch_folder
-from millrace.sinks.series_store import open_series, store_series
+from millrace.sinks.series_store import StoredSeries, store_series
 from millrace.sources.tables import Source, read_table, table_path
 
 
 def store_signals(
-    spark: SparkSession, source: Source, target: str, signals: Sequence[str], buckets: int | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    signals: Sequence[str],
+    buckets: int | None = None,
+    start: Instant | None = None,
+    end: Instant | None = None,
 ) -> DataFrame:
-    """Store the finite points of some line signals, or of ``production``, as a series, and return it.
+    """Store the finite points of some line signals, or of ``production``, as a series, and return those stored.
 
-    Series that are to be aligned need the same number of ``buckets``, by default the number of shuffle partitions. A
-    bucket is read by one task, so choose enough to keep each under a few gigabytes. A rerun replaces the series.
+    The whole months from ``start`` to before ``end`` are read and replaced; all others stay as they are. Series that
+    are to be aligned need the same number of ``buckets``, at first by default the number of shuffle partitions. A
+    month's bucket is read by one task, so choose enough to keep each under a few gigabytes.
     """
     points = read_table(spark, source, "production_points" if "production" in signals else "line_points")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return store_series(scan_fields(points, signals), target, buckets)
+    period = Period(start, end, closed="start").whole_months() if start or end else Period()
+    return store_series(scan_fields(points, signals), target, buckets, period).read(period)
 
 
 def align_stored(
@@ -34,9 +43,26 @@ def align_stored(
     start: Instant | None = None,
     end: Instant | None = None,
 ) -> DataFrame:
-    """Two stored series side by side on exactly equal times, merged bucket by bucket."""
-    sides = [open_series(spark, path).where(Period(start, end).holds("ts")) for path in (left, right)]
-    return align(sides[0].hint("merge"), sides[1], how)
+    """Two stored series side by side on exactly equal times, merged month by month and bucket by bucket."""
+    one, other, period = StoredSeries(spark, left), StoredSeries(spark, right), Period(start, end)
+
+    def aligned(month: int | None) -> DataFrame:
+        sides = [series.read_month(month).where(period.holds("ts")) for series in (one, other)]
+        return align(sides[0].hint("merge"), sides[1], how)
+
+    return stack(*map(aligned, sorted({*one.months(period), *other.months(period)}) or [None]))
+
+
+def energy_from_stored(spark: SparkSession, power: str, production: str) -> DataFrame:
+    """The kWh per ton at every point of a stored power series, 0 where undefined.
+
+    A mill's figures stop before its first two-month period with unequal counts of power and production points, which
+    means that one series is incomplete. Only those counts are shuffled.
+    """
+    stops = count_stops(StoredSeries(spark, power).read(), StoredSeries(spark, production).read())
+    points = before_stops(align_stored(spark, power, production, "left"), stops)
+    energy = F.coalesce(energy_per_ton("power_m", "production"), F.lit(0.0))
+    return points.select("mill_id", "ts", energy.alias("kwh_per_ton"))
 
 
 def stored_series_align(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +71,12 @@ def stored_series_align(spark: SparkSession, data_dir: str) -> DataFrame:
     store_signals(spark, table_path(data_dir, "line_points"), power, ["power_m"])
     store_signals(spark, table_path(data_dir, "production_points"), production, ["production"])
     return align_stored(spark, power, production).withColumn("kwh_per_ton", energy_per_ton("power_m", "production"))
+
+
+def stored_series_energy(spark: SparkSession, data_dir: str, cut: str = "2024-01-01") -> DataFrame:
+    """The guarded energy per ton from series that were stored up to ``cut`` and extended by a later load."""
+    power, production = (scratch_folder(spark, f"{name}-series") for name in ("power", "production"))
+    for load in ({"end": cut}, {"start": cut}):
+        store_signals(spark, table_path(data_dir, "line_points"), power, ["power_m"], **load)
+        store_signals(spark, table_path(data_dir, "production_points"), production, ["production"], **load)
+    return energy_from_stored(spark, power, production)

@@ -1,44 +1,91 @@
-"""Series stored in buckets by mill and time, so that any two of them are aligned without a shuffle.
+"""Series stored month by month in buckets by mill and time, so that any two of them are aligned without a shuffle.
 
-The time is part of the bucket key, so a large mill is spread over all buckets. Within a bucket the points are in time
-order, which lets a read of one period skip the rest. Spark learns of buckets only through its catalog, so the files are
-registered as an external table for the moment of writing or opening them; no session depends on another's catalog.
+    <series>/version=000003/month=202403/*.parquet    one sorted file per bucket
+    <series>/version=000003/_manifest.json            which version holds each month
+
+The time is part of the bucket key, so a large mill is spread over all buckets. Storing or reading a period touches only
+its own months. Spark learns of buckets only through its catalog, so the files are registered as an external table for
+the moment of writing or opening them; no session depends on another's catalog.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.sinks.folders import Versions
+from millrace.functions.times import ALL_TIME, Period, utc_date
+from millrace.operators.series import stack
+from millrace.sinks.folders import HadoopPath, Versions
 
 POINT = ("ts", "mill_id")
 
+_MONTH = "month"
 
-def store_series(points: DataFrame, target: str, buckets: int) -> DataFrame:
-    """Publish ``points`` as the series at ``target``, one sorted file per bucket, and return it as stored."""
-    spark = points.sparkSession
 
-    def write(folder: str) -> None:
-        writer = points.repartition(buckets, *POINT).write.bucketBy(buckets, *POINT).sortBy(*POINT)
-        with _table_name(spark) as name:
-            writer.saveAsTable(name, format="parquet", path=folder)
+class StoredSeries:
+    """A series as it was when it was opened. Months are numbers such as 202403."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self._versions = spark, Versions(spark, path)
+        manifest = self._versions.current().manifest
+        if "months" not in manifest:
+            raise ValueError(f"{path} holds no series in monthly buckets")
+        self.buckets, self.schema = manifest["buckets"], manifest["schema"]
+        self.version_of_month = dict(manifest["months"])
+
+    def months(self, period: Period = ALL_TIME) -> list[int]:
+        """The filled months that a period reaches into."""
+        whole = period.whole_months()
+        first = whole.start.year * 100 + whole.start.month if whole.start else -math.inf
+        end = whole.end.year * 100 + whole.end.month if whole.end else math.inf
+        return sorted(month for month in self.version_of_month if first <= month < end)
+
+    def read_month(self, month: int | None) -> DataFrame:
+        """A month's points, if any. Joining them on mill and time with a month of as many buckets moves no row."""
+        if month not in self.version_of_month:
+            return self.spark.read.schema(self.schema).parquet().limit(0)
+        folder, keys = f"{self._versions.folder(self.version_of_month[month])}/{_MONTH}={month}", ", ".join(POINT)
+        layout = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets:d} BUCKETS"
+        with _table_name(self.spark) as name:
+            definition = f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION :folder"
+            self.spark.sql(definition, {"folder": folder})
+            return self.spark.table(name)
 
-    Versions(spark, target).publish(write, buckets=buckets, schema=points.schema.toNullable().toDDL())
-    return open_series(spark, target)
+    def read(self, period: Period = ALL_TIME) -> DataFrame:
+        return stack(*map(self.read_month, self.months(period) or [None])).where(period.holds("ts"))
 
 
-def open_series(spark: SparkSession, path: str) -> DataFrame:
-    """A stored series. Joining it on mill and time with one of as many buckets moves no row."""
-    version, keys = Versions(spark, path).current(), ", ".join(POINT)
-    if "buckets" not in version.manifest:
-        raise ValueError(f"{path} holds no bucketed series")
-    layout = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {version.manifest['buckets']:d} BUCKETS"
-    with _table_name(spark) as name:
-        definition = f"CREATE TABLE {name} ({version.manifest['schema']}) USING parquet {layout} LOCATION :folder"
-        spark.sql(definition, {"folder": version.path})
-        return spark.table(name)
+def store_series(points: DataFrame, target: str, buckets: int | None = None, period: Period = ALL_TIME) -> StoredSeries:
+    """Replace the whole months that ``period`` reaches into by their ``points``, all at once. Other months stay.
+
+    Points without a time are left out. The number of ``buckets`` is by default that of the months that stay, or else
+    the number of shuffle partitions. Neither it nor the columns can change while any month stays.
+    """
+    spark, schema = points.sparkSession, points.schema.toNullable().toDDL()
+    versions, kept = Versions(spark, target), {}
+    previous = versions.latest()
+    if previous and period != ALL_TIME:
+        stored = StoredSeries(spark, target)
+        kept = {month: stored.version_of_month[month] for month in {*stored.months()} - {*stored.months(period)}}
+        buckets = buckets or stored.buckets
+        if kept and (buckets, schema) != (stored.buckets, stored.schema):
+            raise ValueError(f"the other months of {target} have {stored.buckets} buckets of ({stored.schema})")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def write(folder: str) -> dict:
+        own = points.where(F.isnotnull("ts") & period.whole_months().holds("ts"))
+        own = own.withColumn(_MONTH, F.year(utc_date("ts")) * 100 + F.month(utc_date("ts")))
+        writer = own.repartition(buckets, *POINT).write.partitionBy(_MONTH).bucketBy(buckets, *POINT).sortBy(*POINT)
+        with _table_name(spark) as name:
+            writer.saveAsTable(name, format="parquet", path=folder)
+        written, number = HadoopPath(spark, folder).partition_values(_MONTH), int(folder.rpartition("=")[2])
+        return {"months": sorted((kept | dict.fromkeys(map(int, written), number)).items())}
+
+    versions.publish(write, based_on=previous, buckets=buckets, schema=schema)
+    return StoredSeries(spark, target)
 
 
 @contextmanager

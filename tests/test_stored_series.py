@@ -5,8 +5,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from millrace.plans.stored_series import align_stored, store_signals, stored_series_align
+from millrace.functions.times import DAY, as_utc
+from millrace.plans.line_sql import ENERGY_PER_TON
+from millrace.plans.stored_series import (
+    align_stored,
+    energy_from_stored,
+    store_signals,
+    stored_series_align,
+    stored_series_energy,
+)
 from millrace.plans.stored_series_sql import ALIGNED_WITH_ENERGY
+from millrace.sinks.series_store import StoredSeries
 from tests.support import assert_same_rows, at, data_dir, frame, rows_of, run_sql
 
 
@@ -43,3 +52,39 @@ def test_a_period_reaches_both_scans(spark, series, plan_of):
 def test_one_mill_fills_all_buckets_evenly_and_in_time_order(series):
     times = [pq.ParquetFile(path).read()["ts"].to_pylist() for path in Path(series[0]).rglob("*.parquet")]
     assert len(times) == 5 and all(300 < len(bucket) < 500 and bucket == sorted(bucket) for bucket in times)
+
+
+def test_the_guarded_energy_of_two_loads_equals_its_sql(spark, odd_dir):
+    for folder in (data_dir("sf0.001"), odd_dir):
+        assert_same_rows(stored_series_energy(spark, folder), run_sql(ENERGY_PER_TON, folder))
+
+
+def test_a_load_replaces_its_own_months_and_touches_no_other(spark, target):
+    march, april, may = as_utc("2024-03-31 23:59:59.999999"), as_utc("2024-04-01"), as_utc("2024-05-01")
+
+    def load(times, value, **options):
+        points = frame(spark, "mill_id long, ts timestamp, power_m double", [(1, ts, value) for ts in times])
+        store_signals(spark, points, target, ["power_m"], **options)
+        return rows_of(StoredSeries(spark, target).read(), "ts", "power_m")
+
+    load([march, april, may, None], 1.0, buckets=3)
+    assert load([march, april, may], 2.0, start="2024-04-20", end=may) == [(march, 1), (april, 2), (may, 1)]
+    assert [path.name for path in Path(target).glob("version=000002/month=*")] == ["month=202404"]
+    assert load([], 3.0, start=may) == [(march, 1), (april, 2)]
+    with pytest.raises(ValueError, match="have 3 buckets"):
+        load([may], 4.0, start=may, buckets=2)
+
+
+def test_months_of_different_loads_are_guarded_and_aligned_without_a_shuffle(spark, tmp_path, plan_of):
+    paths = {name: str(tmp_path / name) for name in ("power_m", "production")}
+    for name, days in (("power_m", (0, 30, 60)), ("production", (0, 31))):
+        points = frame(spark, f"mill_id long, ts timestamp, {name} double", [(1, at(day * DAY), 50.0) for day in days])
+        for load in ({"end": "2024-04-01"}, {"start": "2024-04-01"}):
+            store_signals(spark, points, paths[name], [name], **load)
+    aligned, energy = align_stored(spark, *paths.values()), energy_from_stored(spark, *paths.values())
+    for plan in map(plan_of, (aligned, energy)):
+        assert "SortMergeJoin" in plan and ") Exchange" not in plan and ") Sort\n" not in plan
+    assert aligned.count() == 4
+    assert rows_of(energy) == [(1, at(0), pytest.approx(50 / 3)), (1, at(30 * DAY), 0)]
+    april = align_stored(spark, *paths.values(), start=at(30 * DAY), end=at(31 * DAY))
+    assert {Path(path).parent.name for path in april.inputFiles()} == {"month=202404"}
