@@ -54,9 +54,9 @@ def load_wide_period(
     was stopped is completed, under its own number, by repeating it. A repeated load that adds nothing takes no number.
     """
     period = Period(start, end, closed="start").whole_seconds()
-    loads, bounds = _loads(spark, target), [bound and as_utc(bound).isoformat() for bound in (period.start, period.end)]
+    loads, bounds = wide_loads(spark, target), [bound and as_utc(bound).isoformat() for bound in (period.start, period.end)]
     previous = loads.latest()
-    tables = _tables(spark, target)
+    tables = wide_tables(spark, target)
 
     readings = usable_readings(read_table(spark, source, "tag_readings").where(period.holds("ts")))
     rank = F.struct("ts", "reading_id").alias("rank")
@@ -86,7 +86,7 @@ def read_wide_table(spark: SparkSession, target: str, feed: str, tags: Sequence[
 def report_wide_columns(spark: SparkSession, target: str) -> DataFrame:
     """Per feed and tag: the load that added its column, how many rows have a value there or none, and their mean."""
     reports = [spark.createDataFrame([], _GROWTH_SCHEMA)]
-    for feed, table in _tables(spark, target).items():
+    for feed, table in wide_tables(spark, target).items():
         facts = [
             F.struct(
                 F.lit(tag).alias("tag_id"),
@@ -103,12 +103,12 @@ def report_wide_columns(spark: SparkSession, target: str) -> DataFrame:
     return stack(*reports)
 
 
-def _loads(spark: SparkSession, target: str) -> Versions:
+def wide_loads(spark: SparkSession, target: str) -> Versions:
     return Versions(spark, f"{target.rstrip('/')}/_loads")
 
 
-def _tables(spark: SparkSession, target: str) -> dict[str, WideTable]:
-    latest = _loads(spark, target).latest()
+def wide_tables(spark: SparkSession, target: str) -> dict[str, WideTable]:
+    latest = wide_loads(spark, target).latest()
     return {feed: WideTable.of_feed(spark, target, feed) for feed in (latest.manifest["feeds"] if latest else ())}
 
 
