@@ -54,7 +54,8 @@ def load_wide_period(
     was stopped is completed, under its own number, by repeating it. A repeated load that adds nothing takes no number.
     """
     period = Period(start, end, closed="start").whole_seconds()
-    loads, bounds = wide_loads(spark, target), [bound and as_utc(bound).isoformat() for bound in (period.start, period.end)]
+    loads = wide_loads(spark, target)
+    bounds = [bound and as_utc(bound).isoformat() for bound in (period.start, period.end)]
     previous = loads.latest()
     tables = wide_tables(spark, target)
 
