@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import is_finite
+from millrace.functions.numbers import all_finite, is_finite
 from millrace.functions.times import ALL_TIME, Instant, Period, bucket_start
 from millrace.operators.columns import with_finite, with_rounded
 
@@ -48,3 +48,9 @@ def bucket_means(
 def feature_matrix(points: DataFrame, signals: Sequence[str], seconds: int, keys: Sequence[str] = MILL) -> DataFrame:
     """Bucket means of finite values without summation noise, so that equal means rank and scale as equal."""
     return with_rounded(bucket_means(with_finite(points, signals), signals, seconds, keys).drop("n_rows"), signals)
+
+
+def complete_matrix(points: DataFrame, signals: Sequence[str], seconds: int) -> DataFrame:
+    """The rows of the :func:`feature_matrix` that have every signal."""
+    # dropna is one condition on all columns, from which Catalyst derives a constraint for each subset of them.
+    return feature_matrix(points, signals, seconds).where(all_finite(signals))

@@ -17,7 +17,7 @@ from millrace.learning.features import MEMORY_ROWS, feature_vector, lag_features
 from millrace.learning.linear import LinearModel, fit_ridge
 from millrace.learning.passes import PassLoss, fit_by_conjugate_gradients, fit_in_time_order
 from millrace.operators.scaling import MinMaxScale
-from millrace.operators.series import MILL, feature_matrix
+from millrace.operators.series import MILL, complete_matrix, feature_matrix
 from millrace.operators.windows import (
     Windows,
     is_last_of_subset,
@@ -251,7 +251,7 @@ def forecast_from_csv(
     """Train a forecast on any CSV table of ``mill_id``, a time and signals, store it, and return the test period."""
     columns = [*others(signals, target_signal), target_signal]
     table = read_csv(spark, source, f"mill_id bigint, {time_column} timestamp, {typed(columns)}")
-    rows = split_in_time(feature_matrix(table.withColumnRenamed(time_column, "ts"), columns, seconds).dropna(), seconds)
+    rows = split_in_time(complete_matrix(table.withColumnRenamed(time_column, "ts"), columns, seconds), seconds)
     return long_forecast(rows, columns, target_signal, look_back).store(target)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import rounded
 from millrace.functions.times import HOUR, MINUTE
 from millrace.operators.scaling import MinMaxScale
-from millrace.operators.series import MILL, feature_matrix
+from millrace.operators.series import MILL, complete_matrix
 from millrace.operators.windows import (
     Windows,
     is_last_of_subset,
@@ -54,7 +54,7 @@ def minute_rows(dump: DataFrame) -> DataFrame:
 
 def complete_hours(line: DataFrame, signals: Sequence[str] = POWER_SIGNALS) -> DataFrame:
     """The hourly means of the given signals, for the hours that have all of them."""
-    return feature_matrix(line, signals, HOUR).dropna(subset=list(signals))
+    return complete_matrix(line, signals, HOUR)
 
 
 def hour_rows(line: DataFrame, signals: Sequence[str] = POWER_SIGNALS) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from millrace.functions.times import HOUR, MINUTE
 from millrace.learning.passes import SAMPLES_PER_BLOCK, fit_by_conjugate_gradients, fit_in_time_order
 from millrace.plans import forecasts, forecasts_sql
-from millrace.plans.training_sets import POWER, POWER_SIGNALS, STEAM, export_power_table, hour_rows
+from millrace.plans.training_sets import POWER, POWER_SIGNALS, STEAM, complete_hours, export_power_table, hour_rows
 from millrace.schemas import DCS_SIGNALS
 from millrace.sinks.folders import Versions
 from millrace.streaming.forecasts import power_forecast_stream
@@ -54,6 +54,20 @@ def test_a_forecast_covers_its_test_rows_and_beats_the_training_mean(spark, quer
         assert np.allclose(found.test_rmse, (found.predicted - found.actual).groupby(found.mill_id).transform(rms))
 
 
+def test_planning_grows_gently_with_the_number_of_signals(spark):
+    signals = DCS_SIGNALS[:10]
+    hours = complete_hours(spark.read.parquet(f"{data_dir('sf0.001')}/dcs_dump.parquet"), signals)
+    assert hours._jdf.queryExecution().optimizedPlan().constraints().size() <= 4 * len(signals)
+
+
+def test_a_csv_table_of_all_dump_signals_can_be_forecast(spark, tmp_path, target):
+    minutes = pd.DataFrame(np.random.default_rng(6).random((400, len(DCS_SIGNALS))), columns=DCS_SIGNALS)
+    minutes = minutes.assign(mill_id=1, ts=[at(n * MINUTE) for n in range(400)], **{STEAM: minutes.dc1_lev.shift(1)})
+    minutes.to_csv(source := str(tmp_path / "minutes.csv"), index=False)
+    found = forecasts.forecast_from_csv(spark, source, target, DCS_SIGNALS, STEAM, "ts", MINUTE, look_back=1).toPandas()
+    assert len(found) == 119 and rms(found.predicted - found.actual) < 0.01
+
+
 def test_the_next_hour_forecast(spark):
     folder = data_dir("sf0.01")
     found = forecasts.power_next_hour(spark, folder).toArrow()
