@@ -180,6 +180,16 @@ def sequence_records(steps: DataFrame, keys: Sequence[str], inputs: Sequence[str
     return records.withColumns(ordered).drop("steps")
 
 
+def stretches(rows: DataFrame, keys: Sequence[str], length: int, lead_in: int = 0) -> DataFrame:
+    """Cut numbered series into records of ``rows`` in order: ``lead_in`` earlier ones, then up to ``length`` own ones.
+
+    Every row that has ``lead_in`` rows before it is an own row of exactly one record.
+    """
+    row = F.struct("row_no", *[name for name in rows.columns if name not in (*keys, "row_no")])
+    blocks = _overlapping_blocks(rows, length, lead_in, length).groupBy(_BLOCK, *keys)
+    return blocks.agg(F.sort_array(F.collect_list(row)).alias("rows")).where(F.size("rows") > lead_in).drop(_BLOCK)
+
+
 def _overlapping_blocks(rows: DataFrame, look_back: int, overlap: int, block_rows: int) -> DataFrame:
     """Put every row into its own block and into each block that starts at most ``overlap`` rows after it."""
     if look_back < 1:
