@@ -21,6 +21,9 @@ from millrace.sources.tables import Source, load_table, read_csv, read_table, ta
 # Below these values of press inflow and disperser power the line stands still.
 RUNNING_MINIMUMS = {"wp_in_m": 100, "disp_pwr_m": 100}
 
+# The driver holds the first keys of at most so many files of a sorted split.
+MAX_FILE_BORDERS = 10_000
+
 DUMP_POINTS = TableSpec(
     f"mill_id bigint, ts timestamp, row_id bigint, {typed(DCS_SIGNALS)}", keys=["mill_id", "ts"], precedence=["row_id"]
 )
@@ -70,11 +73,18 @@ def positional_slices(dump: DataFrame, slices: int = 5) -> DataFrame:
     return rows.select("row_id", "row_no", slice_no.cast("int").alias("slice_no"))
 
 
-def split_sorted(spark: SparkSession, source: Source, target: str, rows_per_file: int = 1_000_000) -> DataFrame:
+def split_sorted(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    rows_per_file: int = 1_000_000,
+    max_borders: int = MAX_FILE_BORDERS,
+) -> DataFrame:
     """Sort a CSV dump by time into files of ``rows_per_file`` rows, and return where every row went.
 
     File ``n`` is named ``part-0000n-*.csv``. A rerun replaces the export. Only the keys are numbered; the wide rows
-    find their file among the first keys of the files, and are shuffled once.
+    find their file among the first keys of the files, and are shuffled once. For more than ``max_borders`` files the
+    wide rows are numbered themselves, which gives the same files for a second shuffle and sends no key to the driver.
     """
     dump = read_csv(spark, source, TABLE_SCHEMAS["dcs_dump"]).drop("arrived_at")
     order = [F.col("ts").asc_nulls_last(), F.col("row_id")]
@@ -82,9 +92,14 @@ def split_sorted(spark: SparkSession, source: Source, target: str, rows_per_file
         {"file_no": floor_div("row_no", rows_per_file), "row_in_file": F.col("row_no") % rows_per_file}
     )
     key = F.array(F.coalesce(F.unix_micros("ts"), F.lit(2**63 - 1)), "row_id")
-    first_keys = sorted(first for (first,) in places.where(F.col("row_in_file") == 0).select(key).collect())
-    files = dump.repartitionById(max(len(first_keys), 1), _last_not_after(first_keys, key)).sortWithinPartitions(*order)
-    export_csv(files.select("mill_id", "ts", *DCS_SIGNALS), target)
+    [(n_rows,)] = places.select("n_rows").take(1) or [(1,)]
+    n_files = -(-n_rows // rows_per_file)
+    if n_files <= max_borders:
+        first_keys = sorted(first for (first,) in places.where(F.col("row_in_file") == 0).select(key).collect())
+        files = dump.repartitionById(n_files, _last_not_after(first_keys, key))
+    else:
+        files = number_rows(dump, [], order).repartitionById(n_files, floor_div("row_no", rows_per_file).cast("int"))
+    export_csv(files.sortWithinPartitions(*order).select("mill_id", "ts", *DCS_SIGNALS), target)
     return places.drop("row_no", "n_rows")
 
 

@@ -256,6 +256,16 @@ def test_a_dump_is_split_into_numbered_sorted_files_of_equal_length(spark, odd_d
     assert list(map(repr, written)) == list(map(repr, expected["dc1_lev"]))
 
 
+def test_a_split_into_more_files_than_the_driver_tracks_gives_the_same_files(spark, dump_csv, tmp_path, monkeypatch):
+    def files(max_borders: int) -> list[tuple[str, str]]:
+        dump.split_sorted(spark, dump_csv, str(tmp_path / str(max_borders)), rows_per_file=90, max_borders=max_borders)
+        return [(path.name[:10], path.read_text()) for path in sorted((tmp_path / str(max_borders)).glob("*.csv"))]
+
+    by_borders = files(5)
+    monkeypatch.delattr(dump, "_last_not_after")
+    assert len(by_borders) == 5 and files(4) == by_borders
+
+
 def test_loading_a_dump_twice_changes_nothing(spark, odd_dir, dump_csv, target):
     dump.load_dump(spark, dump_csv, target)
     assert_same_rows(dump.load_dump(spark, dump_csv, target), run_sql(dump_sql.RUNNING_POINTS, odd_dir))
