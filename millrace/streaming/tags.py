@@ -27,6 +27,7 @@ from millrace.plans.tag_merge import (
     usable_readings,
     widen,
 )
+from millrace.plans.wide_feeds import MAX_TAGS, tags_by_feed
 from millrace.schemas import DCS_SIGNALS, typed
 from millrace.session import broadcast_if_small, cached, measured, scratch_folder
 from millrace.sinks.point_table import PointTable, TableSpec
@@ -127,14 +128,16 @@ def start_raw_tag_merge(
     return start(readings, handle, target, poll_seconds)
 
 
-def read_wide_feed(spark: SparkSession, table: str, feed: str, tags: Sequence[str] | None = None) -> DataFrame:
+def read_wide_feed(
+    spark: SparkSession, table: str, feed: str, tags: Sequence[str] | None = None, max_tags: int = MAX_TAGS
+) -> DataFrame:
     """A feed's wide table with a column per tag, by default for every tag so far; rows older than a tag read null.
 
-    Columns are named by :func:`tag_column`.
+    Columns are named by :func:`tag_column`. A feed of over ``max_tags`` tags is refused unless ``tags`` picks some.
     """
     rows = PointTable(spark, table, RAW_SECONDS).read(only=[feed])
     if tags is None:
-        tags = sorted(tag for (tag,) in rows.select(F.explode(F.map_keys("cells"))).distinct().collect())
+        tags = tags_by_feed(rows.select("feed", F.explode(F.map_keys("cells")).alias("tag_id")), max_tags).get(feed, [])
     return rows.select("mill_id", "ts", *[F.col("cells")[tag].alias(tag_column(tag)) for tag in tags])
 
 

@@ -106,6 +106,9 @@ def test_a_raw_feed_gains_a_column_for_every_new_tag(spark, inbox, target):
     assert arrive((5, 0.5, "a.b", "1"), (6, 1, "a.b", "2")) == (["a.b"], [(1.0,)])
     late_and_new = (7, 0.25, "a.b", "9"), (8, 1, "A.b", "3"), (9, 2, "newest", "4"), (10, 1, "ts", "5")
     assert arrive(*late_and_new) == (["A.b", "a.b", "ts"], [(None, 1.0, None), (3.0, 2.0, 5.0)])
+    with pytest.raises(ValueError, match="more than 2 different tags"):
+        tags.read_wide_feed(spark, target, "OMG", max_tags=2)
+    assert tags.read_wide_feed(spark, target, "OMG", ["ts"], max_tags=2).count() == 2
 
 
 def test_every_stored_message_is_acknowledged_once(spark, odd_dir, target, tmp_path, run_with_interruptions):
