@@ -2,7 +2,9 @@
 
 import atexit
 import json
+import math
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -49,6 +51,10 @@ LOCAL_DEFAULTS = {
 BROADCAST_LIMIT_SETTING = "spark.millrace.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
+# A task's share of a shuffle. The bytes are compressed ones; sensor rows take about ten times as many in memory.
+TASK_ROWS = 1_000_000
+TASK_SHUFFLE_BYTES = 16 << 20
+
 _WORD_BYTES = 8
 
 
@@ -119,6 +125,32 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, n_rows: int = 0) -> Iterator[None]:
+    """Meanwhile, cut shuffles of up to ``n_rows`` rows into shares that a task can sort or hash in memory.
+
+    Adaptive execution joins small partitions, but cannot split those of an aggregate or a window, so there must be
+    enough to begin with. Settings that are already finer stay, and the others are put back afterwards.
+    """
+    count, size = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    finer = {}
+    if (needed := math.ceil(n_rows / TASK_ROWS)) > int(spark.conf.get(count)):
+        finer[count] = needed
+    if _parse_bytes(spark.conf.get(size)) > TASK_SHUFFLE_BYTES:
+        finer[size] = TASK_SHUFFLE_BYTES
+    before = {key: spark.conf.get(key, None) for key in finer}
+    for key, value in finer.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Materialize a join side that grows with the data, and broadcast it only if it measures under the limit.
 
@@ -146,5 +178,11 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _WORD_BYTES
 
 
+def _parse_bytes(setting: str) -> int:
+    """The bytes of a size such as ``64MB``, ``16m`` or ``1024``."""
+    number, unit = re.match(r"\s*([0-9]+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")

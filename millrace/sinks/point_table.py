@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.functions.times import ALL_TIME, HOUR, Period, as_utc, bucket_no, utc_date
 from millrace.operators.latest import latest_fields, latest_rows, stamp_of
-from millrace.session import broadcast_if_small, materialize
+from millrace.session import bounded_tasks, broadcast_if_small, materialize
 from millrace.sinks.folders import VERSION, HadoopPath, Version, Versions
 
 # With this many versions in use, the next write first compacts the small recent ones.
@@ -101,6 +101,9 @@ class PointTable:
         Declared columns that the batch lacks are null, and undeclared ones are ignored.
         """
         spec, writes = self.spec, self._conform(writes)
+        if not self.fields:
+            # Only whole copies fall away here, so reducing before the shuffle would hold all of a task's input.
+            writes = writes.repartition(*spec.keys)
         if spec.per_field:
             return self._append(latest_fields(writes, spec.keys, self._order[0], self.fields, stamps=True))
         return self._append(latest_rows(writes, spec.keys, self._order))
@@ -253,7 +256,8 @@ class PointTable:
         rows = rows.sortWithinPartitions(*folders, spec.time or spec.keys[0])
 
         def write(folder: str) -> dict:
-            rows.write.partitionBy(*folders).parquet(folder)
+            with bounded_tasks(rows.sparkSession):
+                rows.write.partitionBy(*folders).parquet(folder)
             written = HadoopPath(self.spark, folder)
             return {"periods": written.partition_values(_PERIOD), "bytes": written.size()}
 

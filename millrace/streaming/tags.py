@@ -29,7 +29,7 @@ from millrace.plans.tag_merge import (
 )
 from millrace.plans.wide_feeds import MAX_TAGS, tags_by_feed
 from millrace.schemas import DCS_SIGNALS, typed
-from millrace.session import broadcast_if_small, cached, measured, scratch_folder
+from millrace.session import bounded_tasks, broadcast_if_small, cached, measured, scratch_folder
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sources.tables import Source, read_table, stream_table, table_path
 from millrace.streaming.runner import CarryOver, append_batch, read_batches, start
@@ -158,9 +158,10 @@ def start_minute_means(
 
     def handle(batch: DataFrame, _: int) -> None:
         readings = PointTable(batch.sparkSession, f"{target}/readings", DISTINCT_READINGS)
-        readings.upsert(usable_readings(batch))
-        means = _tag_means(readings.read_touched(SERIES, MINUTE), MINUTE, "minute_start")
-        PointTable(batch.sparkSession, target, MINUTE_MEANS).put(means)
+        with bounded_tasks(batch.sparkSession, batch.count()):
+            readings.upsert(usable_readings(batch))
+            means = _tag_means(readings.read_touched(SERIES, MINUTE), MINUTE, "minute_start")
+            PointTable(batch.sparkSession, target, MINUTE_MEANS).put(means)
 
     return start(stream_table(spark, source, "tag_readings", max_files), handle, target, poll_seconds)
 
@@ -191,7 +192,7 @@ def start_settled_means(
         untimely = F.when(second > F.unix_seconds("arrived_at") + max_lead, "future_dated")
         reason = F.coalesce("reason", untimely.when(second <= F.col("settled"), "too_late"))
         readings = classify_readings(batch).join(horizons, list(FEED), "left").withColumn("reason", reason)
-        with cached(readings) as classified:
+        with cached(readings) as classified, bounded_tasks(session, classified.count()):
             accepted = stored.upsert(quarantine_readings(classified, target))
 
         until = F.unix_seconds(bucket_start(F.timestamp_seconds(F.max(second) - max_delay), seconds)) - 1
