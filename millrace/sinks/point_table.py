@@ -251,9 +251,13 @@ class PointTable:
         folders = {_PERIOD: F.coalesce(date.substr(1, _PERIOD_LENGTH[spec.period]), F.lit("untimed"))}
         if spec.split_by:
             folders[_PART] = self._part_of(F.col(spec.split_by))
-        # Rebalancing joins small folders into one task and splits a large one over many.
-        rows = points.select(*self._stored.names).withColumns(folders).hint("rebalance", *folders)
-        rows = rows.sortWithinPartitions(*folders, spec.time or spec.keys[0])
+        rows = points.select(*self._stored.names).withColumns(folders)
+        if spec.time or spec.split_by:
+            # Rebalancing joins small folders into one task and splits a large one over many.
+            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, spec.time or spec.keys[0])
+        else:
+            # All rows share one folder, so only their keys can spread them over the tasks.
+            rows = rows.hint("rebalance", *spec.keys).sortWithinPartitions(*folders, *spec.keys)
 
         def write(folder: str) -> dict:
             with bounded_tasks(rows.sparkSession):

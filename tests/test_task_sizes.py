@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from millrace import session
+from millrace.plans import machine_logs
 from millrace.plans.maintenance import read_stored
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.streaming import tags
-from tests.support import arrow_table, at, deliver, rows_of
+from tests.support import arrow_table, at, deliver, rows_of, write_files
+from tests.test_ingest import sheet_xml, workbook
 
 PARTITIONS, SHARE = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -61,3 +63,11 @@ def test_bounding_tasks_keeps_finer_settings_and_restores_the_others_after_a_fai
         assert (spark.conf.get(PARTITIONS), spark.conf.get(SHARE)) == ("7", "8k")
         raise ZeroDivisionError
     assert spark.conf.get(PARTITIONS) == "4"
+
+
+def test_the_cells_of_one_workbook_are_sorted_and_stored_by_several_tasks(spark, tmp_path, target):
+    source = write_files(tmp_path / "in", {"a.xlsx": workbook(sheet_xml(*[[n, n + 0.5] for n in range(2_000)]))})
+    cells = machine_logs.ingest_workbook_cells(spark, source, target)
+    expected = [(n, column, n + column / 2) for n in range(2_000) for column in (0, 1)]
+    assert rows_of(cells, "row_no", "col_no", "cell_number") == expected
+    assert max(file_rows(target)) < 0.6 * len(expected)
