@@ -1,22 +1,32 @@
-"""Last write wins. Both forms are aggregates, so the copies of a hot key are reduced before the shuffle."""
+"""Last write wins. By default both forms are aggregates, so the copies of a hot key are reduced before the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from millrace.functions.numbers import ColumnOrName, as_column
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """For every key, the whole row that is highest in ``order``."""
+def latest_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], shuffle_by: Sequence[str] = ()
+) -> DataFrame:
+    """For every key, the whole row that is highest in ``order``.
+
+    Where keys hardly repeat, reducing before the shuffle costs a sort and saves nothing. Given some or all keys to
+    ``shuffle_by``, the rows are shuffled as they are, and sorted once.
+    """
+    df = df.repartition(*shuffle_by) if shuffle_by else df
     others = [name for name in df.columns if name not in keys]
     if not others:
         return df.distinct()
-    winner = F.max_by(F.struct(*others), F.struct(*order) if len(order) > 1 else order[0])
-    # This aggregate sorts by its keys, which is fastest when the first of them tells most rows apart.
+    # Both ways sort by the keys, which is fastest when the first of them tells most rows apart.
     time_first = sorted(keys, key=lambda name: df.schema[name].dataType != TimestampType())
+    if shuffle_by:
+        rank = F.row_number().over(Window.partitionBy(*time_first).orderBy(*map(F.desc, order)))
+        return df.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*keys, *others)
+    winner = F.max_by(F.struct(*others), F.struct(*order) if len(order) > 1 else order[0])
     return df.groupBy(*time_first).agg(winner.alias("_winner")).select(*keys, "_winner.*")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import to_number
 from millrace.schemas import STATUS_CODES
-from millrace.session import cached, materialize
+from millrace.session import bounded_tasks, cached, materialize
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sinks.quarantine import quarantine_cells, quarantine_files
 from millrace.sources.files import Files
@@ -104,14 +104,15 @@ def ingest_exports(
 
 
 def store_points(points: DataFrame, target: str, kind: ExportKind, sheet: int | str | None) -> None:
-    """Upsert the points of exports with the rank of their kind."""
+    """Upsert the points that :func:`export_points` lends out, with the rank of their kind."""
     rank = WORKBOOK_RANK if sheet is not None else PLAIN_RANK if kind == "plain" else BANNER_RANK
-    point_store(points.sparkSession, target).upsert(points.withColumn("source_rank", F.lit(rank)))
+    with bounded_tasks(points.sparkSession, points.count()):
+        point_store(points.sparkSession, target).upsert(points.withColumn("source_rank", F.lit(rank)))
 
 
 def point_store(spark: SparkSession, path: str) -> PointTable:
     """The stored points of all tags, whichever kind of export brought them."""
-    return PointTable(spark, path, POINT_STORE)
+    return PointTable(spark, path, POINT_STORE, few_repeats=True)
 
 
 def audit_exports(spark: SparkSession, source: Source, kind: ExportKind = "refiner", strict: bool = False) -> DataFrame:

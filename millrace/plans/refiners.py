@@ -21,7 +21,7 @@ from millrace.operators.series import stack
 from millrace.plans.historian import TAG_POINTS, export_points, point_store
 from millrace.plans.tag_merge import DICTIONARY_FEED
 from millrace.schemas import REFINER_FIELDS, typed
-from millrace.session import broadcast_if_small, scratch_folder
+from millrace.session import bounded_tasks, broadcast_if_small, scratch_folder
 from millrace.sinks.folders import Versions
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sources.lines import load_lines
@@ -72,11 +72,18 @@ def refiner_entries(dictionary: DataFrame, refiners: Sequence[str] | None = None
     return entries if refiners is None else entries.where(F.col("machine").isin(*refiners))
 
 
-def rename_tags(cells: DataFrame, entries: DataFrame) -> DataFrame:
-    """Turn tag points into refiner points. Of two tags for one field, the first in the dictionary wins."""
-    named = cells.join(entries, F.col("tag_id") == F.col("raw_tag"))
+def rename_tags(cells: DataFrame, entries: DataFrame, may_tie: bool = True) -> DataFrame:
+    """Turn tag points into refiner points. Of two tags for one field, the first in the dictionary wins.
+
+    Ties go to the last file, line and cell. There are none if every point and every ``entry_id`` occurs once; without
+    ``may_tie``, one hash aggregate then does the work of two sorts and two shuffles.
+    """
+    named = cells.join(entries, F.col("tag_id") == F.col("raw_tag")).withColumn("refiner", F.col("machine"))
+    if not may_tie:
+        fields = {name: F.when(F.col("field_name") == name, F.col("reading")) for name in REFINER_FIELDS}
+        return latest_fields(named.withColumns(fields), POINT, F.bitwise_not("entry_id"), REFINER_FIELDS)
     precedence = F.struct(F.bitwise_not("entry_id"), *TAG_POINTS.precedence)
-    values = named.groupBy("ts", "mill_id", F.col("machine").alias("refiner"), "field_name")
+    values = named.groupBy("ts", *SERIES, "field_name")
     return to_wide(values.agg(F.max_by("reading", precedence).alias("reading")), POINT, REFINER_FIELDS)
 
 
@@ -156,7 +163,7 @@ def split_exports(
     """Store the points of refiner exports per refiner, under the common field names, and return what was written."""
     entries = refiner_entries(read_table(spark, dictionary, "tag_dictionary"), refiners)
     with export_points(spark, source, target, "refiner", "UTC", sheet) as cells:
-        return _store_renamed(cells.where(Period(start, end).holds("ts")), entries, target, refiners)
+        return _store_renamed(rename_tags(cells.where(Period(start, end).holds("ts")), entries), target, refiners)
 
 
 def split_store(
@@ -174,9 +181,12 @@ def split_store(
     by one, say two months at a time, in any order or twice.
     """
     entries = refiner_entries(read_table(spark, dictionary, "tag_dictionary"), refiners)
-    tags = [tag for (tag,) in entries.select("raw_tag").distinct().collect()]
-    points = point_store(spark, store).read(Period(start, end)).where(F.col("tag_id").isin(tags))
-    return _store_renamed(points, entries, target, refiners)
+    tags = entries.select("entry_id", "raw_tag").distinct().collect()
+    may_tie = len({entry_id for entry_id, _ in tags}) < len(tags)
+    stored, period = point_store(spark, store), Period(start, end)
+    points = stored.read(period, together=["mill_id", "ts"]).where(F.col("tag_id").isin([tag for _, tag in tags]))
+    with bounded_tasks(spark, stored.count_unmerged(period)):
+        return _store_renamed(rename_tags(points, entries, may_tie), target, refiners)
 
 
 def fill_gaps(
@@ -249,10 +259,8 @@ def energy_from_exports(
     return energy_report(points.where(is_metered()), HOUR, "hour_start")
 
 
-def _store_renamed(
-    cells: DataFrame, entries: DataFrame, target: str, refiners: Sequence[str] | None = None
-) -> DataFrame:
-    written = refiner_table(cells.sparkSession, target).override(_as_job_write(rename_tags(cells, entries)), refiners)
+def _store_renamed(points: DataFrame, target: str, refiners: Sequence[str] | None = None) -> DataFrame:
+    written = refiner_table(points.sparkSession, target).override(_as_job_write(points), refiners)
     _note_months(written, target)
     return written.select(*POINT, *REFINER_FIELDS)
 

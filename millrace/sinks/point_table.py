@@ -76,11 +76,15 @@ class TableSpec:
 
 
 class PointTable:
-    """A stored table with one row per key. It is created by the first write."""
+    """A stored table with one row per key. It is created by the first write.
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    Where whole rows win and batches have ``few_repeats`` of a key, an upsert saves the sort before its shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, few_repeats: bool = False):
         self.spark = spark
         self.spec = spec
+        self._few_repeats = few_repeats
         self._versions = Versions(spark, path)
         self._declared = StructType.fromDDL(spec.schema)
         self.fields = [name for name in self._declared.names if name not in (*spec.keys, *spec.precedence)]
@@ -101,12 +105,11 @@ class PointTable:
         Declared columns that the batch lacks are null, and undeclared ones are ignored.
         """
         spec, writes = self.spec, self._conform(writes)
-        if not self.fields:
-            # Only whole copies fall away here, so reducing before the shuffle would hold all of a task's input.
-            writes = writes.repartition(*spec.keys)
         if spec.per_field:
             return self._append(latest_fields(writes, spec.keys, self._order[0], self.fields, stamps=True))
-        return self._append(latest_rows(writes, spec.keys, self._order))
+        # Without fields only whole copies fall away, so reducing before the shuffle would hold all of a task's input.
+        shuffle_by = spec.keys if self._few_repeats or not self.fields else ()
+        return self._append(latest_rows(writes, spec.keys, self._order, shuffle_by))
 
     def put(self, points: DataFrame, stamps: Mapping[str, Column] | None = None) -> DataFrame:
         """Like :meth:`upsert` for a batch known to have one row per key, which saves a shuffle.
@@ -134,28 +137,40 @@ class PointTable:
         """Make ``points``, which has one row per key, the table's whole content."""
         self._publish(self._as_stored(points), replacing=self._live())
 
-    def read(self, period: Period = ALL_TIME, only: Collection[str] | None = None, stamps: bool = False) -> DataFrame:
+    def read(
+        self,
+        period: Period = ALL_TIME,
+        only: Collection[str] | None = None,
+        stamps: bool = False,
+        together: Sequence[str] = (),
+    ) -> DataFrame:
         """The points stored now; later writes do not change the returned frame.
 
         Args:
             period: Read only this time range.
             only: Read only these values of the ``split_by`` key.
             stamps: In a per-field table, also give the precedence of the write that set each field.
+            together: Where whole rows win, merge versions in tasks by these keys instead of all, so that a following
+                aggregate by them finds its groups whole. Only a bounded number of points may share them.
         """
         if (period != ALL_TIME and not self.spec.time) or (only is not None and not self.spec.split_by):
             raise ValueError(f"{self._versions.path} is not laid out for that selection; filter the result instead")
-        length = _PERIOD_LENGTH[self.spec.period]
-        first = as_utc(period.start).date().isoformat()[:length] if period.start else None
-        last = as_utc(period.end).date().isoformat()[:length] if period.end else None
         wanted = F.lit(True) if period == ALL_TIME else period.holds(self.spec.time)
         if only is not None:
             wanted &= F.col(_PART).isin([self._part_of(F.lit(value)) for value in only])
             wanted &= F.col(self.spec.split_by).isin(list(only))
-        points = self._merged(
-            self._live(), lambda name: (first or name) <= name <= (last or name), lambda rows: rows.where(wanted)
-        )
+        points = self._merged(self._live(), self._reached_by(period), lambda rows: rows.where(wanted), together)
         return points if stamps else self._without_stamps(points)
 
+    def count_unmerged(self, period: Period = ALL_TIME) -> int:
+        """The most rows that a read of ``period`` has to merge, counted from the files' footers."""
+        folders = [
+            f"{version.path}/{_PERIOD}={name}"
+            for version in self._live()
+            for name in filter(self._reached_by(period), version.manifest["periods"])
+        ]
+        return self._scan(folders).count()
+
     def read_touched(self, by: Sequence[str], seconds: int) -> DataFrame:
         """All stored points of the time buckets, per ``by`` keys, that the latest write fell into.
 
@@ -211,6 +226,13 @@ class PointTable:
             raise ValueError(f"{self._versions.path} holds a different kind of table")
         return live
 
+    def _reached_by(self, period: Period) -> Callable[[str], bool]:
+        """Tells by its name whether a stored period may hold times of the given range."""
+        length = _PERIOD_LENGTH[self.spec.period]
+        first = as_utc(period.start).date().isoformat()[:length] if period.start else None
+        last = as_utc(period.end).date().isoformat()[:length] if period.end else None
+        return lambda name: (first or name) <= name <= (last or name)
+
     def _conform(self, df: DataFrame, *keep: str) -> DataFrame:
         given = set(df.columns)
         if missing := [name for name in self.spec.keys if name not in given]:
@@ -284,6 +306,7 @@ class PointTable:
         versions: Sequence[Version],
         wants_period: Callable[[str], bool] = lambda name: True,
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        together: Sequence[str] = (),
     ) -> DataFrame:
         """One stored row per key. ``narrow`` runs before the merge and must keep or drop whole keys."""
         by_period = defaultdict(dict)
@@ -305,7 +328,7 @@ class PointTable:
                 keys = broadcast_if_small(rivals.select(key.alias("_key")))
                 frames.append(rows.join(keys, key == F.col("_key"), "left_anti"))
                 rivals = rivals.unionByName(rows.join(keys, key == F.col("_key"), "left_semi"))
-            frames.append(self._resolve(rivals))
+            frames.append(self._resolve(rivals, together or self.spec.keys))
         return reduce(DataFrame.union, [frame.select(*self._stored.names) for frame in frames])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -313,9 +336,10 @@ class PointTable:
         reader = self.spark.read.schema(schema)
         return (reader.option("basePath", self._versions.path) if folders else reader).parquet(*folders)
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
+    def _resolve(self, rows: DataFrame, together: Sequence[str]) -> DataFrame:
         if not self.spec.per_field:
-            return latest_rows(rows.drop(_PERIOD, _PART), self.spec.keys, [*self.spec.precedence, VERSION])
+            # A key occurs once in each version, so there is hardly anything to reduce before the shuffle.
+            return latest_rows(rows.drop(_PERIOD, _PART), self.spec.keys, [*self.spec.precedence, VERSION], together)
         winners = [
             F.max_by(name, F.when(F.isnotnull(name), F.struct(stamp_of(name), VERSION))).alias(name)
             for name in self.fields

@@ -102,7 +102,7 @@ def _workbook_rows(
         rows = rows.join(damaged, list(FILE_KEYS), "left_anti")
     cells = F.transform("values", lambda v: F.coalesce(v["text"], v["number"].cast("string"), v["other"], F.lit("")))
     rows = rows.select(*FILE_KEYS, F.col("row_no").alias("line_no"), cells.alias("cells"), "values", "serial_shift")
-    rows = rows.where(F.array_join("cells", "") != "")
+    rows = rows.where(F.exists("values", lambda v: v["number"].isNotNull() | (F.coalesce(v["text"], v["other"]) != "")))
     if not layout.text_headings:
         return rows
     texts = F.transform("values", lambda value: F.coalesce(value["text"], F.lit("")))

@@ -5,13 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from millrace import session
-from millrace.plans import machine_logs
+from millrace.plans import historian, machine_logs, refiners
 from millrace.plans.maintenance import read_stored
 from millrace.sinks.point_table import PointTable, TableSpec
+from millrace.sources.workbooks import read_workbook_rows
 from millrace.streaming import tags
-from tests.support import arrow_table, at, deliver, rows_of, write_files
+from tests.support import arrow_table, at, deliver, frame, rows_of, write_files
 from tests.test_ingest import sheet_xml, workbook
 
 PARTITIONS, SHARE = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -71,3 +73,34 @@ def test_the_cells_of_one_workbook_are_sorted_and_stored_by_several_tasks(spark,
     expected = [(n, column, n + column / 2) for n in range(2_000) for column in (0, 1)]
     assert rows_of(cells, "row_no", "col_no", "cell_number") == expected
     assert max(file_rows(target)) < 0.6 * len(expected)
+
+
+def test_the_largest_workbooks_are_decoded_by_different_tasks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.openCostInBytes", "4m")
+    files = {f"{n}.xlsx": workbook(sheet_xml(*[[n]] * (500 if n < 4 else 1))) for n in range(16)}
+    rows = read_workbook_rows(spark, write_files(tmp_path, files), "Data")
+    shares = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 2_012 and max(shares) < 1_000
+
+
+def store_two_loads(spark, store: str) -> None:
+    """Tags a and b of an export, and a workbook that corrects the first point of a."""
+    export = [(1, "a", at(0), 1.0, "x", 5, 3), (1, "b", at(0), 2.0, "x", 5, 4), (1, "b", at(15), 3.0, "x", 6, 4)]
+    corrections = [(1, "a", at(0), 8.0, "w", 5, 3), (1, "a", at(0), 9.0, "w", 6, 3)]
+    for points, sheet in ((corrections, 0), (export, None)):
+        historian.store_points(frame(spark, historian.TAG_POINTS.schema, points), store, "refiner", sheet)
+
+
+def test_points_are_sorted_once_to_be_stored_and_once_to_be_split(spark, tmp_path, target, written_plans):
+    store_two_loads(spark, store := str(tmp_path / "store"))
+    entries = [(1, "LB_A", "a", "kw1"), (2, "LB_A", "b", "kw1"), (3, "LB_A", "b", "kw2")]
+    split = refiners.split_store(spark, store, frame(spark, "tag_dictionary", entries), target)
+    assert rows_of(split, "ts", "kw1", "kw2") == [(at(0), 9.0, 2.0), (at(15), 3.0, 3.0)]
+    # The second sort of each plan lays out the files.
+    assert [written_plans[table].count(") Sort\n") for table in (store, target)] == [2, 2]
+
+
+def test_tags_that_share_an_entry_id_are_ranked_by_file_line_and_cell(spark, tmp_path, target):
+    store_two_loads(spark, store := str(tmp_path / "store"))
+    dictionary = frame(spark, "tag_dictionary", [(1, "LB_A", "a", "kw1"), (1, "LB_A", "b", "kw1")])
+    assert rows_of(refiners.split_store(spark, store, dictionary, target), "ts", "kw1") == [(at(0), 2.0), (at(15), 3.0)]
