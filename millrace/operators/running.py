@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import ColumnOrName, as_column
 from millrace.operators.series import stack
-from millrace.session import broadcast_if_small, materialize
+from millrace.session import broadcast_if_small, materialize, pinned
 
 # Length of a block where rows have distinct whole-numbered positions, such as line numbers or grid slots.
 BLOCK_ROWS = 32_768
@@ -94,12 +94,16 @@ def with_running(
     result = seeded.withColumns(
         {name: _within(name, running, along[running.backwards]) for name, running in columns.items()}
     )
-    return result.where(~F.col(_SEED)).drop(_SEED, BLOCK)
+    result = result.where(~F.col(_SEED)).drop(_SEED)
+    return result if BLOCK in df.columns else result.drop(BLOCK)
 
 
 def in_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the ``BLOCK`` column by range partitioning. Its bounds are sampled, so the result is fixed on disk."""
-    return materialize(df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+    """Add the ``BLOCK`` column by range partitioning.
+
+    Its bounds are sampled, so they are pinned: every pass reads the same shuffle, and lost parts are cut alike again.
+    """
+    return pinned(df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def number_rows(

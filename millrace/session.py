@@ -110,6 +110,7 @@ def pinned(scan: DataFrame) -> DataFrame:
     """Fix which task reads which part of which file, so that every pass over ``scan`` sees the same rows in each task.
 
     Spark would otherwise cut the files anew for every query, by the cores that it has just then. Nothing is stored.
+    A shuffle is pinned likewise: it runs once, and keeps its partitions and their bounds.
     """
     spark, planned = scan.sparkSession, scan._jdf.queryExecution().toRdd()
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, scan._jdf.schema(), False), spark)

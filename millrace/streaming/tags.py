@@ -230,11 +230,14 @@ def start_carry_last_good(
         last_good = CarryOver(batch.sparkSession, target, batch_id)
         # The carried-over readings have no ts, which keeps them out of the output.
         known = stack(readings, last_good.load(readings.drop("ts").schema))
-        known = in_range_blocks(known.distinct(), SERIES, ARRIVAL_ORDER)
-        rows = with_running(known, SERIES, ARRIVAL_ORDER, {"reading": last_known("own")}, F.col(BLOCK))
-        rows = rows.where(F.isnotnull("ts") & F.isnotnull("reading")).withColumn("is_carried", F.isnull("own"))
-        PointTable(batch.sparkSession, target, CARRIED_READINGS).put(rows)
-        last_good.save(latest_rows(known.where(F.isnotnull("own")).drop("ts", BLOCK), SERIES, ARRIVAL_ORDER))
+        with bounded_tasks(batch.sparkSession, batch.count()):
+            # The aggregates below need this order, and in it the rows compress far better for the window's shuffle.
+            known = in_range_blocks(known, SERIES, ARRIVAL_ORDER).sortWithinPartitions(*SERIES, BLOCK, *ARRIVAL_ORDER)
+            rows = with_running(known, SERIES, ARRIVAL_ORDER, {"reading": last_known("own")}, F.col(BLOCK))
+            rows = rows.where(F.isnotnull("ts") & F.isnotnull("reading")).withColumn("is_carried", F.isnull("own"))
+            # Copies share their block and get the same value, so dropping them here takes no shuffle.
+            PointTable(batch.sparkSession, target, CARRIED_READINGS).put(rows.drop("own").distinct())
+            last_good.save(latest_rows(known.where(F.isnotnull("own")).drop("ts", BLOCK), SERIES, ARRIVAL_ORDER))
 
     return start(stream_table(spark, source, "tag_readings", max_files), handle, target, poll_seconds)
 

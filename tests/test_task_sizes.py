@@ -1,5 +1,6 @@
 """A larger input must bring more tasks instead of larger ones, and its rows must not be moved more than needed."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -104,3 +105,20 @@ def test_tags_that_share_an_entry_id_are_ranked_by_file_line_and_cell(spark, tmp
     store_two_loads(spark, store := str(tmp_path / "store"))
     dictionary = frame(spark, "tag_dictionary", [(1, "LB_A", "a", "kw1"), (1, "LB_A", "b", "kw1")])
     assert rows_of(refiners.split_store(spark, store, dictionary, target), "ts", "kw1") == [(at(0), 2.0), (at(15), 3.0)]
+
+
+def test_carrying_neither_checkpoints_a_batch_nor_shuffles_it_to_drop_copies(
+    spark, inbox, target, monkeypatch, written_plans
+):
+    values = {2: "1", 50: "2"}
+    readings = [(n, 1, "LB", at(-n), "a", values.get(n, "Bad Input"), at(0)) for n in range(200)]
+    deliver(inbox, arrow_table("tag_readings", 2 * readings))
+    checkpointed, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda df: checkpointed.append(df.columns) or checkpoint(df))
+    tags.start_carry_last_good(spark, str(inbox), target, poll_seconds=None).awaitTermination()
+    assert checkpointed == []
+    assert "hashpartitioning(mill_id" in written_plans[target]
+    assert not re.search(r"hashpartitioning\([^)]*reading_id", written_plans[target])
+    expected = [(n, 1.0 + (n >= 50), n not in values) for n in range(2, 200)]
+    assert rows_of(read_stored(spark, target), "reading_id", "reading", "is_carried") == expected
