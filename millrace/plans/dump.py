dcs_raw_dump_load: parse a line's signals in one loop

Symptom: Parsing the dump's text took over half of the load's JVM CPU time.
Evidence: The 24 cell parsers formed one generated method of 19,469 bytes, above the 8,000 that the JVM compiles, and every row built a list of unread cells although few have one.
Fix: Parse the signals in one loop (longest method now 1,143 bytes), list unread cells only for rows that have some, and carry the header's width instead of the header.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2879 -> 2010 s, shuffle 4.79 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 12.13 GB, longest task 83 -> 39 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12432 -> 7829 s, shuffle 29.62 -> 29.62 GB, spill 0.00 -> 0.00 GB, read 63.62 -> 62.69 GB, longest task 77 -> 45 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 2731 -> 1178 s, shuffle 4.79 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 12.13 GB, longest task 72 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -143,21 +143,23 @@ def load_raw_dumps(
 
 
 def _parse_raw(sheets: Outlined, zone: str) -> DataFrame:
-    """Each data row's ``ts`` and signals, whether it ``is_filled``, and the cells that stayed ``unread``."""
+    """Each data row's ``ts`` and signals, whether it ``is_filled``, and the cells that stayed ``unread``, if any."""
     names = ["ts", *DCS_SIGNALS]
     positions = F.transform(F.lit(RAW_HEADINGS), lambda heading: (F.array_position("header", heading) - 1).cast("int"))
+    rows = with_header(sheets, 0, positions=positions, width=F.size("header"))
     cell_nos = [F.col("positions")[number] for number in range(len(names))]
     texts = [F.get("cells", cell_no) for cell_no in cell_nos]
-    values = [parse_time(texts[0], zone, fraction=True), *map(to_number, texts[1:])]
-    parsed = evaluate_once(with_header(sheets, 0, positions=positions), **dict(zip(names, values, strict=True)))
-    is_filled = F.size(F.array_remove(F.slice("cells", 1, F.size("header")), "")) == F.size("header")
-    unread = [
+    # One loop over the signals: with an expression for each, the generated method is too long for the JVM to compile.
+    numbers = F.transform(F.slice("positions", 2, len(DCS_SIGNALS)), lambda cell_no: to_number(F.get("cells", cell_no)))
+    parsed = evaluate_once(rows, ts=parse_time(texts[0], zone, fraction=True), numbers=numbers)
+    parsed = parsed.withColumns({name: F.col("numbers")[number] for number, name in enumerate(DCS_SIGNALS)})
+    is_filled = (F.size("cells") >= F.col("width")) & ~F.array_position("cells", "").between(1, F.col("width"))
+    nulls = [
         F.when(F.isnull(name), F.struct(cell_no.alias("cell_no"), text.alias("text")))
         for name, cell_no, text in zip(names, cell_nos, texts, strict=True)
     ]
-    return parsed.select(
-        *FILE_KEYS, "line_no", *names, is_filled.alias("is_filled"), F.array_compact(F.array(*unread)).alias("unread")
-    )
+    unread = F.when(F.isnull("ts") | F.exists("numbers", F.isnull), F.array_compact(F.array(*nulls)))
+    return parsed.select(*FILE_KEYS, "line_no", *names, is_filled.alias("is_filled"), unread.alias("unread"))
 
 
 def export_downsampled(

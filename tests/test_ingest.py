@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import re
 import zipfile
 from pathlib import Path
 
@@ -27,6 +28,7 @@ from millrace.plans import (
 from millrace.plans.maintenance import read_quarantine, read_stored
 from millrace.schemas import DCS_SIGNALS
 from millrace.sources.lines import load_lines, read_lines
+from millrace.sources.sheets import SheetLayout, read_sheets
 from millrace.sources.tables import CSV_WRITE_OPTIONS, load_table, table_path
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, write_files
 
@@ -285,3 +287,29 @@ def test_a_raw_dump_needs_no_ids_and_feeds_the_downsampling(spark, tmp_path, tar
     write_files(tmp_path / "in", {"b.csv": header.replace("HS_STM", "hs_stm")})
     with pytest.raises(dump.IncompleteHeaderError, match="b.csv of mill 0 lacks HS_STM"):
         dump.load_raw_dumps(spark, source, target)
+
+
+def test_odd_lines_of_a_raw_dump_are_dropped_or_quarantined_cell_by_cell(spark, tmp_path, target):
+    def line_at(second: int, first: str = "100", rest: str = ",x") -> str:
+        return f"{at(second):%Y-%m-%d %H:%M:%S},{first}{',100' * 22}{rest}"
+
+    kept = [line_at(0), line_at(0), line_at(1, rest=",x,,"), line_at(2, " 1e2 ")]
+    dropped = ["", line_at(0, rest=""), line_at(0, rest=","), line_at(0, ""), line_at(0, "-Infinity"), line_at(0)[:30]]
+    bad = [line_at(0, "1e999"), line_at(0, "12d"), f"noon{line_at(0)[19:]}", line_at(0, "?")[19:]]
+    header = ",".join([*dump.RAW_HEADINGS, "_ARRIVAL_TIME"])
+    files = {"a.csv": "\n".join([header, *kept, *dropped, *bad]), "b.csv": header, "c.csv": ""}
+    points = dump.load_raw_dumps(spark, write_files(tmp_path / "in", files), target)
+    assert rows_of(points, "ts", "line_no", DCS_SIGNALS[0]) == [(at(0), 2, 100), (at(1), 3, 100), (at(2), 4, 100)]
+    assert rows_of(read_quarantine(spark, target), "line_no", "cell_no", "reason", "text") == [
+        (11, 1, "bad_value", "1e999"),
+        (12, 1, "bad_value", "12d"),
+        (13, 0, "bad_time", "noon"),
+        (14, 1, "bad_time", "?"),
+    ]
+
+
+def test_a_raw_dump_is_parsed_by_methods_short_enough_for_the_jvm_to_compile(spark, tmp_path, set_conf, capsys):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    source = write_files(tmp_path / "in", {"a.csv": ",".join(dump.RAW_HEADINGS)})
+    dump._parse_raw(read_sheets(spark, source, SheetLayout(header_line=0)), "UTC").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out))) < 8_000
