@@ -103,10 +103,15 @@ def ingest_exports(
     return point_store(spark, target).read().drop(*POINT_STORE.precedence)
 
 
-def store_points(points: DataFrame, target: str, kind: ExportKind, sheet: int | str | None) -> None:
-    """Upsert the points that :func:`export_points` lends out, with the rank of their kind."""
+def store_points(
+    points: DataFrame, target: str, kind: ExportKind, sheet: int | str | None, n_rows: int | None = None
+) -> None:
+    """Upsert the points that :func:`export_points` lends out, with the rank of their kind.
+
+    A caller that has already counted them gives ``n_rows``, which saves a pass.
+    """
     rank = WORKBOOK_RANK if sheet is not None else PLAIN_RANK if kind == "plain" else BANNER_RANK
-    with bounded_tasks(points.sparkSession, points.count()):
+    with bounded_tasks(points.sparkSession, points.count() if n_rows is None else n_rows):
         point_store(points.sparkSession, target).upsert(points.withColumn("source_rank", F.lit(rank)))
 
 

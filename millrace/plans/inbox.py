@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.series import stack
 from millrace.plans.historian import LAYOUTS, ExportKind, export_points, store_points
-from millrace.session import materialize, measured
+from millrace.session import materialize, measured, summarized
 from millrace.sinks.folders import Versions
 from millrace.sinks.point_table import PointTable, TableSpec
 from millrace.sources.files import Selection, file_identity
@@ -119,10 +119,14 @@ class Inbox(NamedTuple):
         """Store the points of some files of one tray. Returns a row for each file that has points or an ``error``."""
         (kind, sheet), files, damaged = self.trays[folder], Selection(self._path_of(folder), uris), []
         with export_points(self.spark, files, self.store, kind, self.zone, sheet, damaged.append) as points:
-            store_points(points, self.store, kind, sheet)
-            ends = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-            counted = points.groupBy(*FILE_KEYS).agg(F.count_distinct("tag_id", "ts").alias("n_points"), *ends)
-            return stack(materialize(counted), *damaged)
+            counted, n_rows = summarized(points, _facts_per_file)
+            store_points(points, self.store, kind, sheet, n_rows)
+            return stack(counted, *damaged)
 
     def _path_of(self, folder: str) -> str:
         return f"{self.path.rstrip('/')}/{folder}"
+
+
+def _facts_per_file(points: DataFrame) -> DataFrame:
+    ends = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    return points.groupBy(*FILE_KEYS).agg(F.count_distinct("tag_id", "ts").alias("n_points"), *ends)

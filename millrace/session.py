@@ -8,7 +8,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -106,6 +106,15 @@ def measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str,
     return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measured").json())
 
 
+def summarized(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """Materialize an ``aggregate`` of all ``rows``, and count those rows in the same pass."""
+    summary = aggregate(rows.observe("summarized", F.count("*")))
+    stored = materialize(summary)
+    count = summary._jdf.queryExecution().observedMetrics().get("summarized")
+    # Adaptive execution drops a stage without rows from the plan, and its count with it.
+    return stored, count.get().getLong(0) if count.isDefined() else 0
+
+
 def pinned(scan: DataFrame) -> DataFrame:
     """Fix which task reads which part of which file, so that every pass over ``scan`` sees the same rows in each task.
 

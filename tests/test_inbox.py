@@ -1,18 +1,30 @@
 """Sweeping an inbox against its ledger. All file contents, the damaged ones included, are made up for the tests."""
 
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import unquote
 
 import pytest
 
+from millrace.plans import historian
 from millrace.plans import inbox as inbox_module
 from millrace.plans.inbox import LEDGER, read_ledger, sweep_inbox
 from millrace.plans.inbox_sql import TEXT_FILE_LEDGER
 from millrace.plans.maintenance import read_quarantine, read_stored
+from millrace.session import bounded_tasks
 from millrace.sinks.point_table import PointTable
 from millrace.sources.files import Selection
 from millrace.streaming.historian import start_folder_watch
-from tests.support import assert_same_rows, at, await_next_batch, data_dir, rows_of, run_sql, write_files
+from tests.support import (
+    assert_same_rows,
+    at,
+    await_next_batch,
+    counting_reads,
+    data_dir,
+    rows_of,
+    run_sql,
+    write_files,
+)
 from tests.test_ingest import sheet_xml, workbook
 
 
@@ -69,6 +81,32 @@ def test_every_file_is_entered_once_and_never_opened_again(spark, inbox, target,
     assert rows_of(read_quarantine(spark, target), "file_name") == [("bad.xlsx",)]
 
 
+def test_one_pass_counts_odd_files_for_the_ledger_and_sizes_the_store(inbox, sweep, monkeypatch):
+    counters, sizes = [], []
+
+    @contextmanager
+    def counted_points(*arguments):
+        with historian.export_points(*arguments) as points:
+            points, counter = counting_reads(points)
+            counters.append(counter)
+            yield points
+
+    def sized(spark, n_rows: int):
+        sizes.append(n_rows)
+        return bounded_tasks(spark, n_rows)
+
+    monkeypatch.setattr(inbox_module, "export_points", counted_points)
+    monkeypatch.setattr(historian, "bounded_tasks", sized)
+    twice_headed = f"time,x,x,,y\n{at(15):%Y-%m-%d %H:%M:%S},1,2,3,\n,4,5,6,7\n\n"
+    write_files(inbox, {"plain/a.csv": plain("x", 0, 15, 15), "plain/b.csv": twice_headed, "line/c.csv": "banner\n"})
+    assert rows_of(sweep(), "file_name", "n_points", "first_ts", "last_ts") == [
+        ("a.csv", 2, at(0), at(15)),
+        ("b.csv", 1, at(15), at(15)),
+        ("c.csv", 0, None, None),
+    ]
+    assert sizes == [0, 5] and [counter.value for counter in counters] == [0, 2 * 5]
+
+
 def test_a_stopped_sweep_enters_only_what_it_stored_and_is_completed(spark, inbox, target, sweep, opened, monkeypatch):
     write_files(inbox, {f"plain/{number}.csv": plain("x", number) for number in range(40)})
     upsert = PointTable.upsert
